@@ -14,7 +14,7 @@ _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d
 # Possessive quantifiers keep the matcher from recursing once per character of a long field.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
-_ENCLOSING_QUOTES = rf'\A"({_QUOTED_TEXT})"?'
+_INSIDE_AND_AFTER_QUOTES = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -56,5 +56,6 @@ def split_csv_line(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, _ENCLOSING_QUOTES, "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, _INSIDE_AND_AFTER_QUOTES, part) for part in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

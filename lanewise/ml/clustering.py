@@ -18,6 +18,8 @@ _PROFILE = {
     "avg_speed_kmh": "traffic_speed_kmh",
     "avg_occupancy_percent": "road_occupancy_percent",
 }
+# Equal means can differ in their last bits, which standardising must not blow up.
+_ROUNDING_NOISE = 1e-12
 
 
 def site_profiles(readings: DataFrame, min_rows: int = 10) -> DataFrame:
@@ -37,12 +39,13 @@ def cluster_sites(profiles: DataFrame, k: int = 4, starts: int = 3, seed: int =
     scales = profiles.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _PROFILE)
     ).first()
-    if scales[0][0] is None:
-        return profiles.withColumn("cluster_no", F.lit(None).cast("int"))
-    standardised = (
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+    standardised = [
+        (F.col(name) - mean) / deviation
         for name, (mean, deviation) in scales.asDict().items()
-    )
+        if deviation and deviation > _ROUNDING_NOISE * abs(mean)
+    ]
+    if not standardised:
+        return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
     attempts = [KMeans(k=k, seed=seed + start, initSteps=4, maxIter=100) for start in range(starts)]
     models = in_parallel(profiles.sparkSession, [partial(kmeans.fit, points) for kmeans in attempts])

@@ -50,6 +50,9 @@ class Replay:
         replay = cls(rows.sparkSession, deliveries, fresh_run(rows))
         numbered = spread(rows.withColumn("delivery", delivery))
         numbered.write.partitionBy("delivery").parquet(replay._waiting.path)
+        if not replay._waiting.has("delivery=0"):
+            # Even an empty recording makes one batch, so that the job writes its table.
+            rows.limit(0).write.parquet(f"{replay._waiting.path}/delivery=0")
         return replay
 
     @classmethod

@@ -1,5 +1,6 @@
 """Running a stream batch by batch."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ _STREAM_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_STARTING = threading.Lock()
 
 
 class Batch(NamedTuple):
@@ -56,17 +58,20 @@ class StreamRun:
             write(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {k: v for k, v in _STREAM_DEFAULTS.items() if spark.conf.get(k, None) is None}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**pace)
-        with _settings_in_force(spark, settings):
+        with _STARTING, _settings_in_force(spark, self._settings(spark)):
             query = writer.option("checkpointLocation", self.checkpoint).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = {k: v for k, v in _STREAM_DEFAULTS.items() if spark.conf.get(k, None) is None}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
 
 @contextmanager
 def _settings_in_force(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

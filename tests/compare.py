@@ -1,12 +1,14 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lanewise.schema import LABEL, PREDICTED
 from lanewise.sources.dataset import TABLE_SCHEMAS, table_path
 
 
@@ -32,6 +34,14 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
         assert same, f"{one} != {other}"
 
 
+def assert_beats_guessing(scored: list[dict], margin: float = 0.15) -> None:
+    """Every row has a prediction, and those beat the commonest label by ``margin``."""
+    assert all(row[PREDICTED] is not None for row in scored)
+    labels = Counter(row[LABEL] for row in scored if row[LABEL] is not None)
+    correct = sum(row[LABEL] == row[PREDICTED] for row in scored)
+    assert correct / labels.total() >= max(labels.values()) / labels.total() + margin
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -39,7 +49,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
