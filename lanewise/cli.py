@@ -58,6 +58,7 @@ def _settings_file(path: str) -> dict[str, str]:
 # Every option that a command can take. Those without a default are required.
 _OPTIONS = {
     "csv": {"help": "CSV file, or folder of CSV files"},
+    "any-header": {"default": False, "action": "store_true", "help": "trust the column order"},
     "table": {"help": "Parquet table of readings"},
     "export": {"help": "Parquet export of numbered readings"},
     "rows": {"help": "Parquet folder of scored rows"},
@@ -83,6 +84,7 @@ _OPTIONS = {
     "data": {"help": "data folder"},
     "save": {"default": None, "help": "write the whole result here instead of showing its start"},
 }
+_CSV = ("csv", "any-header")
 _TOPIC = ("topic", "topic-settings")
 _SERVING = ("serving", "serving-name", "credentials")
 _RUN = ("checkpoint", "interval")
@@ -110,10 +112,10 @@ def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.interval)
 
 
-@_command("csv", "table", "quarantine")
+@_command(*_CSV, "table", "quarantine")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the daily table with the readings in CSV files."""
-    ingest_csv(spark, args.csv, args.table, args.quarantine)
+    ingest_csv(spark, args.csv, args.table, args.quarantine, args.any_header)
 
 
 @_command("table", "model", "save")
@@ -150,16 +152,16 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return csv_to_dashboard(spark, args.csv, args.output)
 
 
-@_command("csv", "save")
+@_command(*_CSV, "save")
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the present, missing and unreadable values in CSV files."""
-    return csv_rows.profile_fields(csv_scan(spark, args.csv))
+    return csv_rows.profile_fields(csv_scan(spark, args.csv, args.any_header))
 
 
-@_command("csv", "save")
+@_command(*_CSV, "save")
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the three classifiers on CSV files."""
-    return compare_models(csv_rows.typed_readings(csv_scan(spark, args.csv)))
+    return compare_models(csv_rows.typed_readings(csv_scan(spark, args.csv, args.any_header)))
 
 
 @_command("table", "model", "save")
@@ -220,10 +222,11 @@ def remove_copies(spark: SparkSession, args: Namespace) -> None:
     maintenance.remove_copies(_serving(args).read(spark), args.output)
 
 
-@_command("csv", "table", "quarantine", *_RUN)
+@_command(*_CSV, "table", "quarantine", *_RUN)
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Append each CSV file that arrives in a folder to the daily table."""
-    archive.ingest_new_files(csv_stream(spark, args.csv), args.table, args.quarantine, _run(args))
+    lines = csv_stream(spark, args.csv, args.any_header)
+    archive.ingest_new_files(lines, args.table, args.quarantine, _run(args))
 
 
 @_command("job", *_TOPIC, "output", *_RUN)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-_SMALL_BYTES_PER_CORE = 4 << 20
+_SMALL_BYTES_PER_CORE = 2 << 20
 _MAX_CONCURRENT_JOBS = 10
 
 

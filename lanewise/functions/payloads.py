@@ -1,26 +1,34 @@
 """The wire format of a reading: one UTF-8 JSON object with 18 known members."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanewise.functions.readings import all_of
 from lanewise.schema import DATE_PARTS, FIELDS, Field
 
 MEMBERS = FIELDS + tuple(Field(name, name, "int") for name in DATE_PARTS)
 _NUMBER_MEMBERS = tuple(member for member in MEMBERS if member.data_type in ("int", "double"))
-_TEXT_MEMBERS = tuple(member for member in MEMBERS if member not in _NUMBER_MEMBERS)
 
 _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
     "ignoreNullFields": "true",
 }
-_READ_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
+_READ_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unparsed')"""
+
+# For each type, the test that a variant is of that type, and its conversion.
+_VARIANT_RULES = {
+    "string": ("{kind} = 'STRING'", "try_cast({value} AS string)"),
+    "int": (
+        "({kind} = 'BIGINT' AND try_cast({value} AS int) IS NOT NULL)",
+        "try_cast({value} AS int)",
+    ),
+    "double": (
+        "{kind} RLIKE '^(BIGINT|DECIMAL|DOUBLE)' OR try_cast({value} AS string) = 'NaN'",
+        "nanvl(try_cast({value} AS double), NULL)",
+    ),
 }
 
 
@@ -36,24 +44,23 @@ def json_encode() -> Column:
     return F.when(has_infinity, in_range).otherwise(text).cast("binary")
 
 
-def json_decode(payload: Column) -> Column:
-    """A struct of the members under their column names, or null for a malformed payload.
+def json_decode(payload: str = "value") -> Column:
+    """A struct of the members in the column ``payload``, or null for a malformed message.
 
-    A payload is well-formed if it is the UTF-8 text of exactly one JSON object whose known members
+    A message is well-formed if it is the UTF-8 text of exactly one JSON object whose known members
     are absent, null or of their type. Of two equal names the last counts, and a double may be the
-    string ``"NaN"``, which is read as null. The time stays text.
+    string ``"NaN"``, which is read as null. Fields have their column names; the time stays text.
 
-    Nearly all payloads pass a quick parse with typed numbers. Only those that fail it are parsed
+    Nearly all messages pass a quick parse with typed numbers. Only those that fail it are parsed
     again without types, to tell ``"NaN"`` and overridden members from real faults.
     """
-    text = payload.cast("string")
-    quick = _parse_object(text, typed=_NUMBER_MEMBERS)
-    careful = _parse_object(text, typed=())
-    return F.when(F.is_valid_utf8(text), F.coalesce(quick, careful))
+    text = f"string(`{payload}`)"
+    quick, careful = _parse_object(text, typed=_NUMBER_MEMBERS), _parse_object(text, typed=())
+    return F.expr(f"if(is_valid_utf8({text}), coalesce({quick}, {careful}), NULL)")
 
 
-def _parse_object(text: Column, typed: tuple[Field, ...]) -> Column:
-    """Parse ``typed`` members directly and the others as variants, whose type is then checked.
+def _parse_object(text: str, typed: tuple[Field, ...]) -> str:
+    """SQL that reads ``typed`` members directly, and the others as variants of checked type.
 
     Spark's parser ignores whatever follows the first value. Placing the text in a list, ahead of a
     closing marker, shows whether it was one whole value.
@@ -63,39 +70,23 @@ def _parse_object(text: Column, typed: tuple[Field, ...]) -> Column:
         for member in MEMBERS
     )
     schema = f"items array<struct<{members}, `<end>`: string>>, unparsed string"
-    listed = F.concat(F.lit('{"items":['), text, F.lit(',{"<end>":""}]}'))
-
-    def checked(parsed: Column) -> Column:
-        items = parsed["items"]
-        first = F.get(items, 0)
-        values = {member: first[member.source_name] for member in MEMBERS}
-        untyped = [member for member in MEMBERS if member not in typed]
-        is_whole = parsed["unparsed"].isNull() & F.get(items, 1)["<end>"].isNotNull()
-        is_one_object = is_whole & (F.size(items) == 2) & first.isNotNull()
-        fits = all_of(_has_type(values[member], member) for member in untyped)
-        values.update({member: _from_variant(values[member], member) for member in untyped})
-        columns = (value.alias(member.name) for member, value in values.items())
-        return F.when(is_one_object & fits, F.struct(*columns))
-
-    return _let(F.from_json(listed, schema, _READ_OPTIONS), checked)
-
-
-def _has_type(variant: Column, member: Field) -> Column:
-    kind = F.coalesce(F.schema_of_variant(variant), F.lit("VOID"))
-    if member in _TEXT_MEMBERS:
-        return kind.isin("VOID", "STRING")
-    if member.data_type == "int":
-        return (kind == "VOID") | ((kind == "BIGINT") & variant.try_cast("int").isNotNull())
-    return kind.rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)") | (variant.try_cast("string") == "NaN")
-
-
-def _from_variant(variant: Column, member: Field) -> Column:
-    if member in _TEXT_MEMBERS:
-        return variant.try_cast("string")
-    number = variant.try_cast(member.data_type)
-    return F.nanvl(number, F.lit(None)) if member.data_type == "double" else number
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    listed = f"""concat('{{"items":[', {text}, ',{{"<end>":""}}]}}')"""
+    checks = [
+        "parsed.unparsed IS NULL",
+        "size(parsed.items) = 2",
+        "get(parsed.items, 0) IS NOT NULL",
+        "get(parsed.items, 1).`<end>` IS NOT NULL",
+    ]
+    fields = []
+    for member in MEMBERS:
+        value = f"get(parsed.items, 0).`{member.source_name}`"
+        if member not in typed:
+            fits, convert = _VARIANT_RULES.get(member.data_type, _VARIANT_RULES["string"])
+            kind = f"coalesce(schema_of_variant({value}), 'VOID')"
+            checks.append(f"({fits.format(kind=kind, value=value)} OR {kind} = 'VOID')")
+            value = convert.format(value=value)
+        fields.append(f"'{member.name}', {value}")
+    result = f"if({' AND '.join(checks)}, named_struct({', '.join(fields)}), NULL)"
+    # Going through a one-element array names the parsed value, so that it is computed only once.
+    parsed = f"from_json({listed}, '{schema}', {_READ_OPTIONS})"
+    return f"transform(array({parsed}), parsed -> {result})[0]"

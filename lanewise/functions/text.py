@@ -29,9 +29,12 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def parse_as(text: Column, data_type: str) -> Column:
-    """The text as an ``int``, ``bigint``, ``double``, ``timestamp`` or ``string``, else null."""
+    """The text as an ``int``, ``bigint``, ``double``, ``timestamp`` or ``string``.
+
+    It is null if the text is empty or is not spelled like a value of that type.
+    """
     if data_type == "string":
-        return text
+        return F.when(text != "", text)
     if data_type == "timestamp":
         return parse_timestamp(text)
     spelling = _DECIMAL_NUMBER if data_type == "double" else _WHOLE_NUMBER

@@ -1,26 +1,29 @@
 """The three classifiers, and the fitting of any of them on a set of training rows."""
 
-import itertools
 import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.execution import in_parallel, persisted
+from lanewise.ml import svm
 from lanewise.ml.features import SERVING_FEATURES, Encoder, FeatureSpec
 from lanewise.ml.model import ConditionModel
 from lanewise.operators.splits import KEY, SEED
 from lanewise.schema import LABEL, PREDICTED
 from lanewise.workspace import materialize
 
+_MAX_TASK_ROWS = 1_000_000
+_MAX_BUNDLE_SHARE = 1e-5
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -35,17 +38,18 @@ class Forest:
     row_sampling: float = 0.7
     slot_sampling: float = 0.5
     seed: int = SEED
-    takes_weights: ClassVar[bool] = False
+    samples_rows: ClassVar[bool] = True
 
-    def fit(self, examples: DataFrame) -> list[Transformer]:
+    def fit(self, examples: DataFrame, encoder: Encoder) -> Transformer:
         forest = RandomForestClassifier(
+            weightCol="weight",
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             subsamplingRate=self.row_sampling,
             featureSubsetStrategy=str(float(self.slot_sampling)),
             seed=self.seed,
         )
-        return [forest.fit(examples)]
+        return forest.fit(examples)
 
 
 @dataclass(frozen=True)
@@ -54,77 +58,59 @@ class Logistic:
 
     c: float = 1.0
     max_iterations: int = 1000
-    takes_weights: ClassVar[bool] = True
+    samples_rows: ClassVar[bool] = False
 
-    def fit(self, examples: DataFrame) -> list[Transformer]:
+    def fit(self, examples: DataFrame, encoder: Encoder) -> Transformer:
         regression = LogisticRegression(
             family="multinomial",
             weightCol="weight",
-            regParam=1 / (self.c * sum(_class_sizes(examples))),
+            regParam=1 / (self.c * encoder.n_rows),
             standardization=False,
             maxIter=self.max_iterations,
         )
-        return [regression.fit(examples)]
+        return regression.fit(examples)
 
 
 @dataclass(frozen=True)
 class LinearSvm:
-    """Hinge-loss separators, one per two labels, that vote. A tie goes to the commoner label.
-
-    One label against the rest would not do: no line sets medium traffic apart from both others.
-    """
+    """Separators between each two labels that vote. ``c`` weighs their hinge loss."""
 
     c: float = 1.0
     max_iterations: int = 100
-    tolerance: float = 1e-4
-    takes_weights: ClassVar[bool] = True
-
-    def fit(self, examples: DataFrame) -> list[Transformer]:
-        sizes = _class_sizes(examples)
-        duels = list(itertools.combinations(range(len(sizes)), 2))
-        separators = in_parallel(
-            examples.sparkSession,
-            [partial(self._separate, examples, a, b, sizes[a] + sizes[b]) for a, b in duels],
-        )
-        votes = [["0D"] for _ in sizes]
-        for a, b in duels:
-            votes[a].append(f"(1 - _duel_{a}_{b})")
-            votes[b].append(f"_duel_{a}_{b}")
-        tally = ", ".join(" + ".join(terms) for terms in votes)
-        election = (
-            "SELECT *, double(array_position(_votes, array_max(_votes)) - 1) AS prediction "
-            f"FROM (SELECT *, array({tally}) AS _votes FROM __THIS__)"
-        )
-        return [*separators, SQLTransformer(statement=election)]
-
-    def _separate(self, examples: DataFrame, a: int, b: int, n_rows: float) -> Transformer:
-        separator = LinearSVC(
-            weightCol="weight",
-            predictionCol=f"_duel_{a}_{b}",
-            rawPredictionCol=f"_margin_{a}_{b}",
-            regParam=1 / (self.c * n_rows),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
+    samples_rows: ClassVar[bool] = False
+
+    def fit(self, examples: DataFrame, encoder: Encoder) -> Transformer:
+        numbers, category = encoder.number_columns, encoder.weather_place
+        separators = svm.fit_separators(
+            examples.selectExpr(
+                *numbers, f"{category} AS category", "int(label)", f"weight * {self.c}D AS weight"
+            ),
+            numbers,
+            n_categories=len(encoder.indicators) + 1,
+            n_labels=len(encoder.labels),
+            max_iterations=self.max_iterations,
         )
-        rivals = examples.where(F.col("label").isin(a, b))
-        return separator.fit(rivals.withColumn("label", (F.col("label") == b).cast("double")))
+        return SQLTransformer(statement=svm.voting_sql(separators, numbers, category))
 
 
 Classifier = Forest | Logistic | LinearSvm
 
 
-def _class_sizes(examples: DataFrame) -> list[float]:
-    return [size for _, size in sorted(examples.groupBy("label").sum("weight").collect())]
-
-
 class TrainingSet:
-    """Labelled rows with a unique key, and the encoder that was learned from them alone."""
+    """Labelled rows with a unique key, and the encoder that was learned from them alone.
+
+    Sensor values repeat, so there are far fewer distinct examples than readings in a large table.
+    Linear models always learn from the distinct examples, weighted by their copies, which leaves
+    their loss exactly as it is. Forests do so from ``weigh_from_rows`` rows on.
+    """
 
-    def __init__(self, rows: DataFrame, spec: FeatureSpec = SERVING_FEATURES):
+    def __init__(
+        self, rows: DataFrame, spec: FeatureSpec = SERVING_FEATURES, weigh_from_rows: int = 10**8
+    ):
         self._content = [*spec.inputs, LABEL]
         self._rows = rows.select(KEY, *self._content)
         self.encoder = Encoder(self._rows, spec)
+        self._is_huge = self.encoder.n_rows >= weigh_from_rows
 
     def fit(self, classifier: Classifier = Forest()) -> ConditionModel:
         """Fit one model."""
@@ -132,40 +118,46 @@ class TrainingSet:
 
     def fit_all(self, classifiers: Sequence[Classifier]) -> list[ConditionModel]:
         """Fit several models side by side, encoding the rows only once."""
-        kinds = {classifier.takes_weights for classifier in classifiers}
         with ExitStack() as caches:
-            single = caches.enter_context(persisted(self._examples())) if False in kinds else None
-            weighted = self._weighted_examples() if True in kinds else None
-            fitted = in_parallel(
-                self._rows.sparkSession,
-                [partial(c.fit, weighted if c.takes_weights else single) for c in classifiers],
-            )
-        names = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=self.encoder.labels)
-        return [ConditionModel(PipelineModel([*self.encoder.stages, *f, names])) for f in fitted]
-
-    def _examples(self) -> DataFrame:
-        """One example per row, placed and ordered by key.
+            if any(classifier.samples_rows for classifier in classifiers):
+                drawable = caches.enter_context(persisted(self._drawable_examples()))
+            fits = [
+                partial(c.fit, drawable if c.samples_rows else self._distinct_examples, self.encoder)
+                for c in classifiers
+            ]
+            fitted = in_parallel(self._rows.sparkSession, fits)
+        labels, encoding = self.encoder.labels, self.encoder.pipeline.stages
+        naming = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=labels)
+        return [ConditionModel(PipelineModel([*encoding, stage, naming])) for stage in fitted]
+
+    @cached_property
+    def _distinct_rows(self) -> DataFrame:
+        return materialize(self._rows.groupBy(*self._content).agg(F.count("*").alias("weight")))
+
+    @cached_property
+    def _distinct_examples(self) -> DataFrame:
+        rows = self._distinct_rows
+        return materialize(self._examples(rows, self._content, rows.count(), min_task_rows=70_000))
+
+    def _drawable_examples(self) -> DataFrame:
+        """Examples for trees to sample: single rows, or in a huge table small bundles of equal rows."""
+        if self._is_huge:
+            pieces = F.ceil(F.col("weight") / (self.encoder.n_rows * _MAX_BUNDLE_SHARE)).cast("int")
+            bundles = F.posexplode(F.array_repeat(F.col("weight") / pieces, pieces))
+            rows = self._distinct_rows.select(*self._content, bundles.alias("piece", "weight"))
+            key, count = [*self._content, "piece"], rows.count()
+        else:
+            rows, key, count = self._rows.withColumn("weight", F.lit(1)), [KEY], self.encoder.n_rows
+        return self._examples(rows, key, count, min_task_rows=20_000).select("features", "label", "weight")
+
+    def _examples(self, rows: DataFrame, key: list[str], count: int, min_task_rows: int) -> DataFrame:
+        """Encode ``count`` rows, placed and ordered by their ``key``.
 
         A forest samples by position. Fixing the positions gives the same rows the same model on any
         cluster, in any file layout and after any lost executor.
         """
-        n_rows = self.encoder.n_rows
-        tasks = max(min(math.ceil(n_rows / 20_000), 16), math.ceil(n_rows / 2_000_000))
-        return self._encode(self._rows.repartition(tasks, KEY).sortWithinPartitions(KEY))
-
-    def _weighted_examples(self) -> DataFrame:
-        """One example per distinct row, weighted by its copies, which leaves a summed loss as it is.
-
-        Sensor values repeat, so the solver's many passes read a table that grows far more slowly
-        than the readings do.
-        """
-        distinct = self._rows.groupBy(*self._content).agg(F.count("*").alias("weight"))
-        distinct = materialize(distinct)
-        tasks = math.ceil(distinct.count() / 200_000)
-        ordered = distinct.repartition(tasks, *self._content).sortWithinPartitions(*self._content)
-        return materialize(self._encode(ordered, "weight"))
-
-    def _encode(self, rows: DataFrame, *extra: str) -> DataFrame:
+        tasks = max(min(math.ceil(count / min_task_rows), 16), math.ceil(count / _MAX_TASK_ROWS))
+        placed = rows.repartition(tasks, *key).sortWithinPartitions(*key)
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.encoder.labels), 2)}}
         label = self.encoder.label_index().cast("double").alias("label", metadata=classes)
-        return self.encoder.transform(rows).select("features", label, *extra)
+        return self.encoder.pipeline.transform(placed).select("*", label)

@@ -1,6 +1,7 @@
 """Fitting models on one part of the readings and judging them on another."""
 
 import datetime
+import logging
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
@@ -20,6 +21,8 @@ from lanewise.operators.splits import KEY, in_first_share, split_by_key, split_e
 from lanewise.schema import LABEL, PREDICTED, struct_of
 from lanewise.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 CANDIDATES: dict[str, Classifier] = {
     "Random Forest": Forest(row_sampling=1.0),
     "Logistic Regression": Logistic(),
@@ -67,9 +70,11 @@ def train_and_report(
         struct_of(traffic_condition="string", n_train="bigint"),
     )
     tested = materialize(class_counts(model.score(test)))
-    overall = tested.agg(F.struct(accuracy().alias("accuracy"), weighted_f1().alias("weighted_f1")))
+    overall = tested.agg(accuracy().alias("accuracy"), weighted_f1().alias("weighted_f1")).first()
+    log.info("On the held-out rows, accuracy is %s and weighted F1 is %s", *overall)
+    figures = {name: F.lit(value).cast("double") for name, value in overall.asDict().items()}
     counts = trained.join(tested, LABEL, "full").fillna(0).withColumnRenamed("n_actual", "n_test")
-    return model, counts.select("*", F.inline(F.array(overall.scalar())))
+    return model, counts.withColumns(figures)
 
 
 def holdout_predictions(

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lanewise.execution import evaluate_once, in_parallel, persisted
+from lanewise.execution import cores, evaluate_once, in_parallel, persisted
 from lanewise.functions.numbers import ratio, total
 from lanewise.functions.readings import has
 from lanewise.functions.times import time_features
@@ -120,7 +120,7 @@ class Encoder:
             *(F.count(name).alias(f"n_{name}") for name in spec.numbers),
         )
         means = [ratio(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(c) for c in spec.numbers]
-        with persisted(cells):
+        with persisted(cells.coalesce(cores(train.sparkSession))) as cells:
             overall, self.label_counts, self.weather = in_parallel(
                 train.sparkSession,
                 [
@@ -137,17 +137,27 @@ class Encoder:
                 self.means[name] = float(math.trunc(self.means[name]))
         kept = {"first": slice(1, None), "last": slice(-1), None: slice(None)}[spec.drop]
         self.indicators = self.weather[kept]
-        self.stages = Pipeline(stages=self._stages()).fit(train).stages
+        self.pipeline = Pipeline(stages=self._stages()).fit(train)
 
     @property
     def slot_sources(self) -> list[str]:
         """For each slot of the vector, the column that it comes from."""
         return [*self.spec.numbers, *[WEATHER] * len(self.indicators), *self.spec.as_is]
 
+    @property
+    def number_columns(self) -> list[str]:
+        """The columns in the ``pipeline``'s output that hold the slots other than the indicators."""
+        return [*(f"_{name}" for name in self.spec.numbers), *self.spec.as_is]
+
+    @property
+    def weather_place(self) -> str:
+        """SQL for the indicator that is set in the ``pipeline``'s output; past the last for none."""
+        return "int(_weather_index)" if self.indicators else "0"
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector, and whether the row's weather is ``known`` from training."""
-        encoded = PipelineModel(self.stages).transform(rows)
-        known = F.col("_weather_index") < len(self.indicators) if self.indicators else F.lit(False)
+        encoded = self.pipeline.transform(rows)
+        known = F.expr(self.weather_place) < len(self.indicators)
         for baseline in set(self.weather) - set(self.indicators):
             known |= F.col(WEATHER).eqNullSafe(baseline)
         return encoded.select(*rows.columns, "features", known.alias("known"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.execution import evaluate_once
 from lanewise.functions.numbers import nan_as_null
 from lanewise.functions.text import is_blank, parse_as, split_csv_line
-from lanewise.schema import FIELDS, NUMBER_FIELDS, READING_COLUMNS
+from lanewise.schema import FIELDS, NUMBER_FIELDS, READING_COLUMNS, Field
 
 _INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "string")
 
@@ -27,13 +27,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The faults are ``field_count`` (not 15 fields), ``bad_number`` (a number field holds something
     else) and ``bad_time`` (the time is empty or unreadable). Empty fields and NaN become null.
     """
-    texts = {field: _field_text(place) for place, field in enumerate(FIELDS)}
-    values = {field.name: parse_as(text, field.data_type) for field, text in texts.items()}
-    parsed = evaluate_once(_with_fields(lines), values)
-    unreadable = (
-        F.when(texts[field].isNotNull() & F.isnull(field.name), field.source_name)
-        for field in NUMBER_FIELDS
-    )
+    unreadable = (F.when(_is_unreadable(field), field.source_name) for field in NUMBER_FIELDS)
     fault = (
         F.when(~_has_all_fields(), "field_count")
         .when(F.isnotnull("_bad_number"), "bad_number")
@@ -42,7 +36,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     bad_column = F.when(fault == "bad_number", F.col("_bad_number")).when(
         fault == "bad_time", FIELDS[0].source_name
     )
-    judged = parsed.withColumn("_bad_number", F.coalesce(*unreadable))
+    judged = _with_values(lines).withColumn("_bad_number", F.coalesce(*unreadable))
     judged = judged.withColumns({"fault": fault, "bad_column": bad_column})
     return nan_as_null(judged.drop("_fields", "_bad_number"))
 
@@ -60,27 +54,22 @@ def line_faults(lines: DataFrame) -> DataFrame:
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Per field, how many values are missing, unreadable and present in the 15-field lines."""
-    states = {}
+    per_field = []
     for place, field in enumerate(FIELDS):
-        text = _field_text(place)
-        missing = text.isNull() | (text == "NaN") if field.data_type == "double" else text.isNull()
-        states[f"missing_{place}"] = missing
-        states[f"unreadable_{place}"] = ~missing & parse_as(text, field.data_type).isNull()
-    judged = evaluate_once(_with_fields(lines).where(_has_all_fields()), states)
-    counts = judged.agg(
-        F.count("*").alias("n_rows"), *(F.count_if(state).alias(state) for state in states)
-    )
-    per_field = (
-        F.struct(
-            *_description(place),
-            "n_rows",
-            F.col(f"missing_{place}").alias("n_missing"),
-            F.col(f"unreadable_{place}").alias("n_unreadable"),
+        n_rows, n_present = F.count("*"), F.count(field.name)
+        n_unreadable = F.count_if(f"unreadable_{place}")
+        per_field.append(
+            F.struct(
+                *_description(place),
+                n_rows.alias("n_rows"),
+                (n_rows - n_unreadable - n_present).alias("n_missing"),
+                n_unreadable.alias("n_unreadable"),
+                n_present.alias("n_present"),
+            )
         )
-        for place in range(len(FIELDS))
-    )
-    profile = counts.select(F.inline(F.array(*per_field)))
-    return profile.withColumn("n_present", F.expr("n_rows - n_missing - n_unreadable"))
+    flags = {f"unreadable_{place}": _is_unreadable(field) for place, field in enumerate(FIELDS)}
+    judged = nan_as_null(_with_values(lines).where(_has_all_fields()).withColumns(flags))
+    return judged.agg(F.array(*per_field).alias("fields")).select(F.inline("fields"))
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -92,7 +81,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """
     usable = is_data_line() & _has_all_fields()
     fields = F.when(usable, F.col("_fields")).otherwise(F.array_repeat(F.lit(""), len(FIELDS)))
-    values = _with_fields(lines).select("file_id", F.posexplode(fields).alias("place", "text"))
+    split = evaluate_once(lines, {"_fields": split_csv_line(F.col("line"))})
+    values = split.select("file_id", F.posexplode(fields).alias("place", "text"))
     text = F.col("text")
     fitting = (
         F.when(parse_as(text, data_type).isNotNull(), rank)
@@ -116,16 +106,26 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return evaluate_once(lines, {"_fields": split_csv_line(F.col("line"))})
+def _with_values(lines: DataFrame) -> DataFrame:
+    """Add each line's ``_fields`` as text, and a column for the typed value of each.
+
+    Inside a generator and a lambda the work is done once per line, and stays out of whole-stage
+    code generation, where it would make a method too large for the JVM to compile.
+    """
+
+    def typed(fields: Column) -> Column:
+        values = (parse_as(F.get(fields, n), f.data_type).alias(f.name) for n, f in enumerate(FIELDS))
+        return F.struct(fields.alias("_fields"), *values)
+
+    return lines.select("*", F.inline(F.transform(F.array(split_csv_line(F.col("line"))), typed)))
 
 
 def _has_all_fields() -> Column:
     return F.size("_fields") == len(FIELDS)
 
 
-def _field_text(place: int) -> Column:
-    return F.expr(f"nullif(get(_fields, {place}), '')")
+def _is_unreadable(field: Field) -> Column:
+    return F.expr(f"{field.name} IS NULL AND get(_fields, {FIELDS.index(field)}) != ''")
 
 
 def _description(place: int) -> list[Column]:

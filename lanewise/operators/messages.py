@@ -36,7 +36,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     serving table); other messages have none. ``ts`` is null exactly for the first two. Year, month
     and day stay as they were sent.
     """
-    parsed = evaluate_once(messages, {"_members": json_decode(F.col("value"))})
+    parsed = evaluate_once(messages, {"_members": json_decode()})
     timed = evaluate_once(parsed, {"ts": parse_timestamp(F.col("_members.ts"))})
     flat = timed.select("*", *(f"_members.{member.name}" for member in MEMBERS[1:]))
     reason = (

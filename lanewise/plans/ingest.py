@@ -36,10 +36,10 @@ def sorted_lines(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 
 
 def ingest_csv(
-    spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str
+    spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str, any_header: bool = False
 ) -> LoadCounts:
     """Replace the daily table with the readings in the CSV files, and quarantine malformed lines."""
-    with sorted_lines(csv_scan(spark, csv_path)) as (readings, malformed):
+    with sorted_lines(csv_scan(spark, csv_path, any_header)) as (readings, malformed):
         # Counting first reads all files, so an unreadable one fails the job before any table goes.
         counts = LoadCounts(readings.count(), malformed.count())
         log.info("Read %d rows and %d malformed lines from %s", *counts, csv_path)

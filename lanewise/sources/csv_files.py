@@ -10,34 +10,35 @@ from lanewise.schema import FIELDS
 
 HEADER = ",".join(field.source_name for field in FIELDS)
 
-# Spark's CSV reader finds and splits the files and skips each one's header, but hands over whole
-# lines: its own field parser fails the job on a junk line with very many commas and forgets the
-# text of a line that has to be quarantined. The separator is one that text does not contain.
-_LINE_SCHEMA = "line string"
-_LINE_OPTIONS = {
-    "header": "true",
-    "sep": "\x1f\x1e\x1d\x1c",
-    "quote": "",
-    "recursiveFileLookup": "true",
-}
+# Spark's CSV reader finds and splits the files and checks and skips each one's header, but hands
+# over whole lines: its own field parser fails the job on a junk line with very many commas, and
+# forgets the text of a line that has to be quarantined. So a line is read as a single field, named
+# like the whole header, with Unicode noncharacters for separator and quote.
+_LINE_SCHEMA = f"`{HEADER}` string"
+_LINE_OPTIONS = {"header": "true", "sep": "\ufdd0", "quote": "\ufdd1", "recursiveFileLookup": "true"}
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The ``source_file`` and ``line`` of every data line in the CSV files under ``path``."""
-    return _data_lines(spark.read.options(**_LINE_OPTIONS).csv(path, _LINE_SCHEMA))
+def csv_scan(spark: SparkSession, path: str, any_header: bool = False) -> DataFrame:
+    """The ``source_file`` and ``line`` of every data line in the CSV files under ``path``.
 
+    Fields go by position, so a file that does not start with ``HEADER`` is an error, unless
+    ``any_header`` vouches for its column order.
+    """
+    reader = spark.read.options(**_LINE_OPTIONS, enforceSchema=any_header)
+    return _data_lines(reader.csv(path, _LINE_SCHEMA))
 
-def csv_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+
+def csv_stream(
+    spark: SparkSession, path: str, any_header: bool = False, bytes_per_batch: int = 1 << 40
+) -> DataFrame:
     """Like ``csv_scan``, as a stream that takes up each file once when it appears."""
-    reader = spark.readStream.options(**_LINE_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _data_lines(reader.csv(path, _LINE_SCHEMA))
+    reader = spark.readStream.options(**_LINE_OPTIONS, enforceSchema=any_header)
+    return _data_lines(reader.option("maxBytesPerTrigger", bytes_per_batch).csv(path, _LINE_SCHEMA))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    source_file = F.col("_metadata.file_path").alias("source_file")
-    return lines.select(source_file, "line").where(~is_blank(F.col("line")))
+    named = lines.selectExpr("_metadata.file_path AS source_file", f"`{HEADER}` AS line")
+    return named.where(~is_blank(F.col("line")))
 
 
 def write_csv_files(
@@ -48,8 +49,9 @@ def write_csv_files(
     A longer file than ``lines_per_file`` comes out in several parts, each under the header, so that
     no task has to write a huge file alone. ``folders`` names columns that group the files.
     """
-    file_part = [*folders, "file_id", "part"]
-    parts = lines.withColumn("part", floor_div("line_no", lines_per_file))
+    file_part = [*folders, "file"]
+    name = F.concat_ws("-", "file_id", floor_div("line_no", lines_per_file)).alias("file")
+    parts = lines.select(*folders, name, "line_no", "line")
     headers = parts.select(*file_part).distinct()
     headers = headers.withColumns({"line_no": F.lit(1), "line": F.lit(HEADER)})
     text = parts.where(F.col("line_no") > 1).unionByName(headers)

@@ -19,6 +19,10 @@ class Folder:
         """Whether anything is at this path."""
         return self._files.exists(self._location)
 
+    def is_local(self) -> bool:
+        """Whether the path is on this machine's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))

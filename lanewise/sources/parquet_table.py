@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from lanewise.execution import cores, is_small
 from lanewise.functions.numbers import nan_as_null
 from lanewise.functions.times import date_parts, dated_between
-from lanewise.schema import DATE_PARTS, DATE_PARTS_SCHEMA, READING_SCHEMA, struct_of
+from lanewise.schema import DATE_PARTS, DATE_PARTS_SCHEMA, FIELDS, READING_SCHEMA, struct_of
 from lanewise.sources.filesystem import Folder
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -116,8 +116,13 @@ class DailyTable(ParquetTable):
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or table with whatever columns it has, folder columns included."""
-    return nan_as_null(spark.read.parquet(path))
+    """Read a Parquet file or table with whatever columns it has, folder columns included.
+
+    Columns that still have their names from the CSV export get the library's names.
+    """
+    rows = spark.read.parquet(path)
+    names = {field.source_name: field.name for field in FIELDS}
+    return nan_as_null(rows.toDF(*(names.get(column, column) for column in rows.columns)))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

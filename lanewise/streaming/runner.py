@@ -8,15 +8,28 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.sources.filesystem import Folder
+
 _STATE = "spark.sql.streaming.stateStore"
-# No message is ever too late for these jobs, so their state is kept on disk and not on the heap,
-# and each batch uploads only its changes. Whatever the session sets itself takes precedence.
+# Whatever the session sets itself takes precedence over these.
 _STREAM_DEFAULTS = {
+    # No message is ever too late for these jobs, so their state is kept on disk and not on the heap,
+    # and each batch uploads only its changes.
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Parquet keeps time statistics, by which later batches skip files, only for this encoding.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a small batch that is cached shrink to a few tasks and files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+# On a local disk, Spark's usual checkpoint writer starts a shell command for each file it renames.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 _STARTING = threading.Lock()
 
@@ -67,7 +80,9 @@ class StreamRun:
             query.stop()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        settings = {k: v for k, v in _STREAM_DEFAULTS.items() if spark.conf.get(k, None) is None}
+        on_local_disk = Folder(spark, self.checkpoint).is_local()
+        defaults = _STREAM_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
+        settings = {k: v for k, v in defaults.items() if spark.conf.get(k, None) is None}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings

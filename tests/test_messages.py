@@ -42,7 +42,7 @@ def decode_in_python(value: bytes | None) -> dict | None:
 
 def assert_decoded_as_in_python(spark, values):
     rows = samples.messages(spark, values)
-    for value, (decoded,) in zip(values, tuples(rows.select(json_decode(rows.value).alias("x")))):
+    for value, (decoded,) in zip(values, tuples(rows.select(json_decode().alias("x")))):
         assert decoded == decode_in_python(value), value
 
 

@@ -7,12 +7,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from lanewise.ml import experiments
+from lanewise.ml import experiments, svm
 from lanewise.ml.classifiers import Forest, LinearSvm, Logistic, TrainingSet
 from lanewise.ml.clustering import cluster_sites, site_profiles
 from lanewise.ml.features import COMPARISON_FEATURES, SERVING_FEATURES, Encoder, labelled
@@ -120,6 +121,32 @@ def test_a_forest_depends_on_neither_layout_nor_other_columns(small_rows):
     assert_same_rows(one, other)
 
 
+def test_a_forest_of_bundled_rows_goes_by_their_numbers(spark):
+    copies = [reading(vehicle_count=0, road_occupancy_percent=0.0, traffic_condition="Closed")] * 300
+    rows = labelled(samples.observations(spark, learnable_readings(600) + copies))
+    scored = records(TrainingSet(rows, weigh_from_rows=0).fit().score(rows))
+    assert {row[PREDICTED] for row in scored if row[LABEL] == "Closed"} == {"Closed"}
+    assert_beats_guessing(scored, margin=0.45)
+
+
+@pytest.mark.parametrize("outlier", [3.0, 1e9])
+def test_no_nearby_plane_has_a_clearly_lower_hinge_loss(spark, outlier):
+    draw = np.random.default_rng(1)
+    x, category, weight = draw.normal(size=300), draw.integers(3, size=300), draw.integers(1, 4, size=300)
+    label = np.digitize(x + category / 2 + draw.normal(size=300) / 2, [0, 2.2])
+    x[0] = outlier
+    examples = spark.createDataFrame(pa.table({"x": x, "category": category, "label": label, "weight": weight}))
+    for plane in svm.fit_separators(examples, ["x"], n_categories=3, n_labels=3, max_iterations=100):
+        side = (label == plane.second) * 1.0 - (label == plane.first)
+
+        def objective(w):
+            hinge = np.maximum(0, 1 - side * (w[0] * x + plane.offsets(w)[category]))
+            return (hinge * weight)[side != 0].sum() + (w @ w - w[1] ** 2) / 2
+
+        nearby = plane.weights + draw.normal(size=(3000, 4)) * draw.choice([1, 0.1, 0.01], (3000, 1))
+        assert plane.settled and objective(plane.weights) < 1.02 * min(map(objective, nearby))
+
+
 def test_rows_of_one_label_and_no_weather_still_give_models(spark):
     rows = labelled(samples.observations(spark, [reading(weather_condition=None)] * 3))
     for model in TrainingSet(rows).fit_all([Forest(), Logistic(), LinearSvm()]):

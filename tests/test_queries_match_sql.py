@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns and rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lanewise.queries.catalog import all_queries, equivalent_sql
@@ -12,26 +14,32 @@ NEED_TRAINING_ROWS = [
     "feature_vectors_drop_first",
     "stream_feature_vectors",
 ]
+CASES = [
+    (name, data)
+    for data in ("sample", "awkward", "empty")
+    for name in WITH_SQL
+    if data != "empty" or name not in NEED_TRAINING_ROWS
+]
 
 
-def check(spark, name, data_dir):
-    query = WITH_SQL[name]
-    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_data, name):
-    check(spark, name, sample_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_data, awkward_data, empty_data):
+    """The selected cases, running a few at a time. That also shows that queries can share a session."""
+    folders = {"sample": sample_data, "awkward": awkward_data, "empty": empty_data}
 
+    def compare(name, data):
+        query = WITH_SQL[name]
+        assert_matches_sql(query(spark, folders[data]), equivalent_sql(query), folders[data])
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_data(spark, awkward_data, name):
-    check(spark, name, awkward_data)
+    selected = [t.callspec.params["case"] for t in request.session.items if "comparisons" in t.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in NEED_TRAINING_ROWS])
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_equals_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
 @pytest.mark.parametrize("name", NEED_TRAINING_ROWS)

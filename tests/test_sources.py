@@ -21,7 +21,7 @@ from lanewise.sources.parquet_table import DailyTable
 from lanewise.sources.serving import JdbcTable, open_serving_table
 from lanewise.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests import samples
-from tests.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, records, tuples
 from tests.samples import at, csv_line, reading, served_row
 
 DAY = 24 * 60
@@ -53,6 +53,20 @@ def test_ingest_accounts_for_every_data_line_and_replaces_the_table(spark, setti
     assert day_folders(paths[1]) == ["year=2024/month=2/day=2"]
 
 
+def test_a_file_with_another_header_is_refused_unless_vouched_for(spark, tmp_path):
+    swapped = HEADER.replace("Latitude,Longitude", "Longitude,Latitude")
+    (tmp_path / "export.csv").write_text(f"{swapped}\n{csv_line(reading())}\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_scan(spark, str(tmp_path)).count()
+    assert csv_scan(spark, str(tmp_path), any_header=True).count() == 1
+
+
+def test_a_table_with_the_names_of_the_csv_export_can_be_read(spark, tmp_path):
+    readings = samples.observations(spark, [reading()]).drop("obs_id")
+    readings.toDF(*HEADER.split(",")).write.parquet(str(tmp_path / "table"))
+    assert records(parquet_table.parquet_scan(spark, str(tmp_path / "table"))) == records(readings)
+
+
 def test_a_long_csv_file_is_restored_in_ordered_parts_with_headers(spark, tmp_path):
     lines = [{"file_id": 1, "line_no": n, "line": f"line {n:02}"} for n in range(25, 0, -1)]
     folder = tmp_path / "csv"
