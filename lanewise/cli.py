@@ -158,6 +158,13 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return csv_rows.profile_fields(csv_scan(spark, args.csv, args.any_header))
 
 
+@_command(*_CSV, "save")
+def infer_types(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the columns of CSV files whose content is not of the declared type."""
+    lines = csv_scan(spark, args.csv, args.any_header)
+    return csv_rows.infer_types(lines, file="source_file").where("differs")
+
+
 @_command(*_CSV, "save")
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the three classifiers on CSV files."""
@@ -209,6 +216,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     maintenance.merge_export(DailyTable.open(spark, args.table), export, args.quarantine)
 
 
+@_command("table", "save")
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files that streams have appended to the daily table, and show its layout."""
+    table = DailyTable.open(spark, args.table)
+    maintenance.compact_days(spark, table)
+    return table.layout(spark).orderBy("obs_date", ascending=False)
+
+
 @_command("rows", *_SERVING, "quarantine", "load-id")
 def append(spark: SparkSession, args: Namespace) -> None:
     """Append scored rows to the serving table."""

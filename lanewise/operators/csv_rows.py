@@ -72,24 +72,23 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     return judged.agg(F.array(*per_field).alias("fields")).select(F.inline("fields"))
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
-    """Per file and field, the narrowest type that fits every value in the 15-field lines.
+def infer_types(lines: DataFrame, file: str) -> DataFrame:
+    """Per ``file`` and field, the narrowest type that fits every value in the 15-field lines.
 
     Each value is ranked by its own narrowest type, so a file needs only the lowest and highest
-    rank: numbers widen into each other, while any other mix is text. Lines that do not count pass
+    rank: numbers widen into each other, while any other mix is text. Other lines, and null ones, pass
     through without values, which gives files with no usable line their rows too.
     """
-    usable = is_data_line() & _has_all_fields()
-    fields = F.when(usable, F.col("_fields")).otherwise(F.array_repeat(F.lit(""), len(FIELDS)))
+    fields = F.when(_has_all_fields(), F.col("_fields")).otherwise(F.array_repeat(F.lit(""), len(FIELDS)))
     split = evaluate_once(lines, {"_fields": split_csv_line(F.col("line"))})
-    values = split.select("file_id", F.posexplode(fields).alias("place", "text"))
+    values = split.select(file, F.posexplode(fields).alias("place", "text"))
     text = F.col("text")
     fitting = (
         F.when(parse_as(text, data_type).isNotNull(), rank)
         for rank, data_type in enumerate(_INFERRED_TYPES)
     )
     ranked = values.withColumn("rank", F.when(text != "", F.coalesce(*fitting)))
-    ranges = ranked.groupBy("file_id", "place").agg(
+    ranges = ranked.groupBy(file, "place").agg(
         F.count("rank").alias("n_values"), F.min("rank").alias("low"), F.max("rank").alias("high")
     )
     high = F.col("high")
@@ -97,7 +96,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     inferred = F.when(compatible, F.lit(list(_INFERRED_TYPES))[high]).otherwise("string")
     declared = F.array(*(F.struct(*_description(p)) for p in range(len(FIELDS))))[F.col("place")]
     return ranges.select(
-        "file_id",
+        file,
         declared["column_no"].alias("column_no"),
         declared["column_name"].alias("column_name"),
         "n_values",

@@ -130,3 +130,13 @@ def quality_by_slice(scored: DataFrame) -> DataFrame:
             ratio(F.sum("n_heavy_found"), F.sum("n_heavy")).alias("high_recall"),
         )
     )
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of stated ``probability``: the mean that the model claims, and how often it is right."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    return scored.groupBy((band / bands).alias("probability_from")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("avg_probability"),
+        (F.count_if(is_correct()) / F.count("*")).alias("accuracy"),
+    )

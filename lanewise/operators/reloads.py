@@ -1,18 +1,20 @@
 """Comparing and merging a later export with stored readings, and collapsing repeated rows."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.readings import has
-from lanewise.functions.times import timestamp_to_date
-from lanewise.schema import LABEL, LOCATION, MEASURES
-from lanewise.workspace import materialize
+from lanewise.functions.readings import any_of, has
+from lanewise.functions.times import start_of_day, stated_date, timestamp_to_date
+from lanewise.schema import DATE_PARTS, LABEL, LOCATION, MEASURES
 
 # Two rows are versions of the same reading if they agree in these columns.
 IDENTITY = ("ts", *LOCATION)
 
+_MAX_PUSHED_DAYS = 40
+
 
 def latest_versions(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per complete identity, the highest ``obs_id`` and that row's ``columns``, nulls included.
@@ -24,6 +26,23 @@ def latest_versions(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     return identified.groupBy(*IDENTITY).agg(F.max("obs_id").alias("obs_id"), *latest)
 
 
+def days_of(readings: DataFrame) -> list[datetime.date]:
+    """The UTC dates that have readings, in order. The calendar bounds this list."""
+    dates = readings.where(has("ts")).select(timestamp_to_date("ts")).distinct()
+    return sorted(day for (day,) in dates.collect())
+
+
+def on_days(readings: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
+    """The readings of some days, chosen so that the scan skips other days' folders or row groups."""
+    if set(DATE_PARTS) <= set(readings.columns):
+        return readings.where(stated_date().isin(*days))
+    if len(days) > _MAX_PUSHED_DAYS:
+        return readings.where(timestamp_to_date("ts").isin(*days))
+    ts = F.col("ts")
+    bounds = ((start_of_day(day), start_of_day(F.lit(day) + 1)) for day in days)
+    return readings.where(any_of((ts >= start) & (ts < end) for start, end in bounds))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """One row for each set of wholly equal rows, with the set's size as ``n_copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
@@ -44,7 +63,7 @@ def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
 def differences(stored: DataFrame, reloaded: DataFrame) -> DataFrame:
     """Per day of an export, the readings that it adds, drops, changes, leaves and relabels.
 
-    Only the stored rows of those days are shuffled, and both sides meet in a single aggregate.
+    Only the stored rows of those days are read, and both sides meet in a single aggregate.
     """
 
     def side(readings: DataFrame, is_new: bool) -> DataFrame:
@@ -56,9 +75,8 @@ def differences(stored: DataFrame, reloaded: DataFrame) -> DataFrame:
             F.lit(is_new).alias("is_new"),
         )
 
-    export = side(reloaded, True)
-    days = materialize(export.select("obs_date").distinct())
-    both = side(stored, False).join(days, "obs_date", "left_semi").unionByName(export)
+    export = side(reloaded, is_new=True)
+    both = side(on_days(stored, days_of(export)), is_new=False).unionByName(export)
     is_new, obs_id = F.col("is_new"), F.col("obs_id")
     pairs = both.groupBy("obs_date", *IDENTITY).agg(
         F.max_by("measures", F.when(~is_new, obs_id)).alias("old"),

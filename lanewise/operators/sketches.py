@@ -122,6 +122,7 @@ def sample_per_group(
         F.sum("n").alias("n_group_rows"),
     )
     finalists = drawn.join(materialize(cutoffs), by).where("_digits <= _cutoff")
+    # Ranking by a struct does not build on the join's partitioning, so Spark may split a large group.
     place = F.row_number().over(Window.partitionBy(F.struct(by)).orderBy("_draw"))
     winners = finalists.withColumn("_place", place).where(F.col("_place") <= size)
     return winners.select(*rows.columns, "n_group_rows")

@@ -1,6 +1,7 @@
 """Loading and inspecting the raw CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.execution import spread
 from lanewise.operators import csv_rows
@@ -56,7 +57,9 @@ FROM declared LEFT JOIN states USING (column_no) GROUP BY ALL"""
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV file's column types, and flag those that differ from the declared ones."""
-    return csv_rows.infer_types(spread(read_table(spark, data_dir, "csv_lines")))
+    lines = spread(read_table(spark, data_dir, "csv_lines"))
+    data_lines = lines.withColumn("line", F.when(csv_rows.is_data_line(), F.col("line")))
+    return csv_rows.infer_types(data_lines, file="file_id")
 
 
 INFER_CSV_TYPES_SQL = f"""

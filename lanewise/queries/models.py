@@ -8,6 +8,7 @@ from lanewise.ml import experiments
 from lanewise.ml.classifiers import Forest, LinearSvm, Logistic
 from lanewise.ml.forecast import forecast_conditions
 from lanewise.operators.csv_rows import typed_readings
+from lanewise.operators.metrics import calibration
 from lanewise.plans import end_to_end, training
 from lanewise.queries.inputs import csv_folder, saved_forest, trained_forest
 from lanewise.schema import LABEL, PREDICTED
@@ -39,6 +40,11 @@ def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.holdout_predictions(readings, Forest(row_sampling=1.0), with_probability=True)
 
 
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check on held-out readings whether the forest is right as often as its probabilities claim."""
+    return calibration(forest_holdout_predictions(spark, data_dir))
+
+
 def logistic_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each held-out reading with a multinomial logistic regression."""
     readings = read_table(spark, data_dir, "observations")

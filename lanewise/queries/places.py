@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.readings import has
 from lanewise.ml.clustering import cluster_sites, site_profiles
-from lanewise.operators import maps, sketches, zones
+from lanewise.operators import maps, risks, sketches, zones
 from lanewise.queries.sql_views import HAS_LOCATION, OBSERVED, SERVED
 from lanewise.schema import LABEL, LOCATION
 from lanewise.sources.dataset import read_table
@@ -105,3 +105,18 @@ FROM cells JOIN reach USING (cell_lat, cell_lon) GROUP BY ALL"""
 def cluster_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the sensor sites into four kinds by their typical vehicles, speed and occupancy."""
     return cluster_sites(site_profiles(read_table(spark, data_dir, "observations")))
+
+
+def accident_risk_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the locations with more accidents than their traffic and weather explain."""
+    return risks.accident_risk(read_table(spark, data_dir, "observations"))
+
+
+ACCIDENT_RISK_BY_LOCATION_SQL = f"""
+WITH {OBSERVED}
+SELECT latitude, longitude, count(*) AS n_rows, count(*) FILTER (accident_report > 0) AS n_accidents,
+    sum(rate) AS expected_accidents, (n_accidents + 2) / (expected_accidents + 2) AS relative_risk
+FROM (SELECT *,
+        avg((accident_report > 0)::INT) OVER (PARTITION BY weather_condition, traffic_condition) AS rate
+      FROM observed WHERE {HAS_LOCATION} AND accident_report IS NOT NULL)
+GROUP BY latitude, longitude"""

@@ -73,10 +73,11 @@ FROM valid_messages"""
 def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that cannot be served, with their cause and their bytes."""
     accepted = new_folder(spark, "accepted")
-    rejected = _replayed(
-        spark, data_dir, lambda messages, path, run: scoring.quarantine_messages(messages, accepted, path, run)
-    )
-    return rejected.selectExpr(
+
+    def job(messages: DataFrame, path: str, run: StreamRun) -> ParquetTable:
+        return scoring.quarantine_messages(messages, accepted, path, run)
+
+    return _replayed(spark, data_dir, job).selectExpr(
         "msg_offset", "sent_at", "reason", "octet_length(value) AS n_bytes", "hex(value) AS value_hex"
     )
 

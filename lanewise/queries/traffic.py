@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.operators import sketches, timelines, trends
+from lanewise.operators import risks, sketches, timelines, trends
 from lanewise.queries.sql_views import (
     DATE_PART_LIST,
     HAS_LOCATION,
@@ -119,3 +119,20 @@ SELECT a.obs_id, a.ts,
     avg(r.traffic_speed_kmh) FILTER (r.ts > a.ts) AS avg_speed_after
 FROM (FROM observed WHERE accident_report > 0) a JOIN observed r USING (latitude, longitude)
 WHERE r.ts BETWEEN a.ts - INTERVAL 30 MINUTES AND a.ts + INTERVAL 30 MINUTES GROUP BY ALL"""
+
+
+def unusual_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hours in which a location was far busier or emptier than usual at that time."""
+    return risks.unusual_hours(read_table(spark, data_dir, "observations"))
+
+
+UNUSUAL_TRAFFIC_HOURS_SQL = f"""
+WITH {OBSERVED},
+hourly AS (
+    SELECT latitude, longitude, date_trunc('hour', ts) AS hour_start, count(*) AS n_rows,
+        avg(vehicle_count) AS avg_vehicle_count
+    FROM observed WHERE ts IS NOT NULL AND vehicle_count IS NOT NULL AND {HAS_LOCATION} GROUP BY ALL)
+SELECT *, avg(avg_vehicle_count) OVER alike AS usual_vehicle_count,
+    (avg_vehicle_count - usual_vehicle_count) / nullif(stddev(avg_vehicle_count) OVER alike, 0) AS deviations
+FROM hourly WINDOW alike AS (PARTITION BY latitude, longitude, hour(hour_start), isodow(hour_start) >= 6)
+QUALIFY abs(deviations) >= 3"""

@@ -42,7 +42,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_csv_files(
-    lines: DataFrame, path: str, folders: tuple[str, ...] = (), lines_per_file: int = 250_000
+    lines: DataFrame, path: str, folders: tuple[str, ...] = (), lines_per_file: int = 100_000
 ) -> None:
     """Restore CSV files from a table of their ``file_id``, ``line_no`` and ``line``.
 

@@ -3,11 +3,12 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.execution import cores, is_small
 from lanewise.functions.numbers import nan_as_null
-from lanewise.functions.times import date_parts, dated_between
+from lanewise.functions.times import date_parts, dated_between, stated_date
 from lanewise.schema import DATE_PARTS, DATE_PARTS_SCHEMA, FIELDS, READING_SCHEMA, struct_of
 from lanewise.sources.filesystem import Folder
 
@@ -87,8 +88,8 @@ class DailyTable(ParquetTable):
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "DailyTable":
-        """An existing table that holds rows, with whatever columns its files have."""
-        found = spark.read.parquet(path).schema
+        """An existing table that holds rows, with every column that any of its files has."""
+        found = spark.read.parquet(path, mergeSchema=True).schema
         return cls(path, StructType([field for field in found if field.name not in DATE_PARTS]))
 
     def read_days(
@@ -97,6 +98,16 @@ class DailyTable(ParquetTable):
         """The rows dated ``first`` through ``last``. Other days' files are not opened."""
         return self.read(spark).where(dated_between(first, last))
 
+    def layout(self, spark: SparkSession) -> DataFrame:
+        """The rows, files and bytes of each day. Only the files' footers are read."""
+        file = ("_metadata.file_path", "_metadata.file_size")
+        files = self.read(spark).groupBy(*DATE_PARTS, *file).agg(F.count("*").alias("n_rows"))
+        return files.groupBy(stated_date().alias("obs_date")).agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_files"),
+            F.sum("file_size").alias("n_bytes"),
+        )
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the files of other days untouched."""
         writer = self._arrange(rows).write.option("partitionOverwriteMode", "dynamic")

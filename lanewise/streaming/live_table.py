@@ -21,7 +21,8 @@ class LiveTable:
 
     A batch thus costs what it changes, never overwrites what readers are using, and is either whole
     or absent. Every ``compact_every`` batches a new generation starts with a copy of the current
-    rows, which bounds what a reader has to merge. Older generations are no longer read.
+    rows, which bounds what a reader has to merge. Older generations are no longer read. A table
+    without keys has a single row.
     """
 
     def __init__(self, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 100):
@@ -75,9 +76,13 @@ class LiveTable:
         write_once(rows.to(self._stored_schema).withMetadata("_batch", {"keys": self.keys}), version)
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last("_batch"))
-        ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where((F.col("_age") == 1) & ~F.col(REMOVED)).drop("_age")
+        newest_first = F.desc_nulls_last("_batch")
+        if self.keys:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(newest_first))
+            newest = versions.withColumn("_age", age).where("_age = 1").drop("_age")
+        else:
+            newest = versions.orderBy(newest_first).limit(1)
+        return newest.where(~F.col(REMOVED))
 
     def _claim(self, spark: SparkSession, stream_id: str) -> None:
         """Tie the table to one checkpoint, as another one would number its batches from 0 again."""

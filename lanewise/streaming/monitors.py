@@ -92,8 +92,10 @@ def overview_kpis(served: DataFrame, path: str, run: StreamRun) -> LiveTable:
 
     def write(changed: DataFrame, batch: Batch) -> None:
         known = table.read(changed.sparkSession, before=batch).first()
-        n_locations = F.count_if(F.col("is_new") & has(*LOCATION)) + (known.n_locations if known else 0)
-        figures = changed.select("totals.*", "*").agg(*headline_figures(), n_locations.alias("n_locations"))
+        n_new = F.count_if(F.col("is_new") & has(*LOCATION))
+        n_locations = (n_new + (known.n_locations if known else 0)).alias("n_locations")
+        figures = changed.select("totals.*", "*").agg(*headline_figures(), n_locations)
+        # A batch without rows reports no totals, and has to leave the stored figures as they are.
         table.upsert(figures.where("n_records > 0") if known else figures, batch)
 
     run.consume(changes, write)

@@ -149,7 +149,8 @@ def _awkward_lines() -> list[dict]:
     for change in (" 1", "1.0", 2**31, "+7", "NaN", "err"):
         corrupted.append(csv_line(reading(vehicle_count=change)))
     for change in ("1e3", ".5", "5.", "1.5d", "Infinity", "nan", "37,5"):
-        corrupted.append(csv_line(reading(traffic_speed_kmh=change, parking_availability="x" * (change == "nan"))))
+        corrupted.append(csv_line(reading(traffic_speed_kmh=change)))
+    corrupted.append(csv_line(reading(ts="never", longitude="east", parking_availability="full")))
     for change in ("2024-02-30 10:00:00", "2024-02-01", "2024-02-01T23:59:59.5-03:30", "1706788800"):
         corrupted.append(csv_line(reading(ts=change)))
     files = [

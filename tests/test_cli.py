@@ -51,7 +51,8 @@ def test_serving_into_a_database_and_reporting_from_it(spark, run, count, home):
     )
     for _ in range(2):
         run(f"serve --model ~/model --topic ~/topic {serving} --quarantine ~/q --checkpoint ~/c1")
-    run(f"dashboard {serving} --output ~/panels --condition Low --last-day 2024-02-01 --threshold -1 --save ~/kpis")
+    filters = "--condition Low --last-day 2024-02-01 --threshold -1"
+    run(f"dashboard {serving} --output ~/panels {filters} --save ~/kpis")
     figures = spark.read.parquet(str(home / "kpis")).first()
     assert (figures.n_records, figures.n_in_range, figures.n_above) == (300, 72, 300)
     assert figures.n_for_condition == sum(row["traffic_condition"] == "Low" for row in READINGS)
@@ -72,6 +73,8 @@ def test_watching_a_folder_and_merging_an_export(spark, run, count, home):
     run("watch --csv ~/csv --table ~/watched --quarantine ~/junk --checkpoint ~/c2")
     run("merge --table ~/watched --export ~/export --quarantine ~/unplaced")
     assert count("watched") == 310
+    run("replace-days --table ~/watched --export ~/export --quarantine ~/unplaced")
+    assert count("watched") == sum(row["ts"].day < 3 for row in READINGS) + 20
 
 
 def test_following_the_topic_and_taking_a_snapshot(run, count):

@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from lanewise.operators.reloads import days_of, on_days
 from lanewise.plans import maintenance
 from lanewise.schema import OBSERVATION_SCHEMA, READING_SCHEMA
 from lanewise.sources.dataset import read_table
 from lanewise.sources.parquet_table import DailyTable
 from tests import samples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, tuples
 from tests.samples import at, reading
 
 DAY = 24 * 60
@@ -83,6 +84,26 @@ def test_an_export_merges_into_a_table_without_row_numbers(spark, tmp_path, quar
     assert_same_rows(table.read(spark).select("vehicle_count"), MERGED_COUNTS)
 
 
+def test_compaction_merges_small_files_and_keeps_rows_and_receipts(spark, table):
+    late = samples.observations(spark, [reading(ts=at(9), vehicle_count=6)])
+    table.append(late, "late")
+    before, untouched = tuples(table.read(spark)), files_of_other_days(table)
+    assert maintenance.compact_days(spark, table) == [at(0).date()]
+    table.append(late, "late")
+    assert_same_rows(table.read(spark), before)
+    assert_same_rows(table.layout(spark).select("n_rows", "n_files"), [(4, 1), (1, 1), (1, 1)])
+    assert maintenance.compact_days(spark, table) == [] and files_of_other_days(table) == untouched
+
+
+@pytest.mark.parametrize("n_days", [0, 3, 60])
+def test_choosing_days_keeps_exactly_their_readings(spark, n_days):
+    rows = [reading(ts=at(12 * 60 * n)) for n in range(300)]
+    days = [at(2 * DAY * n).date() for n in range(n_days)]
+    chosen = on_days(samples.observations(spark, rows), days)
+    assert days_of(chosen) == days
+    assert chosen.count() == sum(row["ts"].date() in days for row in rows)
+
+
 def test_every_reading_either_passes_or_is_quarantined(spark, awkward_data, tmp_path, quarantine):
     readings = read_table(spark, awkward_data, "observations")
     failed = maintenance.validate_readings(readings, str(tmp_path / "passed"), quarantine)

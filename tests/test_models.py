@@ -3,7 +3,7 @@
 import datetime
 import hashlib
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -79,6 +79,15 @@ def test_every_held_out_reading_is_predicted_well(spark, sample_data, with_label
     assert_beats_guessing(predicted)
 
 
+def test_calibration_bands_add_up_to_the_held_out_predictions(spark, tiny_data):
+    bands = defaultdict(list)
+    for row in records(models.forest_holdout_predictions(spark, tiny_data)):
+        band = min(int(row["probability"] * 10), 9) / 10
+        bands[band].append((row["probability"], row[LABEL] == row[PREDICTED]))
+    expected = [(band, len(rows), *np.mean(rows, axis=0)) for band, rows in bands.items()]
+    assert_same_rows(models.forest_calibration(spark, tiny_data), expected)
+
+
 def exact_softmax_probabilities(x, y):
     """Newton's method on the summed log loss plus half the squared weights."""
     x = np.column_stack([x, np.ones(len(x))])

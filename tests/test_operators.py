@@ -13,13 +13,13 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from lanewise.execution import small_table
-from lanewise.operators import metrics, panels, profiling, relational, splits, timelines, zones
+from lanewise.operators import metrics, panels, profiling, relational, risks, splits, timelines, zones
 from lanewise.operators.reloads import latest_versions
 from lanewise.schema import CONDITIONS, struct_of
 from lanewise.sources.dataset import read_table
 from tests import samples
 from tests.compare import assert_same_rows, records, tuples
-from tests.samples import at, reading, served_row
+from tests.samples import at, reading, served_row, zoneless
 
 
 def test_sums_around_hold_across_bands_signs_and_magnitudes(spark):
@@ -82,6 +82,14 @@ def test_a_wild_speed_disturbs_only_the_side_that_holds_it(spark):
     assert_same_rows(impact.drop("obs_id", "ts"), [(1, 30.0, 2, 0.15)])
 
 
+def test_an_hour_is_unusual_only_against_the_same_hour_of_like_days(spark):
+    noons = [at(24 * 60 * day) for day in range(28)]
+    rows = [reading(ts=ts, vehicle_count=20 if ts.weekday() >= 5 else 200) for ts in noons[1:]]
+    rows += [reading(ts=noons[0], vehicle_count=20), reading(ts=at(60), vehicle_count=900)]
+    unusual = risks.unusual_hours(samples.observations(spark, rows))
+    assert tuples(unusual.select("hour_start", "usual_vehicle_count")) == [(zoneless(noons[0]), 191.0)]
+
+
 def flood_fill(cells):
     remaining, expected = set(cells), []
     while remaining:
@@ -128,7 +136,11 @@ def test_accuracy_and_f1_equal_those_of_sparks_evaluator(spark):
 
 def test_the_vehicle_series_is_in_time_order_and_a_crowded_hour_is_split(spark, settings):
     served = spark.range(9000, numPartitions=12).selectExpr(
-        "2024 AS year", "2 AS month", "1 AS day", "int(if(id % 3 = 0, id % 24, 5)) AS hour", "7 AS vehicle_count"
+        "2024 AS year",
+        "2 AS month",
+        "1 AS day",
+        "int(if(id % 3 = 0, id % 24, 5)) AS hour",
+        "7 AS vehicle_count",
     )
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         points = tuples(panels.vehicle_series(served).withColumn("task", F.spark_partition_id()))
