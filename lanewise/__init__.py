@@ -1,3 +1 @@
 """Road-sensor analytics on Spark: load readings, learn traffic conditions, score and report."""
-
-__version__ = "0.1.0"

@@ -21,7 +21,7 @@ from lanewise.operators.splits import KEY, SEED
 from lanewise.schema import LABEL, PREDICTED
 from lanewise.workspace import materialize
 
-_MAX_TASK_ROWS = 1_000_000
+_MAX_TASK_VALUES = 20_000_000
 _MAX_BUNDLE_SHARE = 1e-5
 
 
@@ -156,7 +156,8 @@ class TrainingSet:
         A forest samples by position. Fixing the positions gives the same rows the same model on any
         cluster, in any file layout and after any lost executor.
         """
-        tasks = max(min(math.ceil(count / min_task_rows), 16), math.ceil(count / _MAX_TASK_ROWS))
+        values = count * len(self.encoder.slot_sources)
+        tasks = max(min(math.ceil(count / min_task_rows), 16), math.ceil(values / _MAX_TASK_VALUES))
         placed = rows.repartition(tasks, *key).sortWithinPartitions(*key)
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.encoder.labels), 2)}}
         label = self.encoder.label_index().cast("double").alias("label", metadata=classes)

@@ -14,7 +14,7 @@ from lanewise.functions.numbers import ratio, total
 from lanewise.functions.readings import has
 from lanewise.functions.times import start_of_day
 from lanewise.ml.classifiers import Classifier, Forest, LinearSvm, Logistic, TrainingSet
-from lanewise.ml.features import COMPARISON_FEATURES, SERVING_FEATURES, labelled
+from lanewise.ml.features import COMPARISON_FEATURES, SERVING_FEATURES, FeatureSpec, labelled
 from lanewise.ml.model import ConditionModel
 from lanewise.operators.metrics import accuracy, class_counts, weighted_f1
 from lanewise.operators.splits import KEY, in_first_share, split_by_key, split_exact, with_row_key
@@ -78,11 +78,14 @@ def train_and_report(
 
 
 def holdout_predictions(
-    readings: DataFrame, classifier: Classifier, with_probability: bool = False
+    readings: DataFrame,
+    classifier: Classifier,
+    spec: FeatureSpec = COMPARISON_FEATURES,
+    with_probability: bool = False,
 ) -> DataFrame:
-    """Fit without time features on 70% of the labelled readings, and predict each of the others."""
+    """Fit on 70% of the labelled readings, and predict each of the others."""
     train, test = split_by_key(readings.where(has(LABEL)))
-    scored = TrainingSet(train, COMPARISON_FEATURES).fit(classifier).score(test, with_probability)
+    scored = TrainingSet(train, spec).fit(classifier).score(test, with_probability)
     return scored.select(KEY, LABEL, PREDICTED, *(["probability"] if with_probability else []))
 
 

@@ -45,7 +45,7 @@ class FeatureSpec:
     whole_means: bool = False
     alphabetical: bool = False
     drop: Literal["first", "last"] | None = None
-    max_weather_values: int = 1_000
+    max_weather_values: int = 100
     pool_rare_weather: bool = True
 
     @property
@@ -53,9 +53,13 @@ class FeatureSpec:
         """The columns that the vector is made from."""
         return (*self.numbers, WEATHER, *self.as_is)
 
+    def wide(self) -> "FeatureSpec":
+        """The same slots for a model that works on sparse vectors, to which rare values cost little."""
+        return replace(self, max_weather_values=100_000)
+
     def exact(self) -> "FeatureSpec":
         """The same slots for an export, in which no weather value may lose its indicator."""
-        return replace(self, max_weather_values=100_000, pool_rare_weather=False)
+        return replace(self.wide(), pool_rare_weather=False)
 
 
 # Every known weather value has an indicator, which leaves all zeros to mean "unknown".

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.ml import experiments
 from lanewise.ml.classifiers import Forest, LinearSvm, Logistic
+from lanewise.ml.features import COMPARISON_FEATURES
 from lanewise.ml.forecast import forecast_conditions
 from lanewise.operators.csv_rows import typed_readings
 from lanewise.operators.metrics import calibration
@@ -48,7 +49,8 @@ def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each held-out reading with a multinomial logistic regression."""
     readings = read_table(spark, data_dir, "observations")
-    return experiments.holdout_predictions(readings, Logistic(), with_probability=True)
+    spec = COMPARISON_FEATURES.wide()
+    return experiments.holdout_predictions(readings, Logistic(), spec, with_probability=True)
 
 
 def svm_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

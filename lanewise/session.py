@@ -7,12 +7,14 @@ def create_session(app_name: str) -> SparkSession:
     """Start a session, leaving master, memory and parallelism to ``spark-submit``.
 
     Timestamps are written as microseconds because Parquet keeps statistics, and so can skip row
-    groups, only for that encoding.
+    groups, only for that encoding. Recording the call site of every expression is switched off, as
+    it slows down the building of plans.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

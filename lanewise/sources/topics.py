@@ -11,6 +11,9 @@ from lanewise.schema import MESSAGE_SCHEMA
 from lanewise.sources.parquet_table import ParquetTable
 
 _KAFKA_SCHEME = "kafka://"
+# A backlog is worked off in batches of about this size, so that a failure does not repeat all of it.
+_MESSAGES_PER_BATCH = str(10**9)
+_BYTES_PER_BATCH = str(100 << 30)
 
 
 class Topic(Protocol):
@@ -46,6 +49,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": _MESSAGES_PER_BATCH,
         }
         return own | self.options
 
@@ -86,7 +90,8 @@ class FolderTopic:
         log.append(payloads.withColumns(position), load_id=uuid.uuid4().hex)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.options(recursiveFileLookup="true", **self.options)
+        size = {} if "maxFilesPerTrigger" in self.options else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        reader = spark.readStream.options(recursiveFileLookup="true", **size | self.options)
         messages = reader.schema(MESSAGE_SCHEMA).parquet(self.path)
         return messages.repartition(self.tasks_per_batch) if self.tasks_per_batch else messages
 

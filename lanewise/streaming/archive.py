@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lanewise.execution import in_parallel
 from lanewise.operators.messages import valid_readings

@@ -144,7 +144,8 @@ def test_no_nearby_plane_has_a_clearly_lower_hinge_loss(spark, outlier):
     x, category, weight = draw.normal(size=300), draw.integers(3, size=300), draw.integers(1, 4, size=300)
     label = np.digitize(x + category / 2 + draw.normal(size=300) / 2, [0, 2.2])
     x[0] = outlier
-    examples = spark.createDataFrame(pa.table({"x": x, "category": category, "label": label, "weight": weight}))
+    columns = {"x": x, "category": category, "label": label, "weight": weight}
+    examples = spark.createDataFrame(pa.table(columns))
     for plane in svm.fit_separators(examples, ["x"], n_categories=3, n_labels=3, max_iterations=100):
         side = (label == plane.second) * 1.0 - (label == plane.first)
 
