@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 _SMALL_BYTES_PER_CORE = 2 << 20
+_SMALL_BYTES_AT_MOST = 256 << 20
 _MAX_CONCURRENT_JOBS = 10
 
 
@@ -46,7 +47,7 @@ def cores(spark: SparkSession) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are so few bytes that Spark would leave cores idle while processing them."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) < _SMALL_BYTES_PER_CORE * cores(rows.sparkSession)
+    return int(str(size)) < min(_SMALL_BYTES_PER_CORE * cores(rows.sparkSession), _SMALL_BYTES_AT_MOST)
 
 
 def spread(rows: DataFrame) -> DataFrame:
