@@ -76,8 +76,23 @@ def fit_separators(
     """
     separators = [
         Separator(first, second, len(numbers), n_categories)
-        for first, second in _label_pairs(n_labels, n_categories)
+        for first, second in itertools.combinations(range(n_labels), 2)
     ]
+    # Each pass broadcasts its separators' trials, so very many of them take turns.
+    at_once = max(_MAX_BROADCAST_ROWS // (2 * n_categories * len(_STEP_LENGTHS)), 1)
+    for start in range(0, len(separators), at_once):
+        _descend(separators[start : start + at_once], examples, numbers, n_categories, max_iterations)
+    return separators
+
+
+def _descend(
+    separators: Sequence[Separator],
+    examples: DataFrame,
+    numbers: Sequence[str],
+    n_categories: int,
+    max_iterations: int,
+) -> None:
+    """Advance the separators until they settle. ``gap`` is an example's shortfall from the margin."""
     inputs = [*numbers, "1D"]
     sums = [
         "sum(weight * (gap + root) / 2)",
@@ -103,7 +118,6 @@ def fit_separators(
         )
         for number, own in totals.toArrow().to_pandas().groupby("separator"):
             moving[number].advance(*_unpack(own, n_categories, len(inputs)))
-    return separators
 
 
 def voting_sql(separators: Sequence[Separator], numbers: Sequence[str], category: str) -> str:
@@ -122,12 +136,6 @@ def voting_sql(separators: Sequence[Separator], numbers: Sequence[str], category
     )
 
 
-def _label_pairs(n_labels: int, n_categories: int) -> list[tuple[int, int]]:
-    if n_labels * (n_labels - 1) * n_categories * len(_STEP_LENGTHS) > _MAX_BROADCAST_ROWS:
-        raise ValueError(f"{n_labels} labels are too many to separate in pairs; use a forest")
-    return list(itertools.combinations(range(n_labels), 2))
-
-
 def _trial_table(separators: Sequence[Separator]) -> pa.Table:
     """The plane that each trial of each separator lays through each label's categories."""
     return pa.Table.from_pylist(

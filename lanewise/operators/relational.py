@@ -26,6 +26,22 @@ def with_group_total(rows: DataFrame, by: Sequence[str], name: str, value: Colum
     return join_nullable(rows, rows.groupBy(*by).agg(value.alias(name)), by)
 
 
+def salt_of(row_id: str) -> Column:
+    """One of 64 salts, as a single bit, that spreads the rows of a hot join key.
+
+    ``bit_or`` gathers the salts that a key's rows have. The other side of the join then needs a copy
+    for ``each_salt`` of those alone, so that ordinary keys cost no more than without salting.
+    """
+    return F.expr(f"shiftleft(1L, pmod(hash({row_id}), 64))")
+
+
+def each_salt(salts: str) -> Column:
+    """One row for each salt in a ``bit_or`` of them."""
+    bits = "transform(sequence(0, 63), place -> shiftleft(1L, place))"
+    several = f"filter({bits}, bit -> (bit & {salts}) != 0)"
+    return F.explode(F.expr(f"if(bit_count({salts}) = 1, array({salts}), {several})"))
+
+
 def sums_around(groups: Sequence[str], order: str, values: Sequence[str]) -> dict[str, Column]:
     """``<value>_below`` and ``<value>_above``: sums over the rows on either side of each row.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.numbers import floor_div, ratio
 from lanewise.functions.readings import has, is_heavy_traffic
 from lanewise.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, time_block
-from lanewise.operators.relational import sums_around
+from lanewise.operators.relational import each_salt, salt_of, sums_around
 from lanewise.operators.reloads import IDENTITY, latest_versions
 from lanewise.schema import LABEL, LOCATION
 
@@ -99,7 +99,7 @@ def speed_around_accidents(readings: DataFrame, span: datetime.timedelta = HALF_
     and reads running sums off them. Accidents are never paired with readings, and as nothing is
     subtracted, a wild value disturbs only the sides that contain it.
     """
-    located = readings.where(has(*IDENTITY))
+    located = readings.where(has(*IDENTITY)).withColumn("salt", salt_of("obs_id"))
     is_accident = F.col("accident_report") > 0
     width = micros(span)
 
@@ -113,19 +113,19 @@ def speed_around_accidents(readings: DataFrame, span: datetime.timedelta = HALF_
             F.count(own_speed).alias("n"),
             F.coalesce(F.sum(own_speed), F.lit(0.0)).alias("speed"),
             F.max(shift == -1).alias("is_start"),
-            F.max((shift == 0) & is_accident).alias("is_accident"),
+            F.bit_or(F.when((shift == 0) & is_accident, F.col("salt"))).alias("salts"),
             F.max(shift == 1).alias("is_end"),
         )
-        .withColumn("block", floor_div("at", width))
+        .withColumns({"block": floor_div("at", width), "is_accident": has("salts")})
     )
     summed = instants.withColumns(sums_around([*LOCATION, "block"], "at", ["n", "speed"]))
     marks = summed.where("is_start OR is_accident OR is_end").selectExpr(
         *LOCATION,
         f"""stack(3,
-            is_start, at + {width}, n + n_above, speed + speed_above, 0L, 0D,
-            is_accident, at, n_below, speed_below, n_above, speed_above,
-            is_end, at - {width}, 0L, 0D, n_below + n, speed_below + speed
-        ) AS (is_mark, accident_at, n_before, speed_before, n_after, speed_after)""",
+            is_start, at + {width}, n + n_above, speed + speed_above, 0L, 0D, 0L,
+            is_accident, at, n_below, speed_below, n_above, speed_above, salts,
+            is_end, at - {width}, 0L, 0D, n_below + n, speed_below + speed, 0L
+        ) AS (is_mark, accident_at, n_before, speed_before, n_after, speed_after, salts)""",
     )
     sides = (
         marks.where("is_mark")
@@ -135,13 +135,13 @@ def speed_around_accidents(readings: DataFrame, span: datetime.timedelta = HALF_
             ratio(F.sum("speed_before"), F.sum("n_before")).alias("avg_speed_before"),
             F.sum("n_after").alias("n_after"),
             ratio(F.sum("speed_after"), F.sum("n_after")).alias("avg_speed_after"),
+            F.bit_or("salts").alias("salts"),
         )
-        # The join gets shuffles of its own on ts, which Spark can split if one report is very common.
-        .withColumn("ts", F.timestamp_micros("accident_at"))
+        .select("*", F.timestamp_micros("accident_at").alias("ts"), each_salt("salts").alias("salt"))
     )
     return (
         located.where(is_accident)
-        .join(sides, list(IDENTITY))
+        .join(sides, [*IDENTITY, "salt"])
         .select("obs_id", "ts", "n_before", "avg_speed_before", "n_after", "avg_speed_after")
     )
 

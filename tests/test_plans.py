@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.operators import messages, reloads, timelines
-from lanewise.queries import csv_export, dashboard, features, monitoring, places, traffic
+from lanewise.queries import csv_export, dashboard, features, monitoring, places, tables, traffic
 from lanewise.queries.catalog import all_queries
 from lanewise.sources.dataset import read_table
 
@@ -64,19 +64,30 @@ def test_filters_do_not_repeat_the_parsing(spark, capsys, tiny_data):
     assert plan_of(csv_export.csv_line_faults(spark, tiny_data), capsys).count("split(") == 1
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [timelines.speed_around_accidents, lambda rows: reloads.upsert(rows, rows.where("obs_id = 5"))],
-    ids=["accidents", "upsert"],
-)
-def test_joins_split_a_much_repeated_reading(spark, settings, capsys, operator):
-    readings = spark.range(60_000, numPartitions=8).select(
+@pytest.fixture
+def mostly_copies(spark):
+    return spark.range(60_000, numPartitions=8).select(
         F.col("id").alias("obs_id"),
         F.timestamp_seconds(F.least("id", F.lit(100))).alias("ts"),
         *((F.least("id", F.lit(1)) / 1).alias(name) for name in ("latitude", "longitude")),
         *(F.lit(1).alias(name) for name in ("accident_report", "traffic_speed_kmh")),
     )
+
+
+def test_the_upsert_splits_a_much_repeated_reading(settings, capsys, mostly_copies):
     with settings(EAGER_SKEW_SPLITTING):
-        result = operator(readings)
+        result = reloads.upsert(mostly_copies, mostly_copies.where("obs_id = 5"))
         assert len(result.collect()) == 60_000
         assert "skew=true" in plan_of(result, capsys)
+
+
+def test_copies_of_an_accident_are_shared_evenly_among_tasks(settings, mostly_copies):
+    with settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        impact = timelines.speed_around_accidents(mostly_copies)
+        per_task = [n for _, n in impact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 30_000
+
+
+def test_comparing_an_export_pushes_its_days_to_the_scan(spark, capsys, tiny_data):
+    plan = plan_of(tables.reload_differences(spark, tiny_data), capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", plan)
