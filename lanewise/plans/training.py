@@ -23,12 +23,12 @@ log = logging.getLogger(__name__)
 def training_rows(readings: DataFrame) -> DataFrame:
     """The key, time, inputs and label of the readings that can be learned from.
 
-    A table that was loaded from CSV files has no key. It gets one here, in a narrow copy that the
-    passes of training then share.
+    Readings that came from CSV files or messages have no key. If there are any, all rows get one
+    here, in a narrow copy that the passes of training then share.
     """
     rows = labelled(readings)
     columns = ["ts", *SERVING_FEATURES.inputs, LABEL]
-    if KEY in rows.columns:
+    if KEY in rows.columns and readings.where(F.isnull(KEY)).isEmpty():
         return rows.select(KEY, *columns)
     return materialize(with_row_key(rows.select(*columns)))
 

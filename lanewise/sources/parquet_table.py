@@ -1,6 +1,7 @@
 """Tables kept as plain Parquet folders, which any other engine can read as well."""
 
 import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class ParquetTable:
         success marker stays behind as the receipt: a retry that finds it only moves what is left.
         """
         table = Folder(rows.sparkSession, self.path)
-        staged = table / f"_loads/{load_id}"
+        staged = table / f"_loads/load-{quote(load_id, safe='')}"
         write_once(self._arrange(rows), staged, self.folder_columns)
         staged.move_data_files(table, depth=len(self.folder_columns))
 

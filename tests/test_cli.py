@@ -77,6 +77,15 @@ def test_watching_a_folder_and_merging_an_export(spark, run, count, home):
     assert count("watched") == sum(row["ts"].day < 3 for row in READINGS) + 20
 
 
+def test_inspecting_files_and_tables(run, count):
+    run("profile --csv ~/csv --save ~/profile")
+    run("infer-types --csv ~/csv --save ~/types")
+    run("validate --table ~/table --output ~/passed --quarantine ~/failed")
+    run("compact --table ~/table --save ~/layout")
+    assert [count(name) for name in ("profile", "types", "layout")] == [15, 0, 3]
+    assert 300 - count("passed") == count("failed") == sum(not row["weather_condition"] for row in READINGS)
+
+
 def test_following_the_topic_and_taking_a_snapshot(run, count):
     run("follow --job latest-per-location --topic ~/topic --output ~/latest --checkpoint ~/c3")
     run("snapshot --live-table ~/latest --save ~/map")

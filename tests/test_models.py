@@ -19,6 +19,7 @@ from lanewise.ml.clustering import cluster_sites, site_profiles
 from lanewise.ml.features import COMPARISON_FEATURES, SERVING_FEATURES, Encoder, labelled
 from lanewise.ml.forecast import forecast_conditions
 from lanewise.ml.model import ConditionModel
+from lanewise.plans.training import training_rows
 from lanewise.queries import features, models, places
 from lanewise.queries.csv_export import INGEST_CSV_TO_DAILY_TABLE_SQL
 from lanewise.queries.sql_views import TOO_LONG
@@ -157,6 +158,12 @@ def test_no_nearby_plane_has_a_clearly_lower_hinge_loss(spark, outlier):
         assert plane.settled and objective(plane.weights) < 1.02 * min(map(objective, nearby))
 
 
+def test_rows_without_a_key_are_not_lost_to_training(spark):
+    readings = samples.observations(spark, [reading(), *[reading(obs_id=None)] * 3])
+    keys = [key for (key,) in tuples(training_rows(readings).select("obs_id"))]
+    assert len(set(keys) - {None}) == len(keys) == 4
+
+
 def test_rows_of_one_label_and_no_weather_still_give_models(spark):
     rows = labelled(samples.observations(spark, [reading(weather_condition=None)] * 3))
     for model in TrainingSet(rows).fit_all([Forest(), Logistic(), LinearSvm()]):

@@ -125,7 +125,7 @@ def test_serving_tables_keep_every_row_and_apply_each_load_once(spark, tmp_path,
     load = samples.served(spark, [*rows, {}])
     table.create(spark)
     assert table.read(spark).count() == 0
-    for load_id in ("first", "it's the second", "first"):
+    for load_id in ("it's [the] first", "..", "it's [the] first"):
         table.create(spark)
         table.append(load, load_id)
     assert_same_rows(table.read(spark), load.union(load))
