@@ -35,6 +35,14 @@ class Folder:
         """Leave an empty marker file in the folder."""
         self._files.createNewFile(self._child(name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Put a small file in the folder."""
+        stream = self._files.create(self._child(name))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         if not self.exists():

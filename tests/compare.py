@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lanewise.schema import LABEL, PREDICTED
-from lanewise.sources.dataset import TABLE_SCHEMAS, table_path
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
@@ -45,10 +44,9 @@ def assert_beats_guessing(scored: list[dict], margin: float = 0.15) -> None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
