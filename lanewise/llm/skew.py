@@ -1,0 +1,41 @@
+"""Group figures and lookups for keys of which one may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.operators.relational import each_salt, salt_of
+
+
+def with_group_figures(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    figures: dict[str, Column],
+    having: Column | str = "true",
+) -> DataFrame:
+    """Add aggregate ``figures`` to the rows of the groups that meet ``having``, and drop the others.
+
+    Groups are combined map-side, and their rows rejoin them under a salt taken from ``spread_by``,
+    so no task receives a whole group. Rows with a null key are in no group.
+    """
+    salted = rows.withColumn("_salt", salt_of(spread_by))
+    groups = salted.groupBy(*keys).agg(
+        F.bit_or("_salt").alias("_salts"), *(value.alias(name) for name, value in figures.items())
+    )
+    return _join_salted(salted, groups.where(having), keys, "inner")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, copying that row for each salt in use."""
+    salted = rows.withColumn("_salt", salt_of(spread_by))
+    wanted = salted.groupBy(*keys).agg(F.bit_or("_salt").alias("_salts"))
+    return _join_salted(salted, wanted.join(table, list(keys)), keys, how)
+
+
+def _join_salted(salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    copies = groups.withColumn("_salt", each_salt("_salts")).drop("_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
