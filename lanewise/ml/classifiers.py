@@ -9,7 +9,7 @@ from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ from lanewise.schema import LABEL, PREDICTED
 from lanewise.workspace import materialize
 
 _MAX_TASK_VALUES = 20_000_000
-_MAX_BUNDLE_SHARE = 1e-5
+# Starting a task and merging its result cost about as much as this many rows.
+_ROWS_PER_TASK_COST = 2_500
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,6 @@ class Forest:
 
     def fit(self, examples: DataFrame, encoder: Encoder) -> Transformer:
         forest = RandomForestClassifier(
-            weightCol="weight",
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             subsamplingRate=self.row_sampling,
@@ -73,24 +73,14 @@ class Logistic:
 
 @dataclass(frozen=True)
 class LinearSvm:
-    """Separators between each two labels that vote. ``c`` weighs their hinge loss."""
+    """A linear support vector machine with a plane per label. ``c`` weighs the hinge loss."""
 
     c: float = 1.0
-    max_iterations: int = 100
+    max_iterations: int = 200
     samples_rows: ClassVar[bool] = False
 
     def fit(self, examples: DataFrame, encoder: Encoder) -> Transformer:
-        numbers, category = encoder.number_columns, encoder.weather_place
-        separators = svm.fit_separators(
-            examples.selectExpr(
-                *numbers, f"{category} AS category", "int(label)", f"weight * {self.c}D AS weight"
-            ),
-            numbers,
-            n_categories=len(encoder.indicators) + 1,
-            n_labels=len(encoder.labels),
-            max_iterations=self.max_iterations,
-        )
-        return SQLTransformer(statement=svm.voting_sql(separators, numbers, category))
+        return svm.highest_plane(svm.fit_planes(examples, encoder, self.c, self.max_iterations), encoder)
 
 
 Classifier = Forest | Logistic | LinearSvm
@@ -100,17 +90,18 @@ class TrainingSet:
     """Labelled rows with a unique key, and the encoder that was learned from them alone.
 
     Sensor values repeat, so there are far fewer distinct examples than readings in a large table.
-    Linear models always learn from the distinct examples, weighted by their copies, which leaves
-    their loss exactly as it is. Forests do so from ``weigh_from_rows`` rows on.
+    Linear models learn from all distinct examples, weighted by their copies, which leaves their loss
+    exactly as it is. Forests learn from single rows, which they cache: about ``max_training_rows`` at
+    most, drawn by a hash of their key. Means, categories and counts always come from all rows.
     """
 
     def __init__(
-        self, rows: DataFrame, spec: FeatureSpec = SERVING_FEATURES, weigh_from_rows: int = 10**8
+        self, rows: DataFrame, spec: FeatureSpec = SERVING_FEATURES, max_training_rows: int = 10**8
     ):
         self._content = [*spec.inputs, LABEL]
         self._rows = rows.select(KEY, *self._content)
+        self._max_training_rows = max_training_rows
         self.encoder = Encoder(self._rows, spec)
-        self._is_huge = self.encoder.n_rows >= weigh_from_rows
 
     def fit(self, classifier: Classifier = Forest()) -> ConditionModel:
         """Fit one model."""
@@ -130,34 +121,26 @@ class TrainingSet:
         naming = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=labels)
         return [ConditionModel(PipelineModel([*encoding, stage, naming])) for stage in fitted]
 
-    @cached_property
-    def _distinct_rows(self) -> DataFrame:
-        return materialize(self._rows.groupBy(*self._content).agg(F.count("*").alias("weight")))
-
     @cached_property
     def _distinct_examples(self) -> DataFrame:
-        rows = self._distinct_rows
-        return materialize(self._examples(rows, self._content, rows.count(), min_task_rows=70_000))
+        rows = materialize(self._rows.groupBy(*self._content).agg(F.count("*").alias("weight")))
+        return materialize(self._examples(rows, self._content, rows.count()))
 
     def _drawable_examples(self) -> DataFrame:
-        """Examples for trees to sample: single rows, or in a huge table small bundles of equal rows."""
-        if self._is_huge:
-            pieces = F.ceil(F.col("weight") / (self.encoder.n_rows * _MAX_BUNDLE_SHARE)).cast("int")
-            bundles = F.posexplode(F.array_repeat(F.col("weight") / pieces, pieces))
-            rows = self._distinct_rows.select(*self._content, bundles.alias("piece", "weight"))
-            key, count = [*self._content, "piece"], rows.count()
-        else:
-            rows, key, count = self._rows.withColumn("weight", F.lit(1)), [KEY], self.encoder.n_rows
-        return self._examples(rows, key, count, min_task_rows=20_000).select("features", "label", "weight")
-
-    def _examples(self, rows: DataFrame, key: list[str], count: int, min_task_rows: int) -> DataFrame:
+        lot = F.pmod(F.xxhash64(KEY), F.lit(self.encoder.n_rows))
+        rows = self._rows.where(lot < self._max_training_rows)
+        count = min(self.encoder.n_rows, self._max_training_rows)
+        return self._examples(rows, [KEY], count).select("features", "label")
+
+    def _examples(self, rows: DataFrame, key: list[str], count: int) -> DataFrame:
         """Encode ``count`` rows, placed and ordered by their ``key``.
 
         A forest samples by position. Fixing the positions gives the same rows the same model on any
-        cluster, in any file layout and after any lost executor.
+        cluster, in any file layout and after any lost executor. Every pass of a fit pays for each task
+        and for the longest one, so their number grows with the square root of the rows.
         """
         values = count * len(self.encoder.slot_sources)
-        tasks = max(min(math.ceil(count / min_task_rows), 16), math.ceil(values / _MAX_TASK_VALUES))
+        tasks = max(math.isqrt(count // _ROWS_PER_TASK_COST) + 1, math.ceil(values / _MAX_TASK_VALUES))
         placed = rows.repartition(tasks, *key).sortWithinPartitions(*key)
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.encoder.labels), 2)}}
         label = self.encoder.label_index().cast("double").alias("label", metadata=classes)

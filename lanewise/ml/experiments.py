@@ -18,7 +18,7 @@ from lanewise.ml.features import COMPARISON_FEATURES, SERVING_FEATURES, FeatureS
 from lanewise.ml.model import ConditionModel
 from lanewise.operators.metrics import accuracy, class_counts, weighted_f1
 from lanewise.operators.splits import KEY, in_first_share, split_by_key, split_exact, with_row_key
-from lanewise.schema import LABEL, PREDICTED, struct_of
+from lanewise.schema import LABEL, NUMBER_FIELDS, PREDICTED, WEATHER, struct_of
 from lanewise.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,11 @@ CANDIDATES: dict[str, Classifier] = {
     "Support Vector Machine": LinearSvm(),
 }
 FOREST_GRID = tuple(Forest(trees, depth) for trees in (10, 30) for depth in (5, 8))
+FEATURE_SETS = (
+    SERVING_FEATURES,
+    FeatureSpec(tuple(field.name for field in NUMBER_FIELDS), (WEATHER, "traffic_light_state")),
+    FeatureSpec(numbers=(), categories=(WEATHER, "traffic_light_state", "hour"), as_is=()),
+)
 
 _SCORE_SCHEMA = struct_of(
     n_train="bigint", n_test="bigint", baseline="double", accuracy="double", weighted_f1="double"
@@ -110,6 +115,26 @@ def compare_models(readings: DataFrame, candidates: dict[str, Classifier] = CAND
     return small_table(readings.sparkSession, records, schema)
 
 
+def compare_feature_sets(
+    readings: DataFrame, specs: Sequence[FeatureSpec] = FEATURE_SETS, classifier: Classifier = Forest()
+) -> DataFrame:
+    """Fit a classifier on each choice of columns, all on one 70/30 split, and name the best choice."""
+    train, test = split_by_key(labelled(readings))
+
+    def try_out(spec: FeatureSpec) -> dict:
+        training = TrainingSet(train, spec)
+        sizes = {"n_features": len(training.encoder.slot_sources), "n_train": training.encoder.n_rows}
+        return sizes | evaluate(training.fit(classifier), test).asDict()
+
+    scores = in_parallel(readings.sparkSession, [partial(try_out, spec) for spec in specs])
+    records = [
+        {"set_no": place + 1, **score, "is_best": place == best_model(scores)}
+        for place, score in enumerate(scores)
+    ]
+    schema = struct_of(struct_of(set_no="int", n_features="int"), _SCORE_SCHEMA, is_best="boolean")
+    return small_table(readings.sparkSession, records, schema).drop("baseline")
+
+
 def tune_forest(
     readings: DataFrame, grid: Sequence[Forest] = FOREST_GRID
 ) -> tuple[ConditionModel, DataFrame]:

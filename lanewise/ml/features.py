@@ -1,9 +1,8 @@
 """From readings to feature vectors: what is learned from training rows, and how it is applied."""
 
-import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml import Pipeline
@@ -12,54 +11,42 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lanewise.execution import cores, evaluate_once, in_parallel, persisted
-from lanewise.functions.numbers import ratio, total
-from lanewise.functions.readings import has
+from lanewise.execution import evaluate_once
+from lanewise.functions.readings import all_of, any_of, has
 from lanewise.functions.times import time_features
 from lanewise.operators.relational import with_position
 from lanewise.operators.splits import KEY
 from lanewise.schema import LABEL, TIME_FEATURES, WEATHER
 
-log = logging.getLogger(__name__)
-
 NUMBERS = ("vehicle_count", "road_occupancy_percent")
-MAX_LABELS = 1_000
 
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The slots of a feature vector: ``numbers``, then weather indicators, then ``as_is`` columns.
+    """The slots of a feature vector: ``numbers``, indicators for ``categories``, then ``as_is`` columns.
 
     Missing ``numbers`` are filled with their training mean; with ``whole_means`` an int column's
-    mean is cut toward zero. Weather values are ordered by falling frequency, ties by code point.
-    With ``alphabetical`` they go by code point alone, and null counts as the last value. ``drop``
-    names the value that gets no indicator.
+    mean is cut toward zero. Every training value of a category has an indicator, in the order of falling
+    frequency, ties by code point. With ``alphabetical`` they go by code point alone, and null counts as
+    the last value. ``drop`` names the one value that gets none.
 
-    The weather values are part of the model and reach every task, so there are at most
-    ``max_weather_values``. Beyond that the rarest are encoded like unseen weather, as all zeros,
-    or, without ``pool_rare_weather``, learning fails.
+    Values and labels are part of the model and reach every task, so learning fails, and drops nothing,
+    if there are more than ``max_values`` of them in all or more than ``max_labels`` labels.
     """
 
     numbers: tuple[str, ...] = NUMBERS
+    categories: tuple[str, ...] = (WEATHER,)
     as_is: tuple[str, ...] = TIME_FEATURES
     whole_means: bool = False
     alphabetical: bool = False
     drop: Literal["first", "last"] | None = None
-    max_weather_values: int = 100
-    pool_rare_weather: bool = True
+    max_values: int = 1_000_000
+    max_labels: int = 1_000
 
     @property
     def inputs(self) -> tuple[str, ...]:
         """The columns that the vector is made from."""
-        return (*self.numbers, WEATHER, *self.as_is)
-
-    def wide(self) -> "FeatureSpec":
-        """The same slots for a model that works on sparse vectors, to which rare values cost little."""
-        return replace(self, max_weather_values=100_000)
-
-    def exact(self) -> "FeatureSpec":
-        """The same slots for an export, in which no weather value may lose its indicator."""
-        return replace(self.wide(), pool_rare_weather=False)
+        return tuple(dict.fromkeys((*self.numbers, *self.categories, *self.as_is)))
 
 
 # Every known weather value has an indicator, which leaves all zeros to mean "unknown".
@@ -82,14 +69,14 @@ def labelled(readings: DataFrame) -> DataFrame:
 
 def training_means(train: DataFrame, columns: Sequence[str] = NUMBERS) -> dict[str, float]:
     """The mean of each column. It is an error if one has no value."""
-    return _checked_means(train.agg(*(F.avg(name).alias(name) for name in columns)).first(), columns)
+    return _checked_means(train.agg(*(F.avg(name).alias(name) for name in columns)).first().asDict())
 
 
-def _checked_means(means: Row, columns: Sequence[str]) -> dict[str, float]:
-    for name in columns:
-        if means[name] is None:
+def _checked_means(means: dict[str, float | None]) -> dict[str, float]:
+    for name, mean in means.items():
+        if mean is None:
             raise ValueError(f"the training rows have no value of {name}")
-    return {name: means[name] for name in columns}
+    return means
 
 
 def category_indexes(rows: DataFrame, trains: Column, columns: Sequence[str]) -> DataFrame:
@@ -111,42 +98,34 @@ def category_indexes(rows: DataFrame, trains: Column, columns: Sequence[str]) ->
 
 
 class Encoder:
-    """The means, weather values and labels of some training rows, and the stages that apply them.
+    """The means, category values and labels of some training rows, and the stages that apply them.
 
-    One scan of the rows learns all three.
+    One aggregate over the rows learns all three.
     """
 
     def __init__(self, train: DataFrame, spec: FeatureSpec = SERVING_FEATURES):
         self.spec = spec
-        cells = train.groupBy(LABEL, WEATHER).agg(
-            F.count("*").alias("n"),
-            *(F.sum(name).alias(f"sum_{name}") for name in spec.numbers),
-            *(F.count(name).alias(f"n_{name}") for name in spec.numbers),
-        )
-        means = [ratio(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(c) for c in spec.numbers]
-        with persisted(cells.coalesce(cores(train.sparkSession))) as cells:
-            overall, self.label_counts, self.weather = in_parallel(
-                train.sparkSession,
-                [
-                    cells.agg(total("n").alias("n"), *means).first,
-                    lambda: _label_counts(cells),
-                    lambda: _weather_values(cells, spec),
-                ],
-            )
-        self.n_rows = overall["n"]
+        counts = _value_counts(train, spec)
+        per_label = counts.pop(LABEL)
+        self.n_rows = sum(row["n"] for row in per_label)
+        self.label_counts = {row["value"]: row["n"] for row in per_label if row["value"] is not None}
         self.labels = list(self.label_counts)
-        self.means = _checked_means(overall, spec.numbers)
+        if len(self.labels) > spec.max_labels:
+            raise ValueError(f"{LABEL} has more than {spec.max_labels} values; clean it before training")
+        self.means = _checked_means({name: _mean(per_label, name) for name in spec.numbers})
         for name, data_type in train.dtypes:
             if spec.whole_means and name in self.means and data_type == "int":
                 self.means[name] = float(math.trunc(self.means[name]))
+        self.values = {name: _ordered_values(rows, spec) for name, rows in counts.items()}
         kept = {"first": slice(1, None), "last": slice(-1), None: slice(None)}[spec.drop]
-        self.indicators = self.weather[kept]
+        self.indicators = {name: values[kept] for name, values in self.values.items()}
         self.pipeline = Pipeline(stages=self._stages()).fit(train)
 
     @property
     def slot_sources(self) -> list[str]:
         """For each slot of the vector, the column that it comes from."""
-        return [*self.spec.numbers, *[WEATHER] * len(self.indicators), *self.spec.as_is]
+        indicated = [name for name, values in self.indicators.items() for _ in values]
+        return [*self.spec.numbers, *indicated, *self.spec.as_is]
 
     @property
     def number_columns(self) -> list[str]:
@@ -154,73 +133,81 @@ class Encoder:
         return [*(f"_{name}" for name in self.spec.numbers), *self.spec.as_is]
 
     @property
-    def weather_place(self) -> str:
-        """SQL for the indicator that is set in the ``pipeline``'s output; past the last for none."""
-        return "int(_weather_index)" if self.indicators else "0"
+    def indicator_columns(self) -> list[str]:
+        """The columns in the ``pipeline``'s output that hold a vector of indicators."""
+        return [f"_{name}_slots" for name, values in self.indicators.items() if values]
+
+    def indicator_place(self, category: str) -> str:
+        """SQL for a category's indicator that is set in the ``pipeline``'s output; past the last for none."""
+        return f"int(_{category}_index)" if self.indicators[category] else "0"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector, and whether the row's weather is ``known`` from training."""
-        encoded = self.pipeline.transform(rows)
-        known = F.expr(self.weather_place) < len(self.indicators)
-        for baseline in set(self.weather) - set(self.indicators):
-            known |= F.col(WEATHER).eqNullSafe(baseline)
-        return encoded.select(*rows.columns, "features", known.alias("known"))
+        """Add the ``features`` vector, and whether all the row's categories are ``known`` from training."""
+        known = all_of(
+            (F.expr(self.indicator_place(name)) < len(indicated))
+            | any_of(F.col(name).cast("string").eqNullSafe(v) for v in set(self.values[name]) - set(indicated))
+            for name, indicated in self.indicators.items()
+        )
+        return self.pipeline.transform(rows).select(*rows.columns, "features", known.alias("known"))
 
     def label_index(self) -> Column:
         """A row's label as its rank by training frequency; null for an unseen label."""
         place = F.array_position(F.lit(self.labels), F.col(LABEL))
         return F.when(place > 0, place - 1).cast("int")
 
-    def spell_out(self, vectors: DataFrame) -> DataFrame:
-        """Add a ``<column>_slot`` per number in ``features``, and ``weather_slots`` as digits."""
-        slots = F.col("_slots")
-        indicators = F.slice(slots, len(self.spec.numbers) + 1, len(self.indicators))
+    def spell_out(self, vectors: DataFrame, indicators: str = "weather_slots") -> DataFrame:
+        """Add a ``<column>_slot`` per number in ``features``, and the ``indicators`` as digits."""
+        slots, first = F.col("_slots"), len(self.spec.numbers)
+        count = sum(map(len, self.indicators.values()))
         columns = {
             f"{source}_slot": slots[place]
             for place, source in enumerate(self.slot_sources)
-            if source != WEATHER
+            if not first <= place < first + count
         }
-        columns["weather_slots"] = F.array_join(indicators.cast("array<int>"), "")
+        columns[indicators] = F.array_join(F.slice(slots, first + 1, count).cast("array<int>"), "")
         unpacked = evaluate_once(vectors, {"_slots": vector_to_array("features")})
         return unpacked.withColumns({**columns, "n_slots": F.size(slots)}).drop("_slots")
 
     def _stages(self) -> list:
-        fills = ", ".join(
+        fills = [
             f"coalesce(nanvl(double({name}), NULL), double('{mean!r}')) AS _{name}"
             for name, mean in self.means.items()
-        )
+        ]
         # Spark ML can name an indicator neither after null nor after the empty string.
-        token = f"coalesce(concat('=', {WEATHER}), 'null') AS _weather"
-        tokens = ["null" if value is None else f"={value}" for value in self.indicators]
-        stages = [SQLTransformer(statement=f"SELECT *, {fills}, {token} FROM __THIS__")]
-        slots = [f"_{name}" for name in self.means]
-        if tokens:
-            stages.append(StringIndexerModel.from_labels(tokens, "_weather", "_weather_index", "keep"))
-            stages.append(OneHotEncoder(inputCol="_weather_index", outputCol="_weather_slots"))
-            slots.append("_weather_slots")
-        slots += self.spec.as_is
+        tokens = [f"coalesce(concat('=', {name}), 'null') AS _{name}_token" for name in self.indicators]
+        stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *fills, *tokens])} FROM __THIS__")]
+        for name, values in self.indicators.items():
+            if values:
+                known = ["null" if value is None else f"={value}" for value in values]
+                stages.append(StringIndexerModel.from_labels(known, f"_{name}_token", f"_{name}_index", "keep"))
+                stages.append(OneHotEncoder(inputCol=f"_{name}_index", outputCol=f"_{name}_slots"))
+        slots = [*(f"_{name}" for name in self.means), *self.indicator_columns, *self.spec.as_is]
         return [*stages, VectorAssembler(inputCols=slots, outputCol="features", handleInvalid="keep")]
 
 
-def _commonest(cells: DataFrame, column: str, at_most: int) -> dict[str | None, int]:
-    counts = cells.groupBy(column).agg(F.sum("n").alias("n"))
-    return dict(counts.orderBy(F.desc("n"), column).limit(at_most).collect())
-
-
-def _label_counts(cells: DataFrame) -> dict[str, int]:
-    labels = _commonest(cells.where(has(LABEL)), LABEL, MAX_LABELS + 1)
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"{LABEL} has more than {MAX_LABELS} values; clean it before training")
-    return labels
-
-
-def _weather_values(cells: DataFrame, spec: FeatureSpec) -> list[str | None]:
-    limit = spec.max_weather_values
-    candidates = cells if spec.alphabetical else cells.where(has(WEATHER))
-    values = list(_commonest(candidates, WEATHER, limit + 1))
-    if len(values) > limit:
-        if not spec.pool_rare_weather:
-            raise ValueError(f"{WEATHER} has more than {limit} values")
-        log.warning("Only the %d commonest weather values get an indicator of their own", limit)
-        values = values[:limit]
-    return sorted(values, key=lambda v: (v is None, v)) if spec.alphabetical else values
+def _value_counts(train: DataFrame, spec: FeatureSpec) -> dict[str, list[Row]]:
+    """For the label and each category, its values by falling frequency, with totals of the numbers."""
+    columns = [LABEL, *spec.categories]
+    cells = (F.struct(F.lit(name).alias("column"), F.col(name).cast("string").alias("value")) for name in columns)
+    counted = train.select(F.inline(F.array(*cells)), *spec.numbers).groupBy("column", "value")
+    rows = counted.agg(
+        F.count("*").alias("n"),
+        *(F.sum(name).alias(f"sum_{name}") for name in spec.numbers),
+        *(F.count(name).alias(f"n_{name}") for name in spec.numbers),
+    ).take(spec.max_values + 1)
+    if len(rows) > spec.max_values:
+        raise ValueError(f"{', '.join(columns)} have more than {spec.max_values} values")
+    rows.sort(key=lambda row: (-row["n"], row["value"] or ""))
+    return {name: [row for row in rows if row["column"] == name] for name in columns}
+
+
+def _mean(totals: list[Row], name: str) -> float | None:
+    count = sum(row[f"n_{name}"] for row in totals)
+    return sum(row[f"sum_{name}"] or 0 for row in totals) / count if count else None
+
+
+def _ordered_values(counts: list[Row], spec: FeatureSpec) -> list[str | None]:
+    values = [row["value"] for row in counts]
+    if spec.alphabetical:
+        return sorted(values, key=lambda value: (value is None, value))
+    return [value for value in values if value is not None]

@@ -15,7 +15,7 @@ from lanewise.schema import CONDITIONS, LABEL, PREDICTED, TIME_FEATURES, WEATHER
 from lanewise.workspace import materialize
 
 _CURRENT_FLAGS = {f"now_{condition.lower()}": condition for condition in CONDITIONS}
-_FEATURES = FeatureSpec((*NUMBERS, "traffic_speed_kmh"), (*TIME_FEATURES, *_CURRENT_FLAGS))
+_FEATURES = FeatureSpec((*NUMBERS, "traffic_speed_kmh"), as_is=(*TIME_FEATURES, *_CURRENT_FLAGS))
 
 
 def forecast_conditions(

@@ -1,166 +1,88 @@
-"""A multiclass linear support vector machine, which Spark ML does not have.
+"""A multiclass linear support vector machine, fitted as one run of Spark's two-class ``LinearSVC``.
 
-There is one separator per two labels, and they vote. One label against the rest would not do, as no
-line sets medium traffic apart from both light and heavy traffic. Spark's two-class solver would read
-the examples about a hundred times for each pair. Here Newton's method advances all pairs together,
-with one aggregate per step, and needs about twenty steps in all.
+Each label has a plane, and the highest plane wins. An example should put its own plane at least 1 above
+every other and pays the hinge loss for each that it does not (Weston and Watkins, 1999). Writing the
+example once per other label, with its features added to its own label's slots and subtracted from the
+other's, turns this into a single two-class problem. One label against the rest would not do, as no line
+sets medium traffic apart from both light and heavy traffic.
 """
 
-import itertools
-from collections.abc import Sequence
+import json
+import logging
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.feature import Interaction, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lengths of Newton's step that are tried side by side, in place of a line search.
-_STEP_LENGTHS = np.array([1.5, 0.7, 0.3, 0.1, 0.02, 0.001])
-# The hinge's corner is smoothed over this much of the margin, less and less as the fit closes in.
-_FIRST_SMOOTHING, _LAST_SMOOTHING = 1.0, 1 / 64
-_TOLERANCE = 1e-3
-_MAX_BROADCAST_ROWS = 1_000_000
+from lanewise.ml.features import Encoder
 
+log = logging.getLogger(__name__)
 
-class Separator:
-    """The plane between two labels, positive on the side of ``second``.
+# An intercept is the weight of this constant, which is large so that it goes almost unpenalised.
+_INTERCEPT_SCALE = 100.0
 
-    Its weights are those of the numbers, then the intercept, then one per category but the last.
-    """
-
-    def __init__(self, first: int, second: int, n_numbers: int, n_categories: int):
-        self.first, self.second, self.n_numbers = first, second, n_numbers
-        self.weights = np.zeros(n_numbers + n_categories)
-        self.trials = self.weights[None]
-        self.smoothing = _FIRST_SMOOTHING
-        self.settled = False
-
-    def offsets(self, weights: np.ndarray) -> np.ndarray:
-        """The intercept that applies in each category."""
-        return weights[self.n_numbers] + np.append(weights[self.n_numbers + 1 :], 0.0)
-
-    def advance(self, loss: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> None:
-        """Move to the best trial and aim the next ones, given sums per trial and category."""
-        penalty = np.ones(len(self.weights))
-        penalty[self.n_numbers] = 1e-9
-        objectives = loss.sum(axis=1) + self.trials**2 @ penalty / 2
-        best = objectives.argmin()
-        # A wild value can make the loss look settled while the fit is still moving away from it.
-        # The curvature then drops along the step.
-        curvature = np.einsum("tcii->ti", bend)[:, :-1]
-        is_steady = (curvature[best] >= curvature[-1] / 2).all()
-        self.weights, slope, bend = self.trials[best], slope[best], bend[best]
-        # A category's weight acts as a second intercept on that category's examples.
-        gradient = np.append(slope.sum(axis=0), slope[:-1, -1]) + penalty * self.weights
-        mixed = bend[:-1, -1]
-        hessian = np.block([[bend.sum(axis=0), mixed.T], [mixed, np.diag(mixed[:, -1])]])
-        step = -np.linalg.solve(hessian + np.diag(penalty), gradient)
-        self.trials = self.weights + np.outer(_STEP_LENGTHS, step)
-        gain = -(gradient @ step) / objectives[best]
-        if is_steady and gain < self.smoothing / 4:
-            self.settled = self.smoothing == _LAST_SMOOTHING and gain < _TOLERANCE
-            self.smoothing = max(self.smoothing / 4, _LAST_SMOOTHING)
 
+def fit_planes(examples: DataFrame, encoder: Encoder, c: float, max_iterations: int) -> np.ndarray:
+    """Minimise ``c`` times the hinge loss of the weighted examples plus half the squared weights.
 
-def fit_separators(
-    examples: DataFrame,
-    numbers: Sequence[str],
-    n_categories: int,
-    n_labels: int,
-    max_iterations: int,
-) -> list[Separator]:
-    """Minimise each pair's summed hinge loss plus half its squared weights.
-
-    ``examples`` has the ``numbers``, a ``category`` and a ``label`` counted from 0, and a ``weight``.
+    Returns a row per label: the weights of the numbers, then of the indicators, then the intercept.
     """
-    separators = [
-        Separator(first, second, len(numbers), n_categories)
-        for first, second in itertools.combinations(range(n_labels), 2)
-    ]
-    # Each pass broadcasts its separators' trials, so very many of them take turns.
-    at_once = max(_MAX_BROADCAST_ROWS // (2 * n_categories * len(_STEP_LENGTHS)), 1)
-    for start in range(0, len(separators), at_once):
-        _descend(separators[start : start + at_once], examples, numbers, n_categories, max_iterations)
-    return separators
-
-
-def _descend(
-    separators: Sequence[Separator],
-    examples: DataFrame,
-    numbers: Sequence[str],
-    n_categories: int,
-    max_iterations: int,
-) -> None:
-    """Advance the separators until they settle. ``gap`` is an example's shortfall from the margin."""
-    inputs = [*numbers, "1D"]
-    sums = [
-        "sum(weight * (gap + root) / 2)",
-        *(f"sum(-side * weight * (1 + gap / root) / 2 * {x})" for x in inputs),
-        *(f"sum(bend * ({x} * {y}))" for x in inputs for y in inputs),
-    ]
-    margin = " + ".join(f"plane[{place}] * {x}" for place, x in enumerate(inputs))
-    for _ in range(max_iterations):
-        moving = [separator for separator in separators if not separator.settled]
-        if not moving:
-            break
-        trials = examples.sparkSession.createDataFrame(_trial_table(moving))
-        totals = (
-            examples.join(F.broadcast(trials), ["label", "category"])
-            .selectExpr(
-                "*",
-                f"1 - side * ({margin}) AS gap",
-                "sqrt(gap * gap + smoothing * smoothing) AS root",
-                "weight * smoothing * smoothing / (2 * root * root * root) AS bend",
-            )
-            .groupBy("separator", "trial", "category")
-            .agg(F.expr(f"array({', '.join(sums)}) AS sums"))
-        )
-        for number, own in totals.toArrow().to_pandas().groupby("separator"):
-            moving[number].advance(*_unpack(own, n_categories, len(inputs)))
-
-
-def voting_sql(separators: Sequence[Separator], numbers: Sequence[str], category: str) -> str:
-    """A pipeline statement that adds the ``prediction`` with most votes; the lowest wins a tie."""
-    votes = {0: ["0"]}
-    for separator in separators:
-        offsets = ", ".join(f"{offset}D" for offset in separator.offsets(separator.weights))
-        terms = [f"{weight}D * {name}" for weight, name in zip(separator.weights, numbers)]
-        margin = " + ".join([*terms, f"array({offsets})[{category}]"])
-        votes.setdefault(separator.first, []).append(f"if({margin} > 0, 0, 1)")
-        votes.setdefault(separator.second, []).append(f"if({margin} > 0, 1, 0)")
-    tally = ", ".join(" + ".join(terms) for terms in votes.values())
-    return (
-        f"SELECT *, array({tally}) AS _votes, "
-        "double(array_position(_votes, array_max(_votes)) - 1) AS prediction FROM __THIS__"
+    n_labels, width = len(encoder.labels), len(encoder.slot_sources) + 1
+    if n_labels == 1:
+        return np.zeros((1, width))
+    # Centring changes only the intercepts, and lets the solver settle far sooner.
+    centres = [*encoder.means.values(), *[0.0] * len(encoder.spec.as_is)]
+    centred = {name: F.col(name) - centre for name, centre in zip(encoder.number_columns, centres)}
+    inputs = [*encoder.number_columns, *encoder.indicator_columns, "_constant"]
+    points = VectorAssembler(inputCols=inputs, outputCol="point").transform(
+        examples.withColumns(centred | {"_constant": F.lit(_INTERCEPT_SCALE)})
     )
-
-
-def _trial_table(separators: Sequence[Separator]) -> pa.Table:
-    """The plane that each trial of each separator lays through each label's categories."""
-    return pa.Table.from_pylist(
-        [
-            {
-                "separator": number,
-                "trial": trial,
-                "category": category,
-                "label": label,
-                "side": side,
-                "plane": [*weights[: separator.n_numbers], offset],
-                "smoothing": separator.smoothing,
-            }
-            for number, separator in enumerate(separators)
-            for trial, weights in enumerate(separator.trials)
-            for category, offset in enumerate(separator.offsets(weights))
-            for label, side in ((separator.first, -1.0), (separator.second, 1.0))
-        ]
+    solver = LinearSVC(
+        weightCol="weight",
+        regParam=1 / (c * encoder.n_rows * (n_labels - 1)),
+        fitIntercept=False,
+        standardization=False,
+        maxIter=max_iterations,
     )
+    fitted = solver.fit(_contests(points.select("point", "label", "weight"), n_labels))
+    if fitted.summary().totalIterations >= max_iterations:
+        log.warning("The support vector machine had not settled after %d iterations", max_iterations)
+    planes = fitted.coefficients.toArray().reshape(n_labels, width).copy()
+    planes[:, -1] = planes[:, -1] * _INTERCEPT_SCALE - planes[:, : len(centres)] @ centres
+    return planes
 
 
-def _unpack(totals: pd.DataFrame, n_categories: int, n_inputs: int) -> list[np.ndarray]:
-    """One separator's loss, slope and bend, each indexed by trial and category."""
-    grid = totals["trial"].max() + 1, n_categories
-    sums = np.zeros((*grid, 1 + n_inputs + n_inputs**2))
-    sums[totals["trial"], totals["category"]] = np.stack(totals["sums"])
-    loss, slope, bend = np.split(sums, [1, 1 + n_inputs], axis=2)
-    return [loss.reshape(grid), slope, bend.reshape(*grid, n_inputs, n_inputs)]
+def highest_plane(planes: np.ndarray, encoder: Encoder) -> SQLTransformer:
+    """The stage that adds ``prediction``; the commonest label wins a tie.
+
+    The planes are one constant in it, and its expression is as short for any number of labels.
+    """
+    terms = [f"plane[{place}] * {name}" for place, name in enumerate(encoder.number_columns)]
+    first = len(terms)
+    for name, values in encoder.indicators.items():
+        place = encoder.indicator_place(name)
+        terms.append(f"if({place} < {len(values)}, plane[{first} + {place}], 0D)")
+        first += len(values)
+    matrix = f"from_json('{json.dumps(planes.tolist())}', 'array<array<double>>')"
+    heights = f"transform({matrix}, plane -> {' + '.join([*terms, f'plane[{first}]'])})"
+    best = f"transform(array({heights}), heights -> array_position(heights, array_max(heights)))[0]"
+    return SQLTransformer(statement=f"SELECT *, double(coalesce({best}, 1) - 1) AS prediction FROM __THIS__")
+
+
+def _contests(points: DataFrame, n_labels: int) -> DataFrame:
+    """A two-class example for each point and each other label: is its own the later of the two?"""
+    labels = F.sequence(F.lit(0), F.lit(n_labels - 1))
+    pairs = points.withColumn("rival", F.explode(labels)).where("rival != label")
+    later, earlier = F.greatest("label", "rival"), F.least("label", "rival")
+    signs = F.transform(labels, lambda own: (own == later).cast("double") - (own == earlier).cast("double"))
+    signed = pairs.select(
+        "point",
+        "weight",
+        array_to_vector(signs).alias("signs", metadata={"ml_attr": {"num_attrs": n_labels}}),
+        F.expr("double(label > rival)").alias("label"),
+    )
+    named = VectorAssembler(inputCols=["signs"], outputCol="sides").transform(signed)
+    return Interaction(inputCols=["sides", "point"], outputCol="features").transform(named)

@@ -1,6 +1,7 @@
 """Training and saving the traffic-condition model, and scoring tables with it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +21,17 @@ from lanewise.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def training_rows(readings: DataFrame) -> DataFrame:
+def training_rows(readings: DataFrame, inputs: Sequence[str] = SERVING_FEATURES.inputs) -> DataFrame:
     """The key, time, inputs and label of the readings that can be learned from.
 
-    Readings that came from CSV files or messages have no key. If there are any, all rows get one
-    here, in a narrow copy that the passes of training then share.
+    Readings that came from CSV files or messages have no key. They get one here, in a narrow copy
+    that the passes of training then share. Numbered readings keep their key, and so their side of a split.
     """
-    rows = labelled(readings)
-    columns = ["ts", *SERVING_FEATURES.inputs, LABEL]
-    if KEY in rows.columns and readings.where(F.isnull(KEY)).isEmpty():
-        return rows.select(KEY, *columns)
-    return materialize(with_row_key(rows.select(*columns)))
+    keyed = readings if KEY in readings.columns else readings.withColumn(KEY, F.lit(None))
+    rows = labelled(keyed).withColumn(KEY, F.col(KEY).try_cast("bigint"))
+    columns = ["ts", *dict.fromkeys(inputs), LABEL]
+    unnumbered = materialize(with_row_key(rows.where(~has(KEY)).select(*columns)))
+    return rows.where(has(KEY)).select(KEY, *columns).unionByName(unnumbered)
 
 
 def train_model(readings: DataFrame, model_path: str, classifier: Classifier = Forest()) -> DataFrame:
@@ -69,7 +70,7 @@ def export_vectors(rows: DataFrame, spec: FeatureSpec, output_path: str) -> Data
     Returns the written rows with their slots spelled out. A row whose weather is not ``known``
     would look like the dropped value, so it has no ``weather_slots``.
     """
-    encoder = Encoder(rows.where(in_first_share()), spec.exact())
+    encoder = Encoder(rows.where(in_first_share()), spec)
     vectors = encoder.transform(rows).select(
         KEY, "features", "known", encoder.label_index().alias("label_index")
     )

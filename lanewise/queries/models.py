@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.ml import experiments
 from lanewise.ml.classifiers import Forest, LinearSvm, Logistic
-from lanewise.ml.features import COMPARISON_FEATURES
 from lanewise.ml.forecast import forecast_conditions
 from lanewise.operators.csv_rows import typed_readings
 from lanewise.operators.metrics import calibration
@@ -35,6 +34,11 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_models(typed_readings(csv_scan(spark, csv_folder(spark, data_dir))))
 
 
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest on the usual inputs, on all measures and on categories alone; name the best."""
+    return experiments.compare_feature_sets(read_table(spark, data_dir, "observations"))
+
+
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each held-out reading with a forest that has no time features."""
     readings = read_table(spark, data_dir, "observations")
@@ -49,8 +53,7 @@ def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each held-out reading with a multinomial logistic regression."""
     readings = read_table(spark, data_dir, "observations")
-    spec = COMPARISON_FEATURES.wide()
-    return experiments.holdout_predictions(readings, Logistic(), spec, with_probability=True)
+    return experiments.holdout_predictions(readings, Logistic(), with_probability=True)
 
 
 def svm_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -16,14 +15,14 @@ from pyspark.sql import functions as F
 from lanewise.ml import experiments, svm
 from lanewise.ml.classifiers import Forest, LinearSvm, Logistic, TrainingSet
 from lanewise.ml.clustering import cluster_sites, site_profiles
-from lanewise.ml.features import COMPARISON_FEATURES, SERVING_FEATURES, Encoder, labelled
+from lanewise.ml.features import COMPARISON_FEATURES, SERVING_FEATURES, Encoder, FeatureSpec, labelled
 from lanewise.ml.forecast import forecast_conditions
 from lanewise.ml.model import ConditionModel
 from lanewise.plans.training import training_rows
 from lanewise.queries import features, models, places
 from lanewise.queries.csv_export import INGEST_CSV_TO_DAILY_TABLE_SQL
 from lanewise.queries.sql_views import TOO_LONG
-from lanewise.schema import CONDITIONS, LABEL, PREDICTED, SERVING_COLUMNS
+from lanewise.schema import CONDITIONS, LABEL, PREDICTED, SERVING_COLUMNS, WEATHER
 from lanewise.sources.dataset import read_table
 from tests import samples
 from tests.compare import assert_beats_guessing, assert_same_rows, records, run_sql, tuples
@@ -131,37 +130,51 @@ def test_a_forest_depends_on_neither_layout_nor_other_columns(small_rows):
     assert_same_rows(one, other)
 
 
-def test_a_forest_of_bundled_rows_goes_by_their_numbers(spark):
-    copies = [reading(vehicle_count=0, road_occupancy_percent=0.0, traffic_condition="Closed")] * 300
-    rows = labelled(samples.observations(spark, learnable_readings(600) + copies))
-    scored = records(TrainingSet(rows, weigh_from_rows=0).fit().score(rows))
-    assert {row[PREDICTED] for row in scored if row[LABEL] == "Closed"} == {"Closed"}
-    assert_beats_guessing(scored, margin=0.45)
+def test_a_bound_on_training_rows_leaves_the_encoder_whole(small_rows):
+    bounded, whole = TrainingSet(small_rows, max_training_rows=300), TrainingSet(small_rows)
+    assert bounded._drawable_examples().count() == pytest.approx(300, rel=0.2)
+    assert whole._drawable_examples().count() == bounded.encoder.n_rows == 1200
+    assert (bounded.encoder.means, bounded.encoder.indicators) == (whole.encoder.means, whole.encoder.indicators)
+    assert_beats_guessing(records(bounded.fit().score(small_rows)))
 
 
-@pytest.mark.parametrize("outlier", [3.0, 1e9])
-def test_no_nearby_plane_has_a_clearly_lower_hinge_loss(spark, outlier):
+def test_no_nearby_planes_have_a_clearly_lower_hinge_loss(spark):
     draw = np.random.default_rng(1)
-    x, category, weight = draw.normal(size=300), draw.integers(3, size=300), draw.integers(1, 4, size=300)
-    label = np.digitize(x + category / 2 + draw.normal(size=300) / 2, [0, 2.2])
-    x[0] = outlier
-    columns = {"x": x, "category": category, "label": label, "weight": weight}
-    examples = spark.createDataFrame(pa.table(columns))
-    for plane in svm.fit_separators(examples, ["x"], n_categories=3, n_labels=3, max_iterations=100):
-        side = (label == plane.second) * 1.0 - (label == plane.first)
+    x, category = draw.normal(size=300), draw.integers(3, size=300)
+    labels = np.digitize(x + category / 2 + draw.normal(size=300) / 2, [0, 2.2])
+    rows = [
+        reading(sentiment_score=value + 7, weather_condition=str(weather), traffic_condition=str(label))
+        for value, weather, label in zip(x, category, labels)
+    ]
+    spec = FeatureSpec(numbers=("sentiment_score",), as_is=(), alphabetical=True)
+    training = TrainingSet(samples.observations(spark, rows * 2), spec)
+    planes = svm.fit_planes(training._distinct_examples, training.encoder, c=1.0, max_iterations=200)
+    points = np.column_stack([x + 7, np.eye(3)[category], np.ones(300)])
+    own = [training.encoder.labels.index(str(label)) for label in labels]
+
+    def objective(weights):
+        heights = points @ weights.T
+        hinge = np.maximum(0, 1 + heights - heights[range(300), own][:, None]).sum() - 300
+        return 2 * hinge + (weights[:, :-1] ** 2).sum() / 2
+
+    nearby = planes + draw.normal(size=(3000, 3, 5)) * draw.choice([0.1, 0.01, 0.001], (3000, 1, 1))
+    assert objective(planes) < 1.01 * min(map(objective, nearby))
 
-        def objective(w):
-            hinge = np.maximum(0, 1 - side * (w[0] * x + plane.offsets(w)[category]))
-            return (hinge * weight)[side != 0].sum() + (w @ w - w[1] ** 2) / 2
 
-        nearby = plane.weights + draw.normal(size=(3000, 4)) * draw.choice([1, 0.1, 0.01], (3000, 1))
-        assert plane.settled and objective(plane.weights) < 1.02 * min(map(objective, nearby))
+def test_many_misspelt_labels_all_get_a_plane_and_do_no_harm(spark):
+    rows = learnable_readings(1000)
+    for number, row in enumerate(rows[:42]):
+        row[LABEL] += str(number)
+    readings = samples.observations(spark, rows)
+    model = TrainingSet(readings, COMPARISON_FEATURES).fit(LinearSvm())
+    assert len(model.labels) == 45
+    assert_beats_guessing(records(model.score(readings)), margin=0.3)
 
 
-def test_rows_without_a_key_are_not_lost_to_training(spark):
+def test_only_rows_without_a_key_get_a_new_one(spark):
     readings = samples.observations(spark, [reading(), *[reading(obs_id=None)] * 3])
     keys = [key for (key,) in tuples(training_rows(readings).select("obs_id"))]
-    assert len(set(keys) - {None}) == len(keys) == 4
+    assert len(set(keys) - {None}) == len(keys) == 4 and 1 in keys
 
 
 def test_rows_of_one_label_and_no_weather_still_give_models(spark):
@@ -170,14 +183,26 @@ def test_rows_of_one_label_and_no_weather_still_give_models(spark):
         assert tuples(model.score(rows).select(PREDICTED, "prediction")) == [("High", 0.0)] * 3
 
 
-def test_weather_beyond_the_limit_is_pooled_or_refused(small_rows):
-    spec = replace(SERVING_FEATURES, max_weather_values=1)
-    encoder = Encoder(small_rows, spec)
-    slots = encoder.spell_out(encoder.transform(small_rows))
-    expected = small_rows.selectExpr("obs_id", "if(weather_condition = 'Clear', '1', '0')")
-    assert_same_rows(slots.select("obs_id", "weather_slots"), expected)
-    with pytest.raises(ValueError, match="more than 1 values"):
-        Encoder(small_rows, replace(spec, pool_rare_weather=False))
+def test_each_of_many_weather_values_has_an_indicator_and_can_decide_the_label(spark):
+    rows = [reading(weather_condition=f"w{n}", traffic_condition=CONDITIONS[n % 2]) for n in range(150)] * 3
+    readings = labelled(samples.observations(spark, rows))
+    training = TrainingSet(readings)
+    assert training.encoder.slot_sources.count("weather_condition") == 150
+    assert all(row[PREDICTED] == row[LABEL] for row in records(training.fit(LinearSvm()).score(readings)))
+    with pytest.raises(ValueError, match="more than 100 values"):
+        Encoder(readings, replace(SERVING_FEATURES, max_values=100))
+
+
+def test_feature_sets_share_one_split_and_count_their_indicators(spark, sample_data, with_time):
+    scores = records(models.compare_feature_sets(spark, sample_data))
+    train = [row for row in with_time if digest(row) < "b3333333"]
+    weather, lights = (len({row[name] for row in train} - {None}) for name in (WEATHER, "traffic_light_state"))
+    sizes = (4 + weather, 13 + weather + lights, weather + lights + 24)
+    assert [tuple(score.values())[:4] for score in scores] == [
+        (number, size, len(train), len(with_time) - len(train)) for number, size in enumerate(sizes, 1)
+    ]
+    assert [s for s in scores if s["is_best"]] == [max(scores, key=lambda s: s["weighted_f1"])]
+    assert min(score["accuracy"] for score in scores[:2]) > scores[2]["accuracy"] + 0.15
 
 
 def test_the_comparison_uses_one_exact_split_and_names_one_winner(spark, sample_data):
