@@ -63,19 +63,20 @@ def _parse_object(text: str, typed: tuple[Field, ...]) -> str:
     """SQL that reads ``typed`` members directly, and the others as variants of checked type.
 
     Spark's parser ignores whatever follows the first value. Placing the text in a list, ahead of a
-    closing marker, shows whether it was one whole value.
+    closing marker, shows whether it was one whole value. The marker is a hash of the text, which the
+    text cannot hold itself.
     """
     members = ", ".join(
         f"`{member.source_name}`: {member.data_type if member in typed else 'variant'}"
         for member in MEMBERS
     )
     schema = f"items array<struct<{members}, `<end>`: string>>, unparsed string"
-    listed = f"""concat('{{"items":[', {text}, ',{{"<end>":""}}]}}')"""
+    listed = f"""concat('{{"items":[', {text}, ',{{"<end>":"', md5({text}), '"}}]}}')"""
     checks = [
         "parsed.unparsed IS NULL",
         "size(parsed.items) = 2",
         "get(parsed.items, 0) IS NOT NULL",
-        "get(parsed.items, 1).`<end>` IS NOT NULL",
+        f"get(parsed.items, 1).`<end>` = md5({text})",
     ]
     fields = []
     for member in MEMBERS:

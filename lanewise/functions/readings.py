@@ -16,8 +16,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """The disjunction of the conditions; false if there are none.
+
+    It is a balanced tree, so that thousands of them overflow no stack on their way to a scan.
+    """
+    listed = list(conditions) or [F.lit(False)]
+    middle = len(listed) // 2
+    return any_of(listed[:middle]) | any_of(listed[middle:]) if middle else listed[0]
 
 
 def has(*columns: str) -> Column:

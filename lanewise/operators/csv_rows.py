@@ -24,12 +24,15 @@ def is_well_formed() -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 15 typed fields of each ``line``, its first ``fault`` and the ``bad_column``.
 
-    The faults are ``field_count`` (not 15 fields), ``bad_number`` (a number field holds something
-    else) and ``bad_time`` (the time is empty or unreadable). Empty fields and NaN become null.
+    The faults are ``bad_header`` (its file's columns cannot be told), ``field_count`` (not as many
+    fields as the header), ``bad_number`` (a number field holds something else) and ``bad_time`` (the
+    time is empty or unreadable). Empty and absent fields and NaN become null. The text of further
+    columns is in the struct ``extra``. Lines without a ``layout`` have the standard one.
     """
     unreadable = (F.when(_is_unreadable(field), field.source_name) for field in NUMBER_FIELDS)
     fault = (
-        F.when(~_has_all_fields(), "field_count")
+        F.when(F.isnull("_fields"), "bad_header")
+        .when(~_has_all_fields(), "field_count")
         .when(F.isnotnull("_bad_number"), "bad_number")
         .when(F.isnull("ts"), "bad_time")
     )
@@ -80,7 +83,8 @@ def infer_types(lines: DataFrame, file: str) -> DataFrame:
     through without values, which gives files with no usable line their rows too.
     """
     fields = F.when(_has_all_fields(), F.col("_fields")).otherwise(F.array_repeat(F.lit(""), len(FIELDS)))
-    split = evaluate_once(lines, {"_fields": split_csv_line(F.col("line"))})
+    split = evaluate_once(lines, {"_texts": split_csv_line(F.col("line"))})
+    split = evaluate_once(split, {"_fields": _in_standard_order(lines, F.col("_texts"))})
     values = split.select(file, F.posexplode(fields).alias("place", "text"))
     text = F.col("text")
     fitting = (
@@ -111,12 +115,27 @@ def _with_values(lines: DataFrame) -> DataFrame:
     Inside a generator and a lambda the work is done once per line, and stays out of whole-stage
     code generation, where it would make a method too large for the JVM to compile.
     """
+    extra = lines.select("layout.extra.*").columns if "layout" in lines.columns else []
 
-    def typed(fields: Column) -> Column:
-        values = (parse_as(F.get(fields, n), f.data_type).alias(f.name) for n, f in enumerate(FIELDS))
-        return F.struct(fields.alias("_fields"), *values)
+    def arranged(texts: Column) -> Column:
+        others = (parse_as(F.get(texts, F.col("layout.extra")[name]), "string").alias(name) for name in extra)
+        return F.struct(_in_standard_order(lines, texts).alias("_fields"), F.struct(*others).alias("extra"))
 
-    return lines.select("*", F.inline(F.transform(F.array(split_csv_line(F.col("line"))), typed)))
+    def typed(line: Column) -> Column:
+        values = (parse_as(F.get(line["_fields"], n), f.data_type).alias(f.name) for n, f in enumerate(FIELDS))
+        return F.struct(line["_fields"].alias("_fields"), line["extra"].alias("extra"), *values)
+
+    split = F.array(split_csv_line(F.col("line")))
+    return lines.select("*", F.inline(F.transform(F.transform(split, arranged), typed)))
+
+
+def _in_standard_order(lines: DataFrame, texts: Column) -> Column:
+    """A line's texts by its layout: none if their number is wrong, and null under an unusable header."""
+    if "layout" not in lines.columns:
+        return texts
+    picked = F.transform("layout.places", lambda place: F.coalesce(F.get(texts, place), F.lit("")))
+    fits = F.isnull("layout.places") | (F.size(texts) == F.col("layout.width"))
+    return F.when(F.isnull("layout"), texts).when(fits, picked).otherwise(F.array())
 
 
 def _has_all_fields() -> Column:

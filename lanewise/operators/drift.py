@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.numbers import ratio
 from lanewise.functions.readings import has
 from lanewise.functions.times import stated_date
-from lanewise.operators.relational import join_nullable, with_group_total
+from lanewise.operators.relational import join_nullable, with_group_figures
 from lanewise.schema import WEATHER
 from lanewise.workspace import materialize
 
@@ -47,5 +47,5 @@ def _histogram(rows: DataFrame, by: list[str]) -> DataFrame:
         .groupBy(*by, "feature", "bin")
         .agg(F.sum("n").alias("n"))
     )
-    totalled = with_group_total(counts, [*by, "feature"], "n_rows", F.sum("n"))
+    totalled = with_group_figures(counts, [*by, "feature"], "bin", {"n_rows": F.sum("n")})
     return totalled.withColumn("share", ratio("n", "n_rows"))

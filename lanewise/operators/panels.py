@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.numbers import ratio, round_half_even, total
+from lanewise.functions.numbers import nan_as_null, ratio, round_half_even, total
 from lanewise.functions.readings import has, is_heavy_traffic
 from lanewise.functions.times import dated_between, stated_hour, timestamp_to_date
 from lanewise.operators.relational import with_sums_around
@@ -61,8 +61,10 @@ def default_threshold(served: DataFrame) -> Column:
 
 def filter_choices(served: DataFrame) -> DataFrame:
     """Each observed condition, null included, beside the whole table's ``prediction_range``."""
-    slider = prediction_range(served).select(F.struct("*")).scalar()
-    return served.select(LABEL).distinct().select(LABEL, F.inline(F.array(slider)))
+    ends = F.array(F.min("prediction"), F.max("prediction")).alias("ends")
+    per_label = materialize(served.groupBy(LABEL).agg(ends))
+    slider = prediction_range(per_label.select(F.explode("ends").alias("prediction")))
+    return per_label.select(LABEL, F.inline(F.array(slider.select(F.struct("*")).scalar())))
 
 
 def condition_distribution(served: DataFrame) -> DataFrame:
@@ -101,10 +103,15 @@ def locations_for_condition(served: DataFrame, condition: str) -> DataFrame:
 
 
 def locations_above_threshold(served: DataFrame, threshold: float | None = None) -> DataFrame:
-    """The map points predicted strictly above ``threshold``, by default the slider's."""
-    limit = default_threshold(served) if threshold is None else F.lit(float(threshold))
-    points = served.select(*MAP_POINT, limit.alias("threshold"))
-    return points.where(F.col("prediction") > F.col("threshold"))
+    """The map points predicted strictly above ``threshold``, by default the slider's.
+
+    ``served`` may hold NaN. Given a table as it is stored, the comparison reaches its files or database.
+    """
+    if threshold is None:
+        threshold = prediction_range(nan_as_null(served)).first()["default_threshold"]
+    limit = F.lit(threshold).cast("double")
+    above = served.where((F.col("prediction") > limit) & ~F.isnan("prediction"))
+    return nan_as_null(above.select(*MAP_POINT)).withColumn("threshold", limit)
 
 
 def threshold_sweep(served: DataFrame) -> DataFrame:

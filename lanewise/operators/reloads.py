@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,6 @@ from lanewise.schema import DATE_PARTS, LABEL, LOCATION, MEASURES
 # Two rows are versions of the same reading if they agree in these columns.
 IDENTITY = ("ts", *LOCATION)
 
-_MAX_PUSHED_DAYS = 40
-
 
 def latest_versions(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per complete identity, the highest ``obs_id`` and that row's ``columns``, nulls included.
@@ -36,11 +35,10 @@ def on_days(readings: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
     """The readings of some days, chosen so that the scan skips other days' folders or row groups."""
     if set(DATE_PARTS) <= set(readings.columns):
         return readings.where(stated_date().isin(*days))
-    if len(days) > _MAX_PUSHED_DAYS:
-        return readings.where(timestamp_to_date("ts").isin(*days))
-    ts = F.col("ts")
-    bounds = ((start_of_day(day), start_of_day(F.lit(day) + 1)) for day in days)
-    return readings.where(any_of((ts >= start) & (ts < end) for start, end in bounds))
+    numbered = enumerate(sorted(set(days)))
+    runs = [[day for _, day in run] for _, run in groupby(numbered, lambda n: n[1].toordinal() - n[0])]
+    bounds = ((start_of_day(run[0]), start_of_day(F.lit(run[-1]) + 1)) for run in runs)
+    return readings.where(any_of((F.col("ts") >= start) & (F.col("ts") < end) for start, end in bounds))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -1,57 +1,73 @@
 """Places and hours that stand out from what is normal for them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import ratio
 from lanewise.functions.readings import has
 from lanewise.functions.times import start_of_hour, time_features
-from lanewise.operators.relational import with_group_total
-from lanewise.schema import LABEL, LOCATION, WEATHER
+from lanewise.operators.relational import sums_around, with_group_figures
+from lanewise.schema import LABEL, LOCATION, TIME_FEATURES, WEATHER
 from lanewise.workspace import materialize
 
 
-def accident_risk(readings: DataFrame, prior_accidents: float = 2.0) -> DataFrame:
-    """Per location, its readings with an accident against the number that its circumstances explain.
+def accident_risk(
+    readings: DataFrame, min_score: float = 2.5, min_accidents: int = 2, prior_accidents: float = 2.0
+) -> DataFrame:
+    """The locations with clearly more accident readings than their circumstances explain.
 
     Each reading is expected to report an accident as often as all readings of the same weather and
-    traffic condition do. ``relative_risk`` is the ratio of the two numbers after adding
-    ``prior_accidents`` to both, so that one accident at a quiet site does not top the list.
+    traffic condition do. ``excess_score`` is the root of the Poisson deviance of a location's count,
+    which chance alone makes about standard normal; a location is listed from ``min_score`` and
+    ``min_accidents`` on. ``relative_risk`` is the ratio of the two numbers after adding
+    ``prior_accidents`` to both, so that a few accidents at a quiet site do not top the list.
     """
-    circumstances = [WEATHER, LABEL]
     cells = materialize(
         readings.where(has(*LOCATION, "accident_report"))
-        .groupBy(*LOCATION, *circumstances)
+        .groupBy(F.struct(*LOCATION).alias("site"), F.struct(WEATHER, LABEL).alias("circumstances"))
         .agg(F.count("*").alias("n"), F.count_if(F.col("accident_report") > 0).alias("accidents"))
     )
-    n_accidents, expected = F.sum("accidents"), F.sum(F.col("n") * F.col("rate"))
-    return (
-        with_group_total(cells, circumstances, "rate", n_accidents / F.sum("n"))
-        .groupBy(*LOCATION)
-        .agg(
-            F.sum("n").alias("n_rows"),
-            n_accidents.alias("n_accidents"),
-            expected.alias("expected_accidents"),
-            ((n_accidents + prior_accidents) / (expected + prior_accidents)).alias("relative_risk"),
-        )
+    rated = with_group_figures(cells, ["circumstances"], "site", {"rate": F.sum("accidents") / F.sum("n")})
+    sites = rated.groupBy(*(f"site.{name}" for name in LOCATION)).agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("accidents").alias("n_accidents"),
+        F.sum(F.col("n") * F.col("rate")).alias("expected_accidents"),
+    )
+    seen, expected = F.col("n_accidents"), F.col("expected_accidents")
+    deviance = 2 * (seen * F.log(ratio(seen, expected)) - seen + expected)
+    scored = sites.where((seen > expected) & (seen >= min_accidents) & (deviance >= min_score**2))
+    return scored.withColumns(
+        {"relative_risk": (seen + prior_accidents) / (expected + prior_accidents), "excess_score": F.sqrt(deviance)}
     )
 
 
-def unusual_hours(readings: DataFrame, min_deviations: float = 3.0) -> DataFrame:
+def unusual_hours(
+    readings: DataFrame, min_deviations: float = 3.0, min_history: int = 5, min_spread: float = 5.0
+) -> DataFrame:
     """The hours whose mean vehicle count is far from their location's usual one at that time.
 
-    An hour is compared with the same hour on the location's other workdays or weekend days. That is
-    one row per day, however many readings the location sends.
+    An hour is compared with the same hour on the location's other workdays or weekend days, of which
+    there must be ``min_history``. It is no part of its own mean and spread. The spread counts as at
+    least ``min_spread`` vehicles, so that a very steady history makes no trifle unusual. A comparison
+    has one row per day, however many readings the location sends.
     """
     hours = (
         readings.where(has("ts", *LOCATION, "vehicle_count"))
         .groupBy(*LOCATION, start_of_hour("ts").alias("hour_start"))
         .agg(F.count("*").alias("n_rows"), F.avg("vehicle_count").alias("avg_vehicle_count"))
     )
-    alike = Window.partitionBy(*LOCATION, *time_features("hour_start").values())
     load = F.col("avg_vehicle_count")
-    usual = F.avg(load).over(alike)
-    compared = hours.withColumns(
-        {"usual_vehicle_count": usual, "deviations": ratio(load - usual, F.stddev(load).over(alike))}
+    powers = {"days": F.lit(1), "loads": load, "squares": load * load}
+    summed = hours.withColumns(time_features("hour_start") | powers).withColumns(
+        sums_around([*LOCATION, *TIME_FEATURES], "hour_start", list(powers))
+    )
+    days, loads, squares = (F.col(f"{name}_below") + F.col(f"{name}_above") for name in powers)
+    usual = ratio(loads, days)
+    spread = F.sqrt(F.greatest(ratio(squares - loads * usual, days - 1), F.lit(min_spread**2)))
+    compared = summed.select(
+        *hours.columns,
+        days.alias("n_other_days"),
+        usual.alias("usual_vehicle_count"),
+        ratio(load - usual, spread).alias("deviations"),
     )
-    return compared.where(F.abs("deviations") >= min_deviations)
+    return compared.where((F.col("n_other_days") >= min_history) & (F.abs("deviations") >= min_deviations))

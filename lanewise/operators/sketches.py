@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.numbers import total
 from lanewise.functions.readings import has
 from lanewise.functions.times import stated_date
-from lanewise.operators.relational import sums_around
+from lanewise.operators.relational import each_salt, salt_of, sums_around
 from lanewise.operators.splits import SEED
 from lanewise.schema import LOCATION
 from lanewise.workspace import materialize
@@ -19,8 +19,6 @@ PERCENTILES = (5, 25, 50, 75, 95, 99)
 _DISTINCT_SKETCH_BITS = 14
 # A percentile's rank is off by at most 1/2000 of the values.
 _QUANTILE_ACCURACY = 2_000
-# A count is off by at most 3.5/2^15 of the rows, about 0.01%.
-_TRACKED_LOCATIONS = 20_000
 
 
 def distinct_locations_by_period(served: DataFrame) -> DataFrame:
@@ -71,35 +69,20 @@ def measure_quantiles(
     return per_value.select(by, "measure", pct, "n_values", "approx_value")
 
 
-def busiest_locations(
-    readings: DataFrame, top: int = 20, tracked: int = _TRACKED_LOCATIONS
-) -> DataFrame:
-    """The ``top`` locations by estimated rows, from a frequent-items sketch of fixed size.
+def busiest_locations(readings: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` locations by their rows, beside the rows of all locations, from one scan.
 
-    The sketch names only locations that stand out from its error. If fewer than ``top`` do, the
-    locations are counted exactly.
+    Each task sends one count per location that it has met, and each reducer only its own leaders. That
+    costs little more than a sketch, which could not rank locations that are about equally busy.
     """
-    located = readings.where(has(*LOCATION))
-    # Adding zero spells -0.0 as 0.0. The text of a double reads back as the same double.
-    site = F.concat_ws(" ", *((F.col(name) + 0.0).cast("string") for name in LOCATION))
-    frequent = F.call_function("approx_top_k", site, F.lit(top), F.lit(tracked))
-    sketch = materialize(located.agg(frequent.alias("frequent"), F.count("*").alias("n_total")))
-    if len(sketch.first()["frequent"]) == top:
-        counts = sketch.select(F.inline("frequent")).selectExpr(
-            "double(split_part(item, ' ', 1)) AS latitude",
-            "double(split_part(item, ' ', 2)) AS longitude",
-            "count",
-        )
-    else:
-        counts = located.groupBy(*LOCATION).count()
-    leaders = counts.orderBy(F.desc("count"), *LOCATION).limit(top)
-    ranking = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("order"), *LOCATION)))
-    ranked = leaders.agg(ranking.alias("all")).select(F.posexplode("all").alias("place", "site"))
-    return ranked.select(
-        (F.col("place") + 1).alias("busy_rank"),
-        *(f"site.{name}" for name in LOCATION),
-        (-F.col("site.order")).alias("approx_rows"),
-        sketch.select("n_total").scalar().alias("n_total"),
+    counts = readings.where(has(*LOCATION)).groupingSets([LOCATION, []], *LOCATION)
+    counts = counts.agg((-F.count("*")).alias("order"))
+    # The grand total has the highest count and a null location, so it comes first.
+    leaders = counts.orderBy("order", *LOCATION).limit(top + 1)
+    ranking = leaders.agg(F.sort_array(F.collect_list(F.struct("order", *LOCATION))).alias("all"))
+    ranked = ranking.select("all", F.posexplode("all").alias("busy_rank", "site")).where("busy_rank > 0")
+    return ranked.selectExpr(
+        "busy_rank", "site.latitude", "site.longitude", "-site.order AS approx_rows", "-all[0].order AS n_total"
     )
 
 
@@ -121,8 +104,9 @@ def sample_per_group(
         F.max(F.when(F.col("n_below") < size, F.col("_digits"))).alias("_cutoff"),
         F.sum("n").alias("n_group_rows"),
     )
-    finalists = drawn.join(materialize(cutoffs), by).where("_digits <= _cutoff")
-    # Ranking by a struct does not build on the join's partitioning, so Spark may split a large group.
-    place = F.row_number().over(Window.partitionBy(F.struct(by)).orderBy("_draw"))
+    every_salt = materialize(cutoffs).withColumn("_salt", each_salt("-1L"))
+    finalists = drawn.withColumn("_salt", salt_of("_draw")).join(every_salt, [by, "_salt"])
+    finalists = finalists.where("_digits <= _cutoff")
+    place = F.row_number().over(Window.partitionBy(by).orderBy("_draw"))
     winners = finalists.withColumn("_place", place).where(F.col("_place") <= size)
     return winners.select(*rows.columns, "n_group_rows")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import floor_div
 from lanewise.functions.readings import grid_cell, has, is_heavy_traffic, on_globe
-from lanewise.operators.relational import with_group_total
+from lanewise.operators.relational import look_up, with_group_figures
 from lanewise.schema import LABEL
 from lanewise.workspace import materialize
 
@@ -43,7 +43,7 @@ def congestion_zones(
         cells = materialize(_join_zones(cells, settled, tile))
         settled, tile = tile, tile * growth
     zone_row, zone_column = _row_and_column("zone")
-    return with_group_total(cells, ["zone"], "zone_cells", F.count("*")).select(
+    return with_group_figures(cells, ["zone"], "cell", {"zone_cells": F.count("*")}).select(
         "cell_lat",
         "cell_lon",
         "n_rows",
@@ -84,5 +84,5 @@ def _join_zones(cells: DataFrame, settled: int, tile: int) -> DataFrame:
     tile_id = floor_div(row, tile) * _ROW_STRIDE + floor_div(column, tile)
     edges = cells.where(on_edge).select("cell", "zone", tile_id.alias("tile"))
     renames = edges.groupBy("tile").applyInPandas(rename_zones, "zone bigint, joined bigint")
-    joined = cells.join(renames, "zone", "left")
+    joined = look_up(cells, renames, ["zone"], "cell", "left")
     return joined.withColumn("zone", F.coalesce("joined", "zone")).drop("joined")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.execution import in_parallel
+from lanewise.functions.numbers import nan_as_null
 from lanewise.operators import panels
 from lanewise.schema import HEAVY_TRAFFIC
-from lanewise.sources.parquet_table import write_table
+from lanewise.sources.parquet_table import ParquetTable, write_table
 
 _SIZE_COLUMNS = {
     "vehicle_series": "n_points",
@@ -42,7 +43,10 @@ def refresh_dashboard(served: DataFrame, output_path: str, filters: Filters) ->
     The serving table is read once, into the detail dataset, and the others are cut from that copy.
     So all panels agree even while the scorer appends, and a database serves a single scan.
     """
-    detail = write_table(panels.prediction_detail(served), f"{output_path}/prediction_detail")
+    detailed = panels.prediction_detail(nan_as_null(served))
+    copy = ParquetTable(f"{output_path}/prediction_detail", detailed.schema)
+    copy.replace(detailed)
+    detail = copy.scan(served.sparkSession)
     threshold = filters.threshold
     if threshold is None:
         threshold = panels.prediction_range(detail).first()["default_threshold"]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.execution import spread
 from lanewise.operators import csv_rows
 from lanewise.plans.ingest import ingest_csv
 from lanewise.queries.inputs import csv_folder
@@ -57,7 +56,7 @@ FROM declared LEFT JOIN states USING (column_no) GROUP BY ALL"""
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV file's column types, and flag those that differ from the declared ones."""
-    lines = spread(read_table(spark, data_dir, "csv_lines"))
+    lines = read_table(spark, data_dir, "csv_lines")
     data_lines = lines.withColumn("line", F.when(csv_rows.is_data_line(), F.col("line")))
     return csv_rows.infer_types(data_lines, file="file_id")
 
@@ -84,7 +83,7 @@ FROM inferred JOIN declared USING (column_no)"""
 
 def csv_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CSV lines that cannot be loaded or dated, for their senders to fix."""
-    return csv_rows.line_faults(spread(read_table(spark, data_dir, "csv_lines")))
+    return csv_rows.line_faults(read_table(spark, data_dir, "csv_lines"))
 
 
 CSV_LINE_FAULTS_SQL = f"""

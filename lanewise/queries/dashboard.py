@@ -8,7 +8,7 @@ from lanewise.operators import panels
 from lanewise.plans import dashboard
 from lanewise.plans.dashboard import Filters
 from lanewise.queries.sql_views import HAS_LOCATION, SERVED, SERVING_LIST
-from lanewise.sources.dataset import read_table
+from lanewise.sources.dataset import read_table, scan_table
 from lanewise.workspace import new_folder
 
 _FILTERS = Filters.month_to_date(datetime.date(2024, 2, 20))
@@ -109,7 +109,8 @@ WITH {SERVED} SELECT {_MAP_POINT} FROM served WHERE traffic_condition = 'High'""
 
 def locations_above_threshold(spark: SparkSession, data_dir: str, filters: Filters = _FILTERS) -> DataFrame:
     """Give the map points predicted above a threshold, by default the middle of the slider."""
-    return panels.locations_above_threshold(_served(spark, data_dir), filters.threshold)
+    stored = scan_table(spark, data_dir, "served_predictions")
+    return panels.locations_above_threshold(stored, filters.threshold)
 
 
 LOCATIONS_ABOVE_THRESHOLD_SQL = f"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.execution import spread
 from lanewise.ml.features import labelled
 from lanewise.operators import messages
 from lanewise.plans.publishing import publish_readings
@@ -15,7 +14,7 @@ from lanewise.workspace import new_folder
 
 
 def _recorded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.valid_readings(spread(read_table(spark, data_dir, "topic_messages")))
+    return messages.valid_readings(read_table(spark, data_dir, "topic_messages"))
 
 
 def publish_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the twenty locations that send the most readings."""
+    """Find the twenty locations that send the most readings. The counts have no error at all."""
     return sketches.busiest_locations(read_table(spark, data_dir, "observations"))
 
 
@@ -115,8 +115,11 @@ def accident_risk_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCIDENT_RISK_BY_LOCATION_SQL = f"""
 WITH {OBSERVED}
 SELECT latitude, longitude, count(*) AS n_rows, count(*) FILTER (accident_report > 0) AS n_accidents,
-    sum(rate) AS expected_accidents, (n_accidents + 2) / (expected_accidents + 2) AS relative_risk
+    sum(rate) AS expected_accidents, (n_accidents + 2) / (expected_accidents + 2) AS relative_risk,
+    CASE WHEN n_accidents > expected_accidents + 1e-6 THEN sqrt(
+        2 * (n_accidents * ln(n_accidents / expected_accidents) - n_accidents + expected_accidents)
+    ) END AS excess_score
 FROM (SELECT *,
         avg((accident_report > 0)::INT) OVER (PARTITION BY weather_condition, traffic_condition) AS rate
       FROM observed WHERE {HAS_LOCATION} AND accident_report IS NOT NULL)
-GROUP BY latitude, longitude"""
+GROUP BY latitude, longitude HAVING n_accidents >= 2 AND excess_score >= 2.5"""

@@ -132,7 +132,9 @@ hourly AS (
     SELECT latitude, longitude, date_trunc('hour', ts) AS hour_start, count(*) AS n_rows,
         avg(vehicle_count) AS avg_vehicle_count
     FROM observed WHERE ts IS NOT NULL AND vehicle_count IS NOT NULL AND {HAS_LOCATION} GROUP BY ALL)
-SELECT *, avg(avg_vehicle_count) OVER alike AS usual_vehicle_count,
-    (avg_vehicle_count - usual_vehicle_count) / nullif(stddev(avg_vehicle_count) OVER alike, 0) AS deviations
-FROM hourly WINDOW alike AS (PARTITION BY latitude, longitude, hour(hour_start), isodow(hour_start) >= 6)
-QUALIFY abs(deviations) >= 3"""
+SELECT *, count(*) OVER other_days AS n_other_days, avg(avg_vehicle_count) OVER other_days AS usual_vehicle_count,
+    (avg_vehicle_count - usual_vehicle_count) / greatest(stddev(avg_vehicle_count) OVER other_days, 5) AS deviations
+FROM hourly WINDOW other_days AS (
+    PARTITION BY latitude, longitude, hour(hour_start), isodow(hour_start) >= 6
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+QUALIFY n_other_days >= 5 AND abs(deviations) >= 3"""

@@ -1,5 +1,6 @@
 """The message format, against Python's own JSON parser. The corrupted payloads are made up."""
 
+import hashlib
 import json
 import random
 
@@ -72,6 +73,7 @@ def test_a_payload_is_exactly_one_utf8_object(spark):
     one = b'{"day":1}'
     values = [None, b"", b" ", b"null", b"7", b'"x"', b"[]", b"[" + one + b"]", b" \n" + one + b"\r\n"]
     values += [one + tail for tail in (b"x", b"}", b"]", b"]}", b",", one, b"," + one, b"," + one + b"]}")]
+    values += [one + b',{"<end>":""}]} junk', one + b',{"<end>":"%s"}]}' % hashlib.md5(one).hexdigest().encode()]
     values += [b"\xef\xbb\xbf" + one, b'{"other":"\xff"}', b'{"other":"\xed\xa0\x80"}', one + b"\x00"]
     values += [one.decode().encode("utf-16-le"), b'{"unparsed":"x","items":1,"<end>":[1]}']
     assert_decoded_as_in_python(spark, values)

@@ -87,7 +87,29 @@ def test_an_hour_is_unusual_only_against_the_same_hour_of_like_days(spark):
     rows = [reading(ts=ts, vehicle_count=20 if ts.weekday() >= 5 else 200) for ts in noons[1:]]
     rows += [reading(ts=noons[0], vehicle_count=20), reading(ts=at(60), vehicle_count=900)]
     unusual = risks.unusual_hours(samples.observations(spark, rows))
-    assert tuples(unusual.select("hour_start", "usual_vehicle_count")) == [(zoneless(noons[0]), 191.0)]
+    assert tuples(unusual.select("hour_start", "usual_vehicle_count")) == [(zoneless(noons[0]), 200.0)]
+
+
+def test_one_extreme_hour_among_ten_stands_out_but_not_among_five(spark):
+    workdays = [at(7 * 24 * 60 * week) for week in range(10)]
+    counts = [1_000_000, 90, 100, 110, 90, 100, 110, 90, 100, 110]
+    rows = [reading(ts=ts, vehicle_count=count) for ts, count in zip(workdays, counts)]
+    rows += [row | {"latitude": 5.0} for row in rows[:5]]
+    assert_same_rows(
+        risks.unusual_hours(samples.observations(spark, rows)),
+        [(41.0, -0.5, zoneless(workdays[0]), 1, 1e6, 9, 100.0, 999_900 / math.sqrt(75))],
+    )
+
+
+def test_only_a_site_with_more_accidents_than_its_weather_explains_is_risky(spark):
+    sites = {1.0: ("Clear", 20), 2.0: ("Clear", 0), 3.0: ("Clear", 3), 4.0: ("Clear", 1), 5.0: (None, 40)}
+    rows = [
+        reading(latitude=site, weather_condition=weather, accident_report=int(number < accidents))
+        for site, (weather, accidents) in sites.items()
+        for number in range(100)
+    ]
+    score = math.sqrt(2 * (20 * math.log(20 / 6) - 14))
+    assert_same_rows(risks.accident_risk(samples.observations(spark, rows)), [(1.0, -0.5, 100, 20, 6.0, 2.75, score)])
 
 
 def flood_fill(cells):

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a query holds up on large tables."""
 
+import datetime
 import re
 
 import pytest
@@ -49,6 +50,22 @@ def test_dashboard_filters_reach_the_scan(spark, capsys, tiny_data):
     assert re.search(r"PushedFilters: .*EqualTo\(traffic_condition,High\)", plan)
     plan = plan_of(dashboard.vehicle_series_in_range(spark, tiny_data), capsys)
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(day,20\)", plan)
+    plan = plan_of(dashboard.locations_above_threshold(spark, tiny_data), capsys)
+    assert re.search(r"PushedFilters: .*GreaterThan\(prediction,1.0\)", plan)
+
+
+def test_the_busiest_locations_come_from_one_scan(spark, capsys, tiny_data):
+    plan = plan_of(places.approx_busiest_locations(spark, tiny_data), capsys)
+    assert plan.count("ReadSchema") == 1 and "observations" in plan
+
+
+def test_any_number_of_days_reaches_the_scan(spark, capsys, tiny_data):
+    readings, first = read_table(spark, tiny_data, "observations"), datetime.date(2023, 1, 1)
+    for numbers in (range(365, 425), range(0, 600, 2)):
+        days = [first + datetime.timedelta(number) for number in numbers]
+        chosen = reloads.on_days(readings, days)
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", plan_of(chosen, capsys))
+        assert reloads.days_of(chosen) == [day for day in reloads.days_of(readings) if day in days]
 
 
 def test_the_daily_ranking_is_cut_before_its_shuffle(spark, capsys, tiny_data):
