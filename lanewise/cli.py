@@ -9,10 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.ml.experiments import compare_models
+from lanewise.ml.experiments import compare_feature_sets, compare_models
+from lanewise.ml.features import FeatureSpec
 from lanewise.ml.model import ConditionModel
 from lanewise.operators import csv_rows, reloads
-from lanewise.plans import maintenance, training
+from lanewise.plans import maintenance, retention, training
 from lanewise.plans.dashboard import Filters, refresh_dashboard
 from lanewise.plans.end_to_end import csv_to_dashboard
 from lanewise.plans.ingest import ingest_csv
@@ -22,9 +23,9 @@ from lanewise.schema import HEAVY_TRAFFIC, OBSERVATION_SCHEMA, SERVING_SCHEMA
 from lanewise.session import create_session
 from lanewise.sources.csv_files import csv_scan, csv_stream
 from lanewise.sources.parquet_table import DailyTable, ParquetTable, parquet_scan, write_table
-from lanewise.sources.serving import ServingTable, open_serving_table
+from lanewise.sources.serving import ServingTable, Slices, open_serving_table
 from lanewise.sources.topics import Topic, open_topic
-from lanewise.streaming import archive, locations, monitors, scoring
+from lanewise.streaming import archive, locations, monitors, outages, scoring
 from lanewise.streaming.live_table import LiveTable
 from lanewise.streaming.retraining import ModelRegistry, retrain_continuously
 from lanewise.streaming.runner import StreamRun
@@ -43,6 +44,7 @@ _TOPIC_JOBS = {
     "latest-per-location": monitors.latest_per_location,
     "sliding-load": locations.sliding_load,
     "congestion-alerts": locations.congestion_alerts,
+    "offline-alerts": outages.offline_alerts,
 }
 
 
@@ -55,10 +57,14 @@ def _settings_file(path: str) -> dict[str, str]:
     return dict(line.split("=", 1) for line in lines if line and not line.startswith("#"))
 
 
+def _feature_set(text: str) -> FeatureSpec:
+    numbers, _, categories = text.partition(":")
+    return FeatureSpec(*(tuple(filter(None, names.split(","))) for names in (numbers, categories)), as_is=())
+
+
 # Every option that a command can take. Those without a default are required.
 _OPTIONS = {
     "csv": {"help": "CSV file, or folder of CSV files"},
-    "any-header": {"default": False, "action": "store_true", "help": "trust the column order"},
     "table": {"help": "Parquet table of readings"},
     "export": {"help": "Parquet export of numbered readings"},
     "rows": {"help": "Parquet folder of scored rows"},
@@ -72,6 +78,21 @@ _OPTIONS = {
     "serving": {"help": "jdbc: address of the database, or a folder"},
     "serving-name": {"default": None, "help": "name of the serving table"},
     "credentials": {"default": {}, "type": _settings_file, "help": "file of JDBC properties"},
+    "insert-only": {"default": False, "action": "store_true", "help": "the table is someone else's"},
+    "slices": {
+        "default": Slices(),
+        "nargs": 3,
+        "metavar": ("COLUMN", "LOWER", "UPPER"),
+        "help": "ranges by which connections share a read of the database",
+    },
+    "features": {
+        "action": "append",
+        "type": _feature_set,
+        "metavar": "NUMBERS:CATEGORIES",
+        "help": "two comma-separated lists of columns; repeat the option for each set",
+    },
+    "history": {"help": "folder of the hourly history"},
+    "keep-from": {"type": datetime.date.fromisoformat, "help": "the first day to keep"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "interval": {"default": None, "help": "keep running with a batch every, say, '10 seconds'"},
     "job": {"choices": sorted(_TOPIC_JOBS), "help": "what to maintain from the topic"},
@@ -84,9 +105,8 @@ _OPTIONS = {
     "data": {"help": "data folder"},
     "save": {"default": None, "help": "write the whole result here instead of showing its start"},
 }
-_CSV = ("csv", "any-header")
 _TOPIC = ("topic", "topic-settings")
-_SERVING = ("serving", "serving-name", "credentials")
+_SERVING = ("serving", "serving-name", "credentials", "insert-only", "slices")
 _RUN = ("checkpoint", "interval")
 
 _COMMANDS: list[tuple[Command, tuple[str, ...]]] = []
@@ -105,17 +125,19 @@ def _topic(args: Namespace) -> Topic:
 
 
 def _serving(args: Namespace) -> ServingTable:
-    return open_serving_table(args.serving, args.serving_name, args.credentials)
+    return open_serving_table(
+        args.serving, args.serving_name, args.credentials, args.insert_only, Slices(*args.slices)
+    )
 
 
 def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.interval)
 
 
-@_command(*_CSV, "table", "quarantine")
+@_command("csv", "table", "quarantine")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the daily table with the readings in CSV files."""
-    ingest_csv(spark, args.csv, args.table, args.quarantine, args.any_header)
+    ingest_csv(spark, args.csv, args.table, args.quarantine)
 
 
 @_command("table", "model", "save")
@@ -152,23 +174,30 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return csv_to_dashboard(spark, args.csv, args.output)
 
 
-@_command(*_CSV, "save")
+@_command("csv", "save")
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the present, missing and unreadable values in CSV files."""
-    return csv_rows.profile_fields(csv_scan(spark, args.csv, args.any_header))
+    return csv_rows.profile_fields(csv_scan(spark, args.csv))
 
 
-@_command(*_CSV, "save")
+@_command("csv", "save")
 def infer_types(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the columns of CSV files whose content is not of the declared type."""
-    lines = csv_scan(spark, args.csv, args.any_header)
+    lines = csv_scan(spark, args.csv)
     return csv_rows.infer_types(lines, file="source_file").where("differs")
 
 
-@_command(*_CSV, "save")
+@_command("csv", "save")
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the three classifiers on CSV files."""
-    return compare_models(csv_rows.typed_readings(csv_scan(spark, args.csv, args.any_header)))
+    return compare_models(csv_rows.typed_readings(csv_scan(spark, args.csv)))
+
+
+@_command("table", "features", "save")
+def compare_features(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train the forest on several choices of numeric and categorical columns."""
+    inputs = [name for spec in args.features for name in spec.inputs]
+    return compare_feature_sets(training.training_rows(parquet_scan(spark, args.table), inputs), args.features)
 
 
 @_command("table", "model", "save")
@@ -224,6 +253,19 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.layout(spark).orderBy("obs_date", ascending=False)
 
 
+@_command("table", "history", "keep-from")
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Condense the daily table's old days into an hourly history and take them out of it."""
+    retention.retire_days(spark, DailyTable(args.table), args.history, args.keep_from)
+
+
+@_command("rows", *_SERVING, "quarantine", *_RUN)
+def forward(spark: SparkSession, args: Namespace) -> None:
+    """Append the scored rows that arrive in a folder to the serving table."""
+    rows = ParquetTable(args.rows, SERVING_SCHEMA).read_stream(spark)
+    scoring.append_scored_rows(rows, _serving(args), args.quarantine, _run(args))
+
+
 @_command("rows", *_SERVING, "quarantine", "load-id")
 def append(spark: SparkSession, args: Namespace) -> None:
     """Append scored rows to the serving table."""
@@ -237,10 +279,10 @@ def remove_copies(spark: SparkSession, args: Namespace) -> None:
     maintenance.remove_copies(_serving(args).read(spark), args.output)
 
 
-@_command(*_CSV, "table", "quarantine", *_RUN)
+@_command("csv", "table", "quarantine", *_RUN)
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Append each CSV file that arrives in a folder to the daily table."""
-    lines = csv_stream(spark, args.csv, args.any_header)
+    lines = csv_stream(spark, args.csv)
     archive.ingest_new_files(lines, args.table, args.quarantine, _run(args))
 
 

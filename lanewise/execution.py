@@ -14,8 +14,6 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-_SMALL_BYTES_PER_CORE = 2 << 20
-_SMALL_BYTES_AT_MOST = 256 << 20
 _MAX_CONCURRENT_JOBS = 10
 
 
@@ -44,17 +42,6 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are so few bytes that Spark would leave cores idle while processing them."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) < min(_SMALL_BYTES_PER_CORE * cores(rows.sparkSession), _SMALL_BYTES_AT_MOST)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores ahead of costly parsing. Large inputs are not moved."""
-    return rows.repartition(cores(rows.sparkSession)) if is_small(rows) else rows
-
-
 def small_table(spark: SparkSession, records: list[dict], schema: StructType) -> DataFrame:
     """A DataFrame of a few figures that were already computed, made without Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

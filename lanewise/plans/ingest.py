@@ -1,19 +1,22 @@
-"""Loading the sensors' CSV files into the daily table."""
+"""Loading the sensors' CSV files into the daily table.
+
+Each line is parsed once and nothing is cached: one write stages the readings by day and the malformed
+lines beside them. The table changes only after every file has been read.
+"""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.execution import in_parallel, persisted
+from lanewise.functions.times import date_parts
 from lanewise.operators.csv_rows import is_well_formed, parse_lines
-from lanewise.schema import struct_of
+from lanewise.schema import DATE_PARTS, READING_COLUMNS, struct_of
 from lanewise.sources.csv_files import csv_scan
-from lanewise.sources.parquet_table import DailyTable, ParquetTable
+from lanewise.sources.day_folders import Change, finish_open_changes
+from lanewise.sources.filesystem import Folder
+from lanewise.sources.parquet_table import ParquetTable, write_once
 
 log = logging.getLogger(__name__)
 
@@ -27,27 +30,51 @@ class LoadCounts(NamedTuple):
     quarantined: int
 
 
-@contextmanager
-def sorted_lines(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Parse data lines once, into the readings and the malformed lines."""
-    evidence = {name: F.when(~is_well_formed(), F.col(name)) for name in lines.columns}
-    with persisted(parse_lines(lines).withColumns(evidence)) as parsed:
-        yield parsed.where(is_well_formed()), parsed.where(~is_well_formed())
-
-
 def ingest_csv(
-    spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str, any_header: bool = False
+    spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str, keep_source_file: bool = False
 ) -> LoadCounts:
-    """Replace the daily table with the readings in the CSV files, and quarantine malformed lines."""
-    with sorted_lines(csv_scan(spark, csv_path, any_header)) as (readings, malformed):
-        # Counting first reads all files, so an unreadable one fails the job before any table goes.
-        counts = LoadCounts(readings.count(), malformed.count())
-        log.info("Read %d rows and %d malformed lines from %s", *counts, csv_path)
-        in_parallel(
-            spark,
-            [
-                partial(DailyTable(table_path).replace, readings),
-                partial(ParquetTable(quarantine_path, BAD_LINE_SCHEMA).replace, malformed),
-            ],
-        )
+    """Replace the daily table with the readings in the CSV files, and quarantine malformed lines.
+
+    A column that a file lacks is null in its rows, and extra columns are kept as text. With
+    ``keep_source_file``, each reading also records the ``source_file`` that it came from.
+    """
+    table = Folder(spark, table_path)
+    finish_open_changes(table)
+    change = Change.swap(table)
+    staged = _stage(csv_scan(spark, csv_path), change, keep_source_file)
+    counts = LoadCounts(*staged.agg(F.count_if(~F.col("_malformed")), F.count_if("_malformed")).first())
+    log.info("Read %d rows and %d malformed lines from %s", *counts, csv_path)
+    ParquetTable(quarantine_path, BAD_LINE_SCHEMA).replace(_malformed(staged))
+    _take_readings(change, replaced=table.paths("year=*"))
     return counts
+
+
+def append_lines(lines: DataFrame, table_path: str, quarantine_path: str, load_id: str) -> None:
+    """Add the readings in some data lines to the daily table, once however often it is retried."""
+    change = Change.load(Folder(lines.sparkSession, table_path), load_id)
+    if not change.is_committed():
+        ParquetTable(quarantine_path, BAD_LINE_SCHEMA).append(_malformed(_stage(lines, change)), load_id)
+    _take_readings(change, replaced=[])
+
+
+def _stage(lines: DataFrame, change: Change, keep_source_file: bool = False) -> DataFrame:
+    kept = [*READING_COLUMNS, "extra.*", *(["source_file"] if keep_source_file else [])]
+    malformed = ~is_well_formed()
+    evidence = F.when(malformed, F.struct(*BAD_LINE_SCHEMA.names))
+    days = (value.alias(name) for name, value in date_parts(F.when(~malformed, F.col("ts"))).items())
+    rows = parse_lines(lines).select(*kept, evidence.alias("_evidence"), malformed.alias("_malformed"), *days)
+    folder, folder_columns = change.folder / "lines", ("_malformed", *DATE_PARTS)
+    write_once(rows.hint("rebalance", *folder_columns), folder, folder_columns)
+    return lines.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _malformed(staged: DataFrame) -> DataFrame:
+    return staged.where("_malformed").select("_evidence.*")
+
+
+def _take_readings(change: Change, replaced: list[str]) -> None:
+    readings = change.folder / "lines/_malformed=false"
+    if readings.exists():
+        readings.move_to(change.staged)
+    change.commit(replaced)
+    change.finish()

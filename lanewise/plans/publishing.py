@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from lanewise.execution import spread
 from lanewise.operators.messages import encode_messages
 from lanewise.schema import READING_COLUMNS
 from lanewise.sources.topics import Topic
@@ -16,5 +15,5 @@ def publish_readings(readings: DataFrame, topic: Topic) -> int:
     """Send every reading as one JSON message, and return their number once all are delivered."""
     n_rows = readings.count()
     log.info("Publishing %d readings to %s", n_rows, topic)
-    topic.publish(encode_messages(spread(readings.select(*READING_COLUMNS))))
+    topic.publish(encode_messages(readings.select(*READING_COLUMNS)))
     return n_rows

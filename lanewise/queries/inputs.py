@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.execution import cores, is_small
 from lanewise.ml.classifiers import TrainingSet
 from lanewise.ml.features import labelled
 from lanewise.ml.model import ConditionModel
@@ -37,11 +36,8 @@ def saved_forest(spark: SparkSession, data_dir: str) -> str:
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StreamRun]:
     """``topic_messages`` as a stream that is read in place, and a run that takes all of it."""
-    recording = read_table(spark, data_dir, "topic_messages")
-    tasks = cores(spark) if is_small(recording) else None
     # As a pattern, the path may name a single file as well as a folder.
-    topic = FolderTopic(table_path(data_dir, "{topic_messages}"), tasks_per_batch=tasks)
-    return topic.subscribe(spark), fresh_run(recording)
+    return FolderTopic(table_path(data_dir, "{topic_messages}")).subscribe(spark), fresh_run(spark)
 
 
 def topic_replay(spark: SparkSession, data_dir: str, deliveries: int = 2) -> tuple[DataFrame, Replay]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.times import start_of_day, timestamp_to_date
 from lanewise.ml.classifiers import TrainingSet
-from lanewise.ml.features import SERVING_FEATURES, Encoder, labelled
+from lanewise.ml.features import Encoder, labelled
 from lanewise.ml.model import ConditionModel
 from lanewise.operators.metrics import quality
 from lanewise.queries.dashboard import OVERVIEW_KPIS_SQL
@@ -34,7 +34,7 @@ from lanewise.sources.csv_files import csv_stream
 from lanewise.sources.dataset import read_table
 from lanewise.sources.parquet_table import ParquetTable
 from lanewise.sources.topics import FolderTopic
-from lanewise.streaming import archive, locations, monitors, scoring
+from lanewise.streaming import archive, locations, monitors, outages, scoring
 from lanewise.streaming.live_table import LiveTable
 from lanewise.streaming.replay import CrashingRun, Replay
 from lanewise.streaming.retraining import ModelRegistry, retrain_continuously
@@ -61,7 +61,8 @@ def _replayed(
 def stream_prepare_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the message stream into typed rows with the model's time features."""
     messages, run = recorded_topic(spark, data_dir)
-    return scoring.prepare_messages(messages, new_folder(spark, "prepared"), run).read(spark)
+    prepared = scoring.prepare_messages(messages, new_folder(spark, "prepared"), run)
+    return prepared.read(spark).drop("msg_partition")
 
 
 STREAM_PREPARE_MESSAGES_SQL = f"""
@@ -104,7 +105,7 @@ def stream_score_to_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode live messages with the means and weather values learned from the readings."""
-    encoder = Encoder(labelled(read_table(spark, data_dir, "observations")), SERVING_FEATURES.exact())
+    encoder = Encoder(labelled(read_table(spark, data_dir, "observations")))
     messages, run = recorded_topic(spark, data_dir)
     vectors = scoring.encode_vectors(messages, encoder, new_folder(spark, "vectors"), run)
     return encoder.spell_out(vectors.read(spark)).selectExpr(
@@ -139,7 +140,7 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
         known = rows.where(F.col("ts") < start_of_day(_TRAINING_ENDS[turn]))
         TrainingSet(known).fit().save(model_path)
         table = scoring.label_with_saved_model(messages, model_path, turn + 1, path, replay.run)
-    return table.read(spark)
+    return table.read(spark).drop("msg_partition")
 
 
 def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +170,7 @@ def stream_archive_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
     runs = (replay.run, CrashingRun(replay.run.checkpoint), replay.run)
     for turn in replay.arrivals():
         archive.archive_messages(messages, path, runs[turn])
-    return archive.archive_messages(messages, path, replay.run).read(spark)
+    return archive.archive_messages(messages, path, replay.run).read(spark).drop("msg_partition")
 
 
 STREAM_ARCHIVE_WITH_RESTART_SQL = f"""
@@ -297,3 +298,16 @@ SELECT latitude, longitude, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS
 FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY latitude, longitude ORDER BY ts) AS burst
       FROM reports)
 GROUP BY latitude, longitude, burst HAVING max(ts) >= min(ts) + INTERVAL 15 MINUTES"""
+
+
+def stream_sensor_offline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert when a location has been silent for an hour, and close it when it reports again."""
+    return _replayed(spark, data_dir, outages.offline_alerts).where("is_alert").drop("is_alert")
+
+
+STREAM_SENSOR_OFFLINE_ALERTS_SQL = f"""
+WITH {MESSAGES}
+SELECT latitude, longitude, ts AS last_seen, ts + INTERVAL 60 MINUTES AS alert_at,
+    lead(ts) OVER (PARTITION BY latitude, longitude ORDER BY ts) AS next_seen
+FROM (SELECT DISTINCT latitude, longitude, ts FROM valid_messages WHERE {_IS_TIMELY})
+QUALIFY coalesce(next_seen, (SELECT max(sent_at) FROM decoded)) > alert_at"""

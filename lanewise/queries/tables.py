@@ -2,12 +2,16 @@
 
 import datetime
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.execution import in_parallel
+from lanewise.functions.times import stated_date
 from lanewise.operators import profiling, reloads
-from lanewise.plans import maintenance
+from lanewise.operators.relational import join_nullable
+from lanewise.plans import maintenance, retention
 from lanewise.queries.sql_views import (
     DATE_PART_LIST,
     HAS_LOCATION,
@@ -21,7 +25,7 @@ from lanewise.schema import MEASURES, NUMBER_FIELDS, OBSERVATION_SCHEMA
 from lanewise.sources.dataset import read_table
 from lanewise.sources.parquet_table import DailyTable
 from lanewise.sources.serving import open_serving_table
-from lanewise.workspace import new_folder
+from lanewise.workspace import materialize, new_folder
 
 _LATEST_VERSION = f"""WHERE ts IS NOT NULL AND {HAS_LOCATION}
     QUALIFY obs_id = max(obs_id) OVER (PARTITION BY ts, latitude, longitude)"""
@@ -171,6 +175,62 @@ SELECT obs_date, count(*) - count(old_id) AS n_added, count(*) - count(new_id) A
 FROM pairs GROUP BY obs_date HAVING count(new_id) > 0"""
 
 
+def compact_daily_table(spark: SparkSession, data_dir: str, n_loads: int = 8) -> DataFrame:
+    """Store the readings in several appends and merge their files; give each day's files before and after.
+
+    This also rehearses recovery. The first compaction stops halfway through its renames, the last append
+    arrives, and a second compaction starts from the table's path alone.
+    """
+    readings = read_table(spark, data_dir, "observations")
+    table = DailyTable(new_folder(spark, "readings"), readings.schema)
+
+    def append(number: int) -> None:
+        table.append(readings.where(F.pmod("obs_id", F.lit(n_loads)) == number), str(number))
+
+    def appended_files() -> DataFrame:
+        files = table.scan(spark).select(stated_date().alias("obs_date"), "_metadata.file_path")
+        return materialize(files.where(F.col("file_path").rlike(r"/load-\d+/[^/]*$")).distinct())
+
+    in_parallel(spark, [partial(append, number) for number in range(n_loads - 1)])
+    earlier_files = appended_files()
+    maintenance.compact_days(spark, table, max_steps=len(table.days(spark)) // 2 | 1)
+    append(n_loads - 1)
+    appended = earlier_files.union(appended_files()).distinct().groupBy("obs_date").count()
+    if not readings.isEmpty():
+        maintenance.compact_days(spark, DailyTable.open(spark, table.path))
+
+    files = join_nullable(appended, table.layout(spark), ["obs_date"])
+    files = materialize(files.selectExpr("obs_date", "count AS files_appended", "n_files AS files_after"))
+    rows = table.read(spark).withColumn("obs_date", stated_date())
+    # The calendar bounds what is broadcast.
+    return join_nullable(rows, F.broadcast(files), ["obs_date"]).drop("obs_date")
+
+
+def retire_old_days(
+    spark: SparkSession, data_dir: str, first_kept_day: datetime.date = datetime.date(2024, 2, 1)
+) -> DataFrame:
+    """Condense old days into the hourly history; give it beside the remaining readings, condensed alike.
+
+    This also rehearses recovery: the job stops after taking out a few days, and is run again.
+    """
+    table = _stored_by_day(read_table(spark, data_dir, "observations"))
+    history_path = new_folder(spark, "history")
+    retention.retire_days(spark, table, history_path, first_kept_day, max_steps=3)
+    history = retention.retire_days(spark, table, history_path, first_kept_day)
+    tiers = {"history": history.scan(spark), "readings": retention.condense(table.read(spark))}
+    old, recent = (retention.hourly_figures(rows).selectExpr(f"'{tier}' AS tier", "*") for tier, rows in tiers.items())
+    return old.unionByName(recent)
+
+
+RETIRE_OLD_DAYS_SQL = f"""
+WITH {OBSERVED}
+SELECT if(ts < '2024-02-01', 'history', 'readings') AS tier, date_trunc('hour', ts) AS hour_start,
+    latitude, longitude, count(*) AS n_rows, count(*) FILTER (traffic_condition = 'High') AS n_high,
+    sum(vehicle_count)::BIGINT AS total_vehicles, sum(accident_report)::BIGINT AS total_accidents,
+    avg(traffic_speed_kmh) AS avg_speed_kmh
+FROM observed GROUP BY ALL"""
+
+
 def sql_table_round_trip(
     spark: SparkSession,
     data_dir: str,

@@ -81,6 +81,7 @@ def struct_of(*parts: StructType, **columns: str) -> StructType:
 READING_SCHEMA = struct_of(**{field.name: field.data_type for field in FIELDS})
 DATE_PARTS_SCHEMA = struct_of(year="int", month="int", day="int")
 OBSERVATION_SCHEMA = struct_of(struct_of(obs_id="bigint"), READING_SCHEMA)
+MESSAGE_KEY_SCHEMA = struct_of(msg_partition="int", msg_offset="bigint")
 MESSAGE_SCHEMA = struct_of(msg_offset="bigint", sent_at="timestamp", value="binary")
 SERVING_SCHEMA = struct_of(
     READING_SCHEMA[1:], DATE_PARTS_SCHEMA, hour="int", is_weekend="int", prediction="double"

@@ -1,66 +1,116 @@
-"""The sensors' CSV files."""
+"""The sensors' CSV files, each read by the names in its own header."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.execution import cores, is_small
+from lanewise.execution import evaluate_once
 from lanewise.functions.numbers import floor_div
-from lanewise.functions.text import is_blank
-from lanewise.schema import FIELDS
+from lanewise.functions.text import is_blank, split_csv_line
+from lanewise.schema import DATE_PARTS, FIELDS, READING_COLUMNS
+from lanewise.workspace import materialize
 
 HEADER = ",".join(field.source_name for field in FIELDS)
 
-# Spark's CSV reader finds and splits the files and checks and skips each one's header, but hands
-# over whole lines: its own field parser fails the job on a junk line with very many commas, and
-# forgets the text of a line that has to be quarantined. So a line is read as a single field, named
-# like the whole header, with Unicode noncharacters for separator and quote.
-_LINE_SCHEMA = f"`{HEADER}` string"
-_LINE_OPTIONS = {"header": "true", "sep": "\ufdd0", "quote": "\ufdd1", "recursiveFileLookup": "true"}
+# Spark's CSV reader finds and splits the files and skips each one's header, but hands over whole lines:
+# its own field parser fails the job on a junk line with very many commas, and forgets the text of a
+# line that has to be quarantined. Its separator and quote are line ends, which no line can hold.
+_LINE_OPTIONS = {"header": "true", "sep": "\r", "quote": "\r", "recursiveFileLookup": "true"}
+_FILE = "_metadata.file_path AS source_file"
 
 
-def csv_scan(spark: SparkSession, path: str, any_header: bool = False) -> DataFrame:
-    """The ``source_file`` and ``line`` of every data line in the CSV files under ``path``.
+def csv_scan(spark: SparkSession, path: str, max_extra_columns: int = 1000) -> DataFrame:
+    """The ``source_file``, ``line`` and ``layout`` of every data line in the CSV files under ``path``.
 
-    Fields go by position, so a file that does not start with ``HEADER`` is an error, unless
-    ``any_header`` vouches for its column order.
+    Columns may come in any order, under their source or their column name, in any case and quoted or
+    not. A layout has its file's ``width``, the ``places`` of the 15 fields and those of the ``extra``
+    columns of all files; it is null for the standard header. It has no places if the header names no
+    field or one field twice. More than ``max_extra_columns`` different extra names are an error.
     """
-    reader = spark.read.options(**_LINE_OPTIONS, enforceSchema=any_header)
-    return _data_lines(reader.csv(path, _LINE_SCHEMA))
+    lines = spark.read.options(**_LINE_OPTIONS).csv(path, "line string")
+    return _with_layouts(_data_lines(lines), [path], max_extra_columns)
+
+
+def csv_stream(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The data lines of each file, once, when it appears. Pass every batch to ``with_batch_layouts``."""
+    reader = spark.readStream.options(**_LINE_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    return _data_lines(reader.csv(path, "line string"))
 
 
-def csv_stream(
-    spark: SparkSession, path: str, any_header: bool = False, bytes_per_batch: int = 1 << 40
-) -> DataFrame:
-    """Like ``csv_scan``, as a stream that takes up each file once when it appears."""
-    reader = spark.readStream.options(**_LINE_OPTIONS, enforceSchema=any_header)
-    return _data_lines(reader.option("maxBytesPerTrigger", bytes_per_batch).csv(path, _LINE_SCHEMA))
+def with_batch_layouts(lines: DataFrame, max_extra_columns: int = 1000) -> DataFrame:
+    """Give a batch of ``csv_stream`` the layouts that ``csv_scan`` would."""
+    files = (unquote(file) for (file,) in lines.select("source_file").distinct().collect())
+    return _with_layouts(lines, [re.sub(r"([][{}*?\\])", r"\\\1", file) for file in files], max_extra_columns)
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    named = lines.selectExpr("_metadata.file_path AS source_file", f"`{HEADER}` AS line")
-    return named.where(~is_blank(F.col("line")))
+    return lines.selectExpr(_FILE, "line").where(~is_blank(F.col("line")))
+
+
+def _with_layouts(lines: DataFrame, paths: Sequence[str], max_extra_columns: int) -> DataFrame:
+    headers = materialize(_unusual_headers(lines.sparkSession, paths))
+    names = headers.where("is_usable").select(F.explode("names").alias("name"))
+    found = names.where(~F.col("name").isin("", *READING_COLUMNS)).distinct().limit(max_extra_columns + 1)
+    extra = sorted(name for (name,) in found.collect())
+    if len(extra) > max_extra_columns:
+        raise ValueError(f"the CSV files have more than {max_extra_columns} extra columns")
+
+    def place(name: str) -> Column:
+        return (F.nullif(F.array_position("names", name), F.lit(0)) - 1).cast("int").alias(name)
+
+    layout = F.struct(
+        F.size("names").alias("width"),
+        F.when(F.col("is_usable"), F.array(*map(place, READING_COLUMNS))).alias("places"),
+        F.struct(*map(place, extra)).alias("extra"),
+    )
+    return lines.join(headers.select("source_file", layout.alias("layout")), "source_file", "left")
+
+
+def _unusual_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The column ``names`` of each file whose first line with any text is not the standard header."""
+    text = spark.read.text(list(paths), recursiveFileLookup=True)
+    starts = text.where(F.expr("_metadata.file_block_start = 0") & F.col("value").rlike(r"[^\x00-\x20]"))
+    numbered = starts.selectExpr(_FILE, "value", "monotonically_increasing_id() AS position")
+    headers = numbered.groupBy("source_file").agg(F.min_by("value", "position").alias("header"))
+    names = F.transform(split_csv_line(F.col("header")), _column_name)
+    named = evaluate_once(headers.where(F.col("header") != HEADER), {"names": names})
+    known = F.filter("names", lambda name: name.isin(*READING_COLUMNS))
+    is_usable = (F.size(known) > 0) & (F.size(known) == F.size(F.array_distinct(known)))
+    return named.select("source_file", "names", is_usable.alias("is_usable"))
+
+
+def _column_name(title: Column) -> Column:
+    """The column that a title stands for. Others are spelled plainly, and unlike those that loading adds."""
+    columns = F.create_map(*(F.lit(text) for field in FIELDS for text in (field.source_name.lower(), field.name)))
+    plain = F.btrim(F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]+", "_"), F.lit("_"))
+    other = F.when(plain.isin(*DATE_PARTS, "source_file"), F.concat(F.lit("stated_"), plain)).otherwise(plain)
+    return F.coalesce(F.try_element_at(columns, F.lower(F.trim(title))), other)
 
 
 def write_csv_files(
-    lines: DataFrame, path: str, folders: tuple[str, ...] = (), lines_per_file: int = 100_000
+    lines: DataFrame, path: str, folders: tuple[str, ...] = (), lines_per_file: int = 1_000_000
 ) -> None:
     """Restore CSV files from a table of their ``file_id``, ``line_no`` and ``line``.
 
-    A longer file than ``lines_per_file`` comes out in several parts, each under the header, so that
-    no task has to write a huge file alone. ``folders`` names columns that group the files.
+    A longer file than ``lines_per_file`` comes out in several parts, each under the file's own line 1,
+    so that no task has to write a huge file alone. A file whose line 1 is missing or blank gets the
+    standard header. ``folders`` names columns that group the files.
     """
-    file_part = [*folders, "file"]
-    name = F.concat_ws("-", "file_id", floor_div("line_no", lines_per_file)).alias("file")
-    parts = lines.select(*folders, name, "line_no", "line")
-    headers = parts.select(*file_part).distinct()
-    headers = headers.withColumns({"line_no": F.lit(1), "line": F.lit(HEADER)})
-    text = parts.where(F.col("line_no") > 1).unionByName(headers)
-    tasks = [cores(lines.sparkSession)] if is_small(lines) else []
+    file_part = [*folders, "file_id", "part"]
+    parts = lines.select(*folders, "file_id", floor_div("line_no", lines_per_file).alias("part"), "line_no", "line")
+    first_lines = lines.where((F.col("line_no") == 1) & ~is_blank(F.col("line")))
+    own = first_lines.groupBy("file_id").agg(F.max("line").alias("line"))
+    headers = parts.select(*file_part).distinct().join(own, "file_id", "left").fillna({"line": HEADER})
+    text = parts.where(F.col("line_no") > 1).unionByName(headers.withColumn("line_no", F.lit(1)))
     (
-        text.repartition(*tasks, *file_part)
-        .sortWithinPartitions(*file_part, "line_no")
-        .select(*file_part, "line")
+        text.withColumn("file", F.concat_ws("-", "file_id", "part"))
+        .repartition(*folders, "file")
+        .sortWithinPartitions(*folders, "file", "line_no")
+        .select(*folders, "file", "line")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*file_part)
+        .partitionBy(*folders, "file")
         .text(path)
     )

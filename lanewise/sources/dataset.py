@@ -32,6 +32,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table as it is stored. Filters on its doubles reach the files, but NaN is not null."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    return nan_as_null(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    return nan_as_null(scan_table(spark, data_dir, name))

@@ -1,5 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +15,17 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._location = f"{self.path}/{name}", self._child(name)
+        return child
+
+    def elsewhere(self, path: str) -> "Folder":
+        """The folder at another path, reached through the same session."""
+        return Folder(self._spark, path)
+
+    def address(self) -> str:
+        """The path in full, which means the same in any working directory."""
+        return self._files.makeQualified(self._location).toString()
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -36,12 +48,22 @@ class Folder:
         self._files.createNewFile(self._child(name))
 
     def write(self, name: str, content: bytes) -> None:
-        """Put a small file in the folder."""
-        stream = self._files.create(self._child(name))
+        """Put a new small file in the folder. It appears whole or not at all."""
+        draft = self._child(f"_draft-{name}")
+        stream = self._files.create(draft)
         try:
             stream.write(content)
         finally:
             stream.close()
+        self._rename(draft, self._child(name))
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
@@ -49,21 +71,25 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a pattern such as ``year=*/month=*``."""
+        found, depth = self._files.globStatus(self._child(pattern)) or (), pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a path that is not in use."""
         self._rename(self._location, target._location)
 
-    def move_data_files(self, target: "Folder", depth: int) -> None:
-        """Move the data files ``depth`` folders down to the same relative place in ``target``."""
-        for entry in self._files.globStatus(self._child("*/" * depth + "part-*")):
-            source = entry.getPath()
-            relative = "/".join(source.toString().split("/")[-depth - 1 :])
-            self._rename(source, target._child(relative))
+    def remove(self) -> None:
+        """Delete what is at this path. It is for callers that wrote it themselves in the same run."""
+        self._files.delete(self._location, True)
 
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")
 
     def _rename(self, source, target) -> None:
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(source, target):
+        parent = target.getParent()
+        if not self._files.exists(parent):
+            self._files.mkdirs(parent)
+        if self._files.exists(target) or not self._files.rename(source, target):
             raise OSError(f"could not move {source} to {target}")

@@ -1,41 +1,43 @@
 """Tables kept as plain Parquet folders, which any other engine can read as well."""
 
 import datetime
-from urllib.parse import quote
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.execution import cores, is_small
 from lanewise.functions.numbers import nan_as_null
 from lanewise.functions.times import date_parts, dated_between, stated_date
 from lanewise.schema import DATE_PARTS, DATE_PARTS_SCHEMA, FIELDS, READING_SCHEMA, struct_of
+from lanewise.sources import day_folders
+from lanewise.sources.day_folders import Change
 from lanewise.sources.filesystem import Folder
 
-SUCCESS_MARKER = "_SUCCESS"
+_SUCCESS_MARKER = "_SUCCESS"
+_LOAD = "_load"
 _WHOLE_FOLDER = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
 
-def write_once(rows: DataFrame, folder: Folder, folder_columns: tuple[str, ...] = ()) -> None:
-    """Write ``rows`` to a folder, unless an earlier attempt has completed it.
+def compute_only(rows: DataFrame) -> None:
+    """Compute rows that are already stored, because a stream advances its state only by doing so."""
+    rows.write.format("noop").mode("append").save()
 
-    The rows are computed in either case, because a stream advances its state only by doing so.
-    """
-    if folder.has(SUCCESS_MARKER):
-        rows.write.format("noop").mode("append").save()
-    else:
-        writer = rows.write.options(**_WHOLE_FOLDER).partitionBy(*folder_columns)
-        writer.parquet(folder.path, mode="overwrite")
 
+def write_once(rows: DataFrame, folder: Folder, folder_columns: tuple[str, ...] = ()) -> bool:
+    """Write ``rows`` to a folder unless an earlier attempt has completed it, and say which it was."""
+    if folder.has(_SUCCESS_MARKER):
+        compute_only(rows)
+        return False
+    rows.write.options(**_WHOLE_FOLDER).partitionBy(*folder_columns).parquet(folder.path, mode="overwrite")
+    return True
 
-class ParquetTable:
-    """A folder of Parquet files with a fixed schema."""
 
-    folder_columns: tuple[str, ...] = ()
+class ParquetTable:
+    """A folder of Parquet files with a fixed schema. Each appended load is a subfolder."""
 
     def __init__(self, path: str, schema: StructType):
         self.path = path
@@ -45,30 +47,43 @@ class ParquetTable:
         """Make the table, empty, unless it exists."""
         Folder(spark, self.path).create()
 
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """All rows as they are stored. Filters on their doubles reach the files, but NaN is not null."""
+        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of the table."""
-        return nan_as_null(spark.read.schema(self.schema).parquet(self.path))
+        return nan_as_null(self.scan(spark))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The rows of the table as a stream that follows its appends."""
-        reader = spark.readStream.option("recursiveFileLookup", not self.folder_columns)
-        return nan_as_null(reader.schema(self.schema).parquet(self.path))
+        return nan_as_null(spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``."""
-        writer = self._arrange(rows).write.options(**_WHOLE_FOLDER)
-        writer.partitionBy(*self.folder_columns).parquet(self.path, mode="overwrite")
+        self._arrange(rows).write.options(**_WHOLE_FOLDER).parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` exactly once, however often a load of this name is retried.
 
-        The files are written to a hidden folder and then moved into the table. That folder's
-        success marker stays behind as the receipt: a retry that finds it only moves what is left.
+        They are written to a hidden folder, and one rename makes all of them part of the table.
         """
-        table = Folder(rows.sparkSession, self.path)
-        staged = table / f"_loads/load-{quote(load_id, safe='')}"
-        write_once(self._arrange(rows), staged, self.folder_columns)
-        staged.move_data_files(table, depth=len(self.folder_columns))
+        staged, load = self._load_folders(rows.sparkSession, load_id)
+        if load.exists():
+            compute_only(rows)
+        else:
+            write_once(self._arrange(rows), staged)
+            staged.move_to(load)
+
+    def loads(self, spark: SparkSession) -> dict[str, "ParquetTable"]:
+        """Each appended load as a table of its own, by the name of its folder."""
+        folders = Folder(spark, self.path).paths(f"{_LOAD}=*")
+        return {name.partition("=")[2]: ParquetTable(f"{self.path}/{name}", self.schema) for name in folders}
+
+    def _load_folders(self, spark: SparkSession, load_id: str) -> tuple[Folder, Folder]:
+        """Where a load is staged, and where it belongs."""
+        table, name = Folder(spark, self.path), day_folders.folder_name(load_id)
+        return table / f"_pending/load-{name}", table / f"{_LOAD}={name}"
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
@@ -78,20 +93,26 @@ class DailyTable(ParquetTable):
     """Readings in one folder per UTC ``year``, ``month`` and ``day`` of their ``ts``.
 
     Writers derive the three columns and readers recover them from the folder names. Readings
-    without a time have a folder of their own, in which all three are null.
+    without a time have a folder of their own, in which all three are null. Every write is a
+    ``day_folders.Change``, which survives a stop.
     """
 
-    folder_columns = DATE_PARTS
-
     def __init__(self, path: str, stored_schema: StructType = READING_SCHEMA):
         super().__init__(path, struct_of(stored_schema, DATE_PARTS_SCHEMA))
         self.stored_schema = stored_schema.toNullable()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "DailyTable":
-        """An existing table that holds rows, with every column that any of its files has."""
-        found = spark.read.parquet(path, mergeSchema=True).schema
-        return cls(path, StructType([field for field in found if field.name not in DATE_PARTS]))
+        """An existing table that holds rows, with its open changes finished and every column it has."""
+        day_folders.finish_open_changes(Folder(spark, path))
+        return cls(path, _visible(spark.read.parquet(path, mergeSchema=True)).drop(*DATE_PARTS).schema)
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """All rows as they are stored, except those of a load that has reached only some of its days."""
+        return self._snapshot(spark, [self.path])[0]
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return nan_as_null(spark.readStream.schema(self.schema).parquet(self.path))
 
     def read_days(
         self, spark: SparkSession, first: datetime.date, last: datetime.date
@@ -109,22 +130,108 @@ class DailyTable(ParquetTable):
             F.sum("file_size").alias("n_bytes"),
         )
 
+    def days(self, spark: SparkSession) -> list[datetime.date | None]:
+        """The days that have a folder once open changes are finished; None stands for undated rows."""
+        table = Folder(spark, self.path)
+        day_folders.finish_open_changes(table)
+        return day_folders.stored_days(table)
+
+    def replace(self, rows: DataFrame) -> None:
+        table = Folder(rows.sparkSession, self.path)
+        change = self._staged_swap(table, self._arrange(rows))
+        change.commit(table.paths("year=*"))
+        change.finish()
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the files of other days untouched."""
-        writer = self._arrange(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*DATE_PARTS).parquet(self.path, mode="overwrite")
+        change = self._staged_swap(Folder(rows.sparkSession, self.path), self._arrange(rows))
+        change.commit([day_folders.day_path(day) for day in day_folders.stored_days(change.staged)])
+        change.finish()
+
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Add ``rows`` exactly once, however often a load of this name is retried, by a rename per day."""
+        change = Change.load(Folder(rows.sparkSession, self.path), load_id)
+        if change.is_committed():
+            compute_only(rows)
+        else:
+            write_once(self._arrange(rows), change.staged, DATE_PARTS)
+            change.commit()
+        change.finish()
+
+    def rewrite_days(
+        self,
+        spark: SparkSession,
+        days: Sequence[datetime.date | None],
+        rewrite: Callable[[DataFrame], DataFrame],
+        max_steps: int | None = None,
+    ) -> None:
+        """Replace some days with what ``rewrite`` makes of their rows, opening no other day.
+
+        Loads that reach those days after they were read stay, also across a stop. If the new rows have
+        a ``_file`` number, a day gets at most one file per number. With ``max_steps``, the work stops after
+        so many renames and is left for the next job on the table to finish.
+        """
+        stored, paths, loads = self._days_to_change(spark, days)
+        change = Change.swap(Folder(spark, self.path))
+        write_once(self._arrange(rewrite(stored)), change.staged, DATE_PARTS)
+        change.commit(paths, loads)
+        change.finish(max_steps)
+
+    def move_days(
+        self,
+        spark: SparkSession,
+        days: Sequence[datetime.date | None],
+        convert: Callable[[DataFrame], DataFrame],
+        target: ParquetTable,
+        max_steps: int | None = None,
+    ) -> None:
+        """Take some days out, and append what ``convert`` makes of them to ``target``: both or neither."""
+        stored, paths, loads = self._days_to_change(spark, days)
+        change = Change.swap(Folder(spark, self.path))
+        staged, load = target._load_folders(spark, change.name)
+        write_once(target._arrange(convert(stored)), staged)
+        change.commit(paths, loads, also=[(staged, load)])
+        change.finish(max_steps)
+
+    def _days_to_change(
+        self, spark: SparkSession, days: Sequence[datetime.date | None]
+    ) -> tuple[DataFrame, list[str], set[str]]:
+        """The rows of some days, their folders, and the loads that those rows come from."""
+        present = set(self.days(spark))
+        paths = [day_folders.day_path(day) for day in days if day in present]
+        stored, hidden = self._snapshot(spark, [f"{self.path}/{path}" for path in paths])
+        return nan_as_null(stored), paths, set(map(day_folders.load_of, stored.inputFiles())) - {None, *hidden}
+
+    def _snapshot(self, spark: SparkSession, paths: list[str]) -> tuple[DataFrame, list[str]]:
+        """The rows under some paths, and the unfinished loads that are left out of them."""
+        table = Folder(spark, self.path)
+        unfinished = set(day_folders.open_loads(table))
+        rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        hidden = sorted(unfinished.union(day_folders.open_loads(table)))
+        for name in hidden:
+            rows = rows.where(~F.col("_metadata.file_path").contains(f"/{name}/"))
+        return rows, hidden
+
+    def _staged_swap(self, table: Folder, arranged: DataFrame) -> Change:
+        day_folders.finish_open_changes(table)
+        change = Change.swap(table)
+        write_once(arranged, change.staged, DATE_PARTS)
+        return change
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows, so that a day has a few large files and not one per input task.
 
-        Rebalancing lets Spark split a heavy day over many tasks. It would give all the days of a
-        small load to one task, so those are dealt out to the cores instead.
+        Unless the rows name their files, Spark is free to split a heavy day over many tasks.
         """
-        stored = rows.select(*self.stored_schema.names).to(self.stored_schema)
-        dated = stored.withColumns(date_parts("ts"))
-        if is_small(stored):
-            return dated.repartition(cores(rows.sparkSession), *DATE_PARTS)
-        return dated.hint("rebalance", *DATE_PARTS)
+        dated = rows.withColumns(date_parts("ts"))
+        if "_file" in rows.columns:
+            return dated.repartition(*DATE_PARTS, "_file").select(*self.schema.names).to(self.schema)
+        return dated.select(*self.schema.names).to(self.schema).hint("rebalance", *DATE_PARTS)
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    """Drop the columns that writers keep for themselves, whose names start with an underscore."""
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -132,7 +239,7 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
 
     Columns that still have their names from the CSV export get the library's names.
     """
-    rows = spark.read.parquet(path)
+    rows = _visible(spark.read.parquet(path))
     names = {field.source_name: field.name for field in FIELDS}
     return nan_as_null(rows.toDF(*(names.get(column, column) for column in rows.columns)))
 

@@ -23,7 +23,7 @@ class Topic(Protocol):
         """Send each row's ``value`` from the executors, and return when all are delivered."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """A stream of ``msg_offset``, ``sent_at`` and ``value``, from the earliest message on."""
+        """A stream of ``msg_partition``, ``msg_offset``, ``sent_at`` and ``value``, from the start."""
 
 
 @dataclass(frozen=True)
@@ -58,42 +58,53 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         records = spark.readStream.format("kafka").options(**self.read_options()).load()
-        return records.selectExpr("offset AS msg_offset", "timestamp AS sent_at", "value")
+        return messages_of(records)
+
+
+def messages_of(records: DataFrame) -> DataFrame:
+    """Kafka's records under the library's names. Partition and offset together identify a message."""
+    return records.selectExpr(
+        "partition AS msg_partition", "offset AS msg_offset", "timestamp AS sent_at", "value"
+    )
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files of messages, for replays and for sites without a broker.
 
-    It takes one publisher at a time. ``options`` go to Spark's file source, for instance
-    ``maxFilesPerTrigger``. ``tasks_per_batch`` shares out a topic that has only a few files.
+    It has one partition and takes one publisher at a time. ``options`` go to Spark's file source, for
+    instance ``maxFilesPerTrigger``.
     """
 
     path: str
     options: dict[str, str] = field(default_factory=dict)
-    tasks_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message delivered so far."""
         return ParquetTable(self.path, MESSAGE_SCHEMA).read(spark)
 
     def publish(self, payloads: DataFrame) -> None:
-        spark = payloads.sparkSession
-        log = ParquetTable(self.path, MESSAGE_SCHEMA)
-        log.create(spark)
-        last_offset = log.read(spark).agg(F.max("msg_offset")).first()[0]
-        first_offset = 0 if last_offset is None else last_offset + 1
+        first_offset = self._next_offset(payloads.sparkSession)
         position = {
             "msg_offset": F.monotonically_increasing_id() + first_offset,
             "sent_at": F.current_timestamp(),
         }
-        log.append(payloads.withColumns(position), load_id=uuid.uuid4().hex)
+        load_id = f"{first_offset:019}-{uuid.uuid4().hex}"
+        ParquetTable(self.path, MESSAGE_SCHEMA).append(payloads.withColumns(position), load_id)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         size = {} if "maxFilesPerTrigger" in self.options else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
         reader = spark.readStream.options(recursiveFileLookup="true", **size | self.options)
-        messages = reader.schema(MESSAGE_SCHEMA).parquet(self.path)
-        return messages.repartition(self.tasks_per_batch) if self.tasks_per_batch else messages
+        return reader.schema(MESSAGE_SCHEMA).parquet(self.path).selectExpr("0 AS msg_partition", "*")
+
+    def _next_offset(self, spark: SparkSession) -> int:
+        """An offset above all so far. Loads are named after their first, so only the last is opened."""
+        log = ParquetTable(self.path, MESSAGE_SCHEMA)
+        log.create(spark)
+        loads = log.loads(spark)
+        last_offset = (loads[max(loads)] if loads else log).scan(spark).agg(F.max("msg_offset")).first()[0]
+        first_offsets = [int(name.partition("-")[0]) for name in loads]
+        return max([-1 if last_offset is None else last_offset, *first_offsets]) + 1
 
 
 def open_topic(address: str, options: dict[str, str] | None = None) -> Topic:

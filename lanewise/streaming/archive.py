@@ -1,19 +1,17 @@
 """Keeping live readings and newly arrived files for later training."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from lanewise.execution import in_parallel
 from lanewise.operators.messages import valid_readings
-from lanewise.plans.ingest import BAD_LINE_SCHEMA, sorted_lines
-from lanewise.schema import READING_COLUMNS, READING_SCHEMA, struct_of
+from lanewise.plans.ingest import append_lines
+from lanewise.schema import MESSAGE_KEY_SCHEMA, READING_COLUMNS, READING_SCHEMA, struct_of
+from lanewise.sources.csv_files import with_batch_layouts
 from lanewise.sources.parquet_table import DailyTable, ParquetTable
 from lanewise.streaming.runner import Batch, StreamRun
 from lanewise.streaming.scoring import append_stream
 from lanewise.streaming.state import is_new_group, with_batch_time, with_plain_zeros
 
-ARCHIVE_SCHEMA = struct_of(struct_of(msg_offset="bigint"), READING_SCHEMA)
+ARCHIVE_SCHEMA = struct_of(MESSAGE_KEY_SCHEMA, READING_SCHEMA)
 
 
 def archive_messages(messages: DataFrame, path: str, run: StreamRun) -> DailyTable:
@@ -24,18 +22,11 @@ def archive_messages(messages: DataFrame, path: str, run: StreamRun) -> DailyTab
 
 def ingest_new_files(lines: DataFrame, path: str, quarantine_path: str, run: StreamRun) -> DailyTable:
     """Append the readings in a stream of CSV lines to the daily table; quarantine malformed lines."""
-    table, quarantine = DailyTable(path), ParquetTable(quarantine_path, BAD_LINE_SCHEMA)
+    table = DailyTable(path)
     table.create(lines.sparkSession)
 
     def write(new_lines: DataFrame, batch: Batch) -> None:
-        with sorted_lines(new_lines) as (readings, malformed):
-            in_parallel(
-                new_lines.sparkSession,
-                [
-                    partial(table.append, readings, batch.load_id),
-                    partial(quarantine.append, malformed, batch.load_id),
-                ],
-            )
+        append_lines(with_batch_layouts(new_lines), path, quarantine_path, batch.load_id)
 
     run.consume(lines, write)
     return table

@@ -1,5 +1,7 @@
 """A Parquet table that a stream updates by key."""
 
+import json
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,104 +9,169 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.execution import small_table
+from lanewise.functions.times import DAY, time_block
 from lanewise.schema import struct_of
 from lanewise.sources.filesystem import Folder
-from lanewise.sources.parquet_table import SUCCESS_MARKER, write_once
+from lanewise.sources.parquet_table import compute_only, write_once
 from lanewise.streaming.runner import Batch
 
 REMOVED = "_removed"
-_OWNER = "_stream-"
+# Days are counted from 1970. Rows without a time are filed under this one, after all others.
+UNDATED = 2**31 - 1
+
+_DAY = "epoch_day"
+_CONTENTS = "_contents"
 
 
 class LiveTable:
     """One row per key, stored as the rows that each batch changed; the newest version counts.
 
-    A batch thus costs what it changes, never overwrites what readers are using, and is either whole
-    or absent. Every ``compact_every`` batches a new generation starts with a copy of the current
-    rows, which bounds what a reader has to merge. Older generations are no longer read. A table
-    without keys has a single row.
+    Rows are filed by the UTC day of the key column ``dated_by``, and may last ``until`` a later time.
+    After each batch a small table of contents lists the folders that make up each day, so a batch is
+    either whole or absent and opens only the days that it touches. A day that is spread over more than
+    ``compact_every`` folders is rewritten as one. Superseded folders that this object wrote itself are
+    removed ``grace_batches`` later, when readers are done with them. A table without keys has one row.
     """
 
-    def __init__(self, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 100):
+    def __init__(
+        self,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        dated_by: str | None = None,
+        until: str | None = None,
+        compact_every: int = 50,
+        grace_batches: int = 100,
+    ):
         self.path = path
         self.schema = schema.toNullable()
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self.dated_by, self.until = dated_by, until
+        self.compact_every, self.grace_batches = compact_every, max(grace_batches, 1)
         self._stored_schema = struct_of(self.schema, **{REMOVED: "boolean", "_batch": "bigint"})
+        self._written: set[str] = set()
+        self._superseded: deque[list[str]] = deque()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "LiveTable":
-        """A table that a stream has written to. Its files tell its columns and its key."""
-        versions = _complete_batches(Folder(spark, path), before=None)
-        if not versions:
+        """A table that a stream has written to, for reading."""
+        contents = _contents(Folder(spark, path), before=None)
+        if not contents:
             raise ValueError(f"no batch has been completed in {path}")
-        stored = spark.read.parquet(versions[max(versions)].path).schema
-        return cls(path, stored[:-2], stored["_batch"].metadata["keys"])
+        return cls(path, StructType.fromJson(contents["schema"]), contents["keys"])
 
     def read(
-        self, spark: SparkSession, before: Batch | None = None, near: Column | None = None
+        self,
+        spark: SparkSession,
+        before: Batch | None = None,
+        spans: Sequence[tuple[int, int]] | None = None,
     ) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch.
 
-        ``near`` narrows the scan itself. If it holds for one version of a row, it has to hold for
-        all later ones, as any test on the key does.
+        Given ``spans`` of first and last days, only the days with a row that lasts into one are opened.
         """
-        versions = list(_complete_batches(Folder(spark, self.path), before).values())
-        if not versions:
+        days = [
+            day
+            for number, day in _contents(Folder(spark, self.path), before).get("days", {}).items()
+            if spans is None or any(int(number) <= last and day["until"] >= first for first, last in spans)
+        ]
+        if not days:
             return small_table(spark, [], self.schema)
-        stored = spark.read.schema(self._stored_schema).parquet(*(v.path for v in versions))
-        stored = stored if near is None else stored.where(near)
-        return (self._current(stored) if len(versions) > 1 else stored).select(*self.schema.names)
+        return self._current(spark, days).select(*self.schema.names)
 
     def upsert(self, changes: DataFrame, batch: Batch) -> None:
         """Store a batch's rows, at most one per key. A row with a true ``_removed`` ends its key."""
         spark = changes.sparkSession
-        self._claim(spark, batch.stream_id)
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        rows = changes.select(*self.schema.names, REMOVED, F.lit(batch.number).alias("_batch"))
-        earlier = _complete_batches(Folder(spark, self.path), batch)
-        if 0 < len(earlier) < self.compact_every:
-            generation = min(earlier)
-        else:
-            generation = batch.number
-            if earlier:
-                carried = self.read(spark, batch).withColumn(REMOVED, F.lit(False))
-                rows = self._current(rows.unionByName(carried, allowMissingColumns=True))
-            rows = rows.where(~F.col(REMOVED))
-        version = Folder(spark, self.path) / f"generation-{generation:012}/batch-{batch.number:012}"
-        write_once(rows.to(self._stored_schema).withMetadata("_batch", {"keys": self.keys}), version)
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        newest_first = F.desc_nulls_last("_batch")
-        if self.keys:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(newest_first))
-            newest = versions.withColumn("_age", age).where("_age = 1").drop("_age")
-        else:
-            newest = versions.orderBy(newest_first).limit(1)
-        return newest.where(~F.col(REMOVED))
-
-    def _claim(self, spark: SparkSession, stream_id: str) -> None:
-        """Tie the table to one checkpoint, as another one would number its batches from 0 again."""
-        table = Folder(spark, self.path)
-        if not table.has(_OWNER + stream_id):
-            if any(name.startswith(_OWNER) for name in table.names()):
-                raise ValueError(f"{self.path} belongs to a stream with another checkpoint")
-            table.mark(_OWNER + stream_id)
-
-
-def _complete_batches(table: Folder, before: Batch | None) -> dict[int, Folder]:
-    """The complete batches of the last generation that has any, by number."""
-    for name in reversed(table.names()):
-        if name.startswith("generation-"):
-            generation = table / name
-            numbers = {int(folder.removeprefix("batch-")): folder for folder in generation.names()}
-            complete = {
-                number: generation / folder
-                for number, folder in numbers.items()
-                if (before is None or number < before.number)
-                and generation.has(f"{folder}/{SUCCESS_MARKER}")
-            }
-            if complete:
-                return complete
-    return {}
+        table, name = Folder(spark, self.path), f"{batch.number:012}"
+        contents = _contents(table, before=None)
+        # Another checkpoint would number its batches from 0 again.
+        if contents.get("stream", batch.stream_id) != batch.stream_id:
+            raise ValueError(f"{self.path} belongs to a stream with another checkpoint")
+        if contents.get("batch", -1) >= batch.number:
+            compute_only(changes)
+            return
+
+        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
+        rows = changes.withColumns({REMOVED: removed, "_batch": F.lit(batch.number)})
+        days = contents.get("days", {})
+        touched = self._write(rows.select(*self._stored_schema.names).to(self._stored_schema), f"changes-{name}")
+        for number, until in self._last_days(spark, touched).items():
+            day = days.setdefault(number, {"folders": [], "until": until})
+            day.update(folders=[*day["folders"], touched[number]], until=max(day["until"], until))
+        crowded = [number for number in touched if len(days[number]["folders"]) > self.compact_every]
+        superseded = self._compact(spark, days, crowded, f"whole-{name}")
+
+        description = {"stream": batch.stream_id, "schema": self.schema.jsonValue(), "keys": self.keys}
+        (table / _CONTENTS).write(name, json.dumps(description | {"batch": batch.number, "days": days}).encode())
+        self._written.add(f"{_CONTENTS}/{name}")
+        self._expire(table, [*superseded, f"{_CONTENTS}/{contents.get('batch', -1):012}"])
+
+    def revise(self, stored: DataFrame, revised: DataFrame, batch: Batch) -> None:
+        """Put ``revised`` rows in the place of some ``stored`` ones, writing only what differs."""
+        row = F.struct(*self.schema.names)
+        old, new = stored.select(*self.keys, row.alias("old")), revised.select(*self.keys, row.alias("new"))
+        pairs = old.unionByName(new, allowMissingColumns=True).groupBy(*self.keys)
+        changed = pairs.agg(F.max("old").alias("old"), F.max("new").alias("new")).where("NOT old <=> new")
+        self.upsert(changed.selectExpr("inline(array(coalesce(new, old)))", f"new IS NULL AS {REMOVED}"), batch)
+
+    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
+        """Write rows by day, and return the folder of each day."""
+        folder = Folder(rows.sparkSession, self.path) / name
+        dated = rows.withColumn(_DAY, _day_of(self.dated_by))
+        is_new = write_once(dated.hint("rebalance", _DAY) if self.dated_by else dated, folder, (_DAY,))
+        folders = {path.partition("=")[2]: f"{name}/{path}" for path in folder.paths(f"{_DAY}=*")}
+        self._written.update(folders.values() if is_new else ())
+        return folders
+
+    def _last_days(self, spark: SparkSession, folders: dict[str, str]) -> dict[str, int]:
+        """For each day's new folder, the last day into which any of its rows lasts."""
+        if not (self.until and folders):
+            return {number: int(number) for number in folders}
+        days = self._scan(spark, list(folders.values())).groupBy(_day_of(self.dated_by).cast("string"))
+        return dict(days.agg(F.max(_day_of(self.until))).collect())
+
+    def _compact(self, spark: SparkSession, days: dict, crowded: list[str], name: str) -> list[str]:
+        """Rewrite the ``crowded`` days as one folder each, and return the folders that this replaces."""
+        earlier = {number: days.pop(number) for number in crowded}
+        if earlier:
+            for number, folder in self._write(self._current(spark, list(earlier.values())), name).items():
+                days[number] = earlier[number] | {"folders": [folder]}
+        return [folder for day in earlier.values() for folder in day["folders"]]
+
+    def _expire(self, table: Folder, superseded: list[str]) -> None:
+        self._superseded.append(superseded)
+        if len(self._superseded) > self.grace_batches:
+            for path in self._written.intersection(self._superseded.popleft()):
+                self._written.remove(path)
+                (table / path).remove()
+                parent = table / path.partition("/")[0]
+                if not path.startswith(_CONTENTS) and not parent.paths(f"{_DAY}=*"):
+                    parent.remove()
+
+    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _current(self, spark: SparkSession, days: list[dict]) -> DataFrame:
+        rows = self._scan(spark, [folder for day in days for folder in day["folders"]])
+        if not self.keys:
+            rows = rows.orderBy(F.desc("_batch")).limit(1)
+        elif any(len(day["folders"]) > 1 for day in days):
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return rows.where(~F.col(REMOVED))
+
+
+def day_spans(rows: DataFrame, start: Column | str, end: Column | str) -> list[tuple[int, int]]:
+    """The distinct pairs of first and last day among some short rows. The calendar bounds this list."""
+    return [tuple(span) for span in rows.select(_day_of(start), _day_of(end)).distinct().collect()]
+
+
+def _day_of(time: Column | str | None) -> Column:
+    return F.lit(UNDATED) if time is None else F.coalesce(time_block(time, DAY), F.lit(UNDATED))
+
+
+def _contents(table: Folder, before: Batch | None) -> dict:
+    """The table of contents after the last complete batch; empty if there is none."""
+    folder = table / _CONTENTS
+    names = [name for name in folder.paths("[0-9]*") if before is None or int(name) < before.number]
+    return json.loads(folder.read(names[-1])) if names else {}

@@ -2,12 +2,12 @@
 
 There is a window or a burst for nearly every message, which is too much to keep as stream state for
 good, while expiring it by a watermark would lose messages that arrive out of order. So the output
-table is the state: a batch reads back just the stretch of time that it touches and merges into it.
+table is the state: a batch reads back just the days that it touches and merges into them.
 """
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.execution import persisted
@@ -17,7 +17,7 @@ from lanewise.functions.times import MINUTE, micros, micros_between
 from lanewise.operators.messages import is_timely, valid_readings
 from lanewise.operators.timelines import block_bursts, merge_bursts
 from lanewise.schema import LOCATION, struct_of
-from lanewise.streaming.live_table import REMOVED, LiveTable
+from lanewise.streaming.live_table import LiveTable, day_spans
 from lanewise.streaming.runner import Batch, StreamRun
 
 WINDOW_SCHEMA = struct_of(
@@ -53,7 +53,7 @@ def sliding_load(
     ``vehicles`` and ``n_counted`` are the two halves of the mean, kept so that it can be updated.
     """
     key = [*LOCATION, "window_start"]
-    table = LiveTable(path, WINDOW_SCHEMA, key)
+    table = LiveTable(path, WINDOW_SCHEMA, key, dated_by="window_start")
 
     def write(readings: DataFrame, batch: Batch) -> None:
         windows = readings.groupBy(*LOCATION, F.window("ts", length, slide).start.alias(key[-1]))
@@ -64,8 +64,7 @@ def sliding_load(
             F.count("vehicle_count").alias("n_counted"),
         )
         with persisted(arrived):
-            touched = F.col("window_start").between(*_span(arrived, "window_start", "window_start"))
-            stored = table.read(readings.sparkSession, before=batch, near=touched)
+            stored = table.read(readings.sparkSession, batch, day_spans(arrived, key[-1], key[-1]))
             both = arrived.withColumn("arrived", F.lit(True)).unionByName(stored, True)
             merged = both.groupBy(*key).agg(
                 *(F.sum(name).alias(name) for name in ("n_messages", "vehicles", "n_counted")),
@@ -92,20 +91,15 @@ def congestion_alerts(
     a late report bridges two bursts, they become one row.
     """
     key = [*LOCATION, "start_ts"]
-    table = LiveTable(path, BURST_SCHEMA, key)
+    table = LiveTable(path, BURST_SCHEMA, key, dated_by="start_ts", until="end_ts")
     is_alert = micros_between("start_ts", "end_ts") >= micros(min_length)
 
     def write(reports: DataFrame, batch: Batch) -> None:
         with persisted(block_bursts(reports, max_gap)) as arrived:
-            first, last = _span(arrived, "start_ts", "end_ts")
-            # A burst only ever grows, so if one version of it is in reach, so are the later ones.
-            in_reach = (F.col("end_ts") >= first - max_gap) & (F.col("start_ts") <= last + max_gap)
-            stored = table.read(reports.sparkSession, before=batch, near=in_reach).drop("is_alert")
-            with persisted(merge_bursts(arrived.unionByName(stored), max_gap)) as merged:
-                changed = merged.join(stored, [*key, "n_messages"], "left_anti")
-                absorbed = stored.join(merged, key, "left_anti").withColumn(REMOVED, F.lit(True))
-                changes = changed.withColumn(REMOVED, F.lit(False)).unionByName(absorbed)
-                table.upsert(changes.withColumn("is_alert", is_alert), batch)
+            in_reach = day_spans(arrived, F.col("start_ts") - max_gap, F.col("end_ts") + max_gap)
+            stored = table.read(reports.sparkSession, batch, in_reach)
+            merged = merge_bursts(arrived.unionByName(stored.drop("is_alert")), max_gap)
+            table.revise(stored, merged.withColumn("is_alert", is_alert), batch)
 
     reports = _timely_readings(messages).where(is_heavy_traffic())
     run.consume(reports.select("ts", *LOCATION, "vehicle_count"), write)
@@ -114,9 +108,3 @@ def congestion_alerts(
 
 def _timely_readings(messages: DataFrame) -> DataFrame:
     return valid_readings(messages).where(has(*LOCATION) & is_timely())
-
-
-def _span(rows: DataFrame, start: str, end: str) -> list[Column]:
-    """The earliest ``start`` and the latest ``end``, as constants that a scan can skip files by."""
-    ends = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
-    return [F.timestamp_micros(F.lit(instant).cast("bigint")) for instant in ends]

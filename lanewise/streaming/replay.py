@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.execution import cores, is_small, spread
+from lanewise.execution import cores
 from lanewise.sources.csv_files import write_csv_files
 from lanewise.sources.filesystem import Folder
 from lanewise.streaming.runner import Batch, StreamRun
@@ -26,18 +26,16 @@ def equal_ranges(rows: DataFrame, position: str, count: int) -> Column:
     return sum(((F.col(position) > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def fresh_run(rows: DataFrame) -> StreamRun:
-    """A run with a new checkpoint. A small recording gets no more state partitions than it needs."""
-    spark = rows.sparkSession
-    partitions = max(cores(spark) // 2, 1) if is_small(rows) else None
-    return StreamRun(new_folder(spark, "checkpoint"), state_partitions=partitions)
+def fresh_run(spark: SparkSession) -> StreamRun:
+    """A run with a new checkpoint, and a state partition for each core."""
+    return StreamRun(new_folder(spark, "checkpoint"), state_partitions=cores(spark))
 
 
 class Replay:
     """A recording whose parts arrive, one delivery after another, in the folder ``inbox``."""
 
-    def __init__(self, spark: SparkSession, deliveries: int, run: StreamRun):
-        self.run = run
+    def __init__(self, spark: SparkSession, deliveries: int):
+        self.run = fresh_run(spark)
         self.inbox = new_folder(spark, "inbox")
         self._waiting = Folder(spark, new_folder(spark, "recording"))
         self._inbox = Folder(spark, self.inbox)
@@ -47,8 +45,8 @@ class Replay:
     @classmethod
     def of_rows(cls, rows: DataFrame, delivery: Column, deliveries: int) -> "Replay":
         """Rows that arrive as Parquet files. ``delivery`` numbers each row's turn from 0."""
-        replay = cls(rows.sparkSession, deliveries, fresh_run(rows))
-        numbered = spread(rows.withColumn("delivery", delivery))
+        replay = cls(rows.sparkSession, deliveries)
+        numbered = rows.withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(replay._waiting.path)
         if not replay._waiting.has("delivery=0"):
             # Even an empty recording makes one batch, so that the job writes its table.
@@ -58,7 +56,7 @@ class Replay:
     @classmethod
     def of_csv_lines(cls, lines: DataFrame, deliveries: int) -> "Replay":
         """Numbered lines that arrive as CSV files, in the order of their ``file_id``."""
-        replay = cls(lines.sparkSession, deliveries, fresh_run(lines))
+        replay = cls(lines.sparkSession, deliveries)
         numbered = lines.withColumn("delivery", equal_ranges(lines, "file_id", deliveries))
         write_csv_files(numbered, replay._waiting.path, folders=("delivery",))
         return replay

@@ -3,15 +3,19 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from lanewise import workspace
 from lanewise.operators.reloads import days_of, on_days
-from lanewise.plans import maintenance
-from lanewise.schema import OBSERVATION_SCHEMA, READING_SCHEMA
+from lanewise.plans import maintenance, retention
+from lanewise.queries import tables
+from lanewise.schema import DATE_PARTS, OBSERVATION_SCHEMA, READING_SCHEMA
 from lanewise.sources.dataset import read_table
+from lanewise.sources.day_folders import Change
 from lanewise.sources.parquet_table import DailyTable
 from tests import samples
 from tests.compare import assert_same_rows, tuples
-from tests.samples import at, reading
+from tests.samples import at, reading, zoneless
 
 DAY = 24 * 60
 STORED = [
@@ -62,18 +66,20 @@ def test_an_export_touches_only_its_days_and_can_be_applied_twice(spark, table,
     assert_same_rows(spark.read.parquet(quarantine).select("vehicle_count"), [(40,)])
 
 
-def test_a_merge_that_stops_while_swapping_days_loses_nothing(spark, table, quarantine, monkeypatch):
-    export, replace_days = samples.observations(spark, EXPORT), DailyTable.replace_days
+@pytest.mark.parametrize("n_renames", [0, 1, 2, 3])
+def test_a_stopped_merge_is_finished_from_the_table_alone(spark, table, quarantine, monkeypatch, tmp_path, n_renames):
+    export, finish = samples.observations(spark, EXPORT), Change.finish
 
-    def wreck_a_day(self, rows):
-        replace_days(self, rows.where("vehicle_count IS NULL"))
+    def stop_early(change, max_steps=None):
+        finish(change, n_renames)
         raise OSError("lost the connection")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(DailyTable, "replace_days", wreck_a_day)
+        patch.setattr(Change, "finish", stop_early)
         maintenance.merge_export(table, export, quarantine)
-    assert table.read(spark).where("vehicle_count = 3").isEmpty()
-    maintenance.merge_export(table, export, quarantine)
+    assert table.read(spark).where("vehicle_count = 3").isEmpty() == (n_renames == 1)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "another-scratch"))
+    maintenance.merge_export(DailyTable.open(spark, table.path), export, quarantine)
     assert_same_rows(table.read(spark).select("vehicle_count"), MERGED_COUNTS)
 
 
@@ -95,6 +101,49 @@ def test_compaction_merges_small_files_and_keeps_rows_and_receipts(spark, table)
     assert maintenance.compact_days(spark, table) == [] and files_of_other_days(table) == untouched
 
 
+@pytest.mark.parametrize("n_renames", [0, 1, 2])
+def test_a_load_between_a_stopped_compaction_and_the_next_is_kept(spark, table, n_renames):
+    late = samples.observations(spark, [reading(ts=at(9)), reading(ts=None)])
+    table.append(late, "first")
+    before = tuples(table.read(spark).drop(*DATE_PARTS))
+    assert maintenance.compact_days(spark, table, max_steps=n_renames) == [at(0).date(), None]
+    table.append(late, "second")
+    maintenance.compact_days(spark, DailyTable.open(spark, table.path))
+    assert_same_rows(table.read(spark).drop(*DATE_PARTS), before + tuples(late))
+    assert_same_rows(table.layout(spark).select("n_rows", "n_files"), [(5, 1), (1, 1), (3, 1)])
+
+
+def test_a_heavy_day_is_compacted_into_as_many_files_as_it_needs(spark, settings, tmp_path):
+    rows = spark.range(250).selectExpr("id", "timestamp_seconds(0) AS ts")
+    heavy = DailyTable(str(tmp_path), rows.schema)
+    for load_id in "abcd":
+        heavy.append(rows, load_id)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        maintenance.compact_days(spark, heavy, rows_per_file=400)
+    ((n_rows, n_files),) = tuples(heavy.layout(spark).select("n_rows", "n_files"))
+    assert n_rows == 1000 and 1 < n_files <= 3
+
+
+def test_the_compaction_query_counts_each_days_files(spark, awkward_data):
+    result = tables.compact_daily_table(spark, awkward_data)
+    assert_same_rows(result.select(*OBSERVATION_SCHEMA.names), read_table(spark, awkward_data, "observations"))
+    days = result.groupBy(*DATE_PARTS, "files_appended", "files_after").agg(F.expr("count(DISTINCT pmod(obs_id, 8))"))
+    assert all(appended >= n_loads and after == 1 for *_, appended, after, n_loads in tuples(days))
+
+
+@pytest.mark.parametrize("n_renames", [0, 1, 2])
+def test_retiring_counts_each_reading_once_through_a_stop_and_a_late_load(spark, table, tmp_path, n_renames):
+    job = (spark, table, str(tmp_path / "history"), at(DAY).date())
+    untouched = files_of_other_days(table)
+    retention.retire_days(*job, max_steps=n_renames)
+    table.append(samples.observations(spark, [reading(ts=at(9), traffic_speed_kmh=10.0)]), "late")
+    for _ in range(2):
+        history = retention.hourly_figures(retention.retire_days(*job).read(spark))
+        assert_same_rows(history, [(zoneless(at(0)), 41.0, -0.5, 4, 4, 106, 0, 40.0)])
+    assert_same_rows(table.read(spark).select("vehicle_count"), [(4,), (5,)])
+    assert files_of_other_days(table) == untouched
+
+
 @pytest.mark.parametrize("n_days", [0, 3, 60])
 def test_choosing_days_keeps_exactly_their_readings(spark, n_days):
     rows = [reading(ts=at(12 * 60 * n)) for n in range(300)]

@@ -14,12 +14,14 @@ from lanewise.plans.ingest import ingest_csv
 from lanewise.queries import tables
 from lanewise.schema import OBSERVATION_SCHEMA, READING_COLUMNS, struct_of
 from lanewise.sources import parquet_table
-from lanewise.sources.csv_files import HEADER, csv_scan, write_csv_files
+from lanewise.sources.csv_files import HEADER, csv_scan, csv_stream, write_csv_files
 from lanewise.sources.dataset import TABLE_SCHEMAS
 from lanewise.sources.filesystem import Folder
 from lanewise.sources.parquet_table import DailyTable
-from lanewise.sources.serving import JdbcTable, open_serving_table
-from lanewise.sources.topics import FolderTopic, KafkaTopic, open_topic
+from lanewise.sources.serving import JdbcTable, Slices, open_serving_table, transaction
+from lanewise.sources.topics import FolderTopic, KafkaTopic, messages_of, open_topic
+from lanewise.streaming.archive import ingest_new_files
+from lanewise.streaming.runner import StreamRun
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, records, tuples
 from tests.samples import at, csv_line, reading, served_row
@@ -53,12 +55,41 @@ def test_ingest_accounts_for_every_data_line_and_replaces_the_table(spark, setti
     assert day_folders(paths[1]) == ["year=2024/month=2/day=2"]
 
 
-def test_a_file_with_another_header_is_refused_unless_vouched_for(spark, tmp_path):
-    swapped = HEADER.replace("Latitude,Longitude", "Longitude,Latitude")
-    (tmp_path / "export.csv").write_text(f"{swapped}\n{csv_line(reading())}\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        csv_scan(spark, str(tmp_path)).count()
-    assert csv_scan(spark, str(tmp_path), any_header=True).count() == 1
+@pytest.mark.parametrize("streamed", [False, True])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, streamed):
+    files = {
+        "plain.csv": [HEADER, csv_line(reading())],
+        "quoted [1] 50%.csv": [",".join(f'"{name}"' for name in HEADER.split(",")), csv_line(reading(latitude=1.0))],
+        "other.csv": ["", "Lane No.,longitude, LATITUDE ,year", "left,3,2,1999", "x,3", "x,3,north,1"],
+        "headless.csv": [csv_line(reading()), "a"],
+        "doubled.csv": ["Latitude,latitude", "b"],
+    }
+    csv_path, table_path, quarantine = (str(tmp_path / name) for name in ("csv", "table", "quarantine"))
+    Path(csv_path).mkdir()
+    for name, lines in files.items():
+        Path(csv_path, name).write_text("\n".join(lines))
+    if streamed:
+        ingest_new_files(csv_stream(spark, csv_path), table_path, quarantine, StreamRun(str(tmp_path / "run")))
+    else:
+        ingest_csv(spark, csv_path, table_path, quarantine)
+    stored = DailyTable.open(spark, table_path).read(spark)
+    assert_same_rows(
+        stored.select("latitude", "longitude", "vehicle_count", "lane_no", "stated_year"),
+        [(41.0, -0.5, 100, None, None), (1.0, -0.5, 100, None, None), (2.0, 3.0, None, "left", "1999")],
+    )
+    assert_same_rows(
+        spark.read.parquet(quarantine).select("line", "fault"),
+        [("x,3", "field_count"), ("x,3,north,1", "bad_number"), ("a", "bad_header"), ("b", "bad_header")],
+    )
+
+
+def test_no_character_cuts_a_line_and_every_split_knows_its_header(spark, settings, tmp_path):
+    marks = ["\ufdd0", "\ufdd1", "\uffff", "\x00", "\\", "#", '"', " ", "\t", "\x85", "\u2028"]
+    lines = [f"{mark}Hi{mark}gh,{number}{mark}" for mark in marks for number in range(30)]
+    (tmp_path / "export.csv").write_text("\n".join(["Traffic_Condition,Note", *lines]), encoding="utf-8")
+    with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+        scanned = csv_scan(spark, str(tmp_path)).select("line", "layout.width")
+        assert_same_rows(scanned, [(line, 2) for line in lines])
 
 
 def test_a_table_with_the_names_of_the_csv_export_can_be_read(spark, tmp_path):
@@ -72,7 +103,7 @@ def test_a_long_csv_file_is_restored_in_ordered_parts_with_headers(spark, tmp_pa
     folder = tmp_path / "csv"
     write_csv_files(small_table(spark, lines, TABLE_SCHEMAS["csv_lines"]), str(folder), lines_per_file=10)
     parts = [file.read_text().splitlines() for file in sorted(folder.rglob("part-*"))]
-    assert [part[0] for part in parts] == [HEADER] * 3
+    assert [part[0] for part in parts] == ["line 01"] * 3
     assert [line for part in parts for line in part[1:]] == [f"line {n:02}" for n in range(2, 26)]
     assert csv_scan(spark, str(folder)).count() == 24
 
@@ -88,8 +119,7 @@ def test_a_day_range_opens_only_its_own_folders(spark, tmp_path):
     assert_same_rows(days.select("obs_id", "year", "month", "day"), [(2, 2024, 1, 31), (3, 2024, 2, 1)])
 
 
-def test_a_heavy_day_is_written_by_several_tasks(spark, settings, monkeypatch, tmp_path):
-    monkeypatch.setattr(parquet_table, "is_small", lambda rows: False)
+def test_a_heavy_day_is_written_by_several_tasks(spark, settings, tmp_path):
     rows = spark.range(40_000, numPartitions=8).selectExpr("id", "timestamp_seconds(id) AS ts")
     with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         DailyTable(str(tmp_path), rows.schema).replace(rows)
@@ -100,16 +130,17 @@ def test_an_append_that_stops_halfway_is_completed_by_its_retry(spark, monkeypat
     table = DailyTable(str(tmp_path))
     rows = samples.observations(spark, [reading(ts=at(n * DAY)) for n in range(3)])
     table.replace(rows)
-    rename, moved = Folder._rename, []
+    move_to, moved = Folder.move_to, []
 
-    def fail_after_one(folder, source, target):
+    def fail_after_one(source, target):
         if moved:
             raise OSError("lost the connection")
-        moved.append(rename(folder, source, target))
+        moved.append(move_to(source, target))
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "_rename", fail_after_one)
+        patch.setattr(Folder, "move_to", fail_after_one)
         table.append(rows, "evening")
+    assert (table.read(spark).count(), spark.read.parquet(table.path).count()) == (3, 4)
     table.append(rows, "evening")
     table.append(rows, "evening")
     stored = DailyTable.open(spark, table.path).read(spark)
@@ -146,13 +177,26 @@ def test_rows_that_a_retried_task_staged_twice_never_reach_the_database(spark, d
 def test_a_load_is_undone_if_it_cannot_be_recorded(spark, database):
     table = JdbcTable(database, "served")
     table.create(spark)
-    with table._transaction(spark) as statement:
+    with transaction(spark, database, {}) as statement:
         statement.execute("ALTER TABLE served_loads ADD CHECK (\"load_digest\" = '')")
     with pytest.raises(Py4JJavaError):
         table.append(samples.served(spark, [served_row()]), "noon")
     assert table.read(spark).count() == 0
 
 
+def test_a_shared_table_is_only_inserted_into_and_can_be_sliced_by_any_column(spark, database):
+    table = open_serving_table(database, "theirs", insert_only=True, slices=Slices("day", "1", "31"))
+    load = samples.served(spark, [served_row(day=day) for day in (None, -5, 1, 15, 99)])
+    with pytest.raises(Exception, match="(?i)theirs"):
+        table.create(spark)
+    load.select(*load.columns[::-1]).limit(0).write.jdbc(database, "theirs")
+    table.create(spark)
+    table.append(load, "noon")
+    assert_same_rows(table.read(spark), load)
+    assert table.read(spark).rdd.getNumPartitions() == 8
+    assert spark.read.jdbc(database, "SYS.SYSTABLES").where("TABLETYPE = 'T'").count() == 1
+
+
 def test_the_served_rows_survive_a_database(spark, tiny_data, database):
     # The credentials are made up.
     credentials = {"user": "app", "password": "not-a-secret"}
@@ -184,6 +228,11 @@ def test_kafka_addresses_become_connector_settings():
         open_topic("kafka://a:9092")
 
 
+def test_a_kafka_message_keeps_its_partition(spark):
+    record = spark.sql("SELECT 3 AS `partition`, 7L AS offset, now() AS timestamp, x'00' AS value, 't' AS topic")
+    assert tuples(messages_of(record).drop("sent_at")) == [(3, 7, b"\x00")]
+
+
 def session_like(master, setting):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

@@ -2,6 +2,8 @@
 
 import datetime
 from collections import Counter
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from lanewise.schema import LABEL, MESSAGE_SCHEMA, PREDICTED, SERVING_COLUMNS, S
 from lanewise.sources.dataset import read_table
 from lanewise.sources.parquet_table import ParquetTable
 from lanewise.sources.topics import FolderTopic
-from lanewise.streaming import archive, locations, monitors, scoring
+from lanewise.streaming import archive, locations, monitors, outages, scoring
 from lanewise.streaming.live_table import LiveTable
 from lanewise.streaming.replay import CrashingRun
 from lanewise.streaming.retraining import ModelRegistry, retrain_continuously
@@ -75,7 +77,7 @@ def test_every_message_is_accepted_or_rejected_once_despite_a_crash(spark, awkwa
     paths = str(tmp_path / "accepted"), str(tmp_path / "rejected")
     for _, run in zip(replay.arrivals(), (CrashingRun(replay.run.checkpoint), replay.run)):
         scoring.quarantine_messages(messages, *paths, run)
-    routed = spark.read.schema("msg_offset bigint").parquet(*paths)
+    routed = spark.read.schema("msg_offset bigint").parquet(*paths, recursiveFileLookup=True)
     assert_same_rows(routed, read_table(spark, awkward_data, "topic_messages").select("msg_offset"))
 
 
@@ -110,21 +112,59 @@ def test_the_headline_figures_are_right_after_each_batch(spark, feed, tmp_path):
 
 def test_a_live_table_keeps_the_newest_rows_through_compaction(spark, tmp_path):
     schema = struct_of(key="string", n="int")
-    table, expected = LiveTable(str(tmp_path), schema, ["key"], compact_every=2), {}
+    table, expected = LiveTable(str(tmp_path), schema, ["key"], compact_every=2, grace_batches=1), {}
     batches = [{"a": 1, None: 2, "b": 3}, {"a": 4}, {"b": None}, {None: 5, "a": None}, {"b": 6}]
     for number, changes in enumerate(batches):
         rows = [{"key": key, "n": n, "_removed": n is None} for key, n in changes.items()]
         table.upsert(small_table(spark, rows, struct_of(schema, _removed="boolean")), Batch("s", number))
         assert_same_rows(table.read(spark, before=Batch("s", number)), list(expected.items()))
         expected = {key: n for key, n in (expected | changes).items() if n is not None}
-    (tmp_path / "generation-000000000009/batch-000000000009").mkdir(parents=True)
+    (tmp_path / "changes-000000000009").mkdir()
     current = LiveTable.open(spark, table.path).read(spark)
     assert_same_rows(current, list(expected.items()))
-    assert all("generation-000000000004" in file for file in current.inputFiles())
+    assert all("whole-000000000004" in file for file in current.inputFiles())
+    assert not (tmp_path / "changes-000000000000").exists() and (tmp_path / "whole-000000000002").exists()
     with pytest.raises(ValueError, match="another checkpoint"):
         table.upsert(current, Batch("other", 0))
 
 
+def test_neither_a_batch_nor_a_compaction_opens_an_untouched_day(spark, feed, monkeypatch):
+    monkeypatch.setattr(locations, "LiveTable", partial(LiveTable, compact_every=1))
+    week = 7 * 24 * 60
+    feed.send([reading(ts=at(number * week)) for number in range(3)])
+    locations.sliding_load(feed.stream, feed.output, feed.run)
+    (middle,) = Path(feed.output).glob(f"*/epoch_day={int(at(week).timestamp()) // 86_400}/part-*")
+    intact = middle.read_bytes()
+    middle.write_bytes(b"not Parquet")
+    feed.send([reading(ts=at(0)), reading(ts=at(2 * week))])
+    table = locations.sliding_load(feed.stream, feed.output, feed.run)
+    middle.write_bytes(intact)
+    assert Counter(row["n_messages"] for row in records(table.read(spark))) == {2: 6, 1: 3}
+    assert sum("whole-" in file for file in table.read(spark).inputFiles()) == 2
+
+
+def test_a_burst_that_began_days_ago_is_still_extended(spark, feed):
+    for minutes in (range(0, 4000, 10), [4005]):
+        feed.send([reading(ts=at(minute)) for minute in minutes])
+        table = locations.congestion_alerts(feed.stream, feed.output, feed.run)
+    assert tuples(table.read(spark).select("n_messages", "end_ts")) == [(401, zoneless(at(4005)))]
+
+
+def test_offline_alerts_are_raised_closed_split_and_withdrawn(spark, feed):
+    def alerts_after(*readings):
+        feed.send(readings)
+        outages.offline_alerts(feed.stream, feed.output, CrashingRun(feed.run.checkpoint))
+        alerts = outages.offline_alerts(feed.stream, feed.output, feed.run).read(spark).where("is_alert")
+        ends = tuples(alerts.select("last_seen", "next_seen").orderBy("last_seen"))
+        return [tuple(end and (end - zoneless(at(0))).seconds // 60 for end in pair) for pair in ends]
+
+    assert alerts_after(reading(ts=at(0)), reading(ts=at(60), latitude=None)) == []
+    assert alerts_after(reading(ts=at(61), latitude=None)) == [(0, None)]
+    assert alerts_after(reading(ts=at(200)), reading(ts=at(200))) == [(0, 200)]
+    assert alerts_after(reading(ts=at(100))) == [(0, 100), (100, 200)]
+    assert alerts_after(reading(ts=at(60)), reading(ts=at(110))) == [(110, 200)]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, feed):
     feed.send([reading()])
     before = spark.conf.getAll
