@@ -20,7 +20,7 @@ STATISTICS = (
     "short_word_share",
     "letterless_word_share",
     "sentence_end_share",
-    "distinct_word_share",
+    "repeated_word_share",
     "top_word_share",
     "repeated_trigram_share",
     "repeated_line_share",
@@ -33,6 +33,9 @@ _PROSE_PUNCTUATION = ",;:'\"()-‘’“”«»¿¡，、"
 _SHORT_WORD = 3
 # Shares are moved this far from 0 and 1 before the logit, so that a trace of something is no outlier.
 _SHARE_MARGIN = 0.05
+# Shares of faults are taken as if each text had a few more clean words, or one more long line. In a very
+# short text, one capital or one repeated line would otherwise look like a flood of them.
+_PRIOR_WORDS, _PRIOR_CHARACTERS, _PRIOR_LINE_BYTES = 10, 30, 1000
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
@@ -52,21 +55,22 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     np.maximum.at(top_word, owners, frequencies - 1)
     n_trigrams = np.maximum(n_words - 2, n_words > 0)
     n_lines, line_bytes, repeated_line_bytes = _line_totals(texts)
+    padded_words, padded_characters = n_words + _PRIOR_WORDS, n_characters + _PRIOR_CHARACTERS
     return np.column_stack(
         [
             np.log1p(n_words),
             np.log1p(n_characters / np.maximum(n_words, 1)),
             np.log1p(n_words / np.maximum(n_lines, 1)),
-            _logit(total(classes[:, _UPPER]), n_characters),
-            _logit(total(classes[:, _DIGIT]), n_characters),
-            _logit(total(classes[:, _SYMBOL]), n_characters),
+            _logit(total(classes[:, _UPPER]), padded_characters),
+            _logit(total(classes[:, _DIGIT]), padded_characters),
+            _logit(total(classes[:, _SYMBOL]), padded_characters),
             _logit(total(lengths <= _SHORT_WORD), n_words),
-            _logit(total(classes[:, _LOWER] + classes[:, _UPPER] == 0), n_words),
-            _logit(total(last_class == _STOP), n_words),
-            _logit(np.bincount(owners, minlength=size), n_words),
-            _logit(top_word, n_words),
-            _logit(n_trigrams - np.diff(words.shingle_sets(3)[1]), n_trigrams),
-            _logit(repeated_line_bytes, line_bytes),
+            _logit(total(classes[:, _LOWER] + classes[:, _UPPER] == 0), padded_words),
+            _logit(total(last_class == _STOP), padded_words),
+            _logit(n_words - np.bincount(owners, minlength=size), padded_words),
+            _logit(top_word, padded_words),
+            _logit(n_trigrams - np.diff(words.shingle_sets(3)[1]), padded_words),
+            _logit(repeated_line_bytes, line_bytes + _PRIOR_LINE_BYTES),
         ]
     )
 
