@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.runtime import ship_package
-from lanewise.llm.skew import with_group_figures
+from lanewise.operators.relational import with_group_figures
 
 BOTH, LEFT, RIGHT = 0, 1, 2
 

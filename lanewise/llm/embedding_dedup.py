@@ -22,8 +22,8 @@ from lanewise.llm import cells
 from lanewise.llm.batches import map_batches
 from lanewise.llm.components import TALLY_SCHEMA, fold_copies, label_groups, representatives, tally
 from lanewise.llm.runtime import settle
-from lanewise.llm.skew import look_up
 from lanewise.llm.vectors import is_usable, matrix_of, unit_rows
+from lanewise.operators.relational import look_up
 
 _COUNTING, _CUTTING = 0, 1
 _MAX_CUTS = 48

@@ -24,8 +24,8 @@ from lanewise.llm.batches import derive, list_array, offsets_of, ranges
 from lanewise.llm.components import TALLY_SCHEMA, fold_copies, label_groups, representatives, tally
 from lanewise.llm.metric_space import JaccardSpace, Sets
 from lanewise.llm.runtime import settle
-from lanewise.llm.skew import with_group_figures
 from lanewise.llm.words import Words
+from lanewise.operators.relational import with_group_figures
 
 # A probe holds one shingle in this many beyond those that a linked document may lack.
 _PROBE_MARGIN = 10

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from lanewise.execution import small_table
 from lanewise.llm.license_templates import CUES, FRAMING_WORDS, LICENSE_FILE, TEMPLATES, WEAK_LICENSES
 from lanewise.llm.runtime import settle
-from lanewise.llm.skew import look_up
+from lanewise.operators.relational import look_up
 
 _TERM = r"\p{L}++[0-9]*+|[0-9]++(?:\.[0-9]++)?+"
 # A line without letters or digits, such as a blank one or a bare comment mark, ends a paragraph.

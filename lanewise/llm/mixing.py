@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.runtime import settle
-from lanewise.llm.skew import look_up
 from lanewise.llm.words import word_count
-from lanewise.operators.relational import join_nullable, with_position
+from lanewise.operators.relational import join_nullable, look_up, with_position
 
 _DOCUMENT = ("doc_id", "source", "size")
 _LANE_DOCUMENTS = 100_000

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lanewise.execution import evaluate_once
 from lanewise.llm import identifiers
 from lanewise.llm.runtime import settle
-from lanewise.llm.skew import look_up
+from lanewise.operators.relational import look_up
 
 SPAN_KINDS = (*(kind.name for kind in identifiers.KINDS), "term")
 
