@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lanewise.llm import cells
 from lanewise.llm.batches import map_batches
 from lanewise.llm.components import TALLY_SCHEMA, fold_copies, label_groups, representatives, tally
-from lanewise.llm.runtime import settle
+from lanewise.llm.runtime import settle, tidy
 from lanewise.llm.vectors import is_usable, matrix_of, unit_rows
 from lanewise.operators.relational import look_up
 
@@ -62,6 +62,7 @@ class EmbeddingDedup:
         chances = [math.comb(total, n) * hit**n * (1 - hit) ** (total - n) for n in range(total)]
         return int(np.searchsorted(np.cumsum(chances), (1 - self.recall) / 2, side="right"))
 
+    @tidy
     def groups(self, vectors: DataFrame) -> DataFrame:
         """One row per ``vec_id``, with ``n_links``, ``component_id`` and ``kept``.
 

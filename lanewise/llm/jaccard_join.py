@@ -23,7 +23,7 @@ from lanewise.llm import cells
 from lanewise.llm.batches import derive, list_array, offsets_of, ranges
 from lanewise.llm.components import TALLY_SCHEMA, fold_copies, label_groups, representatives, tally
 from lanewise.llm.metric_space import JaccardSpace, Sets
-from lanewise.llm.runtime import settle
+from lanewise.llm.runtime import settle, tidy
 from lanewise.llm.words import Words
 from lanewise.operators.relational import with_group_figures
 
@@ -51,6 +51,7 @@ class JaccardJoin:
         if not 0 < self.percent <= 100 or self.shingle_words < 1:
             raise ValueError("percent must be from 1 to 100, and shingles need at least one word")
 
+    @tidy
     def groups(self, documents: DataFrame) -> DataFrame:
         """One row per ``doc_id``, with ``n_shingles``, ``component_id`` and ``n_links``.
 

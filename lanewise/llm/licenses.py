@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from lanewise.execution import small_table
 from lanewise.llm.license_templates import CUES, FRAMING_WORDS, LICENSE_FILE, TEMPLATES, WEAK_LICENSES
-from lanewise.llm.runtime import settle
+from lanewise.llm.runtime import settle, tidy
 from lanewise.operators.relational import look_up
 
 _TERM = r"\p{L}++[0-9]*+|[0-9]++(?:\.[0-9]++)?+"
@@ -34,6 +34,7 @@ class LicenseScanner:
     cues: str = CUES
     min_cosine: float = 0.7
 
+    @tidy
     def scan(self, files: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``path``, with its ``license``, ``basis``, ``cosine`` and ``found_in``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.execution import evaluate_once
-from lanewise.llm.runtime import settle
+from lanewise.llm.runtime import settle, tidy
 from lanewise.llm.words import word_count
 from lanewise.operators.relational import join_nullable, with_group_figures
 
@@ -41,6 +41,7 @@ class LineDedup:
         if self.min_lines < 1 or self.min_words < 1:
             raise ValueError("a run needs at least one line and one word")
 
+    @tidy
     def repeated_lines(self, documents: DataFrame) -> DataFrame:
         """For each document with repeats: its ``doc_id``, ``version`` and ``repeated`` line numbers."""
         fingerprints = settle(self._fingerprints(documents))
@@ -67,7 +68,7 @@ class LineDedup:
 
     def _rewritten(self, documents: DataFrame) -> DataFrame:
         rows = documents.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-        repeats = settle(self.repeated_lines(documents))
+        repeats = self.repeated_lines(documents)
         marked = join_nullable(rows, repeats.hint("shuffle_hash"), _DOCUMENT, "left")
         split = evaluate_once(marked, {"lines": F.when(F.isnotnull("repeated"), F.split("row.text", "\n"))})
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm import cells
 from lanewise.llm.batches import list_array, map_batches, run_bounds
-from lanewise.llm.runtime import settle
+from lanewise.llm.runtime import settle, tidy
 from lanewise.llm.vectors import is_usable, matrix_of
 
 _MAX_CENTROIDS = 1024
@@ -130,6 +130,7 @@ class MultiIndex:
         list_sizes[counted["code"].to_numpy()] = counted["count"].to_numpy()
         return cls(codebooks, entries, list_sizes)
 
+    @tidy
     def search(
         self,
         queries: DataFrame,

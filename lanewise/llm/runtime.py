@@ -3,16 +3,21 @@
 import functools
 import io
 import zipfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from pathlib import Path
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 import lanewise
 from lanewise.sources.filesystem import Folder
-from lanewise.workspace import materialize, new_folder
+from lanewise.workspace import new_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARCHIVE = "lanewise-modules.zip"
+_Arguments = ParamSpec("_Arguments")
+_own_steps: ContextVar[list[Folder]] = ContextVar("own_steps")
 
 
 @functools.cache
@@ -37,10 +42,31 @@ def settle(rows: DataFrame) -> DataFrame:
     The shuffle files that led to them are of no more use, so Spark is asked to release them at once.
     A job then needs the disk of its largest step, not of all its steps together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    folder, before = Folder(spark, new_folder(spark, "step")), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(folder.path)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    _own_steps.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def tidy(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a job settle its result and then remove the steps that it settled on the way."""
+
+    @functools.wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        steps: list[Folder] = []
+        outer = _own_steps.set(steps)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _own_steps.reset(outer)
+        result = settle(result)
+        for step in steps:
+            step.remove()
+        return result
+
+    return run

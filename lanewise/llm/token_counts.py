@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lanewise.llm.batches import bytes_of, derive, map_batches, offsets_of, ranges, slices
 from lanewise.llm.merges import MergeTable
 from lanewise.llm.pretokens import ChunkCache, Chunks, PreTokenizer
-from lanewise.llm.runtime import settle
+from lanewise.llm.runtime import settle, tidy
 
 # Byte-level pre-tokens hold no control characters, so these two can't be part of one.
 _SEPARATOR, _ADDED_TOKEN = "\x00", "\x01"
@@ -91,6 +91,7 @@ def pre_token_table(documents: DataFrame, tokenizer: str) -> DataFrame:
     return derive(totals, "pre_token", "pieces bigint", split, keep_column=True)
 
 
+@tidy
 def count_tokens(documents: DataFrame, tokenizer: str, common_pre_tokens: int = 200_000) -> DataFrame:
     """One row per document with ``doc_id``, ``n_bytes`` and ``n_tokens``, given a tokenizer file's JSON.
 

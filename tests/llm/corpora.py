@@ -54,8 +54,3 @@ def least_reachable(neighbours: dict[int, set[int]]) -> dict[int, int]:
                 least[node] = start
                 waiting.extend(neighbours[node])
     return least
-
-
-def assert_no_python(rows: DataFrame) -> None:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))

@@ -9,7 +9,7 @@ import pytest
 from lanewise.llm.license_templates import TEMPLATES
 from lanewise.llm.licenses import LicenseScanner
 from tests.compare import assert_same_rows, records
-from tests.llm.corpora import assert_no_python, frame
+from tests.llm.corpora import frame
 
 FILES = "doc_id bigint, path string, text string"
 MIT_FILE = f"Copyright (c) 2020 Some One\nAll rights reserved.\n\n{TEMPLATES['MIT'][1]}\n\nNo warranty."
@@ -24,7 +24,7 @@ import os
 """
 
 
-def test_own_licences_win_and_the_rest_inherit_from_the_nearest_directory(spark):
+def test_own_licences_win_and_the_rest_inherit_from_the_nearest_directory(spark, assert_no_python):
     cases = [
         ("repo/LICENSE", MIT_FILE, "MIT", "license_file", "repo/LICENSE"),
         ("repo/a.py", "print(1)", "MIT", "inherited", "repo/LICENSE"),

@@ -7,7 +7,7 @@ import pytest
 from lanewise.llm import queries
 from lanewise.llm.line_dedup import LineDedup
 from tests.compare import assert_same_rows, tuples
-from tests.llm.corpora import ODD_TEXTS, assert_no_python, frame, invented_words, stored
+from tests.llm.corpora import ODD_TEXTS, frame, invented_words, stored
 
 SPACE = " \t\r\x0b\x0c"
 
@@ -41,7 +41,7 @@ def test_every_later_run_goes_and_nothing_else(spark, min_lines, min_words):
     assert sorted(tuples(result)) == brute_force(rows, min_lines, min_words)
 
 
-def test_the_query_equals_the_search_and_runs_no_python(spark, tiny_data):
+def test_the_query_equals_the_search_and_runs_no_python(spark, tiny_data, assert_no_python):
     result = queries.deduplicated_lines(spark, tiny_data)
     expected = brute_force(stored(tiny_data, "documents", "doc_id", "text"), 3, 50)
     assert sorted(tuples(result)) == [(*row, len(row[2])) for row in expected]

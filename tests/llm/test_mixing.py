@@ -9,7 +9,7 @@ import pytest
 from lanewise.llm import queries
 from lanewise.llm.mixing import Mixer, cyclic_weights
 from tests.compare import assert_same_rows, records, tuples
-from tests.llm.corpora import assert_no_python, frame, stored
+from tests.llm.corpora import frame, stored
 
 SOURCED = "doc_id bigint, text string, source string"
 
@@ -54,7 +54,7 @@ def assert_follows_targets(result, rows):
     assert all(abs(taken[source] - target) <= 2 * 128 for source, target in targets.items())
 
 
-def test_the_query_meets_its_targets_and_runs_no_python(spark, sample_data):
+def test_the_query_meets_its_targets_and_runs_no_python(spark, sample_data, assert_no_python):
     result = queries.source_mix(spark, sample_data)
     assert_follows_targets(records(result), stored(sample_data, "documents", "doc_id", "text", "source"))
     assert_no_python(result)

@@ -10,7 +10,7 @@ import pytest
 from lanewise.llm import queries
 from lanewise.llm.pii import Sanitiser
 from tests.compare import assert_same_rows, records, tuples
-from tests.llm.corpora import ODD_TEXTS, assert_no_python, frame, stored
+from tests.llm.corpora import ODD_TEXTS, frame, stored
 
 
 def digits(value):
@@ -52,7 +52,7 @@ def test_identifiers_equal_the_plain_patterns(spark):
     assert {row["doc_id"]: places(row) for row in found} == dict(enumerate(map(identifiers_in, texts)))
 
 
-def test_the_query_gives_counts_and_digests_and_runs_no_python(spark, sample_data):
+def test_the_query_gives_counts_and_digests_and_runs_no_python(spark, sample_data, assert_no_python):
     expected = []
     for doc_id, text in stored(sample_data, "documents", "doc_id", "text"):
         spans = identifiers_in(text)
