@@ -31,11 +31,13 @@ class LineDedup:
     Before means in a document with a lesser id, null first, or higher up in the same text. Lines are
     compared without the white space around them. Blank lines are skipped when matching, and go only
     from inside a deleted run. Identical rows are one document and all get the same result; rows with
-    one id and different texts are separate documents in a fixed order.
+    one id and different texts are separate documents in a fixed order. Where a text is shortened, the
+    ``length_column`` is brought up to date if there is one.
     """
 
     min_lines: int = 3
     min_words: int = 50
+    length_column: str = "n_chars"
 
     def __post_init__(self) -> None:
         if self.min_lines < 1 or self.min_words < 1:
@@ -75,7 +77,11 @@ class LineDedup:
         shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
         text = F.when(F.isnull("repeated"), F.col("row.text")).otherwise(shortened)
         rewritten = evaluate_once(split, {"new_text": text})
-        return rewritten.select(F.col("row").withField("text", F.col("new_text")).alias("row"), "repeated")
+        row = F.col("row").withField("text", F.col("new_text"))
+        if self.length_column in documents.columns:
+            length = F.length("new_text").cast(documents.schema[self.length_column].dataType)
+            row = F.when(F.isnull("repeated"), row).otherwise(row.withField(self.length_column, length))
+        return rewritten.select(row.alias("row"), "repeated")
 
     def _fingerprints(self, documents: DataFrame) -> DataFrame:
         """A row per line that is the least of a window, with the lines ``around`` it and its place there."""

@@ -48,6 +48,12 @@ def test_the_query_equals_the_search_and_runs_no_python(spark, tiny_data, assert
     assert_no_python(result)
 
 
+def test_the_length_of_a_shortened_text_is_kept_right(spark):
+    rows = [(1, "a\nb\nc", None), (2, "é\na\nb\nc", 7)]
+    result = LineDedup().keep_new_text(frame(spark, rows, "doc_id bigint, text string, n_chars bigint"))
+    assert_same_rows(result, [rows[0], (2, "é", 1)])
+
+
 def test_very_long_texts(spark):
     lines = [f"line {number}" for number in range(40_000)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(["head", *lines[5:], "tail"])), (3, "same\n" * 40_000)]
