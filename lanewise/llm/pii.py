@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lanewise.execution import evaluate_once
 from lanewise.llm import identifiers
-from lanewise.llm.runtime import settle
+from lanewise.llm.runtime import settle, tidy
 from lanewise.operators.relational import look_up
 
 SPAN_KINDS = (*(kind.name for kind in identifiers.KINDS), "term")
@@ -75,31 +75,33 @@ class Sanitiser:
 
     def revealing_terms(self, documents: DataFrame) -> DataFrame:
         """Each lower-cased ``term`` that must not stay as it is, with its greatest ``disclosure``."""
-        return self._revealing_terms(documents, self._mentions(_keyed(documents)))
+        return self._revealing_terms(documents, self._mentions(_hinted_texts(documents)))
 
     def _with_spans(self, rows: DataFrame, documents: DataFrame) -> DataFrame:
         """Add ``spans``, and for each how far the text is ``covered`` by the spans before it."""
-        hinted = settle(_keyed(documents).where(F.col("text").rlike(identifiers.ANY_HINT)))
+        joined = look_up(rows, self._spans_by_text(documents), ["version"], "doc_id", "left")
+        return joined.withColumns({"spans": F.coalesce("listed.span", F.array()), "covered": F.col("listed.covered")})
+
+    @tidy
+    def _spans_by_text(self, documents: DataFrame) -> DataFrame:
+        hinted = _hinted_texts(documents)
         mentions = self._mentions(hinted)
-        exposed = hinted.join(mentions, "version", "semi")
+        searched = _distinct_texts(documents) if self.everywhere else hinted.join(mentions, "version", "semi")
         terms = settle(self._revealing_terms(documents, mentions))
         kind = F.get(F.lit(list(SPAN_KINDS)), "rank")
         masked = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper(kind), F.lit("]")))
-        spans = self._term_spans(_keyed(documents) if self.everywhere else exposed, terms)
+        spans = self._term_spans(searched, terms)
         spans = spans.unionByName(masked.select(*spans.columns))
 
         earlier = Window.partitionBy("version").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
         spans = spans.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         span = F.struct(kind.alias("kind"), "start", "end", "replacement").alias("span")
-        listed = spans.groupBy("version").agg(
-            F.sort_array(F.collect_list(F.struct("start", "rank", span, "covered"))).alias("listed")
-        )
-        joined = look_up(rows, settle(listed), ["version"], "doc_id", "left")
-        return joined.withColumns({"spans": F.coalesce("listed.span", F.array()), "covered": F.col("listed.covered")})
+        listed = F.sort_array(F.collect_list(F.struct("start", "rank", span, "covered")))
+        return spans.groupBy("version").agg(listed.alias("listed"))
 
     def _mentions(self, texts: DataFrame) -> DataFrame:
         """Each identifier in each distinct text, with its place, its ``entity`` and the terms ``nearby``."""
-        kinds = _distinct(texts).select("version", "copies", F.inline(identifiers.candidates_in(F.col("text"))))
+        kinds = texts.select("version", "copies", F.inline(identifiers.candidates_in(F.col("text"))))
         found = kinds.select("version", "copies", F.col("kind").alias("rank"), F.posexplode("matches"))
         # A term that the edge of the context cuts through is left out.
         before = F.regexp_replace(F.right(F.concat(F.lit(" "), "col.before"), F.lit(self.context + 1)), f"^{_TERM}", "")
@@ -133,7 +135,6 @@ class Sanitiser:
         return worst.where(F.col("disclosure") >= self.generalise_from)
 
     def _term_spans(self, texts: DataFrame, terms: DataFrame) -> DataFrame:
-        texts = _distinct(texts).select("version", "text")
         held = settle(texts.select("version", F.explode(_terms_of(F.col("text"))).alias("term")))
         risky = settle(look_up(held, terms, ["term"], "version"))
         words = texts.join(risky, "version", "semi")
@@ -151,17 +152,19 @@ class Sanitiser:
         return found.select("version", rank, "start", "end", replacement.alias("replacement"))
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.select(_version().alias("version"), "text")
-
-
 def _version() -> Column:
     """What a text is known by. Spans depend on the text alone, so its copies are searched once."""
     return F.unhex(F.md5("text"))
 
 
-def _distinct(texts: DataFrame) -> DataFrame:
-    return texts.groupBy("version").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    texts = documents.groupBy(_version().alias("version"))
+    return texts.agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+
+
+def _hinted_texts(documents: DataFrame) -> DataFrame:
+    """The distinct texts that may hold an identifier."""
+    return settle(_distinct_texts(documents.where(F.col("text").rlike(identifiers.ANY_HINT))))
 
 
 def _terms_of(text: Column) -> Column:
