@@ -19,13 +19,15 @@ def map_batches(
     rows: DataFrame, process: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Replace each Arrow batch of ``rows`` with the batches that ``process`` makes of it."""
+    names = rows.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from process(batch)
+            yield from process(batch.rename_columns(names))
 
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    # Spark would read a dot in a column's name as a path into a struct.
+    return rows.toDF(*(f"column_{place}" for place in range(len(names)))).mapInArrow(run, schema)
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
