@@ -18,7 +18,8 @@ from lanewise.llm.runtime import settle
 from lanewise.llm.words import word_count
 from lanewise.operators.relational import join_nullable, look_up, with_position
 
-_DOCUMENT = ("doc_id", "source", "size")
+# Rows that share an id are told apart by a hash of their text.
+_DOCUMENT = ("doc_id", "source", "version")
 _LANE_DOCUMENTS = 100_000
 _MIN_LANE_BITS = 8
 
@@ -47,8 +48,8 @@ class Mix:
         Where a source's last block ends inside a document, that copy counts if it is at least half.
         """
         copies = self.taken().where("taken > 0").selectExpr(*_DOCUMENT, "(2 * taken + size) div (2 * size) AS n")
-        rows = documents.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("row"))
-        rows = rows.withColumn("key", F.struct(*_DOCUMENT)).drop(*_DOCUMENT)
+        key = F.struct("doc_id", "source", F.xxhash64("text").alias("version"))
+        rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
         wanted = settle(copies.select(F.struct(*_DOCUMENT).alias("key"), "n"))
         joined = rows.join(wanted.hint("shuffle_hash"), "key")
         chosen = joined.groupBy("key", "n").agg(F.max_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
@@ -72,10 +73,11 @@ class Mixer:
         """Share the volume among sources by the ``weight`` that ``weights`` gives each ``source``.
 
         Null is a source like any other, and one without a positive weight gives nothing. A null text has
-        no words and is never taken. Rows that agree in id, source and size are one document. The result
+        no words and is never taken. Rows that agree in id, source and text are one document. The result
         depends on the seed and the rows alone, not on their order or partitioning.
         """
-        sized = settle(documents.select("doc_id", "source", word_count("text").alias("size")).distinct())
+        measures = [F.xxhash64("text").alias("version"), word_count("text").alias("size")]
+        sized = settle(documents.select("doc_id", "source", *measures).distinct())
         sources = self._with_targets(sized, weights)
         n_documents, n_words = sources.agg(F.sum("n_documents"), F.sum("target")).first()
         laid_out = settle(self._lay_out(sized, sources, n_documents or 0))
@@ -83,7 +85,7 @@ class Mixer:
         quotas = settle(self._quotas(spans, math.floor(round(n_words or 0) / self.block_words + 0.5)))
         chosen = quotas.selectExpr("shard", "source", "explode(sequence(first, first + blocks - 1)) AS block")
         return Mix(
-            laid_out.select(*_DOCUMENT, "source_size", "target"),
+            laid_out.select(*_DOCUMENT, "size", "source_size", "target"),
             quotas.select("shard", "source", "blocks"),
             join_nullable(spans, chosen, ["source", "block"]).select(
                 "shard", "block", *_DOCUMENT, "first_word", "end_word"
@@ -115,16 +117,16 @@ class Mixer:
         The order is cut into lanes by its leading bits. Sums run inside each lane and over the lanes.
         """
         bits = max(_MIN_LANE_BITS, (n_documents // _LANE_DOCUMENTS).bit_length())
-        lot = F.xxhash64(F.lit(self.seed), "doc_id", "size")
+        lot = F.xxhash64(F.lit(self.seed), "doc_id", "version")
         drawn = sized.withColumns({"lot": lot, "lane": F.shiftright(lot, 64 - bits)})
         lanes = drawn.groupBy("source", "lane").agg(F.sum("size").alias("words"))
         across = Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, 0)
         lanes = lanes.select("source", "lane", (F.sum("words").over(across) - F.col("words")).alias("start"))
-        inside = Window.partitionBy("source", "lane").orderBy("lot", "doc_id", "size")
+        inside = Window.partitionBy("source", "lane").orderBy("lot", "doc_id", "version")
         before = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
         lanes = join_nullable(lanes, sources, ["source"])
         joined = join_nullable(drawn.withColumn("before", before), lanes, ["source", "lane"])
-        return joined.selectExpr(*_DOCUMENT, "source_size", "target", "start + before AS offset")
+        return joined.selectExpr(*_DOCUMENT, "size", "source_size", "target", "start + before AS offset")
 
     def _spans(self, laid_out: DataFrame) -> DataFrame:
         """Cut every pass over every document at the edges of its source's blocks."""
