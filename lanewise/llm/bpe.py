@@ -8,7 +8,6 @@ of any length are encoded whole, and repeated rows and null ids are passed throu
 
 import functools
 import json
-from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -18,33 +17,41 @@ from pyspark.sql import DataFrame
 
 from lanewise.llm.batches import binary_array, bytes_of, derive, list_array
 from lanewise.llm.merges import MergeTable
-from lanewise.llm.pretokens import BYTE_SYMBOLS, ChunkCache, Chunks, PreTokenizer
+from lanewise.llm.pretokens import PreTokenizer, bytes_spelt_by
 
 _ID_TYPE = np.dtype("<u4")
 
 
 class Codec:
-    """A tokenizer at work in one process. It remembers the ids of the chunks that it has met."""
+    """A tokenizer at work in one process."""
 
     def __init__(self, tokenizer: str):
         spec = json.loads(tokenizer)
-        self._pre_tokenize, self._table = PreTokenizer(spec), MergeTable(spec["model"])
-        self._ids_of = ChunkCache(self._encode_chunks)
-        spellings = {token: text for text, token in (spec["model"]["vocab"] | self._pre_tokenize.added).items()}
+        self.pre_tokenize, self._table = PreTokenizer(spec), MergeTable(spec["model"])
+        spellings = {token: text for text, token in (spec["model"]["vocab"] | self.pre_tokenize.added).items()}
         if spec["decoder"] is None:
             self._separator, spell = b" ", str.encode
         elif spec["decoder"]["type"] == "ByteLevel":
-            self._separator, spell = b"", _bytes_spelt_by
+            self._separator, spell = b"", bytes_spelt_by
         else:
             raise ValueError("the decoder must be byte-level or absent")
         known = [spell(spellings[token]) if token in spellings else None for token in range(max(spellings) + 2)]
         self._spellings = pa.array(known, pa.binary())
 
+    def ids_of(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """The ids of each pre-token."""
+        added = self.pre_tokenize.added
+        added_ids = pa.array([[token] for token in added.values()], pa.list_(pa.uint32()))
+        which = pc.index_in(pre_tokens, pa.array(added, pre_tokens.type)).fill_null(-1).to_numpy()
+        places = np.where(which < 0, np.arange(len(pre_tokens)) + len(added), which)
+        return pa.concat_arrays([added_ids, self._table.split(pre_tokens)]).take(places)
+
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        """The packed ids of each text."""
-        chunks = Chunks.of(texts)
-        data, offsets = bytes_of(self._ids_of(chunks.distinct).take(chunks.codes))
-        return binary_array(data.view(np.uint32).astype(_ID_TYPE, copy=False), offsets[chunks.offsets])
+        """The packed ids of each text. Each distinct pre-token of the batch is split once."""
+        found = self.pre_tokenize(texts)
+        ids = self.ids_of(found.distinct).take(found.codes)
+        offsets = ids.offsets.to_numpy()[found.offsets].astype(np.int64) * _ID_TYPE.itemsize
+        return binary_array(ids.flatten().to_numpy().astype(_ID_TYPE), offsets)
 
     def decode(self, packed: pa.Array) -> pa.StringArray:
         """The text of each row of packed ids. Unknown ids are skipped, and broken UTF-8 is replaced."""
@@ -61,13 +68,6 @@ class Codec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        parts = list(map(self._pre_tokenize, chunks))
-        words = list({word for own in parts for word in own if isinstance(word, str)})
-        packed = {word: array("I", ids).tobytes() for word, ids in zip(words, self._table.split(words))}
-        packed |= {token: array("I", [token]).tobytes() for token in self._pre_tokenize.added.values()}
-        return [b"".join(map(packed.__getitem__, own)) for own in parts]
-
 
 def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Replace ``text`` with ``n_tokens`` and ``token_ids``, given a tokenizer file's JSON."""
@@ -97,18 +97,14 @@ def _apply(
     rows: DataFrame, column: str, added: str, tokenizer: str, compute: Callable[[Codec, pa.Array], list[pa.Array]]
 ) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
-    return derive(rows, column, added, lambda values: compute(_codec(shared.value), values))
+    return derive(rows, column, added, lambda values: compute(codec_of(shared.value), values))
 
 
 @functools.lru_cache(maxsize=1)
-def _codec(tokenizer: str) -> Codec:
+def codec_of(tokenizer: str) -> Codec:
+    """The codec of a tokenizer, which a Python worker builds only once."""
     return Codec(tokenizer)
 
 
 def _with_count(packed: pa.BinaryArray) -> list[pa.Array]:
     return [pc.divide(pc.binary_length(packed).cast(pa.int64()), _ID_TYPE.itemsize), packed]
-
-
-def _bytes_spelt_by(token: str) -> bytes:
-    is_byte_level = all(symbol in BYTE_SYMBOLS for symbol in token)
-    return bytes(map(BYTE_SYMBOLS.index, token)) if is_byte_level else token.encode()

@@ -1,127 +1,200 @@
-"""Splitting words into BPE tokens by speculation and verification.
+"""Splitting words into BPE tokens by speculation and verification, a whole batch at a time.
 
-A sequence of tokens is what merging would make of its letters exactly if each token, and each adjacent
+A sequence of tokens is what merging would make of its bytes exactly if each token, and each adjacent
 pair of tokens, is what merging would make of theirs (Berglund and van der Merwe, 2023). So a greedy
-longest match proposes tokens, all pairs of a batch are tested at once, and only the words with an
-incompatible pair are merged step by step.
+longest match proposes tokens, every adjacent pair is tested, and only the words with an incompatible
+pair are merged step by step.
 """
 
 import heapq
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
+from lanewise.llm.batches import bytes_of, list_array, offsets_of, ranges, run_bounds
 from lanewise.llm.pretokens import BYTE_SYMBOLS
 
+# A word's letters are its bytes. Where the model marks word ends, the last one is raised by 256.
+_N_LETTERS = 512
+_NEVER = 2**30
+# Words advance in lockstep, so a longer one would hold up its batch. It would hardly pass the test
+# anyway, and is merged on its own.
+_LOCKSTEP_BYTES = 128
+
+
+class Tokens(NamedTuple):
+    """The ``ids`` of some words in order, with the numbers of those words as their ``owners``."""
+
+    ids: np.ndarray
+    owners: np.ndarray
+
+    def where(self, kept: np.ndarray) -> "Tokens":
+        """The tokens chosen by a mask or by positions."""
+        return Tokens(self.ids[kept], self.owners[kept])
+
 
 class MergeTable:
     """The vocabulary and ranked merges of a byte-level BPE ``model``."""
 
     def __init__(self, model: dict):
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._size = max(vocabulary.values()) + 1
-        self._letters = {letter: vocabulary[letter] for letter in BYTE_SYMBOLS}
-        self._last_letters = {letter: vocabulary[letter + suffix] for letter in BYTE_SYMBOLS}
-        self._merges: dict[int, tuple[int, int]] = {}
-        for rank, merge in enumerate(model["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self._merges[vocabulary[left] * self._size + vocabulary[right]] = rank, vocabulary[left + right]
-        self._never = len(model["merges"]) + 1
-        self._pairs = np.array([*sorted(self._merges), self._size**2])
-        self._ranks = np.array([*(self._merges[pair][0] for pair in sorted(self._merges)), self._never])
-        self._grow_tokens(bool(suffix))
-
-    def split(self, words: list[str]) -> list[list[int]]:
+        self._size, self._word_end = max(vocabulary.values()) + 1, 256 * bool(suffix)
+        self._letter_ids = np.array([vocabulary[symbol + end] for end in ("", suffix) for symbol in BYTE_SYMBOLS])
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        numbered = [(vocabulary[head], vocabulary[tail], vocabulary[head + tail]) for head, tail in merges]
+        heads, tails, self._made = np.array(numbered, np.int64).reshape(-1, 3).T
+        ranks = np.arange(len(heads))
+        self._pairs = pd.Index(heads * self._size + tails)
+        self._rank_of_pair = dict(zip(self._pairs.tolist(), ranks.tolist()))
+
+        # The merge by which each token is born, and its two parts. Letters are there before any merge.
+        self._born, self._head, self._tail = np.full((3, self._size), -1)
+        self._born[self._made], self._head[self._made], self._tail[self._made] = ranks, heads, tails
+        is_orderly = (self._born[self._made] == ranks) & (np.maximum(self._born[heads], self._born[tails]) < ranks)
+        if not is_orderly.all():
+            raise ValueError("each merge must make a new token of earlier ones")
+        self._plant_trie(np.flatnonzero(self.compatible(heads, tails, before=ranks)))
+
+    def split(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each of some non-empty pre-tokens."""
-        proposals = list(map(self.propose, words))
-        for place in self.failing(proposals):
-            proposals[place] = self.merge(words[place])
-        return proposals
-
-    def propose(self, word: str) -> list[int]:
-        """Take the longest token that fits, from left to right."""
-        tokens, start, size = [], 0, len(word)
-        while True:
-            if size - start <= self._longest and (last := self._final.get(word[start:])) is not None:
-                return [*tokens, last]
-            end = min(size - 1, start + self._reach.get(word[start : start + 3], 2))
-            while (token := self._inner.get(word[start:end])) is None:
-                end -= 1
-            tokens.append(token)
-            start = end
-
-    def failing(self, proposals: list[list[int]]) -> np.ndarray:
-        """The positions of the proposals that have an incompatible pair."""
-        tokens = np.fromiter(chain.from_iterable(proposals), np.int64)
-        owners = np.repeat(np.arange(len(proposals)), np.fromiter(map(len, proposals), np.int64))
-        pairs = np.flatnonzero(owners[:-1] == owners[1:])
-        return np.unique(owners[pairs][~self.compatible(tokens[pairs], tokens[pairs + 1])])
-
-    def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether merging the letters of each pair of tokens would end in just that pair.
+        letters, offsets = self.letters_of(words)
+        is_long = np.diff(offsets) > _LOCKSTEP_BYTES
+        proposed = self.propose(letters, offsets, np.flatnonzero(~is_long))
+        fails = np.zeros(len(words), bool)
+        fails[self.failing(proposed)] = True
+        parts = [proposed.where(~fails[proposed.owners]), self.merge(letters, offsets, np.flatnonzero(fails))]
+        for word in np.flatnonzero(is_long):
+            ids = self.merge_one(self._letter_ids[letters[offsets[word] : offsets[word + 1]]].tolist())
+            parts.append(Tokens(np.array(ids), np.full(len(ids), word)))
+        tokens = _by_word(parts)
+        return list_array(tokens.ids.astype(np.uint32), offsets_of(np.bincount(tokens.owners, minlength=len(words))))
+
+    def letters_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The letters of some non-empty words end to end, and their offsets."""
+        data, offsets = bytes_of(words)
+        letters = data.astype(np.int16)
+        letters[offsets[1:] - 1] += self._word_end
+        return letters, offsets
+
+    def propose(self, letters: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> Tokens:
+        """For the chosen ``words``, take the longest token that fits, from left to right."""
+        parts, starts = [], offsets[words]
+        while len(words):
+            ends = offsets[words + 1]
+            ids, starts = self._longest_matches(letters, starts, ends)
+            parts.append(Tokens(ids, words))
+            words, starts = words[starts < ends], starts[starts < ends]
+        return _by_word(parts)
+
+    def failing(self, proposed: Tokens) -> np.ndarray:
+        """The owner of each incompatible pair among some proposals."""
+        pairs = np.flatnonzero(proposed.owners[:-1] == proposed.owners[1:])
+        fits = self.compatible(proposed.ids[pairs], proposed.ids[pairs + 1], before=np.full(len(pairs), _NEVER))
+        return proposed.owners[pairs[~fits]]
+
+    def compatible(self, left: np.ndarray, right: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Whether the merges ranked ``before`` a limit make just these two tokens of their letters.
 
         The merges on both sides of the boundary are undone, latest first. The pair fails if the two
         tokens that then face each other merge sooner than the merge just undone. Of equal merges the
         leftmost comes first.
         """
-        verdicts = np.ones(len(left), bool)
-        undecided, limit = np.arange(len(left)), np.full(len(left), self._never)
+        verdicts, undecided = np.ones(len(left), bool), np.arange(len(left))
         while len(undecided):
-            pair = left * self._size + right
-            place = np.searchsorted(self._pairs, pair)
-            joins = (self._pairs[place] == pair) & (self._ranks[place] < limit)
+            joins = self._ranks(left, right) < before
             verdicts[undecided[joins]] = False
-            goes_on = ~joins & ((self._born[left] >= 0) | (self._born[right] >= 0))
+            goes_on = np.flatnonzero(~joins & ((self._born[left] >= 0) | (self._born[right] >= 0)))
             undecided, left, right = undecided[goes_on], left[goes_on], right[goes_on]
             undo_left = self._born[left] > self._born[right]
-            limit = np.where(undo_left, self._born[left], self._born[right] + 1)
+            before = np.maximum(self._born[left], self._born[right] + 1)
             left = np.where(undo_left, self._tail[left], left)
             right = np.where(undo_left, right, self._head[right])
         return verdicts
 
-    def merge(self, word: str, is_whole: bool = True) -> list[int]:
-        """Apply the best merge until none applies, with a heap so that long words stay cheap."""
-        last_letters = self._last_letters if is_whole else self._letters
-        tokens = [*map(self._letters.__getitem__, word[:-1]), last_letters[word[-1]]]
-        merges, base, size = self._merges, self._size, len(tokens)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pairs = (tokens[place] * base + tokens[place + 1] for place in range(size - 1))
-        waiting = [(merges[pair], place, pair) for place, pair in enumerate(pairs) if pair in merges]
-        heapq.heapify(waiting)
-        while waiting:
-            (_, merged), place, pair = heapq.heappop(waiting)
-            partner = after[place]
-            if tokens[place] < 0 or partner == size or tokens[place] * base + tokens[partner] != pair:
-                continue
-            tokens[place], tokens[partner] = merged, -1
-            after[place] = following = after[partner]
-            if following < size:
-                before[following] = place
-                if (pair := merged * base + tokens[following]) in merges:
-                    heapq.heappush(waiting, (merges[pair], place, pair))
-            if before[place] >= 0 and (pair := tokens[before[place]] * base + merged) in merges:
-                heapq.heappush(waiting, (merges[pair], before[place], pair))
-        return [token for token in tokens if token >= 0]
-
-    def _grow_tokens(self, marks_word_ends: bool) -> None:
-        """Find the tokens that may be proposed, and the merge by which each is ``_born`` of two parts.
-
-        A token that merging would not make of its own letters is never proposed.
+    def merge(self, letters: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> Tokens:
+        """For the chosen ``words``, apply each one's best merge, the leftmost of equals, until none applies."""
+        sizes = np.diff(offsets)[words]
+        ids, owners = self._letter_ids[letters[ranges(offsets[words], sizes)]], np.repeat(words, sizes)
+        ranks, stale, parts = np.full(len(ids), _NEVER), np.arange(len(ids) - 1), []
+        while len(ids):
+            stale = stale[(stale >= 0) & (stale < len(ids) - 1)]
+            stale = stale[owners[stale] == owners[stale + 1]]
+            ranks[stale] = self._ranks(ids[stale], ids[stale + 1])
+            bounds = run_bounds(owners)
+            best, places = np.divmod(np.minimum.reduceat(ranks * len(ids) + np.arange(len(ids)), bounds[:-1]), len(ids))
+            stays = np.repeat(best < _NEVER, np.diff(bounds))
+            parts.append(Tokens(ids, owners).where(~stays))
+            places = places[best < _NEVER]
+            ids[places], ranks[places], stays[places + 1] = self._made[ranks[places]], _NEVER, False
+            kept = np.flatnonzero(stays)
+            ids, owners, ranks, places = ids[kept], owners[kept], ranks[kept], np.searchsorted(kept, places)
+            stale = np.concatenate([places - 1, places])
+        return _by_word(parts)
+
+    def merge_one(self, ids: list[int]) -> list[int]:
+        """Merge the letters of one word of any length, keeping the pairs that can merge in a heap."""
+        size, waiting = len(ids), []
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+
+        def rank_at(place: int) -> int | None:
+            has_pair = place >= 0 and ids[place] >= 0 and after[place] < size
+            return self._rank_of_pair.get(ids[place] * self._size + ids[after[place]]) if has_pair else None
+
+        changed = range(size)
+        while True:
+            for place in changed:
+                if (rank := rank_at(place)) is not None:
+                    heapq.heappush(waiting, (rank, place))
+            if not waiting:
+                return [token for token in ids if token >= 0]
+            rank, place = heapq.heappop(waiting)
+            changed = (before[place], place) if rank == rank_at(place) else ()
+            if changed:
+                ids[place], ids[after[place]] = int(self._made[rank]), -1
+                after[place] = after[after[place]]
+                before[after[place]] = place
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found = self._pairs.get_indexer(left * self._size + right)
+        return np.where(found < 0, _NEVER, found)
+
+    def _longest_matches(
+        self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at each start, and where it stops. All walk down the trie together."""
+        nodes, places = letters[starts].astype(np.int64), starts + 1
+        ids, stops, walking = self._token_at[nodes], places.copy(), np.arange(len(starts))
+        while len(walking):
+            edges = self._edges.get_indexer(nodes * _N_LETTERS + letters.take(places, mode="clip"))
+            goes_on = np.flatnonzero((edges >= 0) & (places < ends[walking]))
+            walking, nodes, places = walking[goes_on], edges[goes_on] + _N_LETTERS, places[goes_on] + 1
+            found = np.flatnonzero(self._token_at[nodes] >= 0)
+            ids[walking[found]], stops[walking[found]] = self._token_at[nodes[found]], places[found]
+        return ids, stops
+
+    def _plant_trie(self, usable_ranks: np.ndarray) -> None:
+        """Index the tokens that merging makes of their own letters, as only those may be proposed.
+
+        The first nodes are the letters, and edge number ``n`` leads to the ``n``-th node after those.
         """
-        self._born, self._head, self._tail = np.full((3, self._size), -1)
-        spelt = {token: (letter, False) for letter, token in self._letters.items()}
-        spelt |= {token: (letter, marks_word_ends) for letter, token in self._last_letters.items()}
-        for pair, (rank, token) in sorted(self._merges.items(), key=lambda merge: merge[1]):
-            head, tail = divmod(pair, self._size)
-            if token in spelt or head not in spelt or tail not in spelt:
-                raise ValueError("each merge must make a new token of earlier ones")
-            spelt[token] = spelt[head][0] + spelt[tail][0], spelt[tail][1]
-            self._born[token], self._head[token], self._tail[token] = rank, head, tail
-
-        self._final, self._inner = {}, {}
-        for token, (letters, is_final) in spelt.items():
-            if self.merge(letters, is_final) == [token]:
-                (self._final if is_final else self._inner)[letters] = token
-        self._final = self._final if marks_word_ends else self._inner
-        self._longest = max(map(len, self._final))
-        self._reach = {letters[:3]: len(letters) for letters in sorted(self._inner, key=len) if len(letters) > 2}
+        spelt = {int(self._letter_ids[letter]): (letter,) for letter in range(256 + self._word_end)}
+        node_of = {token: letter for token, (letter,) in spelt.items()}
+        edges: dict[int, int] = {}
+        made = self._made[usable_ranks]
+        for token, head, tail in zip(made.tolist(), self._head[made].tolist(), self._tail[made].tolist()):
+            if head in spelt and tail in spelt:
+                node = node_of[head]
+                for letter in spelt[tail]:
+                    node = edges.setdefault(node * _N_LETTERS + letter, _N_LETTERS + len(edges))
+                spelt[token], node_of[token] = spelt[head] + spelt[tail], node
+        self._edges = pd.Index(list(edges), dtype=np.int64)
+        self._token_at = np.full(_N_LETTERS + len(edges), -1)
+        self._token_at[list(node_of.values())] = list(node_of)
+
+
+def _by_word(parts: list[Tokens]) -> Tokens:
+    """Gather the tokens of each word from some parts, keeping their order."""
+    tokens = Tokens(*np.concatenate([np.empty((2, 0), np.int64), *parts], axis=1))
+    return tokens.where(np.argsort(tokens.owners, kind="stable"))

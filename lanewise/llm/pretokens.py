@@ -1,30 +1,35 @@
 """Tokenizer files of the ``tokenizers`` library, and the pre-tokens that they cut texts into.
 
-That library's own normaliser and pre-tokeniser are used, so every Unicode rule matches it, but they
-see each distinct chunk of text once and not every occurrence.
+That library tracks the origin of every character, which makes it slow. So a file's normaliser and split
+pattern are run with Python's own tools on texts of long-settled characters, on which all versions of
+Unicode agree. Any other text goes through the library itself.
 """
 
+import functools
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
 
-from lanewise.llm.batches import binary_array, bytes_of
-
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
-# The bytes that a white space character can start with in UTF-8.
-_MAY_START_SPACE = (np.arange(256) <= 0x20) | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-
 # Byte-level vocabularies spell a printable byte as itself, and the others with code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-BYTE_SYMBOLS = "".join(chr(byte if byte in _PRINTABLE else 256 + _UNPRINTABLE.index(byte)) for byte in range(256))
+BYTE_SYMBOLS = "".join(chr(b if b in _PRINTABLE else 256 + _UNPRINTABLE.index(b)) for b in range(256))
+_SYMBOL_TO_BYTE = {ord(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
+
+# The split pattern that a byte-level step has built in.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Pictographs, which are neither letters, numbers nor spaces whether or not they are assigned yet.
+_EMOJI = range(0x1F300, 0x1FB00)
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -32,88 +37,109 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-@dataclass(frozen=True)
-class Chunks:
-    """A batch of texts as ``codes`` into its ``distinct`` chunks, with each text's ``offsets``.
+def bytes_spelt_by(token: str) -> bytes:
+    """The bytes behind a byte-level spelling. Any other text stands for itself."""
+    is_byte_level = not token.strip(BYTE_SYMBOLS)
+    return token.translate(_SYMBOL_TO_BYTE).encode("latin-1") if is_byte_level else token.encode()
+
 
-    Texts are cut in front of the last white space before a word. No pre-token spans such a cut, and
-    none depends on what lies beyond it.
-    """
+@dataclass(frozen=True)
+class PreTokens:
+    """A batch of texts as ``codes`` into its ``distinct`` pre-tokens, with each text's ``offsets``."""
 
-    distinct: list[bytes]
+    distinct: pa.StringArray
     codes: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Chunks":
-        """Cut some texts. A null text has no chunks."""
-        data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(0, len(data) - 1)] = _IS_SPACE[data[:-1]] & ~_MAY_START_SPACE[data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        encoded = binary_array(data, cuts).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
-
-
-class ChunkCache:
-    """Remembers what ``compute`` gave for chunks, and starts afresh when it holds ``capacity`` bytes."""
-
-    _ENTRY_OVERHEAD = 130
-
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], capacity: int = 96 << 20):
-        self._compute, self._capacity = compute, capacity
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
-
-    def __call__(self, chunks: list[bytes]) -> pa.BinaryArray:
-        values = list(map(self._known.get, chunks))
-        places = [place for place, value in enumerate(values) if value is None]
-        unknown = [chunks[place] for place in places]
-        computed = self._compute(unknown)
-        for place, value in zip(places, computed):
-            values[place] = value
-        self._known.update(zip(unknown, computed))
-        self._size += sum(map(len, unknown)) + sum(map(len, computed)) + self._ENTRY_OVERHEAD * len(unknown)
-        if self._size > self._capacity:
-            self._known, self._size = {}, 0
-        return pa.array(values, pa.binary())
-
 
 class PreTokenizer:
-    """Cuts chunks into added tokens, which stand for themselves, and byte-level pre-tokens."""
+    """Cuts texts into pre-tokens. The string of an ``added`` token is one pre-token, as it stands."""
 
     def __init__(self, spec: dict):
         _check_supported(spec)
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._normalisers = [_normaliser(step) for step in _steps(spec["normalizer"], "normalizers")]
+        self._pattern = regex.compile(_split_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        steps = Tokenizer.from_str(json.dumps(spec | {"model": no_model, "added_tokens": []}))
-        self._normalise = steps.normalizer.normalize_str if steps.normalizer is not None else str
-        self._split = steps.pre_tokenizer.pre_tokenize_str
-
-    def __call__(self, chunk: bytes) -> list[str | int]:
-        """A chunk's pre-tokens in order, with the id of each added token in its place."""
+        self._library = Tokenizer.from_str(json.dumps(spec | {"model": no_model, "added_tokens": []}))
+        if any(len(self._pattern.findall(token)) < 2 for token in self.added):
+            raise ValueError("an added token must not look like an ordinary pre-token")
+
+    def __call__(self, texts: pa.Array) -> PreTokens:
+        """Cut a batch of texts. Null is empty, and broken UTF-8 is replaced."""
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        lists = pa.array([self.split(text.decode(errors="replace")) for text in raw], pa.list_(pa.string()))
+        encoded = lists.flatten().dictionary_encode()
+        return PreTokens(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())
+
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of one text."""
         found = []
-        for place, part in enumerate(self._around_added.split(chunk.decode(errors="replace"))):
+        for place, part in enumerate(self._around_added.split(text)):
             if place % 2:
-                found.append(self.added[part])
-            elif part:
-                found.extend(word for word, _ in self._split(self._normalise(part)))
+                found.append(part)
+            elif _unsettled_character().search(part):
+                found += self.split_with_library(part)
+            else:
+                for normalise in self._normalisers:
+                    part = normalise(part)
+                found += self._pattern.findall(part, concurrent=False)
         return found
 
+    def split_with_library(self, text: str) -> list[str]:
+        """The pre-tokens that the ``tokenizers`` library finds in a text without added tokens."""
+        if self._library.normalizer is not None:
+            text = self._library.normalizer.normalize_str(text)
+        return [bytes_spelt_by(word).decode() for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
+
+@functools.cache
+def _unsettled_character() -> re.Pattern:
+    """Matches what is new or has changed since Unicode 3.2, and Σ, which Python lower-cases by context."""
+
+    def is_settled(character: str) -> bool:
+        category = unicodedata.category(character)
+        return category == unicodedata.ucd_3_2_0.category(character) and category != "Cn" and character != "Σ"
+
+    runs = [list(run) for settled, run in groupby(map(chr, range(0x10000)), is_settled) if settled]
+    ranges = "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in [*runs, list(map(chr, _EMOJI))])
+    return re.compile(f"[^{ranges}]")
+
+
+def _steps(stage: dict | None, plural: str) -> list[dict]:
+    return stage.get(plural, [stage]) if stage else []
+
+
+def _normaliser(step: dict) -> Callable[[str], str]:
+    match step:
+        case {"type": "NFC" | "NFD"}:
+            return functools.partial(unicodedata.normalize, step["type"])
+        case {"type": "Lowercase"}:
+            return str.lower
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            return functools.partial(regex.compile(r"\s\s+|[^\S ]").sub, " ")
+    raise ValueError(f"the normalizer {step} is not supported")
+
+
+def _split_pattern(steps: list[dict]) -> str:
+    match steps:
+        case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
+            return _BYTE_LEVEL_PATTERN
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
+        ]:
+            return pattern
+    raise ValueError("the pre-tokenizer must be one split pattern with a byte-level step that adds no space")
+
 
 def _check_supported(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
+    model = spec["model"]
     unusual = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     if model["type"] != "BPE" or any(model.get(option) for option in unusual):
         raise ValueError("only plain BPE models are supported")
-    if last_step.get("type") != "ByteLevel" or last_step["add_prefix_space"]:
-        raise ValueError("the pre-tokenizer must end in a byte-level step that adds no space")
     for token in spec["added_tokens"]:
-        has_rules = any(token[rule] for rule in ("single_word", "lstrip", "rstrip", "normalized"))
-        if has_rules or len(token["content"].split()) != 1 or token["content"] != token["content"].strip():
+        if any(token[rule] for rule in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError(f"the added token {token['content']!r} depends on the text around it")

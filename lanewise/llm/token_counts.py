@@ -3,13 +3,10 @@
 The pieces of each distinct pre-token of the corpus are counted once. That table is joined to how often
 each document holds each pre-token, and the products are summed. A few pre-tokens make up most of any
 text, so the join has two parts: the commonest are joined inside the tasks that read the documents,
-and only the rest is shuffled.
+and only the rest, among which no key is hot, is shuffled.
 """
 
-import functools
-import json
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,120 +14,84 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.batches import bytes_of, derive, map_batches, offsets_of, ranges, slices
-from lanewise.llm.merges import MergeTable
-from lanewise.llm.pretokens import ChunkCache, Chunks, PreTokenizer
+from lanewise.llm.batches import bytes_of, derive, list_array, map_batches, offsets_of, slices
+from lanewise.llm.bpe import codec_of
 from lanewise.llm.runtime import settle, tidy
 
-# Byte-level pre-tokens hold no control characters, so these two can't be part of one.
-_SEPARATOR, _ADDED_TOKEN = "\x00", "\x01"
 _LONGEST_COMMON = 64
 
 
-@dataclass(frozen=True)
-class _PreTokens:
-    """The pre-tokens of a batch of texts, as ``codes`` into the ``distinct`` ones, with their ``owners``."""
-
-    distinct: pa.StringArray
-    codes: np.ndarray
-    owners: np.ndarray
-
-
-class _Counter:
-    """A tokenizer at work in one process."""
-
-    def __init__(self, tokenizer: str):
-        self._tokenizer = tokenizer
-        self._pre_tokenize = PreTokenizer(json.loads(tokenizer))
-        self._parts_of = ChunkCache(lambda chunks: list(map(self._parts, chunks)))
-
-    @functools.cached_property
-    def _table(self) -> MergeTable:
-        return MergeTable(json.loads(self._tokenizer)["model"])
-
-    def pre_tokens(self, texts: pa.Array) -> _PreTokens:
-        chunks = Chunks.of(texts)
-        parts = pc.split_pattern(self._parts_of(chunks.distinct).cast(pa.string()), _SEPARATOR)
-        encoded, bounds = parts.flatten().dictionary_encode(), parts.offsets.to_numpy()
-        sizes = np.diff(bounds)[chunks.codes]
-        codes = encoded.indices.to_numpy()[ranges(bounds[chunks.codes], sizes)]
-        owners = np.repeat(np.arange(len(texts)), np.diff(offsets_of(sizes)[chunks.offsets]))
-        return _PreTokens(encoded.dictionary, codes, owners)
-
-    def pieces(self, pre_tokens: pa.Array) -> pa.Array:
-        words = pre_tokens.to_pylist()
-        counts = {"": 0, _ADDED_TOKEN: 1}
-        plain = [word for word in words if word not in counts]
-        counts |= zip(plain, map(len, self._table.split(plain)))
-        return pa.array([counts[word] for word in words], pa.int64())
-
-    def _parts(self, chunk: bytes) -> bytes:
-        parts = self._pre_tokenize(chunk)
-        return _SEPARATOR.join(part if isinstance(part, str) else _ADDED_TOKEN for part in parts).encode()
-
-
-@functools.lru_cache(maxsize=1)
-def _counter(tokenizer: str) -> _Counter:
-    return _Counter(tokenizer)
-
-
 def pre_token_table(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Each distinct ``pre_token`` of the corpus, with its ``occurrences`` and its number of ``pieces``."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for piece in slices(batch, "text"):
-            found = _counter(shared.value).pre_tokens(piece["text"])
+            found = codec_of(shared.value).pre_tokenize(piece["text"])
             yield pa.record_batch([found.distinct, np.bincount(found.codes)], ["pre_token", "occurrences"])
 
     def split(pre_tokens: pa.Array) -> list[pa.Array]:
-        return [_counter(shared.value).pieces(pre_tokens)]
+        return [codec_of(shared.value).ids_of(pre_tokens).value_lengths()]
 
     counts = map_batches(documents.select("text"), count, "pre_token string, occurrences bigint")
     totals = counts.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))
-    return derive(totals, "pre_token", "pieces bigint", split, keep_column=True)
+    return derive(totals, "pre_token", "pieces int", split, keep_column=True)
 
 
 @tidy
-def count_tokens(documents: DataFrame, tokenizer: str, common_pre_tokens: int = 200_000) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, tokenizer: str, common_pre_tokens: int = 400_000, turns: int = 3
+) -> DataFrame:
     """One row per document with ``doc_id``, ``n_bytes`` and ``n_tokens``, given a tokenizer file's JSON.
 
     Counts equal those of the ``tokenizers`` library with no special tokens added; the string of one
     inside a text counts as one token. A null text is empty, and texts of any length are counted whole.
-    Every input row gets its own result, whether its id is null or repeated. At most
-    ``common_pre_tokens`` short pre-tokens are broadcast; that number has no effect on the counts.
+    Every input row gets its own result, whether its id is null or repeated.
+
+    At most ``common_pre_tokens`` short pre-tokens are broadcast. The others are joined in ``turns``, so
+    that only a part of them is on the executors' disks at a time. Neither affects the counts.
     """
     table = settle(pre_token_table(documents, tokenizer))
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _commonest(table, common_pre_tokens)))
-
-    def join_common(texts: pa.Array) -> list[pa.Array]:
-        spec, common = shared.value
-        found = _counter(spec).pre_tokens(texts)
-        pieces = common["pieces"].take(pc.index_in(found.distinct, common["pre_token"])).fill_null(-1).to_numpy()
-        held, frequencies = np.unique(found.owners * len(found.distinct) + found.codes, return_counts=True)
-        owners, codes = np.divmod(held, max(1, len(found.distinct)))
-        is_rare = pieces[codes] < 0
-        subtotals = np.bincount(owners, np.maximum(pieces[codes], 0) * frequencies, len(texts))
-        rare = pa.StructArray.from_arrays(
-            [found.distinct.take(codes[is_rare]), pa.array(frequencies[is_rare])], ["pre_token", "frequency"]
-        )
-        bounds = pa.array(offsets_of(np.bincount(owners[is_rare], minlength=len(texts))), pa.int32())
-        n_bytes = np.diff(bytes_of(texts)[1])
-        return [pa.array(n_bytes), pa.array(subtotals.astype(np.int64)), pa.ListArray.from_arrays(bounds, rare)]
-
-    added = "n_bytes bigint, subtotal bigint, rare array<struct<pre_token: string, frequency: bigint>>"
-    counted = derive(documents.select("doc_id", "text"), "text", added, join_common)
+    counted = _with_common_pieces(documents, tokenizer, _commonest(table, common_pre_tokens))
     counted = settle(counted.withColumn("row", F.monotonically_increasing_id()))
-    rare = counted.select("row", F.inline("rare")).join(table.hint("shuffle_hash"), "pre_token")
-    rest = rare.groupBy("row").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rest"))
-    totals = counted.drop("rare").join(rest, "row", "left")
-    return totals.selectExpr("doc_id", "n_bytes", "subtotal + coalesce(rest, 0) AS n_tokens")
+    sums = counted.drop("rare")
+    for turn in range(turns):
+        is_due = F.pmod(F.xxhash64("pre_token"), F.lit(turns)) == turn
+        rare = counted.select("row", F.inline("rare")).where(is_due)
+        joined = rare.join(table.where(is_due).hint("shuffle_hash"), "pre_token")
+        subtotals = joined.groupBy("row").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("subtotal"))
+        sums = sums.unionByName(settle(subtotals), allowMissingColumns=True)
+    totals = [F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("subtotal").alias("n_tokens")]
+    return sums.groupBy("row").agg(*totals).drop("row")
 
 
 def _commonest(table: DataFrame, limit: int) -> pa.Table:
     """The short pre-tokens from the highest bands of frequency that together hold ``limit`` at most."""
-    short = table.where(F.length("pre_token") <= _LONGEST_COMMON)
+    short = table.where(F.octet_length("pre_token") <= _LONGEST_COMMON)
     band = F.floor(4 * F.log2("occurrences"))
     bands = short.groupBy(band.alias("band")).count().toArrow().sort_by([("band", "descending")])
     fitting = bands["band"].to_numpy()[np.cumsum(bands["count"].to_numpy()) <= limit]
     return short.where(band.isin(fitting.tolist())).select("pre_token", "pieces").toArrow().combine_chunks()
+
+
+def _with_common_pieces(documents: DataFrame, tokenizer: str, common: pa.Table) -> DataFrame:
+    """Each document's ``subtotal`` over the ``common`` pre-tokens, and the frequencies of its ``rare`` ones."""
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, common))
+
+    def join(texts: pa.Array) -> list[pa.Array]:
+        spec, known = shared.value
+        found = codec_of(spec).pre_tokenize(texts)
+        pieces = known["pieces"].take(pc.index_in(found.distinct, known["pre_token"])).fill_null(0).to_numpy()
+        owners = np.repeat(np.arange(len(texts)), np.diff(found.offsets))
+        held, frequencies = np.unique(owners * len(found.distinct) + found.codes, return_counts=True)
+        owners, codes = np.divmod(held, max(1, len(found.distinct)))
+        subtotals = np.bincount(owners, pieces[codes] * frequencies, len(texts)).astype(np.int64)
+        is_rare = pieces[codes] == 0
+        rare = pa.StructArray.from_arrays(
+            [found.distinct.take(codes[is_rare]), pa.array(frequencies[is_rare])], ["pre_token", "frequency"]
+        )
+        rare_offsets = offsets_of(np.bincount(owners[is_rare], minlength=len(texts)))
+        return [pa.array(np.diff(bytes_of(texts)[1])), pa.array(subtotals), list_array(rare, rare_offsets)]
+
+    added = "n_bytes bigint, subtotal bigint, rare array<struct<pre_token: string, frequency: bigint>>"
+    return derive(documents.select("doc_id", "text"), "text", added, join)

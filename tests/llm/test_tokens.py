@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from lanewise.llm import bpe, queries
 from lanewise.llm.merges import MergeTable
-from lanewise.llm.pretokens import ChunkCache, read_tokenizer
+from lanewise.llm.pretokens import PreTokenizer, read_tokenizer
 from lanewise.llm.token_counts import count_tokens
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, frame, invented_words, stored
@@ -58,10 +58,20 @@ def test_verification_rejects_exactly_the_wrong_proposals(name):
     table, chance = MergeTable(json.loads(read_tokenizer(name))["model"]), random.Random(2)
     words = invented_words(chance, 4000) + ["".join(chance.choices("ab", k=9)) for _ in range(300)]
     words += [letter * count for letter in "ao!.-" for count in range(1, 40)]
-    proposals = list(map(table.propose, words))
-    wrong = [place for place, word in enumerate(words) if proposals[place] != table.merge(word)]
+    batch = (*table.letters_of(pa.array(words)), np.arange(len(words)))
+    proposed, merged = table.propose(*batch), table.merge(*batch)
+    guesses, answers = ([own.ids[own.owners == word].tolist() for word in batch[2]] for own in (proposed, merged))
+    wrong = {word for word in range(len(words)) if guesses[word] != answers[word]}
     assert 0 < len(wrong) < len(words)
-    assert table.failing(proposals).tolist() == wrong
+    assert set(table.failing(proposed).tolist()) == wrong
+
+
+@both_tokenizers
+def test_every_character_is_split_as_the_library_splits_it(name):
+    pre_tokenizer = PreTokenizer(json.loads(read_tokenizer(name)))
+    for code_point in (*range(0xD800), *range(0xE000, 0x10000), *range(0x1F000, 0x1FB00)):
+        text = "A{0} {0}{0}1'{0}\u0323.{0}".format(chr(code_point))
+        assert pre_tokenizer.split(text) == pre_tokenizer.split_with_library(text), hex(code_point)
 
 
 def test_byte_level_ids_decode_to_the_same_text_and_other_columns_pass_through(spark):
@@ -107,14 +117,6 @@ def test_tables_without_any_text(spark, rows):
     assert_same_rows(bpe.round_trip(documents, tokenizer), [(doc_id, 0, b"", "") for doc_id, _ in rows])
 
 
-def test_a_full_cache_starts_afresh():
-    asked = []
-    cache = ChunkCache(lambda chunks: asked.extend(chunks) or [chunk.upper() for chunk in chunks], capacity=300)
-    for chunks in ([b"a", b"b"], [b"b", b"c"], [b"a"]):
-        assert cache(chunks).to_pylist() == [chunk.upper() for chunk in chunks]
-    assert asked == [b"a", b"b", b"c", b"a"]
-
-
 def test_a_tokenizer_that_cannot_be_matched_is_refused():
     spec = json.loads(read_tokenizer(queries.BYTE_TOKENIZER))
     spec["pre_tokenizer"]["add_prefix_space"] = True
