@@ -29,13 +29,14 @@ class Sanitiser:
     """Finds identifiers, and the revealing terms in the documents that hold any identifier.
 
     A term and an entity co-occur in a text where they lie within ``context`` characters. That is
-    evidence once it happens in ``min_support`` different texts, so copies of one text prove nothing.
+    evidence once it happens in ``min_support`` different texts. One is the cautious setting: a term that
+    the corpus has nowhere but beside one address, as a surname may be, singles that address out.
     From a disclosure of ``generalise_from`` a term is generalised, and from ``remove_from`` removed.
     With ``everywhere``, such terms are also sought in the documents without an identifier.
     """
 
-    context: int = 120
-    min_support: int = 3
+    context: int = 60
+    min_support: int = 1
     generalise_from: float = 0.9
     remove_from: float = 0.99
     everywhere: bool = False

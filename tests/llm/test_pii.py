@@ -77,10 +77,12 @@ def revealing_corpus():
     return [*about, "4471 is a number", *(f"ask in room at on day {word}" for word in "abcdefghij" * 20)]
 
 
-def test_disclosure_is_the_share_of_the_entitys_information(spark):
-    texts = revealing_corpus() + ["Zedwick mails z@example.org"] * 5
-    terms = Sanitiser().revealing_terms(frame(spark, list(enumerate(texts))))
-    assert_same_rows(terms, [("quillon", 1.0), ("4471", 1 - math.log(10 / 9) / math.log((len(texts) + 1) / 9))])
+@pytest.mark.parametrize(("min_support", "from_one_text"), [(1, [("zedwick", 1.0)]), (2, [])])
+def test_disclosure_is_the_share_of_the_entitys_information(spark, min_support, from_one_text):
+    texts = revealing_corpus() + ["Zedwick at z@example.org"] * 5
+    terms = Sanitiser(min_support=min_support).revealing_terms(frame(spark, list(enumerate(texts))))
+    partial = 1 - math.log(10 / 9) / math.log((len(texts) + 1) / 9)
+    assert_same_rows(terms, [("quillon", 1.0), ("4471", partial), *from_one_text])
 
 
 @pytest.mark.parametrize(("everywhere", "elsewhere"), [(False, "4471 is a number"), (True, "[NUMBER] is a number")])
