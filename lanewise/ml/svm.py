@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # An intercept is the weight of this constant, which is large so that it goes almost unpenalised.
 _INTERCEPT_SCALE = 100.0
+# The solver stops once its last twenty iterations have gained less than this share of the first loss.
+_TOLERANCE = 1e-3
 
 
 def fit_planes(examples: DataFrame, encoder: Encoder, c: float, max_iterations: int) -> np.ndarray:
@@ -46,6 +48,7 @@ def fit_planes(examples: DataFrame, encoder: Encoder, c: float, max_iterations:
         fitIntercept=False,
         standardization=False,
         maxIter=max_iterations,
+        tol=_TOLERANCE,
     )
     fitted = solver.fit(_contests(points.select("point", "label", "weight"), n_labels))
     if fitted.summary().totalIterations >= max_iterations:

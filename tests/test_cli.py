@@ -86,6 +86,21 @@ def test_inspecting_files_and_tables(run, count):
     assert 300 - count("passed") == count("failed") == sum(not row["weather_condition"] for row in READINGS)
 
 
+def test_comparing_feature_sets(spark, run, home):
+    sets = "--features vehicle_count,road_occupancy_percent: --features :weather_condition,is_weekend"
+    run(f"compare-features --table ~/table {sets} --save ~/sets")
+    scores = spark.read.parquet(str(home / "sets")).orderBy("set_no").collect()
+    assert [(score.n_features, score.is_best) for score in scores] == [(2, True), (6, False)]
+
+
+def test_retiring_days_and_forwarding_scored_rows(run, count):
+    run("ingest --csv ~/csv --table ~/ageing --quarantine ~/q3")
+    run("retire --table ~/ageing --history ~/history --keep-from 2024-02-02")
+    run("score --table ~/ageing --model ~/model --output ~/recent --quarantine ~/q4")
+    run("forward --rows ~/recent --serving ~/forwarded --quarantine ~/q5 --checkpoint ~/c5")
+    assert [count(name) for name in ("history", "ageing", "forwarded")] == [12, 228, 228]
+
+
 def test_following_the_topic_and_taking_a_snapshot(run, count):
     run("follow --job latest-per-location --topic ~/topic --output ~/latest --checkpoint ~/c3")
     run("snapshot --live-table ~/latest --save ~/map")
