@@ -15,7 +15,7 @@ from lanewise.sources.day_folders import Change
 from lanewise.sources.filesystem import Folder
 
 _SUCCESS_MARKER = "_SUCCESS"
-_LOAD = "_load"
+_LOAD = "load"
 _WHOLE_FOLDER = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
