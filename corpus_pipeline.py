@@ -14,7 +14,7 @@ from lanewise.llm import bpe, queries
 from lanewise.llm.jaccard_join import JaccardJoin
 from lanewise.llm.line_dedup import LineDedup
 from lanewise.llm.pretokens import read_tokenizer
-from lanewise.llm.runtime import settle
+from lanewise.llm.runtime import settle, tidy
 from lanewise.llm.tables import read_corpus_table
 from lanewise.session import create_session
 
@@ -53,12 +53,14 @@ STAGES = [
 ]
 
 
+@tidy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, writing each result as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:
