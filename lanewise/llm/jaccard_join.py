@@ -64,7 +64,7 @@ class JaccardJoin:
         texts = documents.select("doc_id", F.col("text").cast("string"))
         sketches = settle(self._shingled(texts, probes_only=True))
         folded = fold_copies(sketches.drop("shingles"), "doc_id")
-        sets = settle(self._sets_of(self._not_isolated(folded, sketches), texts))
+        sets = settle(self._sets_of(settle(self._not_isolated(folded, sketches)), texts))
         members = self._divided(self._neighbourhoods(sets), sets)
         loaded = members.join(sets.select("doc_id", "copies", "shingles"), "doc_id")
         labelled = label_groups(folded, cells.for_each_cell(loaded, self._join_cell(), TALLY_SCHEMA), "doc_id")
