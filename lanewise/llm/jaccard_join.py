@@ -3,6 +3,8 @@
 It is a metric-space join: pivots divide documents into Voronoi regions, those near a boundary are
 copied into windows, and regions and windows are divided again until they can be compared outright.
 Spark does the dividing while a cell is too heavy for a task, and the task does the rest.
+A crowd of near copies cannot be parted, but its core links by the triangle inequality alone, and is
+counted without any comparison.
 
 Unrelated texts are all at distance 1 from each other, so pivots drawn from a whole corpus part
 nothing. The recursion therefore starts from neighbourhoods. Two documents that link share one of their
@@ -22,13 +24,15 @@ from pyspark.sql import functions as F
 from lanewise.llm import cells
 from lanewise.llm.batches import derive, list_array, offsets_of, ranges
 from lanewise.llm.components import TALLY_SCHEMA, fold_copies, label_groups, representatives, tally
-from lanewise.llm.metric_space import JaccardSpace, Sets
+from lanewise.llm.metric_space import JaccardSpace, Sets, deal
 from lanewise.llm.runtime import settle, tidy
 from lanewise.llm.words import Words
 from lanewise.operators.relational import with_group_figures
 
 # A probe holds one shingle in this many beyond those that a linked document may lack.
 _PROBE_MARGIN = 10
+# What is known of a cell: pivots may part it, they cannot, all its pairs link, or they count elsewhere.
+_OPEN, _TIGHT, _LINKED, _COUNTED = range(4)
 
 
 @dataclass(frozen=True)
@@ -65,9 +69,7 @@ class JaccardJoin:
         sketches = settle(self._shingled(texts, probes_only=True))
         folded = fold_copies(sketches.drop("shingles"), "doc_id")
         sets = settle(self._sets_of(settle(self._not_isolated(folded, sketches)), texts))
-        members = self._divided(self._neighbourhoods(sets), sets)
-        loaded = members.join(sets.select("doc_id", "copies", "shingles"), "doc_id")
-        labelled = label_groups(folded, cells.for_each_cell(loaded, self._join_cell(), TALLY_SCHEMA), "doc_id")
+        labelled = label_groups(folded, self._tallies(self._divided(self._neighbourhoods(sets), sets), sets), "doc_id")
         return labelled.select("doc_id", "n_shingles", "component_id", "n_links")
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
@@ -148,22 +150,21 @@ class JaccardJoin:
             "doc_id",
             "n_shingles",
             F.slice("centres", 1, F.col("place")).alias("earlier"),
-            F.lit(True).alias("divisible"),
+            F.lit(_OPEN).alias("state"),
         )
 
     def _divided(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Divide heavy cells by pivots, level by level, and tile those that pivots cannot part."""
+        """Divide heavy cells by pivots, level by level, for as long as that parts them."""
         weight = F.greatest("n_shingles", F.lit(self.task_shingles / self.task_documents))
         finished = []
         for level in range(self.levels + 1):
             weighed = settle(cells.with_slice_counts(members, "doc_id", weight, self.task_shingles))
-            goes_on = F.expr("divisible AND left_slices + right_slices > 2") & F.lit(level < self.levels)
+            goes_on = F.expr(f"state = {_OPEN} AND left_slices + right_slices > 2") & F.lit(level < self.levels)
             finished.append(weighed.where(~goes_on))
             if weighed.where(goes_on).isEmpty():
                 break
             members = self._divide_once(weighed.where(goes_on), sets)
-        tiles = cells.tile(reduce(DataFrame.unionByName, finished), "doc_id")
-        return tiles.select("cell", "side", "doc_id", "earlier")
+        return reduce(DataFrame.unionByName, finished)
 
     def _divide_once(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Deal each cell's members to its regions and windows, a task's load at a time.
@@ -174,28 +175,27 @@ class JaccardJoin:
         passed_on = ["cell", "doc_id", "n_shingles", "earlier"]
 
         def divide(load: pa.Table) -> pa.Table:
-            pivots, _ = space.choose_pivots(Sets.of(load.filter(load["drawn"]).sort_by("doc_id")["shingles"]))
-            own = load.filter(pc.invert(load["drawn"])).sort_by("doc_id")
-            shingles = Sets.of(own["shingles"])
-            distances = np.column_stack([shingles.distances_to(pivot) for pivot in pivots])
-            member, part, side = space.divide(distances, own["side"].to_numpy())
+            sample, own = (load.filter(pc.equal(load["drawn"], drawn)).sort_by("doc_id") for drawn in (True, False))
+            homes, windows, states = _regions(space, sample, own)
+            member, part, side = deal(homes, windows, own["side"].to_numpy())
             copies = {name: own[name].take(member) for name in passed_on}
-            divisible = np.full(len(member), len(pivots) > 1)
-            return pa.table(copies | {"part": part, "side": side.astype(np.int32), "divisible": divisible})
+            new = {"part": part, "side": side, "state": states[part]}
+            return pa.table(copies | {name: values.astype(np.int32) for name, values in new.items()})
 
         lot, n_loads = F.xxhash64("cell", "doc_id"), F.col("left_slices") + F.col("right_slices")
         drawn = (
             members.groupBy("cell", F.pmod(lot, F.lit(self.pivots)))
-            .agg(F.min_by("doc_id", lot).alias("doc_id"), F.max(n_loads).alias("n_loads"))
-            .selectExpr("cell", "doc_id", "explode(sequence(0, n_loads - 1)) AS load", "true AS drawn")
+            .agg(F.min_by(F.struct("doc_id", "earlier"), lot).alias("member"), F.max(n_loads).alias("n_loads"))
+            .selectExpr("cell", "member.*", "explode(sequence(0, n_loads - 1)) AS load", "true AS drawn")
         )
         loads = members.withColumns({"load": F.pmod(lot, n_loads), "drawn": F.lit(False)})
         loads = loads.unionByName(drawn, allowMissingColumns=True).join(sets.select("doc_id", "shingles"), "doc_id")
-        schema = f"{members.select(*passed_on).schema.toDDL()}, part bigint, side int, divisible boolean"
-        parts = loads.groupBy("cell", "load").applyInArrow(divide, schema)
+        schema = f"{members.select(*passed_on).schema.toDDL()}, part int, side int, state int"
+        parts = loads.groupBy("cell", "load").applyInArrow(divide, schema).where(F.col("state") != _COUNTED)
         return parts.withColumn("cell", F.concat_ws("/", "cell", "part")).drop("part")
 
-    def _join_cell(self):
+    def _tallies(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Join each cell in a task, tiling those that are still heavy, or just add up one that all links."""
         space = JaccardSpace(self.percent, self.pivots)
 
         def join(cell: pa.Table) -> pa.Table:
@@ -207,4 +207,31 @@ class JaccardJoin:
                 one, other = one[is_new], other[is_new]
             return tally(cell["doc_id"].to_numpy(), cell["copies"].to_numpy(), one, other)
 
-        return join
+        tiles = cells.tile(members.where(F.col("state") != _LINKED), "doc_id").drop("n_shingles")
+        compared = cells.for_each_cell(tiles.join(sets, "doc_id"), join, TALLY_SCHEMA)
+
+        side, copies = F.col("side"), F.col("copies")
+        linked = members.where(F.col("state") == _LINKED).join(sets.select("doc_id", "copies"), "doc_id")
+        figures = {"parent": F.min("doc_id"), "total": F.sum(copies), "left": F.sum(F.when(side == cells.LEFT, copies))}
+        own_side = F.when(side == cells.BOTH, copies).when(side == cells.LEFT, F.col("left"))
+        n_links = F.coalesce(F.col("total") - own_side, "left")
+        added_up = with_group_figures(linked, ["cell"], "doc_id", figures)
+        return compared.union(added_up.select("doc_id", "parent", n_links))
+
+
+def _regions(space: JaccardSpace, sample: pa.Table, own: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The home regions and windows of some members of a heavy cell, and the state of each pair of regions.
+
+    Where a sample shows that most of the cell needs no comparing, that bulk is a region beside the rest.
+    """
+    drawn, shingles, earlier = Sets.of(sample["shingles"]), Sets.of(own["shingles"]), Sets.of(own["earlier"])
+    met_before = Sets.of(sample["earlier"]).consensus()
+    pivots, _ = space.choose_pivots(drawn)
+    if len(met_before):
+        is_bulk, states = earlier.holding(met_before[0]), [_OPEN, _TIGHT, _TIGHT, _COUNTED]
+    elif len(pivots) == 1:
+        is_bulk, states = space.core(drawn, shingles) & (earlier.sizes == 0), [_TIGHT, _TIGHT, _TIGHT, _LINKED]
+    else:
+        distances = np.column_stack([shingles.distances_to(pivot) for pivot in pivots])
+        return *space.regions(distances), np.full(len(pivots) ** 2, _OPEN)
+    return is_bulk.astype(int), np.ones((len(own), 2), bool), np.array(states)

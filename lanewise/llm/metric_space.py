@@ -19,7 +19,7 @@ from lanewise.llm.cells import BOTH, LEFT, RIGHT, sides_of
 # Bounds are trusted only beyond this rounding error. Closer cases are decided in whole numbers.
 _ROUNDING = 1e-9
 _COLUMNS_PER_PRODUCT = 2048
-_LEAF_PAIRS = 64
+_LEAF_PAIRS = 4096
 _MAX_DEPTH = 3
 
 
@@ -43,6 +43,15 @@ class Sets:
         sizes = self.sizes[chosen]
         return Sets(self.values[ranges(offsets_of(self.sizes)[chosen], sizes)], sizes)
 
+    def consensus(self) -> np.ndarray:
+        """The values that more than half of the sets hold."""
+        values, counts = np.unique(self.values, return_counts=True)
+        return values[2 * counts > len(self)]
+
+    def holding(self, value: int) -> np.ndarray:
+        """Whether each set holds a value."""
+        return np.diff(offsets_of(self.values == value)[offsets_of(self.sizes)]) > 0
+
     def distances_to(self, pivot: np.ndarray) -> np.ndarray:
         """The Jaccard distance of each set, none of them empty, from one sorted set."""
         _, found = self._find_in(pivot)
@@ -103,20 +112,21 @@ class JaccardSpace:
             uncovered &= distances[-1] > 2 * self.radius + _ROUNDING
         return pivots, np.column_stack(distances)
 
-    def divide(self, distances: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Deal a cell's members to regions and windows: each copy's member, new cell and new side.
-
-        Members that link meet in exactly one new cell. Ties for the nearest pivot are dealt in turn.
-        """
+    def regions(self, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each set's nearest pivot, ties dealt in turn, and which pivots' windows it lies in."""
         size, n_pivots = distances.shape
         nearest = distances.min(axis=1, keepdims=True)
         turn = (np.arange(n_pivots) + np.arange(size)[:, None]) % n_pivots
         homes = np.where(distances == nearest, turn, n_pivots).argmin(axis=1)
-        member, towards = np.nonzero(distances <= nearest + 2 * self.radius + _ROUNDING)
-        home, side = homes[member], side[member]
-        side = np.where((side != BOTH) | (home == towards), side, np.where(home < towards, LEFT, RIGHT))
-        cell = np.where(side == RIGHT, towards * n_pivots + home, home * n_pivots + towards)
-        return member, cell, side
+        return homes, distances <= nearest + 2 * self.radius + _ROUNDING
+
+    def core(self, sample: Sets, sets: Sets) -> np.ndarray:
+        """Which sets lie within half the radius of one pivot, and therefore all link with each other.
+
+        The pivot is what most of a sample have in common, as that is nearer to them than any one is.
+        """
+        pivot = sample.consensus()
+        return sets.distances_to(pivot) < self.radius / 2 - _ROUNDING if len(pivot) else np.zeros(len(sets), bool)
 
     def links(self, sets: Sets, side: np.ndarray, depth: int = 0) -> np.ndarray:
         """Every link in a cell, once, as two rows of member positions."""
@@ -125,9 +135,9 @@ class JaccardSpace:
         if len(sets) < 2 or not len(left) or not len(right):
             return found[0]
         pivots, distances = self.choose_pivots(sets)
-        if len(pivots) == 1 or depth == _MAX_DEPTH or (depth and len(left) * len(right) <= _LEAF_PAIRS**2):
+        if len(pivots) == 1 or depth == _MAX_DEPTH or (depth and len(left) * len(right) <= _LEAF_PAIRS):
             return self._verify(sets, distances, left, right)
-        member, cell, new_side = self.divide(distances, side)
+        member, cell, new_side = deal(*self.regions(distances), side)
         order = np.argsort(cell, kind="stable")
         for start, end in pairwise(run_bounds(cell[order])):
             chosen = member[order[start:end]]
@@ -151,3 +161,14 @@ class JaccardSpace:
             linked[block] |= undecided[block] & (100 * shared >= self.percent * union)
         rows, columns = np.nonzero(linked)
         return np.stack([left[rows], right[columns]])
+
+
+def deal(homes: np.ndarray, windows: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal a cell's members to one new cell per pair of regions: each copy's member, cell and side.
+
+    Two members that lie in the windows of each other's region meet in exactly one new cell.
+    """
+    member, towards = np.nonzero(windows)
+    home, side, n_regions = homes[member], side[member], windows.shape[1]
+    side = np.where((side != BOTH) | (home == towards), side, np.where(home < towards, LEFT, RIGHT))
+    return member, np.where(side == RIGHT, towards * n_regions + home, home * n_regions + towards), side

@@ -59,6 +59,15 @@ def test_groups_and_link_counts_equal_brute_force_at_any_task_size(spark, join):
     assert_same_rows(join.groups(frame(spark, rows)), brute_force(rows))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    template, compared = " ".join(invented_words(random.Random(3), 100)), []
+    for_each_cell = cells.for_each_cell
+    monkeypatch.setattr(cells, "for_each_cell", lambda *job: compared.append(job[0].count()) or for_each_cell(*job))
+    crowd = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{template} ', id div 2) AS text")
+    assert_same_rows(JaccardJoin().groups(crowd).drop("doc_id").distinct(), [(97, 0, 19_999)])
+    assert compared == [0]
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     words = [f"w{number}" for number in range(200_000)]
     texts = [words[:14], words[:12], words[50:154], words[50:133], words[1000:], words[1000:160_000], words[2000:]]
