@@ -47,7 +47,9 @@ class LicenseScanner:
         passages = F.when(F.col("text").rlike(f"(?i){self.cues}"), self._passages(F.col("text")))
         rows = settle(files.select("doc_id", "path", passages.alias("passages")))
         rows = rows.withColumn("notice", F.unhex(F.md5(F.to_json("passages"))))
-        own = settle(look_up(rows.drop("passages"), self._best_matches(rows), ["notice"], "doc_id", "left"))
+        speaking, silent = rows.where(F.isnotnull("passages")), rows.where(F.isnull("passages"))
+        matched = look_up(speaking.drop("passages"), self._best_matches(speaking), ["notice"], "doc_id", "left")
+        own = settle(matched).unionByName(silent.drop("passages"), allowMissingColumns=True)
 
         is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
         own = own.withColumns({"directory": _directory(F.col("path")), "is_license_file": is_license_file})
@@ -73,7 +75,7 @@ class LicenseScanner:
     def _best_matches(self, rows: DataFrame) -> DataFrame:
         """The best ``match`` for each distinct ``notice``, which is a list of passages."""
         weights = self._template_weights(rows.sparkSession)
-        notices = rows.where(F.isnotnull("notice")).dropDuplicates(["notice"])
+        notices = rows.dropDuplicates(["notice"])
         passages = notices.select("notice", F.posexplode("passages").alias("number", "passage"))
         frequencies = _term_frequencies(passages, ["notice", "number"])
         rarities = weights.select("term", "idf").distinct()
