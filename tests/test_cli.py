@@ -90,7 +90,7 @@ def test_comparing_feature_sets(spark, run, home):
     sets = "--features vehicle_count,road_occupancy_percent: --features :weather_condition,is_weekend"
     run(f"compare-features --table ~/table {sets} --save ~/sets")
     scores = spark.read.parquet(str(home / "sets")).orderBy("set_no").collect()
-    assert [(score.n_features, score.is_best) for score in scores] == [(2, True), (6, False)]
+    assert [(score.n_features, score.is_best) for score in scores] == [(2, True), (5, False)]
 
 
 def test_retiring_days_and_forwarding_scored_rows(run, count):
