@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.runtime import settle
 from lanewise.llm.words import word_count
-from lanewise.operators.relational import join_nullable, look_up, with_position
+from lanewise.operators.relational import join_nullable, with_position
 
 # Rows that share an id are told apart by a hash of their text.
 _DOCUMENT = ("doc_id", "source", "version")
@@ -84,6 +84,8 @@ class Mixer:
         spans = self._spans(laid_out)
         quotas = settle(self._quotas(spans, math.floor(round(n_words or 0) / self.block_words + 0.5)))
         chosen = quotas.selectExpr("shard", "source", "explode(sequence(first, first + blocks - 1)) AS block")
+        # Spark would take the blocks to be as few as their quotas, and broadcast them.
+        chosen = chosen.hint("merge")
         return Mix(
             laid_out.select(*_DOCUMENT, "size", "source_size", "target"),
             quotas.select("shard", "source", "blocks"),
@@ -134,8 +136,8 @@ class Mixer:
         passes = laid_out.where("size > 0 AND target > 0").selectExpr(
             "*", f"explode(sequence(offset, offset + {self.max_epochs - 1} * source_size, source_size)) AS start"
         )
-        blocks = passes.selectExpr("*", f"explode(sequence(start div {width}, (start + size - 1) div {width})) AS block")
-        return blocks.selectExpr(
+        blocks = F.expr(f"explode(sequence(start div {width}, (start + size - 1) div {width}))")
+        return passes.withColumn("block", blocks).selectExpr(
             *_DOCUMENT,
             "target",
             "block",
