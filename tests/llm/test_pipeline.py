@@ -54,6 +54,25 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, tiny_data, name, stage
         assert all(row["score"] == row["row"] == row["a.b"] == "mine" for row in records(result))
 
 
+@pytest.mark.parametrize("n_rows", [0, 3])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.near_duplicate_documents,
+        queries.quality_scores,
+        queries.source_mix,
+        queries.deduplicated_lines,
+        queries.personal_data,
+    ],
+)
+def test_queries_give_a_row_per_document_when_all_else_is_null(spark, tiny_data, tmp_path, query, n_rows):
+    for name in ("documents.parquet", "labels.parquet"):
+        rows = spark.read.parquet(f"{tiny_data}/{name}").limit(n_rows)
+        nulls = {column: F.lit(None).cast(kind) for column, kind in rows.dtypes if column != "doc_id"}
+        rows.withColumns(nulls).write.parquet(str(tmp_path / name))
+    assert len(records(query(spark, str(tmp_path)))) == n_rows
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tiny_data, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{tiny_data}/{name}").limit(0).write.parquet(str(tmp_path / name))

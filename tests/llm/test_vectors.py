@@ -96,6 +96,12 @@ def test_recall_holds_with_unequal_norms_a_crowded_list_and_many_shards(spark):
     assert_finds_neighbours(tuples(found), range(3000), matrix)
 
 
+def test_vectors_of_one_component_leave_the_second_half_empty(spark):
+    vectors = frame(spark, [(number, [number + 1.0], 0) for number in range(80)], VECTORS)
+    found = MultiIndex.build(vectors).search(vectors.where("vec_id = 0"), k=2)
+    assert_same_rows(found, [(0, 1, 79, 80.0), (0, 2, 78, 79.0)])
+
+
 def test_few_candidates_are_all_returned_with_ties_to_the_lesser_id(spark):
     rows = [(20 * (number + 1), vector, 0, 0) for number, vector in enumerate(UNUSABLE)]
     rows += [(0, [1.0, 1.0], 0, 0), (5, [2.0, 0.0], 0, 0), (3, [0.0, 2.0], 0, 0), (3, [0.0, 2.0], 0, 0)]
