@@ -13,17 +13,25 @@ from lanewise.llm.runtime import ship_package
 
 # Working arrays take some tens of bytes for each byte of text.
 _SLICE_BYTES = 2 << 20
+# Spark holds several copies of a batch outside its heap, so its default of 64 MB costs each core hundreds.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * _SLICE_BYTES
 
 
 def map_batches(
     rows: DataFrame, process: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    """Replace each Arrow batch of ``rows`` with the batches that ``process`` makes of it."""
-    names = rows.columns
+    """Replace each Arrow batch of ``rows`` with the batches that ``process`` makes of it.
+
+    A session that has not chosen a size for its Arrow batches is given a small one.
+    """
+    names, settings = rows.columns, rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from process(batch.rename_columns(names))
+        pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     # Spark would read a dot in a column's name as a path into a struct.

@@ -1,8 +1,11 @@
-"""Settling steps and tidying them away."""
+"""Settling steps, tidying them away, and the size of batches."""
 
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
+
+from lanewise.llm.batches import map_batches
 from lanewise.llm.runtime import settle, tidy
 
 
@@ -23,3 +26,9 @@ def test_a_tidy_job_removes_its_own_steps_and_no_others(spark):
     assert sorted(row.id for row in result.collect()) == [0, 4, 8]
     assert is_stored(given) and not any(map(is_stored, steps))
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+
+
+def test_python_is_handed_long_texts_a_few_megabytes_at_a_time(spark):
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = map_batches(texts, lambda batch: [pa.record_batch({"size": [batch.nbytes]})], "size bigint")
+    assert max(size for (size,) in sizes.collect()) < 5 << 20
