@@ -48,9 +48,10 @@ class Mix:
         Where a source's last block ends inside a document, that copy counts if it is at least half.
         """
         copies = self.taken().where("taken > 0").selectExpr(*_DOCUMENT, "(2 * taken + size) div (2 * size) AS n")
-        key = F.struct("doc_id", "source", F.xxhash64("text").alias("version"))
-        rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
         wanted = settle(copies.select(F.struct(*_DOCUMENT).alias("key"), "n"))
+        # With keys of exactly one type, the grouping reuses the join's shuffle of the texts.
+        key = F.struct("doc_id", "source", F.xxhash64("text")).cast(wanted.schema["key"].dataType)
+        rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
         joined = rows.join(wanted.hint("shuffle_hash"), "key")
         chosen = joined.groupBy("key", "n").agg(F.max_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
         return chosen.select(F.inline(F.array_repeat("row", F.col("n").cast("int"))))
