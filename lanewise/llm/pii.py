@@ -137,10 +137,14 @@ class Sanitiser:
 
     def _term_spans(self, texts: DataFrame, terms: DataFrame) -> DataFrame:
         held = settle(texts.select("version", F.explode(_terms_of(F.col("text"))).alias("term")))
-        risky = settle(look_up(held, terms, ["term"], "version"))
-        words = texts.join(risky, "version", "semi")
-        words = words.select("version", F.posexplode(identifiers.matches_of(F.col("text"), _TERM)))
-        words = _placed(words.select("*", "col.value").where(F.isnotnull("value")), ["version"])
+        listed = F.map_from_entries(F.collect_list(F.struct("term", "disclosure")))
+        risky = settle(look_up(held, terms, ["term"], "version").groupBy("version").agg(listed.alias("risky")))
+        rated = F.transform(
+            identifiers.matches_of(F.col("text"), _TERM),
+            lambda word: word.withField("disclosure", F.try_element_at("risky", F.lower(word["value"]))),
+        )
+        words = texts.join(risky, "version").select("version", F.posexplode(rated))
+        found = _placed(words.select("*", "col.value", "col.disclosure"), ["version"]).where(F.isnotnull("disclosure"))
         value = F.col("value")
         replacement = (
             F.when(F.col("disclosure") >= self.remove_from, "")
@@ -148,7 +152,6 @@ class Sanitiser:
             .when(value.rlike(r"^\p{Lu}"), "[NAME]")
             .otherwise("[TERM]")
         )
-        found = words.withColumn("term", F.lower(value)).join(risky, ["version", "term"])
         rank = F.lit(SPAN_KINDS.index("term")).alias("rank")
         return found.select("version", rank, "start", "end", replacement.alias("replacement"))
 
