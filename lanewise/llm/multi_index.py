@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.execution import cores
 from lanewise.llm import cells
 from lanewise.llm.batches import list_array, map_batches, run_bounds
 from lanewise.llm.runtime import settle, tidy
@@ -31,6 +32,7 @@ _ENTRIES_PER_LIST = 32
 _LLOYD_STEPS = 12
 _SCORES_AT_ONCE = 1 << 22
 _WALKS_AT_ONCE = 64
+_SHARDS_PER_CORE = 4
 # A matrix product may round differently from the plain sum, by at most this share of |query| |entry|.
 _ROUNDING = 1e-12
 _MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double, code int"
@@ -150,7 +152,8 @@ class MultiIndex:
         queries = settle(_one_per_id(queries).withColumn("embedding", F.slice("embedding", 1, dimensions)))
         trial = _sample(queries, queries.count(), trial_queries)
         task_rows = max(2, task_values // max(1, dimensions))
-        lists_per_shard = max(1, task_rows * len(self.list_sizes) // max(1, 2 * int(self.list_sizes.sum())))
+        n_shards = max(_SHARDS_PER_CORE * cores(queries.sparkSession), 2 * int(self.list_sizes.sum()) // task_rows)
+        lists_per_shard = math.ceil(len(self.list_sizes) / n_shards)
 
         visits = settle(self._visits(queries, self._calibrated_budget(trial, k, recall), lists_per_shard))
         filed = self.entries.selectExpr(
@@ -204,7 +207,9 @@ class MultiIndex:
                 visits = block.take(owners[bounds[:-1]]).append_column("cell", pa.array(shards[bounds[:-1]]))
                 yield visits.append_column("codes", list_array(codes, bounds))
 
-        return map_batches(queries, route, f"{queries.schema.toDDL()}, cell bigint, codes array<int>")
+        # A walk costs far more than its query's bytes suggest.
+        dealt = queries.repartition(cores(queries.sparkSession), "vec_id")
+        return map_batches(dealt, route, f"{queries.schema.toDDL()}, cell bigint, codes array<int>")
 
 
 @dataclass(frozen=True)
