@@ -22,6 +22,8 @@ from lanewise.operators.relational import join_nullable, with_group_figures
 
 # Rows that share an id are told apart by a hash of their text.
 _DOCUMENT = ("doc_id", "version")
+# Copies of a text differ in their ids, and rows without an id in their texts, so salts come from both.
+_SPREAD_BY = "struct(doc_id, version)"
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,10 @@ class LineDedup:
     def repeated_lines(self, documents: DataFrame) -> DataFrame:
         """For each document with repeats: its ``doc_id``, ``version`` and ``repeated`` line numbers."""
         fingerprints = settle(self._fingerprints(documents))
-        matched = with_group_figures(fingerprints, ["fingerprint"], "version", {"n": F.count("*")}, "n > 1")
+        matched = with_group_figures(fingerprints, ["fingerprint"], _SPREAD_BY, {"n": F.count("*")}, "n > 1")
         extended = settle(self._extend(matched))
         place = F.struct(*_DOCUMENT, "first_line")
-        compared = with_group_figures(extended, ["content"], "version", {"earliest": F.min(place)})
+        compared = with_group_figures(extended, ["content"], _SPREAD_BY, {"earliest": F.min(place)})
         repeats = compared.where(place != F.col("earliest"))
         lines = repeats.select(*_DOCUMENT, F.explode(F.sequence("first_line", "last_line")).alias("line"))
         return lines.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("repeated"))

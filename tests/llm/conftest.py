@@ -5,6 +5,16 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+# With these, Spark marks every join in which one task gets five times its share, however small the rows.
+SKEW_DETECTION = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+}
+
 
 @pytest.fixture
 def assert_no_python(monkeypatch, capsys):
@@ -22,3 +32,25 @@ def assert_no_python(monkeypatch, capsys):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return check
+
+
+@pytest.fixture
+def assert_no_hot_join(monkeypatch, capsys, settings):
+    """Check that no join of a result, or of a step written on the way to it, sends a crowd to one task."""
+    write = DataFrameWriter.parquet
+
+    def run_and_explain(rows):
+        rows.collect()
+        rows.explain()
+
+    def record(writer, *args, **options):
+        run_and_explain(writer._df)
+        write(writer, *args, **options)
+
+    def check(result):
+        run_and_explain(result)
+        assert not re.findall(r".*skew=true.*", capsys.readouterr().out)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with settings(SKEW_DETECTION):
+        yield check

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.execution import small_table
@@ -54,3 +55,7 @@ def least_reachable(neighbours: dict[int, set[int]]) -> dict[int, int]:
                 least[node] = start
                 waiting.extend(neighbours[node])
     return least
+
+
+def copies_of(spark: SparkSession, text: str, count: int) -> DataFrame:
+    return spark.range(count, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))

@@ -7,7 +7,7 @@ import pytest
 from lanewise.llm import queries
 from lanewise.llm.line_dedup import LineDedup
 from tests.compare import assert_same_rows, tuples
-from tests.llm.corpora import ODD_TEXTS, frame, invented_words, stored
+from tests.llm.corpora import ODD_TEXTS, copies_of, frame, invented_words, stored
 
 SPACE = " \t\r\x0b\x0c"
 
@@ -66,3 +66,9 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, run, 1, "x"), (None, run, 2, "y"), (4, f"{run}\nd", 3, None), (5, run, 4, "z"), (6, None, 5, "")]
     documents = frame(spark, rows, "doc_id bigint, text string, repeated int, lines string")
     assert_same_rows(LineDedup().keep_new_text(documents), [*rows[:2], (4, "d", 3, None), rows[4]])
+
+
+def test_a_crowd_of_exact_copies_is_shared_among_tasks(spark, assert_no_hot_join):
+    result = LineDedup().keep_new_text(copies_of(spark, "a\nb\nc", 10_000))
+    assert_same_rows(result, [(0, "a\nb\nc")])
+    assert_no_hot_join(result)
