@@ -7,13 +7,13 @@ order gives every shard whole-number quotas, so that any number of leading shard
 right proportions. Only built-in functions are used, and no source is ever gathered in one task.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions.numbers import total
 from lanewise.llm.runtime import settle
 from lanewise.llm.words import word_count
 from lanewise.operators.relational import join_nullable, with_position
@@ -61,7 +61,8 @@ class Mix:
 class Mixer:
     """Mixes ``volume`` times the words of a corpus, using no document more than ``max_epochs`` times.
 
-    A source's words miss its target by about one block of ``block_words``. A shard has ``shard_blocks``.
+    A source's words miss its target by about one block. A block has ``block_words``, or as many as still
+    give the mix ``min_blocks``, and a shard has ``shard_blocks``.
     """
 
     volume: float = 1.5
@@ -69,6 +70,7 @@ class Mixer:
     block_words: int = 128
     shard_blocks: int = 8192
     seed: int = 42
+    min_blocks: int = 4096
 
     def mix(self, documents: DataFrame, weights: DataFrame) -> Mix:
         """Share the volume among sources by the ``weight`` that ``weights`` gives each ``source``.
@@ -80,10 +82,14 @@ class Mixer:
         measures = [F.xxhash64("text").alias("version"), word_count("text").alias("size")]
         sized = settle(documents.select("doc_id", "source", *measures).distinct())
         sources = self._with_targets(sized, weights)
-        n_documents, n_words = sources.agg(F.sum("n_documents"), F.sum("target")).first()
-        laid_out = settle(self._lay_out(sized, sources, n_documents or 0))
-        spans = self._spans(laid_out)
-        quotas = settle(self._quotas(spans, math.floor(round(n_words or 0) / self.block_words + 0.5)))
+        n_documents, n_words = sources.agg(total("n_documents"), total("source_size")).first()
+        n_taken = int(n_words * min(self.volume, self.max_epochs))
+        width = min(self.block_words, max(1, n_taken // self.min_blocks))
+        # Decimals add up alike in any order.
+        (claimed,) = sources.agg(F.sum(self._claim(width).cast("decimal(38, 6)"))).first()
+        laid_out = settle(self._lay_out(sized, sources, n_documents))
+        spans = self._spans(laid_out, width)
+        quotas = settle(self._quotas(spans, (2 * round(claimed or 0) + width) // (2 * width)))
         chosen = quotas.selectExpr("shard", "source", "explode(sequence(first, first + blocks - 1)) AS block")
         # Spark would take the blocks to be as few as their quotas, and broadcast them.
         chosen = chosen.hint("merge")
@@ -131,16 +137,24 @@ class Mixer:
         joined = join_nullable(drawn.withColumn("before", before), lanes, ["source", "lane"])
         return joined.selectExpr(*_DOCUMENT, "size", "source_size", "target", "start + before AS offset")
 
-    def _spans(self, laid_out: DataFrame) -> DataFrame:
+    def _claim(self, width: int) -> Column:
+        """The words that a source bids for. One that is used up pays a whole block for its short last one.
+
+        A source of less than half a block would otherwise get no place at all.
+        """
+        target = F.col("target")
+        is_used_up = target >= F.col("source_size") * self.max_epochs
+        return F.when(is_used_up, F.ceil(target / width) * width).otherwise(target)
+
+    def _spans(self, laid_out: DataFrame, width: int) -> DataFrame:
         """Cut every pass over every document at the edges of its source's blocks."""
-        width = self.block_words
         passes = laid_out.where("size > 0 AND target > 0").selectExpr(
             "*", f"explode(sequence(offset, offset + {self.max_epochs - 1} * source_size, source_size)) AS start"
         )
         blocks = F.expr(f"explode(sequence(start div {width}, (start + size - 1) div {width}))")
-        return passes.withColumn("block", blocks).selectExpr(
+        return passes.withColumn("claim", self._claim(width)).withColumn("block", blocks).selectExpr(
             *_DOCUMENT,
-            "target",
+            "claim",
             "block",
             f"block * {width} >= start AS opens_block",
             f"greatest(block * {width} - start, 0) AS first_word",
@@ -149,7 +163,7 @@ class Mixer:
 
     def _quotas(self, spans: DataFrame, n_blocks: int) -> DataFrame:
         """Deal the ``n_blocks`` highest quotients to shards in order. Ties go to the first source."""
-        bids = spans.where("opens_block").selectExpr("source", "block", "target / (2 * block + 1) AS quotient")
+        bids = spans.where("opens_block").selectExpr("source", "block", "claim / (2 * block + 1) AS quotient")
         order = [F.desc("quotient"), F.asc_nulls_last("source"), F.asc("block")]
         seats = with_position(bids.withColumn("house", F.lit(0)), "house", order, "seat")
         shard = F.expr(f"seat div {self.shard_blocks}").alias("shard")

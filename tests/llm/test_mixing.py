@@ -1,5 +1,6 @@
 """Source mixing, against water-filling and seat-by-seat apportionment."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -34,6 +35,10 @@ def targets_of(rows):
             del weights[source]
 
 
+def block_width(targets):
+    return min(128, max(1, sum(targets.values()) // 4096))
+
+
 def lopsided_corpus():
     chance = random.Random(6)
     sources = ["hot"] * 150 + ["B", "a", "é", "～", "😀", None] * 25 + ["tiny"]
@@ -51,7 +56,7 @@ def assert_follows_targets(result, rows):
         assert row["target"] == pytest.approx(float(targets[source]))
         assert 0 <= row["taken"] <= 2 * row["size"]
         taken[source] += row["taken"]
-    assert all(abs(taken[source] - target) <= 2 * 128 for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 2 * block_width(targets) for source, target in targets.items())
 
 
 def test_the_query_meets_its_targets_and_runs_no_python(spark, sample_data, assert_no_python):
@@ -67,16 +72,31 @@ def test_every_shard_gets_the_next_highest_quotients_in_any_partitioning(spark):
     assert_follows_targets(records(mix.taken()), rows)
 
     sizes, targets = targets_of(rows)
-    seats, quotas = Counter(), Counter()
-    for seat in range(round(sum(targets.values()) / 128)):
-        bidding = [source for source in in_order(sizes) if 128 * seats[source] < 2 * sizes[source]]
-        winner = max(bidding, key=lambda source: float(targets[source]) / (2 * seats[source] + 1))
+    width, seats, quotas = block_width(targets), Counter(), Counter()
+    capped = [source for source in sizes if targets[source] == 2 * sizes[source]]
+    claims = targets | {source: width * math.ceil(targets[source] / width) for source in capped}
+    for seat in range(math.floor(sum(claims.values()) / width + 0.5)):
+        bidding = [source for source in in_order(sizes) if width * seats[source] < 2 * sizes[source]]
+        winner = max(bidding, key=lambda source: float(claims[source]) / (2 * seats[source] + 1))
         seats[winner] += 1
         quotas[seat // 50, winner] += 1
     assert_same_rows(mix.quotas, [(*key, blocks) for key, blocks in quotas.items()])
     assert_same_rows(queries.standard_mix(frame(spark, rows[::-1], SOURCED).repartition(7)).taken(), mix.taken())
 
 
+def test_sources_shorter_than_a_block_are_not_lost_beside_large_ones(spark):
+    large = [(number, "w " * 4000, f"large {number % 3}") for number in range(100)]
+    small = [(100 + size, "w " * size, f"small {size}") for size in (1, 5, 20, 31, 70)]
+    result = records(queries.standard_mix(frame(spark, large + small, SOURCED)).taken())
+    assert_follows_targets(result, large + small)
+    assert sorted(row["taken"] for row in result if row["doc_id"] >= 100) == [2, 10, 40, 62, 140]
+
+
+def test_a_corpus_of_a_few_words_meets_its_targets_too(spark):
+    rows = [(number, "w " * (3 + number), "abcd"[number % 4]) for number in range(10)]
+    assert_follows_targets(records(queries.standard_mix(frame(spark, rows, SOURCED)).taken()), rows)
+
+
 def test_a_sample_repeats_whole_rows_and_keeps_their_columns(spark):
     rows = [(1, "a b", "x", "p"), (1, "a b", "x", "p"), (2, "c d", "y", "q"), (3, "e f", "unweighted", "r")]
     documents = frame(spark, [*rows, (4, None, "x", "s")], f"{SOURCED}, size string")
