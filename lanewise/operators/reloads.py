@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.readings import any_of, has
 from lanewise.functions.times import start_of_day, stated_date, timestamp_to_date
+from lanewise.operators.relational import each_salt, salt_of
 from lanewise.schema import DATE_PARTS, LABEL, LOCATION, MEASURES
 
 # Two rows are versions of the same reading if they agree in these columns.
@@ -50,11 +51,14 @@ def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Put ``winners``, one per identity, in the place of all stored rows of that identity.
 
     A winner's ``outcome`` is ``replaced`` or ``added``. Stored rows that stay keep what they had.
+    The rows of a much repeated reading are salted by their numbers, or by their values if they have none.
     """
-    identity = list(IDENTITY)
-    known = stored.select(*identity).distinct().withColumn("outcome", F.lit("replaced"))
-    merged = winners.join(known, identity, "left").fillna({"outcome": "added"})
-    kept = stored.join(winners.select(*identity), identity, "left_anti")
+    salted = stored.withColumn("_salt", salt_of("obs_id" if "obs_id" in stored.columns else "*"))
+    known = salted.groupBy(*IDENTITY).agg(F.bit_or("_salt").alias("_salts"))
+    matched = winners.join(known, list(IDENTITY), "left")
+    replaced = matched.where(has("_salts")).select(*IDENTITY, each_salt("_salts").alias("_salt"))
+    kept = salted.join(replaced, [*IDENTITY, "_salt"], "left_anti").drop("_salt")
+    merged = matched.withColumn("outcome", F.when(has("_salts"), "replaced").otherwise("added")).drop("_salts")
     return kept.unionByName(merged, allowMissingColumns=True)
 
 

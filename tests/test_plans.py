@@ -14,10 +14,7 @@ from lanewise.sources.dataset import read_table
 REPORT_AREAS = {area.__name__ for area in (dashboard, monitoring, places, traffic)}
 REPORTS = {name: query for name, query in all_queries().items() if query.__module__ in REPORT_AREAS}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-EAGER_SKEW_SPLITTING = NO_BROADCAST | {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-}
+NO_ADAPTIVE_HELP = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}
 
 
 def plan_of(rows, capsys):
@@ -91,17 +88,20 @@ def mostly_copies(spark):
     )
 
 
-def test_the_upsert_splits_a_much_repeated_reading(settings, capsys, mostly_copies):
-    with settings(EAGER_SKEW_SPLITTING):
-        result = reloads.upsert(mostly_copies, mostly_copies.where("obs_id = 5"))
-        assert len(result.collect()) == 60_000
-        assert "skew=true" in plan_of(result, capsys)
+def rows_per_task(rows):
+    return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_the_upsert_splits_a_much_repeated_reading(settings, mostly_copies):
+    with settings(NO_ADAPTIVE_HELP):
+        per_task = rows_per_task(reloads.upsert(mostly_copies, mostly_copies.where("obs_id = 5")))
+        assert sum(per_task) == 60_000 and max(per_task) < 30_000
+        assert reloads.upsert(mostly_copies, mostly_copies.where("obs_id = 500")).count() == 101
 
 
 def test_copies_of_an_accident_are_shared_evenly_among_tasks(settings, mostly_copies):
-    with settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        impact = timelines.speed_around_accidents(mostly_copies)
-        per_task = [n for _, n in impact.groupBy(F.spark_partition_id()).count().collect()]
+    with settings(NO_ADAPTIVE_HELP):
+        per_task = rows_per_task(timelines.speed_around_accidents(mostly_copies))
     assert sum(per_task) == 60_000 and max(per_task) < 30_000
 
 
