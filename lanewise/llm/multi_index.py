@@ -25,6 +25,7 @@ from lanewise.execution import cores
 from lanewise.llm import cells
 from lanewise.llm.batches import list_array, map_batches, run_bounds
 from lanewise.llm.runtime import settle, tidy
+from lanewise.llm.sampling import draw_at_most
 from lanewise.llm.vectors import is_usable, matrix_of
 
 _MAX_CENTROIDS = 1024
@@ -118,7 +119,8 @@ class MultiIndex:
         """
         rows = settle(_one_per_id(vectors))
         n_rows, dimensions = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        sample = matrix_of(_sample(rows, n_rows, sample_rows)["embedding"], dimensions or 0)
+        drawn = draw_at_most(rows, ["vec_id"], n_rows, sample_rows).toArrow()
+        sample = matrix_of(drawn["embedding"], dimensions or 0)
         centroids = min(_MAX_CENTROIDS, math.ceil(math.sqrt(n_rows / _ENTRIES_PER_LIST)))
         codebooks = Codebooks.fit(sample, centroids)
 
@@ -150,7 +152,7 @@ class MultiIndex:
         """
         dimensions = self.codebooks.dimensions
         queries = settle(_one_per_id(queries).withColumn("embedding", F.slice("embedding", 1, dimensions)))
-        trial = _sample(queries, queries.count(), trial_queries)
+        trial = draw_at_most(queries, ["vec_id"], queries.count(), trial_queries).toArrow()
         task_rows = max(2, task_values // max(1, dimensions))
         n_shards = max(_SHARDS_PER_CORE * cores(queries.sparkSession), 2 * int(self.list_sizes.sum()) // task_rows)
         lists_per_shard = math.ceil(len(self.list_sizes) / n_shards)
@@ -227,12 +229,6 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
 
 
-def _sample(rows: DataFrame, n_rows: int, wanted: int) -> pa.Table:
-    """At most ``wanted`` rows in the order of their hashes. Tasks send little more than that in all."""
-    lot = F.pmod(F.xxhash64("vec_id", F.lit(wanted)), F.lit(max(1, n_rows)))
-    return rows.where(lot < 2 * wanted + 16).orderBy(lot, "vec_id").limit(wanted).toArrow()
-
-
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     blocks = np.array_split(points, 1 + len(points) * len(centroids) // _SCORES_AT_ONCE)
     half_norms = (centroids**2).sum(axis=1) / 2

@@ -2,7 +2,7 @@
 
 Good prose forms one narrow cloud of statistics, and junk strays from it in many directions. Giving each
 class its own covariance draws the closed boundary that this calls for. Fitting needs only each class's
-moments, which Spark sums over all labelled documents.
+moments, which Spark sums over the labelled documents where they lie.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.batches import derive, list_array, map_batches, slices
+from lanewise.llm.batches import derive, map_batches, slices
+from lanewise.llm.sampling import draw_at_most
 from lanewise.llm.text_statistics import STATISTICS, text_statistics
 
 _WIDTH = len(STATISTICS)
@@ -51,22 +52,27 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, pooling: float = 0.1, ridge: float = 0.02
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        pooling: float = 0.1,
+        ridge: float = 0.02,
+        max_examples: int = 100_000,
     ) -> "QualityModel":
         """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
+        At most ``max_examples`` labels are used, drawn by hash. That bound lets them be broadcast, so no
+        text is shuffled and none without a label is measured.
+
         Each class's covariance is shrunk by the share ``pooling`` towards the pooled one, and further
         if it has few examples. Then ``ridge`` is added to its diagonal, which keeps it invertible.
         Other labels and null ids are ignored. A repeated label counts once, and a document with both
         labels counts for both classes.
         """
-
-        def describe(texts: pa.Array) -> list[pa.Array]:
-            return [list_array(text_statistics(texts).ravel(), _WIDTH * np.arange(len(texts) + 1))]
-
-        described = derive(documents.select("doc_id", "text"), "text", "statistics array<double>", describe)
-        known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
-        moments = _moments(described.join(known.distinct(), "doc_id"))
+        usable = labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
+        known = usable.select("doc_id", F.col("quality").cast("int")).distinct()
+        drawn = draw_at_most(known, known.columns, known.count(), max_examples)
+        moments = _moments(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
         counts, sums, products = moments[:, 0, 0], moments[:, 0, 1:], moments[:, 1:, 1:]
         means = sums / np.maximum(counts, 1)[:, None]
         scatters = products - sums[:, :, None] * means[:, None, :]
@@ -117,12 +123,12 @@ def _moments(examples: DataFrame) -> np.ndarray:
     side = _WIDTH + 1
 
     def summarise(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        statistics = batch["statistics"].flatten().to_numpy().reshape(-1, _WIDTH)
+        statistics = np.vstack([text_statistics(piece["text"]) for piece in slices(batch, "text")])
         rows, quality = np.column_stack([np.ones(len(batch)), statistics]), batch["quality"].to_numpy()
         sums = np.concatenate([(own.T @ own).ravel() for own in (rows[quality == 0], rows[quality == 1])])
         yield pa.record_batch([np.arange(len(sums)), sums], ["slot", "total"])
 
-    partial = map_batches(examples.select("quality", "statistics"), summarise, "slot bigint, total double")
+    partial = map_batches(examples.select("quality", "text"), summarise, "slot bigint, total double")
     totals = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
     moments = np.zeros(2 * side * side)
     moments[totals["slot"].to_numpy()] = totals["total"].to_numpy()

@@ -35,6 +35,18 @@ def test_held_out_labels_have_no_influence(spark, tiny_data, tmp_path):
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), queries.quality_scores(spark, tiny_data))
 
 
+def test_a_bounded_fit_draws_the_same_examples_in_any_partitioning(spark):
+    chance = random.Random(2)
+    rows = [(number, " ".join(invented_words(chance, 5 + number))) for number in range(100)]
+    documents, labels = frame(spark, rows), frame(spark, [(number, number % 2) for number in range(60)], LABELS)
+    assert QualityModel.fit(documents, labels).good.mean == pytest.approx(
+        text_statistics(pa.array([text for _, text in rows[1:60:2]])).mean(axis=0)
+    )
+    one, other = (QualityModel.fit(documents, own, max_examples=11) for own in (labels, labels.repartition(5)))
+    assert 11 * one.good.prior == pytest.approx(round(11 * one.good.prior))
+    assert one.good.prior == other.good.prior and one.good.mean == pytest.approx(other.good.mean)
+
+
 def test_the_cholesky_factor_gives_the_gaussian_log_density():
     chance = np.random.default_rng(0)
     points, mean, covariance = chance.normal(size=(9, 4)), chance.normal(size=4), np.cov(chance.normal(size=(4, 30)))
