@@ -4,8 +4,10 @@ Unit vectors at distance ``d`` differ on a Gaussian projection by a normal varia
 near vectors fall into each other's window on almost every projection and unrelated ones on few, and
 the binomial law says how many collisions to demand for a given recall (Huang et al., 2015).
 
-To share out the work, further projections cut each label into overlapping halves until its cells fit
-a task. A cell that stays heavy, such as a crowd of near copies, is tiled.
+To share out the work, random planes through the origin cut each label into cells that fit a task. A
+plane parts two vectors with a chance in proportion to their angle (Charikar, 2002), whatever the other
+vectors are, so the label is divided several times over until near pairs are sure enough to meet. A cell
+that stays heavy, such as a crowd of near copies, is tiled.
 """
 
 import math
@@ -19,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm import cells
-from lanewise.llm.batches import map_batches
+from lanewise.llm.batches import list_array, map_batches, offsets_of
 from lanewise.llm.components import TALLY_SCHEMA, fold_copies, label_groups, representatives, tally
 from lanewise.llm.runtime import settle, tidy
 from lanewise.llm.vectors import is_usable, matrix_of, unit_rows
 from lanewise.operators.relational import look_up
 
 _COUNTING, _CUTTING = 0, 1
-_MAX_CUTS = 48
+_MAX_CUTS = 64
+# The corners between the planes are hashed to this many cells per task load, so that few cells are tiny.
+_CELLS_PER_LOAD = 16
 _QUERIES_AT_ONCE = 128
 
 
@@ -62,6 +66,23 @@ class EmbeddingDedup:
         chances = [math.comb(total, n) * hit**n * (1 - hit) ** (total - n) for n in range(total)]
         return int(np.searchsorted(np.cumsum(chances), (1 - self.recall) / 2, side="right"))
 
+    def plan(self, n_vectors: float, mean_cosine: float) -> tuple[int, int]:
+        """The cheapest way to share out a label: the planes in a division, and the number of divisions.
+
+        More planes make lighter cells but part more near pairs, which takes more divisions to make up for.
+        All divisions together lose no more than half of the pairs that ``recall`` lets go.
+        """
+
+        def divisions(cuts: int) -> int:
+            together = _same_side(self.threshold) ** cuts
+            return math.ceil(math.log((1 - self.recall) / 2) / math.log1p(-together)) if cuts else 1
+
+        def cost(cuts: int) -> float:
+            return divisions(cuts) * (1 + n_vectors * _same_side(mean_cosine) ** cuts / self.task_rows)
+
+        cuts = min(range(_MAX_CUTS + 1), key=cost)
+        return cuts, divisions(cuts)
+
     @tidy
     def groups(self, vectors: DataFrame) -> DataFrame:
         """One row per ``vec_id``, with ``n_links``, ``component_id`` and ``kept``.
@@ -82,7 +103,7 @@ class EmbeddingDedup:
             one, other = np.hstack(list(self._links(cell)))
             return tally(cell["vec_id"].to_numpy(), cell["copies"].to_numpy(), one, other)
 
-        weighed = cells.with_slice_counts(settle(self._cut(distinct)), "vec_id", F.lit(1), self.task_rows)
+        weighed = cells.with_slice_counts(self._divide(distinct), "vec_id", F.lit(1), self.task_rows)
         members = cells.tile(weighed, "vec_id").join(distinct.drop("label"), "vec_id")
         labelled = label_groups(folded, cells.for_each_cell(members, compare, TALLY_SCHEMA), "vec_id")
         return labelled.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
@@ -90,70 +111,50 @@ class EmbeddingDedup:
     def _directions(self, purpose: int, dimensions: int, count: int) -> np.ndarray:
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, count))
 
-    def _overlap(self, cuts: int) -> float:
-        """How far halves must reach past a cut for ``cuts`` of them to part few enough near pairs.
-
-        Projections of unit vectors are about standard normal. A pair is parted when it spans the whole
-        overlap, for which the chance is the density at the cut times the mean excess of its spread.
-        """
-        normal, spreads = NormalDist(), 0.0
-        while True:
-            excess = normal.pdf(spreads) - spreads * normal.cdf(-spreads)
-            if cuts * 2 * normal.pdf(0) * self.radius * excess <= (1 - self.recall) / 2:
-                return spreads * self.radius / 2
-            spreads += 0.05
-
-    def _plan_cuts(self, n_vectors: int) -> tuple[int, float]:
-        """The number of cuts that bring a label down to a task's load, and their overlap.
-
-        Cutting stops where a half keeps so much that tiling would copy fewer vectors.
-        """
-        for cuts in range(_MAX_CUTS):
-            overlap = self._overlap(cuts)
-            kept = NormalDist().cdf(overlap)
-            if n_vectors * kept**cuts <= self.task_rows or 2 * kept**2 > 1:
-                break
-        return cuts, overlap
-
-    def _cut(self, distinct: DataFrame) -> DataFrame:
-        """Deal vectors to cells, each named by its label's least id and a bit per cut.
-
-        A vector near a cut goes to both sides. ``echo`` marks the cuts at which a row is the upper
-        copy, so that two vectors that were both copied are compared on the lower side only.
-        """
+    def _homes(self, units: np.ndarray, n_vectors: np.ndarray, mean_cosines: np.ndarray) -> pa.ListArray:
+        """Each vector's cell in each division of its label, given that label's figures."""
+        labels, label_of = np.unique(np.column_stack([n_vectors, mean_cosines]), axis=0, return_inverse=True)
+        cuts, divisions = np.array([self.plan(*label) for label in labels])[label_of.ravel()].T
+        lots = np.random.default_rng(self.seed).integers(1 << 56, size=_MAX_CUTS)
+        applies, n_cells = np.arange(_MAX_CUTS) < cuts[:, None], _CELLS_PER_LOAD * n_vectors // self.task_rows + 1
+        homes = np.empty((len(units), divisions.max()), np.int32)
+        for division in range(homes.shape[1]):
+            is_above = units @ self._directions(_CUTTING + division, units.shape[1], _MAX_CUTS) > 0
+            homes[:, division] = (is_above & applies) @ lots % n_cells
+        return list_array(homes[np.arange(homes.shape[1]) < divisions[:, None]], offsets_of(divisions))
+
+    def _divide(self, distinct: DataFrame) -> DataFrame:
+        """Deal each vector to a cell per division, with its ``earlier`` cells, where its pairs count first."""
 
         def place(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            offsets = unit_rows(matrix_of(batch["embedding"])) - matrix_of(batch["centre"])
-            heights = offsets @ self._directions(_CUTTING, offsets.shape[1], _MAX_CUTS)
-            sizes, size_of = np.unique(batch["n_vectors"].to_numpy(), return_inverse=True)
-            cuts, overlap = np.array([self._plan_cuts(size) for size in sizes])[size_of].T
-            member = np.arange(len(batch))
-            corner, echo = np.zeros((2, len(batch)), np.int64)
-            for cut in range(int(cuts.max())):
-                height, applies = heights[member, cut], cut < cuts[member]
-                near = applies & (np.abs(height) <= overlap[member])
-                corner[applies & ~near & (height > 0)] |= 1 << cut
-                member = np.concatenate([member, member[near]])
-                corner, echo = (np.concatenate([bits, bits[near] | 1 << cut]) for bits in (corner, echo))
-            copies = batch.select(["vec_id", "family"]).take(member)
-            yield copies.append_column("corner", pa.array(corner)).append_column("echo", pa.array(echo))
+            figures = (batch[name].to_numpy() for name in ("n_vectors", "mean_cosine"))
+            homes = self._homes(unit_rows(matrix_of(batch["embedding"])), *figures)
+            yield batch.select(["vec_id", "family"]).append_column("homes", homes)
 
         sized = distinct.withColumn("dimensions", F.size("embedding"))
-        centred = look_up(sized, settle(_families(sized)), ["label", "dimensions"], "vec_id")
-        inputs = centred.select("vec_id", "embedding", "family", "centre", "n_vectors")
-        placed = map_batches(inputs, place, "vec_id bigint, family bigint, corner bigint, echo bigint")
-        cell = F.concat_ws("/", "family", "corner")
-        return placed.select(cell.alias("cell"), F.lit(cells.BOTH).alias("side"), "vec_id", "echo")
+        described = look_up(sized, settle(_families(sized)), ["label", "dimensions"], "vec_id")
+        inputs = described.select("vec_id", "embedding", "family", "n_vectors", "mean_cosine")
+        placed = settle(map_batches(inputs, place, "vec_id bigint, family bigint, homes array<int>"))
+        return placed.select("*", F.posexplode("homes").alias("division", "home")).select(
+            F.concat_ws("/", "family", "division", "home").alias("cell"),
+            F.lit(cells.BOTH).alias("side"),
+            "vec_id",
+            F.slice("homes", 1, F.col("division")).alias("earlier"),
+        )
 
     def _links(self, cell: pa.Table) -> Iterator[np.ndarray]:
-        """The verified links of one cell, as two rows of member positions."""
-        units, echo = unit_rows(matrix_of(cell["embedding"])), cell["echo"].to_numpy()
+        """The verified links that no earlier cell has found, as two rows of member positions."""
+        units = unit_rows(matrix_of(cell["embedding"]))
+        earlier = np.ascontiguousarray(matrix_of(cell["earlier"]).T, np.int32)
         left, right = cells.sides_of(cell["side"].to_numpy())
         needed = self.collisions_needed
         for queries, collisions in self._count_collisions(units, left, right):
-            rows, columns = np.nonzero(collisions >= needed)
+            passes = collisions >= needed
+            for homes in earlier:
+                passes &= homes[queries, None] != homes[right]
+            rows, columns = np.nonzero(passes)
             one, other = queries[rows], right[columns]
-            is_new = (echo[one] & echo[other] == 0) & ((one < other) | (left[0] != right[0]))
+            is_new = (one < other) | (left[0] != right[0])
             partners, column = np.unique(other, return_inverse=True)
             cosines = (units[queries] @ units[partners].T)[rows, column]
             yield np.stack([one, other])[:, is_new & (cosines >= self.threshold)].astype(np.int32)
@@ -182,15 +183,20 @@ class EmbeddingDedup:
             yield queries, collisions
 
 
+def _same_side(cosine: float) -> float:
+    """The chance that a random plane through the origin does not part two vectors."""
+    return 1 - math.acos(min(cosine, 1.0)) / math.pi
+
+
 def _families(vectors: DataFrame) -> DataFrame:
-    """For each label and length: the least id, the number of vectors and their mean direction."""
+    """For each label and length: the least id, the number of vectors and the mean cosine of two."""
     length = F.aggregate("embedding", F.lit(0.0), lambda total, value: F.hypot(total, value))
     measured = vectors.withColumn("length", length)
     components = measured.select("label", "dimensions", "vec_id", "length", F.posexplode("embedding"))
     means = components.groupBy("label", "dimensions", "pos").agg(
         F.min("vec_id").alias("family"),
         F.count("*").alias("n_vectors"),
-        F.avg(F.col("col") / F.col("length")).cast("float").alias("mean"),
+        F.avg(F.col("col") / F.col("length")).alias("mean"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "mean")))
-    return means.groupBy("label", "dimensions", "family", "n_vectors").agg(in_order["mean"].alias("centre"))
+    mean_cosine = F.round(F.sum(F.col("mean") ** 2), 3).alias("mean_cosine")
+    return means.groupBy("label", "dimensions", "family", "n_vectors").agg(mean_cosine)

@@ -22,7 +22,7 @@ def crowded_vectors():
     return chance.permutation(matrix).astype(np.float32), chance.choice([0, 0, 0, 1], len(matrix))
 
 
-@pytest.mark.parametrize("task_rows", [2048, 40])
+@pytest.mark.parametrize("task_rows", [2048, 40, 16])
 def test_links_equal_brute_force_at_any_task_size(spark, task_rows):
     matrix, labels = crowded_vectors()
     units = matrix.astype(float) / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
@@ -43,6 +43,25 @@ def test_pairs_just_above_the_threshold_are_found_as_often_as_promised(spark):
     assert np.mean([row[1] for row in found]) >= 0.997
 
 
+def test_recall_holds_when_all_vectors_point_much_the_same_way(spark):
+    chance = np.random.default_rng(9)
+    frames = np.linalg.qr(chance.standard_normal((2000, 48, 2)) + [1, 0])[0]
+    bases = frames[:, :, 0] * np.sign(frames[:, :, 0].sum(axis=1, keepdims=True))
+    twins = 0.9801 * bases + np.sqrt(1 - 0.9801**2) * frames[:, :, 1]
+    rows = [(number, vector, 0) for number, vector in enumerate(np.vstack([bases, twins]).tolist())]
+    dedup = EmbeddingDedup(task_rows=128)
+    assert dedup.plan(len(rows), mean_cosine=0.5)[0] > 0
+    found = tuples(dedup.groups(frame(spark, rows, VECTORS)))
+    assert {row[1] for row in found} <= {0, 1}
+    assert np.mean([row[1] for row in found]) >= 0.997
+
+
+def test_a_billion_vectors_fit_their_cells_with_a_few_dozen_copies_each():
+    dedup = EmbeddingDedup()
+    cuts, divisions = dedup.plan(10**9, mean_cosine=0.0)
+    assert 10**9 / 2**cuts <= dedup.task_rows and divisions <= 30
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [*((vector, 1) for vector in UNUSABLE * 2), ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0, 0.0], 1)]
     rows = [(number, *row, "x") for number, row in enumerate(alone)]
