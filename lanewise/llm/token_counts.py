@@ -2,8 +2,8 @@
 
 The pieces of each distinct pre-token of the corpus are counted once. That table is joined to how often
 each document holds each pre-token, and the products are summed. A few pre-tokens make up most of any
-text, so the join has two parts: the commonest are joined inside the tasks that read the documents,
-and only the rest, among which no key is hot, is shuffled.
+text, so the commonest are joined inside the tasks that read the documents, and only the rest is
+shuffled. None of its short keys can be hot. Long ones, such as a rule of dashes, can, and are salted.
 """
 
 from collections.abc import Iterator
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from lanewise.llm.batches import bytes_of, derive, list_array, map_batches, offsets_of, slices
 from lanewise.llm.bpe import codec_of
 from lanewise.llm.runtime import settle, tidy
+from lanewise.operators.relational import look_up
 
 _LONGEST_COMMON = 64
+_FREQUENCIES = "array<struct<pre_token: string, frequency: bigint>>"
 
 
 def pre_token_table(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -54,17 +56,22 @@ def count_tokens(
     table = settle(pre_token_table(documents, tokenizer))
     counted = _with_common_pieces(documents, tokenizer, _commonest(table, common_pre_tokens))
     counted = settle(counted.withColumn("row", F.monotonically_increasing_id()))
-    sums = counted.drop("rare")
+    is_long = F.octet_length("pre_token") > _LONGEST_COMMON
+    long = look_up(counted.select("row", F.inline("long")), table.where(is_long), ["pre_token"], "row")
+    sums = counted.drop("rare", "long").unionByName(_subtotals(long), allowMissingColumns=True)
     for turn in range(turns):
         is_due = F.pmod(F.xxhash64("pre_token"), F.lit(turns)) == turn
         rare = counted.select("row", F.inline("rare")).where(is_due)
-        joined = rare.join(table.where(is_due).hint("shuffle_hash"), "pre_token")
-        subtotals = joined.groupBy("row").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("subtotal"))
-        sums = sums.unionByName(settle(subtotals), allowMissingColumns=True)
+        joined = rare.join(table.where(is_due & ~is_long).hint("shuffle_hash"), "pre_token")
+        sums = sums.unionByName(settle(_subtotals(joined)), allowMissingColumns=True)
     totals = [F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("subtotal").alias("n_tokens")]
     return sums.groupBy("row").agg(*totals).drop("row")
 
 
+def _subtotals(joined: DataFrame) -> DataFrame:
+    return joined.groupBy("row").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("subtotal"))
+
+
 def _commonest(table: DataFrame, limit: int) -> pa.Table:
     """The short pre-tokens from the highest bands of frequency that together hold ``limit`` at most."""
     short = table.where(F.octet_length("pre_token") <= _LONGEST_COMMON)
@@ -75,7 +82,7 @@ def _commonest(table: DataFrame, limit: int) -> pa.Table:
 
 
 def _with_common_pieces(documents: DataFrame, tokenizer: str, common: pa.Table) -> DataFrame:
-    """Each document's ``subtotal`` over the ``common`` pre-tokens, and the frequencies of its ``rare`` ones."""
+    """Each document's ``subtotal`` over the ``common`` pre-tokens, and its ``rare`` and ``long`` ones."""
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, common))
 
     def join(texts: pa.Array) -> list[pa.Array]:
@@ -86,12 +93,16 @@ def _with_common_pieces(documents: DataFrame, tokenizer: str, common: pa.Table)
         held, frequencies = np.unique(owners * len(found.distinct) + found.codes, return_counts=True)
         owners, codes = np.divmod(held, max(1, len(found.distinct)))
         subtotals = np.bincount(owners, pieces[codes] * frequencies, len(texts)).astype(np.int64)
-        is_rare = pieces[codes] == 0
-        rare = pa.StructArray.from_arrays(
-            [found.distinct.take(codes[is_rare]), pa.array(frequencies[is_rare])], ["pre_token", "frequency"]
-        )
-        rare_offsets = offsets_of(np.bincount(owners[is_rare], minlength=len(texts)))
-        return [pa.array(np.diff(bytes_of(texts)[1])), pa.array(subtotals), list_array(rare, rare_offsets)]
-
-    added = "n_bytes bigint, subtotal bigint, rare array<struct<pre_token: string, frequency: bigint>>"
+        is_long = pc.binary_length(found.distinct).to_numpy() > _LONGEST_COMMON
+
+        def listed(is_wanted: np.ndarray) -> pa.ListArray:
+            chosen = is_wanted[codes]
+            fields = [found.distinct.take(codes[chosen]), pa.array(frequencies[chosen])]
+            entries = pa.StructArray.from_arrays(fields, ["pre_token", "frequency"])
+            return list_array(entries, offsets_of(np.bincount(owners[chosen], minlength=len(texts))))
+
+        n_bytes = np.diff(bytes_of(texts)[1])
+        return [pa.array(n_bytes), pa.array(subtotals), listed((pieces == 0) & ~is_long), listed(is_long)]
+
+    added = f"n_bytes bigint, subtotal bigint, rare {_FREQUENCIES}, long {_FREQUENCIES}"
     return derive(documents.select("doc_id", "text"), "text", added, join)

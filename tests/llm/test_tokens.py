@@ -15,7 +15,7 @@ from lanewise.llm.merges import MergeTable
 from lanewise.llm.pretokens import PreTokenizer, read_tokenizer
 from lanewise.llm.token_counts import count_tokens
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, frame, invented_words, stored
+from tests.llm.corpora import ODD_TEXTS, copies_of, frame, invented_words, stored
 
 both_tokenizers = pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 
@@ -103,6 +103,14 @@ def test_counts_equal_the_library_however_few_pre_tokens_are_broadcast(spark, na
     assert_same_rows(count_tokens(documents, read_tokenizer(name), common), expected)
 
 
+def test_a_long_pre_token_in_every_document_is_shared_among_tasks(spark, assert_no_hot_join):
+    text = "title\n" + "-" * 79
+    (ids,) = library_ids(queries.BYTE_TOKENIZER, [text])
+    result = count_tokens(copies_of(spark, text, 10_000), read_tokenizer(queries.BYTE_TOKENIZER))
+    assert_same_rows(result, [(doc_id, len(text), len(ids)) for doc_id in range(10_000)])
+    assert_no_hot_join(result)
+
+
 def test_the_count_query_flags_long_documents(spark, tiny_data):
     doc_ids, texts = zip(*stored(tiny_data, "documents", "doc_id", "text"))
     sizes = map(len, library_ids(queries.BYTE_TOKENIZER, texts))
