@@ -59,18 +59,13 @@ ANY_HINT = "[@0-9]"
 
 
 def matches_of(text: Column, pattern: str) -> Column:
-    """Each match of a pattern as its ``value`` and the gaps ``before`` and ``after`` it.
+    """Each match of a pattern as its ``value`` and the gap ``before`` it.
 
     The lengths of the values and of the gaps before them add up to the matches' positions. The list
     ends with an entry without a value.
     """
-
-    def around(gaps: Column) -> Column:
-        values = F.regexp_extract_all(text, F.lit(pattern), 0)
-        return F.arrays_zip(values, gaps, F.slice(gaps, 2, F.size(gaps)))
-
-    zipped = F.flatten(F.transform(F.array(F.split(text, pattern)), around))
-    return zipped.cast("array<struct<value: string, before: string, after: string>>")
+    zipped = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern))
+    return zipped.cast("array<struct<value: string, before: string>>")
 
 
 def candidates_in(text: Column) -> Column:

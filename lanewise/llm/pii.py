@@ -3,10 +3,10 @@
 Masking an address is of little use if a rare name beside it tells whose it was. Following Sánchez and
 Batet (2016), each identifier is a protected entity with the information content ``-log p(entity)``. A
 term discloses the share ``PMI(entity, term) / -log p(entity)`` of it, which is 1 if the term occurs only
-near that entity. The probabilities are document counts over the whole corpus. A term that discloses
+with that entity. The probabilities are document counts over the whole corpus. A term that discloses
 much is generalised to its class, and one that discloses nearly everything is removed.
 
-Only built-in functions are used. An entity is paired with the terms near it, not with its whole text.
+Only built-in functions are used. The terms of a text are all its words outside its identifiers.
 """
 
 from dataclasses import dataclass
@@ -28,14 +28,13 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 class Sanitiser:
     """Finds identifiers, and the revealing terms in the documents that hold any identifier.
 
-    A term and an entity co-occur in a text where they lie within ``context`` characters. That is
+    A term and an entity co-occur in every text that holds both, however far apart. That is
     evidence once it happens in ``min_support`` different texts. One is the cautious setting: a term that
-    the corpus has nowhere but beside one address, as a surname may be, singles that address out.
+    the corpus has nowhere but with one address, as a surname may be, singles that address out.
     From a disclosure of ``generalise_from`` a term is generalised, and from ``remove_from`` removed.
     With ``everywhere``, such terms are also sought in the documents without an identifier.
     """
 
-    context: int = 60
     min_support: int = 1
     generalise_from: float = 0.9
     remove_from: float = 0.99
@@ -62,21 +61,17 @@ class Sanitiser:
         letters = F.when(has_spans, F.split("row.text", ""))
         split = evaluate_once(self._with_spans(rows, documents), {"letters": letters})
 
-        def between(start: Column, end: Column) -> Column:
-            size = F.greatest(end - start, F.lit(0))
-            return F.array_join(F.slice("letters", (start + 1).cast("int"), size.cast("int")), "")
-
         def up_to(span: Column, covered: Column) -> Column:
-            return F.when(span["start"] >= covered, F.concat(between(covered, span["start"]), span["replacement"]))
+            return F.when(span["start"] >= covered, F.concat(_between(covered, span["start"]), span["replacement"]))
 
-        rest = between(F.array_max("spans.end"), F.size("letters"))
+        rest = _between(F.array_max("spans.end"), F.size("letters"))
         text = F.when(has_spans, F.concat_ws("", F.zip_with("spans", "covered", up_to), rest))
         rewritten = F.col("row").withField("text", text.otherwise(F.col("row.text")))
         return split.select(F.inline(F.array(rewritten)), "spans")
 
     def revealing_terms(self, documents: DataFrame) -> DataFrame:
         """Each lower-cased ``term`` that must not stay as it is, with its greatest ``disclosure``."""
-        return self._revealing_terms(documents, self._mentions(_hinted_texts(documents)))
+        return self._revealing_terms(*_texts_and_mentions(documents), documents.count())
 
     def _with_spans(self, rows: DataFrame, documents: DataFrame) -> DataFrame:
         """Add ``spans``, and for each how far the text is ``covered`` by the spans before it."""
@@ -85,55 +80,38 @@ class Sanitiser:
 
     @tidy
     def _spans_by_text(self, documents: DataFrame) -> DataFrame:
-        hinted = _hinted_texts(documents)
-        mentions = self._mentions(hinted)
-        searched = _distinct_texts(documents) if self.everywhere else hinted.join(mentions, "version", "semi")
-        terms = settle(self._revealing_terms(documents, mentions))
+        texts, mentions = _texts_and_mentions(documents)
+        searched = (texts if self.everywhere else texts.where("has_identifier")).dropDuplicates(["version"])
+        terms = settle(self._revealing_terms(texts, mentions, documents.count()))
         kind = F.get(F.lit(list(SPAN_KINDS)), "rank")
         masked = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper(kind), F.lit("]")))
         spans = self._term_spans(searched, terms)
-        spans = spans.unionByName(masked.select(*spans.columns))
+        spans = spans.unionByName(masked.select(*spans.columns)).withColumn("covered", _covered())
 
-        earlier = Window.partitionBy("version").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-        spans = spans.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         span = F.struct(kind.alias("kind"), "start", "end", "replacement").alias("span")
         listed = F.sort_array(F.collect_list(F.struct("start", "rank", span, "covered")))
         return spans.groupBy("version").agg(listed.alias("listed"))
 
-    def _mentions(self, texts: DataFrame) -> DataFrame:
-        """Each identifier in each distinct text, with its place, its ``entity`` and the terms ``nearby``."""
-        kinds = texts.select("version", "copies", F.inline(identifiers.candidates_in(F.col("text"))))
-        found = kinds.select("version", "copies", F.col("kind").alias("rank"), F.posexplode("matches"))
-        # A term that the edge of the context cuts through is left out.
-        before = F.regexp_replace(F.right(F.concat(F.lit(" "), "col.before"), F.lit(self.context + 1)), f"^{_TERM}", "")
-        after = F.regexp_replace(F.left(F.concat("col.after", F.lit(" ")), F.lit(self.context + 1)), rf"{_TERM}\z", "")
-        rank, value = F.col("rank"), F.col("value")
-        found = found.select("*", "col.value").where(F.isnotnull("value"))
-        found = evaluate_once(found, {"is_valid": identifiers.is_valid(rank, value)})
-        found = found.withColumn("nearby", F.when(F.col("is_valid"), _terms_of(F.concat_ws(" ", before, after))))
-        valid = _placed(found, ["version", "rank"]).where("is_valid")
-        entity = identifiers.entity_of(rank, value).alias("entity")
-        return settle(valid.select("version", "copies", "rank", "start", "end", entity, "nearby"))
-
-    def _revealing_terms(self, documents: DataFrame, mentions: DataFrame) -> DataFrame:
-        entities = mentions.select("entity", "version", "copies").distinct()
-        entities = entities.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+    def _revealing_terms(self, texts: DataFrame, mentions: DataFrame, n_documents: int) -> DataFrame:
+        def disclosure(n_both: Column) -> Column:
+            # One more document than there are keeps the information of an entity that is everywhere above 0.
+            return 1 - F.log(F.col("n_term") / n_both) / F.log((n_documents + 1) / F.col("n_entity"))
+
+        words = texts.withColumn("term", F.explode(_terms_of(F.col("text"))))
+        terms = words.groupBy("term").agg(F.sum("copies").alias("n_term"))
+        held = settle(words.where("has_identifier").select("version", "copies", "term"))
+        # A pair shares at most the documents of its rarer half. If even that is too few, it needs no counting.
+        can_pass = disclosure(F.least("n_term", "n_entity")) >= self.generalise_from
         pairs = (
-            mentions.select("entity", F.explode("nearby").alias("term"), "version", "copies")
-            .distinct()
-            .groupBy("entity", "term")
+            look_up(held, terms, ["term"], "version")
+            .join(_entities_by_text(mentions), "version")
+            .where(can_pass)
+            .groupBy("entity", "n_entity", "term", "n_term")
             .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
-            .where(F.col("support") >= self.min_support)
+            .withColumn("disclosure", disclosure(F.col("n_both")))
+            .where((F.col("support") >= self.min_support) & (F.col("disclosure") >= self.generalise_from))
         )
-        pairs = settle(look_up(pairs, entities, ["entity"], "term"))
-        terms = documents.select(F.explode(_terms_of(F.col("text"))).alias("term"))
-        terms = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-        # One more document than there are keeps the information of an entity that is everywhere above 0.
-        information = F.log((documents.count() + 1) / F.col("n_entity"))
-        doubt = F.log(F.greatest("n_term", "n_both") / F.col("n_both"))
-        scored = look_up(pairs, terms, ["term"], "entity").groupBy("term")
-        worst = scored.agg(F.max(1 - doubt / information).alias("disclosure"))
-        return worst.where(F.col("disclosure") >= self.generalise_from)
+        return pairs.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
     def _term_spans(self, texts: DataFrame, terms: DataFrame) -> DataFrame:
         held = settle(texts.select("version", F.explode(_terms_of(F.col("text"))).alias("term")))
@@ -166,9 +144,70 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
     return texts.agg(F.first("text").alias("text"), F.count("*").alias("copies"))
 
 
-def _hinted_texts(documents: DataFrame) -> DataFrame:
-    """The distinct texts that may hold an identifier."""
-    return settle(_distinct_texts(documents.where(F.col("text").rlike(identifiers.ANY_HINT))))
+def _texts_and_mentions(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All texts with their identifiers blanked out, and those identifiers.
+
+    Only texts that may hold an identifier are folded into one row for all their ``copies``.
+    """
+    is_hinted = F.col("text").rlike(identifiers.ANY_HINT)
+    hinted = settle(_distinct_texts(documents.where(is_hinted)))
+    mentions = _mentions(hinted)
+    others = documents.where(~is_hinted).select(_version().alias("version"), "text")
+    others = others.withColumns({"copies": F.lit(1), "has_identifier": F.lit(False)})
+    return _blanked(hinted, mentions).unionByName(others), mentions
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each identifier in each distinct text, with its place and its ``entity``."""
+    kinds = texts.select("version", "copies", F.inline(identifiers.candidates_in(F.col("text"))))
+    found = kinds.select("version", "copies", F.col("kind").alias("rank"), F.posexplode("matches"))
+    rank, value = F.col("rank"), F.col("value")
+    found = found.select("*", "col.value").where(F.isnotnull("value"))
+    found = evaluate_once(found, {"is_valid": identifiers.is_valid(rank, value)})
+    valid = _placed(found, ["version", "rank"]).where("is_valid")
+    entity = identifiers.entity_of(rank, value).alias("entity")
+    return settle(valid.select("version", "copies", "rank", "start", "end", entity))
+
+
+def _blanked(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Add ``has_identifier``, and overwrite the identifiers with spaces, so that words keep their places."""
+    listed = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "covered")))
+    places = mentions.withColumn("covered", _covered()).groupBy("version").agg(listed.alias("places"))
+    has_identifier = F.isnotnull("places")
+    letters = F.when(has_identifier, F.split("text", ""))
+    split = evaluate_once(texts.join(places, "version", "left"), {"letters": letters})
+
+    def through(place: Column) -> Column:
+        width = place["end"] - F.greatest(place["start"], place["covered"])
+        return F.concat(_between(place["covered"], place["start"]), F.repeat(F.lit(" "), width.cast("int")))
+
+    rest = _between(F.array_max("places.end"), F.size("letters"))
+    text = F.when(has_identifier, F.concat_ws("", F.transform("places", through), rest)).otherwise(F.col("text"))
+    return settle(split.select("version", "copies", text.alias("text"), has_identifier.alias("has_identifier")))
+
+
+def _entities_by_text(mentions: DataFrame) -> DataFrame:
+    """Each text's entities, with the number ``n_entity`` of their documents.
+
+    Entities that occur in the very same texts are disclosed alike, so one stands for them all. A long
+    list of addresses is then paired with its words once.
+    """
+    held = mentions.select("entity", "version", "copies").distinct()
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "version")) for half in range(2)))
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), digest.alias("texts"))
+    chosen = entities.groupBy("texts", "n_entity").agg(F.min("entity").alias("entity")).drop("texts")
+    return settle(look_up(held.drop("copies"), chosen, ["entity"], "version"))
+
+
+def _covered() -> Column:
+    """How far a text is covered by the spans before the row's own."""
+    earlier = Window.partitionBy("version").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.max("end").over(earlier), F.lit(0))
+
+
+def _between(start: Column, end: Column) -> Column:
+    size = F.greatest(end - start, F.lit(0))
+    return F.array_join(F.slice("letters", (start + 1).cast("int"), size.cast("int")), "")
 
 
 def _terms_of(text: Column) -> Column:

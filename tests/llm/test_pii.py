@@ -93,6 +93,21 @@ def test_revealing_terms_are_removed_or_generalised(spark, everywhere, elsewhere
     assert_same_rows(cleaned.drop("spans"), list(enumerate([*expected, elsewhere, *texts[10:]])))
 
 
+def test_a_name_far_from_its_address_counts_like_one_beside_it(spark):
+    filler = "and so on " * 30
+    letters = [f"Quillon wrote {filler}{'!' * number} quillon@example.org" for number in range(9)]
+    texts = [*letters, "Quillon quillon@example.org", "quillon@example.org", *[f"wrote {filler}"] * 200]
+    documents = frame(spark, list(enumerate(texts)))
+    assert_same_rows(Sanitiser().revealing_terms(documents), [("quillon", 1.0)])
+    expected = [text.replace("Quillon", "").replace("quillon@example.org", "[EMAIL]") for text in texts]
+    assert_same_rows(Sanitiser().sanitise(documents).drop("spans"), list(enumerate(expected)))
+
+
+def test_another_number_does_not_hide_a_name_from_a_card(spark):
+    texts = ["Zedwick paid 25 with 4111 1111 1111 1111", *["paid 25 with cash"] * 20]
+    assert_same_rows(Sanitiser().revealing_terms(frame(spark, list(enumerate(texts)))), [("zedwick", 1.0)])
+
+
 def test_overlaps_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "😀 me@10.0.0.1.net!", 1, 2), (1, "a@b.c", 3, 4), (1, "a@b.c", 3, 4), (2, None, 5, 6)]
     documents = frame(spark, rows, "doc_id bigint, text string, version int, spans int")
