@@ -22,23 +22,27 @@ from lanewise.operators.relational import look_up
 SPAN_KINDS = (*(kind.name for kind in identifiers.KINDS), "term")
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
+_BITMAP_SLOTS = 1 << 18
 
 
 @dataclass(frozen=True)
 class Sanitiser:
-    """Finds identifiers, and the revealing terms in the documents that hold any identifier.
+    """Finds identifiers, and the terms that reveal them, in all documents.
 
     A term and an entity co-occur in every text that holds both, however far apart. That is
     evidence once it happens in ``min_support`` different texts. One is the cautious setting: a term that
     the corpus has nowhere but with one address, as a surname may be, singles that address out.
     From a disclosure of ``generalise_from`` a term is generalised, and from ``remove_from`` removed.
-    With ``everywhere``, such terms are also sought in the documents without an identifier.
+    In a document without an identifier, the evidence must also come from ``min_support_elsewhere``
+    different texts, as any rare word may meet an address once by chance. Without ``everywhere``, such
+    documents are not searched.
     """
 
     min_support: int = 1
     generalise_from: float = 0.9
     remove_from: float = 0.99
-    everywhere: bool = False
+    everywhere: bool = True
+    min_support_elsewhere: int = 2
 
     def find(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``spans``, ordered by ``start`` and then as in ``SPAN_KINDS``.
@@ -71,7 +75,7 @@ class Sanitiser:
 
     def revealing_terms(self, documents: DataFrame) -> DataFrame:
         """Each lower-cased ``term`` that must not stay as it is, with its greatest ``disclosure``."""
-        return self._revealing_terms(*_texts_and_mentions(documents), documents.count())
+        return self._revealing_terms(*_texts_and_mentions(documents), documents.count()).select("term", "disclosure")
 
     def _with_spans(self, rows: DataFrame, documents: DataFrame) -> DataFrame:
         """Add ``spans``, and for each how far the text is ``covered`` by the spans before it."""
@@ -81,7 +85,7 @@ class Sanitiser:
     @tidy
     def _spans_by_text(self, documents: DataFrame) -> DataFrame:
         texts, mentions = _texts_and_mentions(documents)
-        searched = (texts if self.everywhere else texts.where("has_identifier")).dropDuplicates(["version"])
+        searched = texts if self.everywhere else texts.where("has_identifier")
         terms = settle(self._revealing_terms(texts, mentions, documents.count()))
         kind = F.get(F.lit(list(SPAN_KINDS)), "rank")
         masked = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper(kind), F.lit("]")))
@@ -111,17 +115,21 @@ class Sanitiser:
             .withColumn("disclosure", disclosure(F.col("n_both")))
             .where((F.col("support") >= self.min_support) & (F.col("disclosure") >= self.generalise_from))
         )
-        return pairs.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+        elsewhere = F.when(F.col("support") >= self.min_support_elsewhere, F.col("disclosure"))
+        return pairs.groupBy("term").agg(F.max("disclosure").alias("disclosure"), F.max(elsewhere).alias("elsewhere"))
 
     def _term_spans(self, texts: DataFrame, terms: DataFrame) -> DataFrame:
-        held = settle(texts.select("version", F.explode(_terms_of(F.col("text"))).alias("term")))
-        listed = F.map_from_entries(F.collect_list(F.struct("term", "disclosure")))
-        risky = settle(look_up(held, terms, ["term"], "version").groupBy("version").agg(listed.alias("risky")))
+        held = texts.select("version", "has_identifier", F.explode(_terms_of(F.col("text"))).alias("term"))
+        held = look_up(settle(_possibly_in(held, terms, "term").distinct()), terms, ["term"], "version")
+        disclosure = F.when(F.col("has_identifier"), F.col("disclosure")).otherwise(F.col("elsewhere"))
+        listed = F.map_from_entries(F.collect_list(F.struct("term", disclosure)))
+        risky = settle(held.where(F.isnotnull(disclosure)).groupBy("version").agg(listed.alias("risky")))
         rated = F.transform(
             identifiers.matches_of(F.col("text"), _TERM),
             lambda word: word.withField("disclosure", F.try_element_at("risky", F.lower(word["value"]))),
         )
-        words = texts.join(risky, "version").select("version", F.posexplode(rated))
+        affected = _possibly_in(texts.select("version", "text"), risky, "version").dropDuplicates(["version"])
+        words = affected.join(risky, "version").select("version", F.posexplode(rated))
         found = _placed(words.select("*", "col.value", "col.disclosure"), ["version"]).where(F.isnotnull("disclosure"))
         value = F.col("value")
         replacement = (
@@ -199,6 +207,15 @@ def _entities_by_text(mentions: DataFrame) -> DataFrame:
     return settle(look_up(held.drop("copies"), chosen, ["entity"], "version"))
 
 
+def _possibly_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``table``, and some others. A bitmap of fixed size spares the rest a shuffle."""
+    slot = F.pmod(F.xxhash64(key), F.lit(_BITMAP_SLOTS)).alias("slot")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key), F.lit(64)))
+    bitmap = table.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
+    slotted = rows.select("*", slot).join(F.broadcast(bitmap), "slot")
+    return slotted.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def _covered() -> Column:
     """How far a text is covered by the spans before the row's own."""
     earlier = Window.partitionBy("version").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)

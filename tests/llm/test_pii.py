@@ -108,6 +108,14 @@ def test_another_number_does_not_hide_a_name_from_a_card(spark):
     assert_same_rows(Sanitiser().revealing_terms(frame(spark, list(enumerate(texts)))), [("zedwick", 1.0)])
 
 
+def test_the_query_finds_a_name_without_its_address_but_no_chance_word(spark, tmp_path):
+    about = [f"Quillon qv@example.org{'!' * number}" for number in range(9)]
+    texts = ["ask Quillon", "ask teapot", *about, *["teapot z@example.org"] * 9, *["ask"] * 200]
+    frame(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = {row["doc_id"]: row["spans"] for row in records(queries.personal_data(spark, str(tmp_path)))}
+    assert [spans[doc_id] for doc_id in (0, 1, 11, 20)] == ["term:4:11", "", "term:0:6,email:7:20", ""]
+
+
 def test_overlaps_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "😀 me@10.0.0.1.net!", 1, 2), (1, "a@b.c", 3, 4), (1, "a@b.c", 3, 4), (2, None, 5, 6)]
     documents = frame(spark, rows, "doc_id bigint, text string, version int, spans int")
