@@ -111,6 +111,12 @@ FRAMING_WORDS = (
     "published", "released", "work",
 )
 
-# Words that a passage about licensing is sure to hold, and the usual names of licence files.
+# Words of nearly any English text, the most frequent first. They affect the speed of a scan, not its result.
+COMMON_WORDS = (
+    "the", "of", "and", "to", "a", "in", "is", "that", "for", "it", "as", "was", "with", "be", "by", "on",
+    "not", "this", "are", "or", "from", "at",
+)
+
+# Words by which a passage shows that it is about licensing, and the usual names of licence files.
 CUES = "licen[sc]e|copyright|rights reserved|public domain|permission|redistribut"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([.-][^/]*)?$"

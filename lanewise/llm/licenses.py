@@ -1,10 +1,12 @@
 """Licence scans of file trees, with built-in functions only.
 
-Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors. A
+Lines, paragraphs and licence files are compared with templates by the cosine of sparse TF-IDF vectors. A
 file that names no licence itself inherits that of the licence file in its nearest ancestor directory.
 Terms are weighed by how few templates hold them, so a file's own verdict never depends on other files.
 """
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,20 +15,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.execution import small_table
-from lanewise.llm.license_templates import CUES, FRAMING_WORDS, LICENSE_FILE, TEMPLATES, WEAK_LICENSES
+from lanewise.llm.license_templates import COMMON_WORDS, CUES, FRAMING_WORDS, LICENSE_FILE, TEMPLATES, WEAK_LICENSES
 from lanewise.llm.runtime import settle, tidy
 from lanewise.operators.relational import look_up
 
 _TERM = r"\p{L}++[0-9]*+|[0-9]++(?:\.[0-9]++)?+"
 # A line without letters or digits, such as a blank one or a bare comment mark, ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_LONE_ACRONYM = r"\A[^\p{L}\p{N}]*+\p{Lu}++[^\p{L}\p{N}]*+\z"
+# Cosines are rounded to nine digits, so a bound on them must leave some room.
+_ROUNDING = 1e-8
 _TEMPLATE_SCHEMA = "template int, license string, passage string"
 
 
 @dataclass(frozen=True)
 class LicenseScanner:
-    """Matches passages that hold one of the ``cues`` to ``templates``, at a cosine of ``min_cosine``.
+    """Matches passages to ``templates``, at a cosine of ``min_cosine``.
 
+    One shared word can reach that cosine by chance, as the German "mit" does. It is a match only in a
+    licence file, beside one of the ``cues``, or standing alone in capitals.
     The templates are broadcast, so their total length bounds what every task holds.
     """
 
@@ -44,15 +51,17 @@ class LicenseScanner:
         A licence file that matches no template passes on that lack: its directory is not assumed to be
         under the licence from further up. Every row gets a result, repeated rows included.
         """
-        passages = F.when(F.col("text").rlike(f"(?i){self.cues}"), self._passages(F.col("text")))
-        rows = settle(files.select("doc_id", "path", passages.alias("passages")))
-        rows = rows.withColumn("notice", F.unhex(F.md5(F.to_json("passages"))))
-        speaking, silent = rows.where(F.isnotnull("passages")), rows.where(F.isnull("passages"))
-        matched = look_up(speaking.drop("passages"), self._best_matches(speaking), ["notice"], "doc_id", "left")
+        weights = self._template_weights(files.sparkSession)
+        is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+        passages = self._passages(F.col("text"), is_license_file, weights).alias("passages")
+        rows = settle(files.select("doc_id", "path", is_license_file.alias("is_license_file"), passages))
+        rows = rows.withColumn("notice", F.unhex(F.md5(F.to_json(F.struct("is_license_file", "passages")))))
+        speaking, silent = rows.where(F.size("passages") > 0), rows.where(F.size("passages") == 0)
+        best = self._best_matches(speaking, weights)
+        matched = look_up(speaking.drop("passages"), best, ["notice"], "doc_id", "left")
         own = settle(matched).unionByName(silent.drop("passages"), allowMissingColumns=True)
 
-        is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-        own = own.withColumns({"directory": _directory(F.col("path")), "is_license_file": is_license_file})
+        own = own.withColumn("directory", _directory(F.col("path")))
         inherited = look_up(own, _nearest_licenses(own), ["directory"], "doc_id", "left")
         verdict = F.coalesce(F.col("match").withField("found_in", F.col("path")), "passed_on")
         basis = (
@@ -66,27 +75,42 @@ class LicenseScanner:
             "doc_id", "path", "license", "basis", "cosine", "found_in"
         )
 
-    def _passages(self, text: Column) -> Column:
-        """The lines and paragraphs that hold a cue, and the whole text of a licence file."""
-        parts = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK))
-        whole = F.array(F.when(F.col("path").rlike(LICENSE_FILE), text))
-        return F.array_distinct(F.filter(F.concat(parts, whole), lambda part: part.rlike(f"(?i){self.cues}")))
-
-    def _best_matches(self, rows: DataFrame) -> DataFrame:
+    def _passages(self, text: Column, is_license_file: Column, weights: DataFrame) -> Column:
+        """All lines and paragraphs that may reach ``min_cosine``, and the whole text of a licence file."""
+        vectors: dict[int, dict[str, float]] = {}
+        rarities: dict[str, float] = {}
+        for row in weights.collect():
+            vectors.setdefault(row["template"], {})[row["term"]] = row["weight"]
+            rarities[row["term"]] = row["idf"]
+        templates, least = list(vectors.values()), self.min_cosine - _ROUNDING
+        needed = _constant(_needed_terms(templates, least), "array<string>")
+
+        def may_match(terms: Column) -> Column:
+            return F.arrays_overlap(terms, needed) & _may_reach(terms, templates, rarities, least)
+
+        parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK)))
+        parts = F.filter(parts, lambda part: F.exists(F.array(_terms_of(part)), may_match))
+        parts = F.when(F.arrays_overlap(_terms_of(text), needed), parts).otherwise(F.array())
+        return F.when(is_license_file & F.isnotnull(text), F.array_union(parts, F.array(text))).otherwise(parts)
+
+    def _best_matches(self, rows: DataFrame, weights: DataFrame) -> DataFrame:
         """The best ``match`` for each distinct ``notice``, which is a list of passages."""
-        weights = self._template_weights(rows.sparkSession)
         notices = rows.dropDuplicates(["notice"])
-        passages = notices.select("notice", F.posexplode("passages").alias("number", "passage"))
-        frequencies = _term_frequencies(passages, ["notice", "number"])
+        passages = notices.select("notice", "is_license_file", F.posexplode("passages").alias("number", "passage"))
+        passage = F.col("passage")
+        is_explicit = F.col("is_license_file") | passage.rlike(f"(?i){self.cues}") | passage.rlike(_LONE_ACRONYM)
+        keys = ["notice", "number", "is_explicit"]
+        frequencies = _term_frequencies(passages.withColumn("is_explicit", is_explicit), keys)
         rarities = weights.select("term", "idf").distinct()
         weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
         weighted = frequencies.join(F.broadcast(rarities), "term", "left")
-        vectors = weighted.select("notice", "number", "term", _unit(weight, ["notice", "number"]).alias("own"))
+        vectors = weighted.select(*keys, "term", _unit(weight, keys).alias("own"))
+        cosine = F.round(F.sum(F.col("own") * F.col("weight")), 9)
         cosines = (
             vectors.join(F.broadcast(weights), "term")
-            .groupBy("notice", "number", "template", "license")
-            .agg(F.round(F.sum(F.col("own") * F.col("weight")), 9).alias("cosine"))
-            .where(F.col("cosine") >= self.min_cosine)
+            .groupBy(*keys, "template", "license")
+            .agg(cosine.alias("cosine"), F.count("*").alias("shared"))
+            .where((F.col("cosine") >= self.min_cosine) & (F.col("is_explicit") | (F.col("shared") > 1)))
         )
         is_strong = ~F.col("license").isin(*WEAK_LICENSES)
         match = F.struct(is_strong.alias("is_strong"), "cosine", "license")
@@ -110,8 +134,57 @@ class LicenseScanner:
         return settle(terms.withColumn("weight", _unit(F.col("tf") * F.col("idf"), ["template"])))
 
 
+def _needed_terms(templates: list[dict[str, float]], cosine: float) -> list[str]:
+    """Terms of which a passage must hold one to reach ``cosine`` with any template.
+
+    A cosine is at most the length of the part of the template that the passage shares. So each template
+    can spare its commonest and lightest terms for as long as they fall short together.
+    """
+    commonness = {word: place - len(COMMON_WORDS) for place, word in enumerate(COMMON_WORDS)}
+    needed = set()
+    for template in templates:
+        length = 0.0
+        for _, weight, term in sorted((commonness.get(term, 0), weight, term) for term, weight in template.items()):
+            length = math.hypot(length, weight)
+            if length >= cosine:
+                needed.add(term)
+    return sorted(needed)
+
+
+def _may_reach(terms: Column, templates: list[dict[str, float]], rarities: dict[str, float], cosine: float) -> Column:
+    """Whether ``terms`` reach ``cosine`` if those that no template holds count once, which can only raise it."""
+    entries = {
+        term: {"idf": idf, "weights": [template.get(term, 0.0) for template in templates]}
+        for term, idf in rarities.items()
+    }
+    table = _constant(entries, "map<string, struct<idf: double, weights: array<double>>>")
+
+    def weighed(term: Column) -> Column:
+        tf = 1 + F.log(F.size(terms) - F.size(F.array_remove(terms, term)))
+        return F.struct(tf.alias("tf"), table[term].alias("entry"))
+
+    def add(sums: Column, term: Column) -> Column:
+        own = term["tf"] * term["entry"]["idf"]
+        products = F.zip_with(sums["products"], term["entry"]["weights"], lambda total, weight: total + own * weight)
+        return F.struct(products.alias("products"), (sums["square"] + own * own).alias("square"))
+
+    known = F.transform(F.array_intersect(F.map_keys(table), terms), weighed)
+    unknown = F.size(F.array_except(terms, _constant([*rarities, *FRAMING_WORDS], "array<string>"))).cast("double")
+    start = F.struct(F.array_repeat(F.lit(0.0), len(templates)).alias("products"), unknown.alias("square"))
+    return F.aggregate(known, start, add, lambda sums: F.array_max(sums["products"]) >= cosine * F.sqrt(sums["square"]))
+
+
+def _constant(value: list | dict, schema: str) -> Column:
+    """A literal that reaches the JVM in one call instead of one for each element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _terms_of(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
+
 def _term_frequencies(passages: DataFrame, keys: list[str]) -> DataFrame:
-    terms = F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), 0)).alias("term")
+    terms = F.explode(_terms_of(F.col("passage"))).alias("term")
     telling = passages.select(*keys, terms).where(~F.col("term").isin(*FRAMING_WORDS))
     return telling.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 

@@ -1,14 +1,16 @@
 """Licence scans of a small made-up file tree."""
 
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise.llm.license_templates import TEMPLATES
 from lanewise.llm.licenses import LicenseScanner
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, records, tuples
 from tests.llm.corpora import frame
 
 FILES = "doc_id bigint, path string, text string"
@@ -74,6 +76,37 @@ def test_cosines_equal_dense_vectors_and_a_root_licence_covers_everything(spark)
         assert (row["license"], row["cosine"], row["found_in"]) == ("A", pytest.approx(cosine), "LICENSE")
 
 
+def test_notices_need_no_word_for_licence_but_a_chance_word_is_no_notice(spark):
+    cases = [
+        ("LICENSE", "mit", "MIT", "license_file"),
+        ("a.md", "Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0", "header"),
+        ("b.md", "Some text.\nReleased under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header"),
+        ("c.md", "CC BY-NC-ND 4.0", "CC-BY-NC-ND-4.0", "header"),
+        ("d.md", "Content is available under CC BY-SA 4.0.", "CC-BY-SA-4.0", "header"),
+        ("data/LICENSE", "CC\n\nBY\n\nNC\n\n4.0", "CC-BY-NC-4.0", "license_file"),
+        ("data/e.csv", "1,2", "CC-BY-NC-4.0", "inherited"),
+        ("f.md", "## Terms\n\n* ISC", "ISC", "header"),
+        ("data/g.md", "Komm doch mit.", "CC-BY-NC-4.0", "inherited"),
+        ("data/h.md", "mit", "CC-BY-NC-4.0", "inherited"),
+    ]
+    files = frame(spark, [(number, path, text) for number, (path, text, *_) in enumerate(cases)], FILES)
+    expected = [(path, name, basis) for path, _, name, basis in cases]
+    assert_same_rows(LicenseScanner().scan(files).select("path", "license", "basis"), expected)
+
+
+def test_no_passage_that_would_match_is_left_unscored(spark):
+    class Exhaustive(LicenseScanner):
+        def _passages(self, text, *_):
+            return F.array(text)
+
+    # Made-up notices: random words of each template, mixed with others.
+    chance = random.Random(5)
+    wordings = [[*passage.split(), "boat", "red"] for passages in TEMPLATES.values() for passage in passages]
+    texts = [" ".join(chance.choices(words, k=chance.randint(1, len(words)))) for words in wordings * 30]
+    files = frame(spark, [(number, f"f{number}", text) for number, text in enumerate(texts)], FILES)
+    assert_same_rows(LicenseScanner().scan(files), tuples(Exhaustive().scan(files)))
+
+
 def test_every_template_is_recognised_as_its_own_licence(spark):
     wordings = [(name, passage) for name, passages in TEMPLATES.items() for passage in passages]
     files = frame(spark, [(number, f"f{number}", text) for number, (_, text) in enumerate(wordings)], FILES)
