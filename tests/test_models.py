@@ -9,6 +9,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -130,6 +131,39 @@ def test_a_forest_depends_on_neither_layout_nor_other_columns(small_rows):
     assert_same_rows(one, other)
 
 
+def hail_readings(spark, usual_weather, busy_label):
+    """More rows than a forest samples for its thresholds. The few with hail have a label of their own."""
+    return spark.range(60_000).selectExpr(
+        "id AS obs_id",
+        "int(id % 100) AS vehicle_count",
+        f"if(id < 24, concat('Hail ', id % 8), {usual_weather}) AS {WEATHER}",
+        f"if(id < 24, 'High', if(id % 100 < 50, 'Low', '{busy_label}')) AS {LABEL}",
+    )
+
+
+@pytest.mark.parametrize(
+    "usual_weather, busy_label, as_numbers",
+    [
+        ("array('Clear', 'Rain', NULL)[id % 3]", "Medium", True),
+        ("array('Clear', 'Rain', NULL)[id % 3]", "Low", False),
+        ("'Clear'", "Medium", False),
+    ],
+)
+def test_indicators_as_numbers_give_the_forest_of_plain_indicators(spark, usual_weather, busy_label, as_numbers):
+    rows = hail_readings(spark, usual_weather, busy_label)
+    training = TrainingSet(rows, FeatureSpec(numbers=("vehicle_count",), as_is=()))
+    fitted = training.fit().pipeline.stages[-2]
+    plain = RandomForestClassifier(numTrees=10, subsamplingRate=0.7, featureSubsetStrategy="0.5", seed=42).fit(
+        training._examples(rows, ["obs_id"], 60_000)
+    )
+    assert ("in {" not in fitted.toDebugString) == as_numbers
+    assert fitted.featureImportances == plain.featureImportances
+    assert fitted.featureImportances.toArray()[-8:].any()
+    vectors = training.encoder.transform(rows.where("obs_id < 400"))
+    one, other = (f.transform(vectors).select("obs_id", vector_to_array("probability")) for f in (fitted, plain))
+    assert sorted(one.collect()) == sorted(other.collect())
+
+
 def test_a_bound_on_training_rows_leaves_the_encoder_whole(small_rows):
     bounded, whole = TrainingSet(small_rows, max_training_rows=300), TrainingSet(small_rows)
     assert bounded._drawable_examples().count() == pytest.approx(300, rel=0.2)
