@@ -164,6 +164,22 @@ def test_indicators_as_numbers_give_the_forest_of_plain_indicators(spark, usual_
     assert sorted(one.collect()) == sorted(other.collect())
 
 
+def test_forests_that_differ_only_in_depth_are_grown_once(small_rows, tmp_path, monkeypatch):
+    grid = [Forest(4, 2), Forest(4, 7), Forest(4, 5), Forest(3, 2), Forest(4, 2)]
+    training = TrainingSet(small_rows)
+    alone = [training.fit(forest) for forest in grid]
+    grown, fit = [], Forest.fit
+    monkeypatch.setattr(Forest, "fit", lambda forest, *args: grown.append(forest) or fit(forest, *args))
+    together = training.fit_all(grid)
+    assert Counter(grown) == {Forest(4, 7): 1, Forest(3, 2): 1}
+    for forest, *pair in zip(grid, together, alone):
+        one, other = (model.pipeline.stages[-2] for model in pair)
+        assert one.toDebugString.splitlines()[1:] == other.toDebugString.splitlines()[1:]
+        assert one.featureImportances == other.featureImportances and one.getMaxDepth() == forest.max_depth
+    together[2].save(str(tmp_path))
+    assert_same_rows(ConditionModel.load(str(tmp_path)).score(small_rows, True), alone[2].score(small_rows, True))
+
+
 def test_a_bound_on_training_rows_leaves_the_encoder_whole(small_rows):
     bounded, whole = TrainingSet(small_rows, max_training_rows=300), TrainingSet(small_rows)
     assert bounded._drawable_examples().count() == pytest.approx(300, rel=0.2)
