@@ -13,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from lanewise.ml import experiments, svm
+from lanewise.ml import classifiers, experiments, svm
 from lanewise.ml.classifiers import Forest, LinearSvm, Logistic, TrainingSet
 from lanewise.ml.clustering import cluster_sites, site_profiles
 from lanewise.ml.features import COMPARISON_FEATURES, SERVING_FEATURES, Encoder, FeatureSpec, labelled
@@ -255,6 +255,22 @@ def test_feature_sets_share_one_split_and_count_their_indicators(spark, sample_d
     assert min(score["accuracy"] for score in scores[:2]) > scores[2]["accuracy"] + 0.15
 
 
+@pytest.mark.parametrize("experiment", [experiments.compare_feature_sets, experiments.tune_forest])
+def test_forests_that_would_not_fit_in_memory_together_grow_in_turn(small_rows, monkeypatch, experiment):
+    steps, fit = [], Forest.fit
+
+    def watched(*args):
+        steps.append("start")
+        fitted = fit(*args)
+        steps.append("end")
+        return fitted
+
+    monkeypatch.setattr(Forest, "fit", watched)
+    monkeypatch.setattr(classifiers, "_MAX_HELD_ROWS_PER_CORE", 10)
+    experiment(small_rows)
+    assert len(steps) >= 4 and steps == ["start", "end"] * (len(steps) // 2)
+
+
 def test_the_comparison_uses_one_exact_split_and_names_one_winner(spark, sample_data):
     scores = records(models.compare_classifiers(spark, sample_data))
     n_rows = len(run_sql(INGEST_CSV_TO_DAILY_TABLE_SQL, sample_data)[LABEL].drop_null())
