@@ -246,3 +246,20 @@ def test_scratch_space_is_shared_or_refused_on_a_cluster():
         workspace.shared_folder(session_like("yarn", None))
     alone = session_like("local[2]", None)
     assert workspace.shared_folder(alone) == workspace.shared_folder(alone)
+
+
+def test_csv_files_in_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"sensor-{number}").mkdir()
+        (tmp_path / f"sensor-{number}" / "readings.csv").write_text(f"{HEADER}\n{number}\n")
+    context, before = spark.sparkContext, spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        lines = csv_scan(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * context.defaultParallelism
+    assert sorted(int(row["line"]) for row in lines.select("line").collect()) == list(range(200))
+    assert spark.conf.getAll == before
