op10_pii: filter words and texts before they are shuffled

Symptom: Finding personal data shuffled 850 MB for 0.51 GB of documents, and the shuffle grew faster than the input.
Evidence: 421 MB went to counting all terms and joining 4.5 million words, of which about 0.2 million can reveal anything; 134 MB to moving every text with a digit twice; 96 MB to looking up terms, mostly in texts that they cannot apply to.
Fix: Count only terms that stand with an identifier, drop those whose best possible disclosure is too low before the joins, fold only texts with a valid identifier, and search other texts only for the terms that apply there. Only fixed-size bitmaps are broadcast, and the spans stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 699 -> 786 s, shuffle 0.62 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.09 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 4737 -> 4107 s, shuffle 6.59 -> 3.36 GB, spill 2.44 -> 2.70 GB, read 41.00 -> 40.89 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 1578 -> 1276 MB; with hot keys, at 0.6 GB of input CPU 420 -> 435 s, shuffle 0.15 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.21 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 548 -> 152 MB.

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lanewise.functions.readings import any_of
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -81,6 +83,14 @@ def candidates_in(text: Column) -> Column:
     )
 
 
+def any_in(text: Column) -> Column:
+    """Whether a text holds a valid identifier of any kind."""
+    return any_of(
+        text.rlike(kind.hint) & F.exists(F.regexp_extract_all(text, F.lit(kind.pattern), 0), kind.valid)
+        for kind in KINDS
+    )
+
+
 def is_valid(kind: Column, value: Column) -> Column:
     """Whether a match passes the checks of its kind."""
     return F.coalesce(*(F.when(kind == number, own.valid(value)) for number, own in enumerate(KINDS)))

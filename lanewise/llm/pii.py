@@ -97,22 +97,28 @@ class Sanitiser:
         return spans.groupBy("version").agg(listed.alias("listed"))
 
     def _revealing_terms(self, texts: DataFrame, mentions: DataFrame, n_documents: int) -> DataFrame:
-        def disclosure(n_both: Column) -> Column:
+        def disclosure(n_both: Column, n_entity: Column) -> Column:
             # One more document than there are keeps the information of an entity that is everywhere above 0.
-            return 1 - F.log(F.col("n_term") / n_both) / F.log((n_documents + 1) / F.col("n_entity"))
+            return 1 - F.log(F.col("n_term") / n_both) / F.log((n_documents + 1) / n_entity)
 
+        entities = _entities_by_text(mentions)
         words = texts.withColumn("term", F.explode(_terms_of(F.col("text"))))
-        terms = words.groupBy("term").agg(F.sum("copies").alias("n_term"))
         held = settle(words.where("has_identifier").select("version", "copies", "term"))
+        n_held = F.sum(F.when(F.col("has_identifier"), F.col("copies"))).alias("n_held")
+        terms = _possibly_in(words, held, "term").groupBy("term").agg(F.sum("copies").alias("n_term"), n_held)
+        # At best, an entity is in all of a term's documents that have an identifier, and in no other.
+        n_best = F.least("n_held", F.lit(entities.agg(F.max("n_entity")).first()[0]))
+        can_reveal = F.isnotnull("n_held") & (disclosure(n_best, n_best) >= self.generalise_from)
+        terms = settle(terms.where(can_reveal).drop("n_held"))
         # A pair shares at most the documents of its rarer half. If even that is too few, it needs no counting.
-        can_pass = disclosure(F.least("n_term", "n_entity")) >= self.generalise_from
+        can_pass = disclosure(F.least("n_term", "n_entity"), F.col("n_entity")) >= self.generalise_from
         pairs = (
-            look_up(held, terms, ["term"], "version")
-            .join(_entities_by_text(mentions), "version")
+            look_up(_possibly_in(held, terms, "term"), terms, ["term"], "version")
+            .join(entities, "version")
             .where(can_pass)
             .groupBy("entity", "n_entity", "term", "n_term")
             .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
-            .withColumn("disclosure", disclosure(F.col("n_both")))
+            .withColumn("disclosure", disclosure(F.col("n_both"), F.col("n_entity")))
             .where((F.col("support") >= self.min_support) & (F.col("disclosure") >= self.generalise_from))
         )
         elsewhere = F.when(F.col("support") >= self.min_support_elsewhere, F.col("disclosure"))
@@ -120,7 +126,9 @@ class Sanitiser:
 
     def _term_spans(self, texts: DataFrame, terms: DataFrame) -> DataFrame:
         held = texts.select("version", "has_identifier", F.explode(_terms_of(F.col("text"))).alias("term"))
-        held = look_up(settle(_possibly_in(held, terms, "term").distinct()), terms, ["term"], "version")
+        inside = _possibly_in(held.where("has_identifier"), terms, "term")
+        elsewhere = _possibly_in(held.where("NOT has_identifier"), terms.where(F.isnotnull("elsewhere")), "term")
+        held = look_up(settle(inside.unionByName(elsewhere.distinct())), terms, ["term"], "version")
         disclosure = F.when(F.col("has_identifier"), F.col("disclosure")).otherwise(F.col("elsewhere"))
         listed = F.map_from_entries(F.collect_list(F.struct("term", disclosure)))
         risky = settle(held.where(F.isnotnull(disclosure)).groupBy("version").agg(listed.alias("risky")))
@@ -155,14 +163,16 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
 def _texts_and_mentions(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All texts with their identifiers blanked out, and those identifiers.
 
-    Only texts that may hold an identifier are folded into one row for all their ``copies``.
+    Only texts that hold an identifier are shuffled, to be folded into one row for all their ``copies``.
     """
     is_hinted = F.col("text").rlike(identifiers.ANY_HINT)
-    hinted = settle(_distinct_texts(documents.where(is_hinted)))
-    mentions = _mentions(hinted)
-    others = documents.where(~is_hinted).select(_version().alias("version"), "text")
-    others = others.withColumns({"copies": F.lit(1), "has_identifier": F.lit(False)})
-    return _blanked(hinted, mentions).unionByName(others), mentions
+    hinted = settle(documents.where(is_hinted).select("text", identifiers.any_in(F.col("text")).alias("holds")))
+    # Not settled, so that the windows and the join by version reuse the shuffle that folds the copies.
+    holding = _distinct_texts(hinted.where("holds"))
+    mentions = _mentions(holding)
+    others = documents.where(~is_hinted).select("text").union(hinted.where("NOT holds").select("text"))
+    others = others.withColumns({"version": _version(), "copies": F.lit(1), "has_identifier": F.lit(False)})
+    return _blanked(holding, mentions).unionByName(others), mentions
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
@@ -178,20 +188,18 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 
 def _blanked(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Add ``has_identifier``, and overwrite the identifiers with spaces, so that words keep their places."""
+    """Overwrite the identifiers of texts that have some with spaces, so that words keep their places."""
     listed = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "covered")))
     places = mentions.withColumn("covered", _covered()).groupBy("version").agg(listed.alias("places"))
-    has_identifier = F.isnotnull("places")
-    letters = F.when(has_identifier, F.split("text", ""))
-    split = evaluate_once(texts.join(places, "version", "left"), {"letters": letters})
+    split = evaluate_once(texts.join(places, "version"), {"letters": F.split("text", "")})
 
     def through(place: Column) -> Column:
         width = place["end"] - F.greatest(place["start"], place["covered"])
         return F.concat(_between(place["covered"], place["start"]), F.repeat(F.lit(" "), width.cast("int")))
 
     rest = _between(F.array_max("places.end"), F.size("letters"))
-    text = F.when(has_identifier, F.concat_ws("", F.transform("places", through), rest)).otherwise(F.col("text"))
-    return settle(split.select("version", "copies", text.alias("text"), has_identifier.alias("has_identifier")))
+    text = F.concat_ws("", F.transform("places", through), rest)
+    return settle(split.select("version", "copies", text.alias("text"))).withColumn("has_identifier", F.lit(True))
 
 
 def _entities_by_text(mentions: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lanewise.llm import queries
 from lanewise.llm.pii import Sanitiser
 from tests.compare import assert_same_rows, records, tuples
+from tests.costs import counters
 from tests.llm.corpora import ODD_TEXTS, frame, stored
 
 
@@ -122,3 +125,40 @@ def test_overlaps_null_ids_repeated_rows_and_clashing_columns(spark):
     expected = [(None, "😀 [EMAIL]!", 1), (1, "[EMAIL]", 3), (1, "[EMAIL]", 3), (2, None, 5)]
     assert_same_rows(Sanitiser().sanitise(documents).drop("spans"), expected)
     assert Sanitiser().sanitise(documents.limit(0)).count() == 0
+
+
+def test_common_words_and_texts_with_harmless_numbers_stay_out_of_the_shuffles(spark, settings, monkeypatch):
+    prose = " ".join(f"word{number}" for number in range(500))
+    texts = [f"Name{n} {prose} user{n}@example.org" for n in range(40)] + [f"{prose}{'!' * n}" for n in range(400)]
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        shuffled.extend(counters(writer._df, "Exchange", "dataSize"))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = Sanitiser().find(frame(spark, list(enumerate(texts))))
+    assert_same_rows(found.selectExpr("doc_id", "size(spans)"), [(n, 2 if n < 40 else 0) for n in range(440)])
+    assert 0 < sum(shuffled) < sum(map(len, texts)) / 2
+
+
+@pytest.mark.parametrize(("threshold", "share_with_address"), [(0.9, 0.3), (0.5, 0.3), (0.9, 1)])
+def test_no_revealing_term_is_lost_among_copies_nulls_and_repeated_ids(spark, threshold, share_with_address):
+    chance, parts = random.Random(7), []
+    for _ in range(200):
+        person = int(chance.paretovariate(0.5))
+        words = {f"name{person}", *(f"word{int(chance.paretovariate(0.4))}" for _ in range(5))}
+        addresses = {f"user{person}@example.org", f"user{chance.choice([person, 2, 3])}@example.org"}
+        parts += [(words, addresses if chance.random() < share_with_address else set())] * chance.choice([1, 1, 3])
+    texts = [" ".join(sorted(words | addresses)) for words, addresses in parts] + [None, "", "@"]
+    n_alone = Counter(item for words, addresses in parts for item in words | addresses)
+    n_both = Counter((word, address) for words, addresses in parts for word in words for address in addresses)
+    expected = {}
+    for (word, address), count in n_both.items():
+        disclosure = 1 - math.log(n_alone[word] / count) / math.log((len(texts) + 1) / n_alone[address])
+        if disclosure >= threshold:
+            expected[word] = max(disclosure, expected.get(word, 0))
+    documents = frame(spark, [(number % 50 or None, text) for number, text in enumerate(texts)])
+    assert len(expected) > 10
+    assert_same_rows(Sanitiser(generalise_from=threshold).revealing_terms(documents), list(expected.items()))
