@@ -23,7 +23,8 @@ from lanewise.queries.sql_views import (
 )
 from lanewise.schema import MEASURES, NUMBER_FIELDS, OBSERVATION_SCHEMA
 from lanewise.sources.dataset import read_table
-from lanewise.sources.parquet_table import DailyTable
+from lanewise.sources.day_folders import load_of
+from lanewise.sources.parquet_table import DailyTable, files_per_day
 from lanewise.sources.serving import open_serving_table
 from lanewise.workspace import materialize, new_folder
 
@@ -187,20 +188,20 @@ def compact_daily_table(spark: SparkSession, data_dir: str, n_loads: int = 8) ->
     def append(number: int) -> None:
         table.append(readings.where(F.pmod("obs_id", F.lit(n_loads)) == number), str(number))
 
-    def appended_files() -> DataFrame:
-        files = table.scan(spark).select(stated_date().alias("obs_date"), "_metadata.file_path")
-        return materialize(files.where(F.col("file_path").rlike(r"/load-\d+/[^/]*$")).distinct())
+    def appended_files() -> set[str]:
+        return {path for path in table.scan(spark).inputFiles() if load_of(path)}
 
     in_parallel(spark, [partial(append, number) for number in range(n_loads - 1)])
     earlier_files = appended_files()
     maintenance.compact_days(spark, table, max_steps=len(table.days(spark)) // 2 | 1)
     append(n_loads - 1)
-    appended = earlier_files.union(appended_files()).distinct().groupBy("obs_date").count()
-    if not readings.isEmpty():
+    all_files = earlier_files | appended_files()
+    if all_files:
         maintenance.compact_days(spark, DailyTable.open(spark, table.path))
 
+    appended = files_per_day(spark, all_files).withColumnRenamed("n_files", "files_appended")
     files = join_nullable(appended, table.layout(spark), ["obs_date"])
-    files = materialize(files.selectExpr("obs_date", "count AS files_appended", "n_files AS files_after"))
+    files = materialize(files.selectExpr("obs_date", "files_appended", "n_files AS files_after"))
     rows = table.read(spark).withColumn("obs_date", stated_date())
     # The calendar bounds what is broadcast.
     return join_nullable(rows, F.broadcast(files), ["obs_date"]).drop("obs_date")

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lanewise import workspace
@@ -15,6 +16,7 @@ from lanewise.sources.day_folders import Change
 from lanewise.sources.parquet_table import DailyTable
 from tests import samples
 from tests.compare import assert_same_rows, tuples
+from tests.costs import counters
 from tests.samples import at, reading, zoneless
 
 DAY = 24 * 60
@@ -131,6 +133,37 @@ def test_the_compaction_query_counts_each_days_files(spark, awkward_data):
     assert all(appended >= n_loads and after == 1 for *_, appended, after, n_loads in tuples(days))
 
 
+def test_the_compaction_query_reads_no_rows_to_count_files(spark, tmp_path, monkeypatch):
+    readings = samples.observations(spark, [reading(ts=at(0))] * 4 + [reading(ts=None)] * 4)
+    readings.union(readings).write.parquet(str(tmp_path / "observations.parquet"))
+    n_read, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        n_read.extend(counters(writer._df, "Scan parquet", "numOutputRows"))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    result = tables.compact_daily_table(spark, str(tmp_path), n_loads=2)
+    assert_same_rows(result.select("day", "files_appended", "files_after"), [(at(0).day, 2, 1), (None, 2, 1)] * 8)
+    # The appends read the 16 rows twice. Compaction counts and rewrites 8 and then 16, and looks up 2 days each time.
+    assert 0 < sum(n_read) <= 2 * 16 + 2 * (8 + 16) + 2 * 2
+
+
+def test_the_layout_leaves_out_a_half_moved_load_and_scans_only_for_rows_or_bytes(spark, table, monkeypatch):
+    sizes = [(file.stat().st_size,) for file in Path(table.path).glob("year=*/*/*/part-*")]
+    finish = Change.finish
+    monkeypatch.setattr(Change, "finish", lambda change: finish(change, 1))
+    table.append(samples.observations(spark, STORED), "stopped")
+    layout = table.layout(spark)
+    assert_same_rows(layout.drop("n_bytes"), [(at(0).date(), 3, 1), (at(DAY).date(), 1, 1), (None, 1, 1)])
+    assert_same_rows(layout.select("n_bytes"), sizes)
+    assert counters(layout.select("obs_date", "n_files"), "Scan parquet", "numOutputRows") == []
+
+
+def test_the_compaction_query_takes_an_empty_table(spark, empty_data):
+    assert tables.compact_daily_table(spark, empty_data, n_loads=2).isEmpty()
+
+
 @pytest.mark.parametrize("n_renames", [0, 1, 2])
 def test_retiring_counts_each_reading_once_through_a_stop_and_a_late_load(spark, table, tmp_path, n_renames):
     job = (spark, table, str(tmp_path / "history"), at(DAY).date())
