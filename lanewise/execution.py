congestion_episodes: shuffle the readings once and their pieces once

Symptom: Finding episodes shuffled 150 MB for 0.04 GB of readings, in five exchanges.
Evidence: All readings moved twice, to choose their latest versions (58 MB) and to order them (51 MB). Both groupings shuffled again (15 and 10 MB), because Spark does not reuse a window's partitioning on doubles for an aggregate.
Fix: Choose versions and total the runs with windows over the order that the rows already have. A pass that counts rows in a fixed number of buckets finds much repeated readings, which are still folded before the shuffle.
Effect: at 1 GB of input CPU 322 -> 318 s, shuffle 1.69 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.39 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 42 MB; at 6 GB of input CPU 869 -> 764 s, shuffle 10.31 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.34 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 284 -> 326 s, shuffle 1.69 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 42 MB.

@@ -58,6 +58,12 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles have before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(spark: SparkSession, records: list[dict], schema: StructType) -> DataFrame:
     """A DataFrame of a few figures that were already computed, made without Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -10,6 +10,8 @@ from lanewise.functions.readings import all_of
 from lanewise.workspace import materialize
 
 _BANDS_PER_E_FOLD = 256
+_KEY_BUCKETS = 4096
+_MIN_HOT_ROWS = 1000
 
 
 def join_nullable(
@@ -21,6 +23,17 @@ def join_nullable(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for all rows of a very common key, and for a few others. Never null.
+
+    It takes one pass that counts the rows in a fixed number of hash buckets.
+    """
+    bucket = F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    limit = max(2 * sum(counts.values()) / _KEY_BUCKETS, _MIN_HOT_ROWS)
+    return bucket.isin([number for number, count in counts.items() if count > limit])
+
+
 def salt_of(row_id: str) -> Column:
     """One of 64 salts, as a single bit, that spreads the rows of a hot join key.
 

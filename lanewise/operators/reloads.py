@@ -4,26 +4,42 @@ import datetime
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.execution import shuffle_partitions
 from lanewise.functions.readings import any_of, has
 from lanewise.functions.times import start_of_day, stated_date, timestamp_to_date
-from lanewise.operators.relational import each_salt, salt_of
+from lanewise.operators.relational import each_salt, has_hot_key, salt_of
 from lanewise.schema import DATE_PARTS, LABEL, LOCATION, MEASURES
 
 # Two rows are versions of the same reading if they agree in these columns.
 IDENTITY = ("ts", *LOCATION)
 
 
-def latest_versions(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+def latest_versions(readings: DataFrame, columns: Sequence[str], block: Column | None = None) -> DataFrame:
     """Per complete identity, the highest ``obs_id`` and that row's ``columns``, nulls included.
 
     As an aggregate this shrinks the copies of a much repeated reading before the shuffle.
+
+    Given a ``block`` number that follows from the identity, the result has it as a column and is partitioned
+    by it, so that windows by block and location in time order need no further shuffle or sort. Versions are
+    then chosen in such a window, and only much repeated readings go through the aggregate first.
     """
-    latest = (F.max_by(name, "obs_id").alias(name) for name in columns)
     identified = readings.where(has(*IDENTITY))
-    return identified.groupBy(*IDENTITY).agg(F.max("obs_id").alias("obs_id"), *latest)
+    if block is None:
+        latest = (F.max_by(name, "obs_id").alias(name) for name in columns)
+        return identified.groupBy(*IDENTITY).agg(F.max("obs_id").alias("obs_id"), *latest)
+
+    is_hot = has_hot_key(identified, IDENTITY)
+    # As in the aggregate, a row without a number supplies no values.
+    values = (F.when(has("obs_id"), F.col(name)).alias(name) for name in columns)
+    others = identified.where(~is_hot).select(*IDENTITY, "obs_id", *values)
+    versions = others.unionByName(latest_versions(identified.where(is_hot), columns))
+    # Readings compress well, so partitions that Spark merged by their size would make for larger sorts.
+    versions = versions.repartition(shuffle_partitions(readings.sparkSession), block).withColumn("block", block)
+    next_ts = F.lead("ts").over(Window.partitionBy("block", *LOCATION).orderBy("ts", "obs_id"))
+    return versions.withColumn("_is_latest", ~next_ts.eqNullSafe(F.col("ts"))).where("_is_latest").drop("_is_latest")
 
 
 def days_of(readings: DataFrame) -> list[datetime.date]:

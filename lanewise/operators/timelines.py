@@ -8,7 +8,7 @@ edge is either lent to its neighbour or reduced to a row or two per block first.
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import floor_div, ratio
@@ -46,49 +46,66 @@ def congestion_episodes(readings: DataFrame, max_gap: datetime.timedelta = HALF_
     Of several versions of a reading the latest counts. Runs are found inside each block, and only
     those that touch a block's edge are then chained along the location.
     """
+
+    def near(earlier: Column, later: Column) -> Column:
+        return micros_between(earlier, later) <= micros(max_gap)
+
     labelled = readings.where(has(LABEL)).withColumn("heavy", is_heavy_traffic())
-    kept = latest_versions(labelled, ["heavy", "vehicle_count"])
-    blocked = kept.withColumn("block", time_block("ts", 2 * max_gap))
+    # The hash is one-to-one in its last 64-bit value, so no two blocks of a location share a number.
+    block = F.xxhash64(*LOCATION, time_block("ts", 2 * max_gap))
+    blocked = latest_versions(labelled, ["heavy", "vehicle_count"], block)
 
-    in_block = Window.partitionBy(*LOCATION, "block").orderBy("ts")
-    previous_ts = F.lag("ts").over(in_block)
-    continues = F.lag("heavy").over(in_block) & (micros_between(previous_ts, "ts") <= micros(max_gap))
+    ts, start_ts = F.col("ts"), F.col("start_ts")
+    in_block = Window.partitionBy("block", *LOCATION).orderBy("ts")
+    previous_ts, next_ts = F.lag(ts).over(in_block), F.lead(ts).over(in_block)
     marked = blocked.withColumns(
         {
-            "start_ts": F.when(continues, None).otherwise(F.col("ts")),
-            "opens": previous_ts.isNull(),
-            "closes": F.lead("ts").over(in_block).isNull(),
+            "joins_previous": F.lag("heavy").over(in_block) & near(previous_ts, ts),
+            "joins_next": F.lead("heavy").over(in_block) & near(ts, next_ts),
+            "first_ts": F.min(ts).over(in_block),
+            "closes": next_ts.isNull(),
         }
     )
-    pieces = (
-        marked.where("heavy")
-        .withColumn("start_ts", F.max("start_ts").over(in_block))
-        .groupBy(*LOCATION, "block", "start_ts")
-        .agg(
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("n_readings"),
-            F.max("vehicle_count").alias("peak_vehicle_count"),
-            F.max("opens").alias("opens"),
-            F.max("closes").alias("closes"),
-        )
-    )
+    heavy = marked.where("heavy").withColumns({"start_ts": ts, "n_readings": F.lit(1)})
+    pieces = _fuse_runs(heavy, in_block).withColumn("opens", start_ts == F.col("first_ts"))
 
     # A piece in the middle of its block is a whole episode, and so a chain of its own.
     chained = pieces.withColumn("chain", F.expr("if(opens OR closes, NULL, start_ts)"))
-    in_chain = Window.partitionBy(*LOCATION, "chain").orderBy("start_ts")
-    gap = micros_between(F.lag("end_ts").over(in_chain), "start_ts")
-    joins = F.col("opens") & F.lag("closes").over(in_chain) & (gap <= micros(max_gap))
-    return (
-        chained.withColumn("episode", F.when(joins, None).otherwise(F.col("start_ts")))
-        .withColumn("start_ts", F.max("episode").over(in_chain))
-        .groupBy(*LOCATION, "chain", "start_ts")
-        .agg(
-            F.max("end_ts").alias("end_ts"),
-            F.sum("n_readings").alias("n_readings"),
-            F.max("peak_vehicle_count").alias("peak_vehicle_count"),
-        )
-        .drop("chain")
+    in_chain = Window.partitionBy(*LOCATION, "chain").orderBy("ts")
+    previous_end = F.when(F.lag("closes").over(in_chain), F.lag(ts).over(in_chain))
+    next_start = F.when(F.lead("opens").over(in_chain), F.lead(start_ts).over(in_chain))
+    linked = chained.withColumns(
+        {
+            "joins_previous": F.col("opens") & near(previous_end, start_ts),
+            "joins_next": F.col("closes") & near(ts, next_start),
+        }
     )
+    return _fuse_runs(linked, in_chain).select(
+        # Adding zero turns -0.0, which is the same place, into 0.0.
+        *((F.col(name) + 0).alias(name) for name in LOCATION),
+        "start_ts",
+        ts.alias("end_ts"),
+        "n_readings",
+        F.col("vehicle_count").alias("peak_vehicle_count"),
+    )
+
+
+def _fuse_runs(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """The last of each run of joined parts, with the run's ``start_ts``, ``n_readings`` and peak ``vehicle_count``.
+
+    Running windows reuse the parts' order. To group by a location's doubles, Spark would shuffle them again.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def at_start(value: Column) -> Column:
+        return F.last(F.when(F.col("joins_previous"), None).otherwise(value), ignorenulls=True).over(so_far)
+
+    counted = parts.withColumn("n_so_far", F.sum("n_readings").over(so_far))
+    n_before = at_start(F.col("n_so_far") - F.col("n_readings"))
+    runs = counted.withColumns({"start_ts": at_start(F.col("start_ts")), "n_readings": F.col("n_so_far") - n_before})
+    # A part's own run is the one that started last.
+    peak = F.max_by("vehicle_count", F.struct("start_ts", "vehicle_count")).over(so_far)
+    return runs.withColumn("vehicle_count", peak).where("joins_next IS NOT TRUE")
 
 
 def speed_around_accidents(readings: DataFrame, span: datetime.timedelta = HALF_HOUR) -> DataFrame:

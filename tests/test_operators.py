@@ -19,6 +19,7 @@ from lanewise.schema import CONDITIONS, struct_of
 from lanewise.sources.dataset import read_table
 from tests import samples
 from tests.compare import assert_same_rows, records, tuples
+from tests.costs import counters
 from tests.samples import at, reading, served_row, zoneless
 
 
@@ -72,6 +73,48 @@ def test_an_episode_runs_through_many_blocks_until_another_label_ends_it(spark):
     assert_same_rows(episodes.select("n_readings", "peak_vehicle_count"), [(61, 60), (39, 99)])
 
 
+def test_episodes_shuffle_the_readings_once_and_their_pieces_once(spark):
+    rows = [reading(ts=at(10 * n)) for n in range(600)]
+    episodes = timelines.congestion_episodes(samples.observations(spark, rows))
+    assert sorted(counters(episodes, "Exchange", "shuffleRecordsWritten")) == [100, 600]
+
+
+def test_a_much_repeated_reading_is_folded_before_episodes_shuffle_it(spark):
+    rows = [reading(ts=at(10), vehicle_count=5000 - n) for n in range(5000)]
+    rows += [reading(ts=at(minute), vehicle_count=0) for minute in (0, 20)]
+    episodes = timelines.congestion_episodes(samples.observations(spark, rows))
+    assert sum(counters(episodes, "Exchange", "shuffleRecordsWritten")) < 20
+    assert_same_rows(episodes.select("n_readings", "peak_vehicle_count"), [(3, 1)])
+
+
+def test_blocks_do_not_change_which_versions_are_latest(spark, awkward_data):
+    stored = read_table(spark, awkward_data, "observations")
+    readings = stored.union(stored).withColumn("obs_id", F.expr("if(obs_id % 7 = 0, NULL, obs_id)"))
+    columns = ["traffic_condition", "vehicle_count"]
+    blocked = latest_versions(readings, columns, F.hour("ts"))
+    assert_same_rows(blocked.drop("block"), latest_versions(readings, columns))
+
+
+def test_episodes_among_corrections_nulls_and_signed_zeros(spark):
+    rows = [
+        reading(ts=at(0), latitude=-0.0, vehicle_count=99),
+        reading(ts=at(0), latitude=0.0, vehicle_count=None),
+        reading(ts=at(30), latitude=-0.0, vehicle_count=None),
+        reading(ts=at(30), latitude=0.0, traffic_condition=None),
+        reading(ts=at(60), latitude=-0.0, vehicle_count=None),
+        reading(ts=at(70), latitude=0.0),
+        reading(ts=at(70), latitude=0.0, traffic_condition="Low"),
+        reading(ts=at(80), latitude=-0.0, vehicle_count=7),
+        reading(ts=None, latitude=0.0),
+        reading(ts=at(5), latitude=None),
+    ]
+    readings = samples.observations(spark, rows)
+    episodes = timelines.congestion_episodes(readings.union(readings))
+    found = episodes.selectExpr("string(latitude)", "n_readings", "peak_vehicle_count")
+    assert_same_rows(found, [("0.0", 3, None), ("0.0", 1, 7)])
+    assert timelines.congestion_episodes(readings.limit(0)).isEmpty()
+
+
 def test_a_wild_speed_disturbs_only_the_side_that_holds_it(spark):
     speeds = {-25: math.inf, -10: 30.0, 10: 1e300, 11: 0.1, 40: 0.2, 41: math.inf}
     rows = [
